@@ -33,8 +33,8 @@ def resample(samples: np.ndarray, source_rate: int, target_rate: int) -> np.ndar
     up, down = target_rate // common, source_rate // common
     bandwidth = min(1.0, up / down)
     reach = math.ceil(_ZERO_CROSSINGS / bandwidth)
-    padded = np.zeros(len(samples) + 2 * reach - 1, np.float32)
-    padded[reach - 1 : -reach] = samples
+    # Holding the first and the last sample beyond the ends keeps an offset from ringing there.
+    padded = np.concatenate([samples[:1].repeat(reach - 1), samples, samples[-1:].repeat(reach)], dtype=np.float32)
     neighbourhoods = sliding_window_view(padded, 2 * reach)
     result = np.empty(-(-len(samples) * up // down), np.int16)
     # Outputs that are `up` apart fall at the same place between two inputs, and so share a kernel.

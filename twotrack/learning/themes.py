@@ -42,8 +42,9 @@ def _cluster(known: DataFrame, vocabulary: DataFrame, n_themes: int, seed: int)
     counted = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present").transform(bags)
     weighting = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features")
     vectors = materialize(weighting.transform(counted).select("path", "features"), "call-vectors")
-    clustering = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="theme_id")
-    return clustering.fit(vectors).transform(vectors).select("path", "theme_id")
+    # The default seeding prefers far-off points, which among sparse word vectors are outliers and not themes.
+    clustering = KMeans(k=n_themes, distanceMeasure="cosine", initMode="random", maxIter=_MAX_ITERATIONS, seed=seed)
+    return clustering.fit(vectors).transform(vectors).select("path", F.col("prediction").alias("theme_id"))
 
 
 def _describe(known: DataFrame, themes: DataFrame, words_per_name: int) -> DataFrame:

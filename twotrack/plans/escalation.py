@@ -15,6 +15,12 @@ from twotrack.models import SpeechModel
 from twotrack.operators.groups import top_per_group
 from twotrack.operators.recordings import split_channels
 from twotrack.runtime import materialize
+from twotrack.schemas import TRANSCRIPT
+
+_RESULT = (
+    "path string, who string, model_size string, n_attempts bigint, confident boolean, doubt double, "
+    f"transcript {TRANSCRIPT}"
+)
 
 
 def transcribe_escalating(
@@ -27,7 +33,7 @@ def transcribe_escalating(
     is ``confident`` up to ``max_doubt``. Returns the least doubtful of each channel's ``n_attempts``.
     """
     if not models:
-        raise ValueError("At least one model is needed.")
+        return recordings.sparkSession.createDataFrame([], _RESULT)
     pending = split_channels(recordings).withColumn("audible_s", batch_udf(_audible_seconds, "double")("content"))
     attempts = []
     for size, model in models.items():

@@ -1,5 +1,7 @@
 """Jobs on a stream of transcription results, which may be redelivered and may come days late."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from twotrack.operators.results import conversation, has_both_sides
 from twotrack.plans.upserts import merge_results
 from twotrack.sources.keyed_table import KeyedTable
-from twotrack.streaming.streams import append_to, each_batch
+from twotrack.streaming.streams import StreamOptions, append_to, each_batch
 
 
-def append_conversations(results: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def append_conversations(results: DataFrame, output: str, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
     """Append the conversation of each ``result_id`` to ``output`` once. The state holds nothing but the ids."""
     turns = conversation(results.dropDuplicates(["result_id"]), "result_id", "path")
-    return append_to(turns.select("result_id", "seq", "path", "who", "start_s", "end_s", "text"), output, checkpoint, interval)
+    return append_to(turns.select("result_id", "seq", "path", "who", "start_s", "end_s", "text"), output, checkpoint, **options)
 
 
 def keep_newest_results(
-    results: DataFrame, target: KeyedTable, quarantine: KeyedTable, checkpoint: str, interval: str | None = None
+    results: DataFrame, target: KeyedTable, quarantine: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
 ) -> StreamingQuery:
     """Keep each call's winning result in ``target``, which is keyed by path.
 
@@ -33,4 +35,4 @@ def keep_newest_results(
         finally:
             batch.unpersist()
 
-    return each_batch(results.withColumn("usable", has_both_sides(results)), merge_batch, checkpoint, interval)
+    return each_batch(results.withColumn("usable", has_both_sides(results)), merge_batch, checkpoint, **options)

@@ -1,5 +1,7 @@
 """Jobs on a stream of archived segments. Each batch writes only the groups that it changed."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,13 @@ from twotrack.functions.transcripts import MIN_LOGPROB, is_finite
 from twotrack.operators.archive import length_ms, timed_rows
 from twotrack.operators.phrases import segment_hits
 from twotrack.sources.keyed_table import KeyedTable
-from twotrack.streaming.streams import upsert_into
+from twotrack.streaming.streams import StreamOptions, upsert_into
 
 HOUR_KEYS = ("line_id", "hour_start")
 ALERT_KEYS = ("path", "phrase_id")
 
 
-def track_line_quality(segments: DataFrame, hours: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def track_line_quality(segments: DataFrame, hours: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
     """Keep volume and confidence per phone line and UTC hour in ``hours``, which is keyed by ``HOUR_KEYS``."""
     timed = timed_rows(segments.where(F.col("recorded_at").isNotNull()), "line_id", "recorded_at", "trans.avg_logprob")
     spoken_at = F.timestamp_micros(F.unix_micros("recorded_at") + 1000 * F.col("start_ms"))
@@ -31,11 +33,11 @@ def track_line_quality(segments: DataFrame, hours: KeyedTable, checkpoint: str,
             F.avg(F.when(is_finite(logprob), logprob)).alias("mean_logprob"),
         )
     )
-    return upsert_into(totals, hours, checkpoint, interval)
+    return upsert_into(totals, hours, checkpoint, **options)
 
 
 def track_phrase_alerts(
-    segments: DataFrame, watch_phrases: DataFrame, alerts: KeyedTable, checkpoint: str, interval: str | None = None
+    segments: DataFrame, watch_phrases: DataFrame, alerts: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
 ) -> StreamingQuery:
     """Keep, for each call and watched phrase, how many segments hold it and who said it first, and when.
 
@@ -48,4 +50,4 @@ def track_phrase_alerts(
         .groupBy(*ALERT_KEYS)
         .agg(F.count("*").alias("n_segments"), earliest["start_ms"].alias("first_ms"), earliest["who"].alias("who"))
     )
-    return upsert_into(totals, alerts, checkpoint, interval)
+    return upsert_into(totals, alerts, checkpoint, **options)

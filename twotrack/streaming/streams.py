@@ -1,17 +1,36 @@
-"""Sources and sinks that the streaming jobs share.
-
-Every job takes an ``interval`` such as '30 seconds'. Without one it works off what has arrived and stops.
-"""
+"""Sources and sinks that the streaming jobs share."""
 
 from collections.abc import Callable
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from twotrack.runtime import session_settings
 from twotrack.schemas import TABLES
 from twotrack.sources.folders import ANY_FILE_AGE
 from twotrack.sources.keyed_table import KeyedTable
 
+# No row counts as too late, so state is never evicted. Unless the session says otherwise it is therefore kept
+# on disk rather than on the heap, and each batch uploads only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StreamOptions(TypedDict, total=False):
+    """What every streaming job accepts.
+
+    With an ``interval`` such as '30 seconds' a job keeps running; without one it works off what has arrived and
+    stops. ``state_partitions`` replaces the session's number of shuffle partitions, and is fixed by the first run.
+    """
+
+    interval: str | None
+    state_partitions: int | None
+
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream, with the declared schema of ``table``."""
@@ -20,24 +39,35 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     )
 
 
-def append_to(rows: DataFrame, output: str, checkpoint: str, interval: str | None) -> StreamingQuery:
+def append_to(rows: DataFrame, output: str, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
     """Append to a Parquet table exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, interval)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", output), checkpoint, **options)
 
 
-def upsert_into(rows: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None) -> StreamingQuery:
+def upsert_into(rows: DataFrame, table: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
     """Upsert the groups of an aggregation that each batch changed. A replayed batch writes the same rows again."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return _start(writer, checkpoint, interval)
+    return _start(rows.sparkSession, writer, checkpoint, **options)
 
 
 def each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, **options: Unpack[StreamOptions]
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``, which must cope with seeing a batch again after a restart."""
-    return _start(rows.writeStream.foreachBatch(handle), checkpoint, interval)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle), checkpoint, **options)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", checkpoint).start()
+    # A query takes its own copy of the settings when it starts.
+    with session_settings(spark, settings):
+        return triggered.option("checkpointLocation", checkpoint).start()

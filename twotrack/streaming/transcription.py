@@ -1,5 +1,7 @@
 """Transcribing audio as it arrives."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,7 @@ from twotrack.plans.transcribe import failures
 from twotrack.schemas import CONVERSATION
 from twotrack.sources.folders import watch_audio
 from twotrack.sources.tables import is_complete, read_table, replace_table
-from twotrack.streaming.streams import append_to, each_batch
+from twotrack.streaming.streams import StreamOptions, append_to, each_batch
 
 
 def transcribe_arrivals(
@@ -22,7 +24,7 @@ def transcribe_arrivals(
     checkpoint: str,
     pattern: str = "*.wav",
     model: SpeechModel | str = "large-v2",
-    interval: str | None = None,
+    **options: Unpack[StreamOptions],
 ) -> StreamingQuery:
     """Transcribe each call that arrives in ``folder`` once, however old its file is.
 
@@ -44,7 +46,7 @@ def transcribe_arrivals(
 
     if storage.children(storage.join(output, "results")) and not storage.children(checkpoint):
         raise ValueError(f"{output} was written with another checkpoint than {checkpoint}.")
-    return each_batch(transcribe_recordings(watch_audio(spark, folder, pattern), model), store_batch, checkpoint, interval)
+    return each_batch(transcribe_recordings(watch_audio(spark, folder, pattern), model), store_batch, checkpoint, **options)
 
 
 def read_conversation(spark: SparkSession, output: str) -> DataFrame:
@@ -56,7 +58,7 @@ def read_conversation(spark: SparkSession, output: str) -> DataFrame:
 
 
 def caption_buffers(
-    buffers: DataFrame, output: str, checkpoint: str, model: SpeechModel | str = "base", interval: str | None = None
+    buffers: DataFrame, output: str, checkpoint: str, model: SpeechModel | str = "base", **options: Unpack[StreamOptions]
 ) -> StreamingQuery:
     """Append the captions of live audio buffers to ``output``. Repeats are dropped before they reach the model."""
-    return append_to(captions(buffers, model), output, checkpoint, interval)
+    return append_to(captions(buffers, model), output, checkpoint, **options)

@@ -1,5 +1,7 @@
 """Jobs on a stream of storage listings, in which a file is listed again and again."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from twotrack.functions.paths import folder_of
 from twotrack.functions.times import MICROS_PER_SECOND, period_start
 from twotrack.operators.listings import wav_files
 from twotrack.sources.keyed_table import KeyedTable
-from twotrack.streaming.streams import upsert_into
+from twotrack.streaming.streams import StreamOptions, upsert_into
 
 UPLOAD_KEYS = ("path", "modification_time")
 PERIOD_KEYS = ("folder", "period_start")
@@ -16,7 +18,7 @@ PERIOD_KEYS = ("folder", "period_start")
 _SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 
 
-def track_uploads(listing: DataFrame, periods: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def track_uploads(listing: DataFrame, periods: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
     """Count each folder's uploads per half hour in ``periods``, keyed by ``PERIOD_KEYS``, for ``upload_sessions``.
 
     A period is as long as the gap that ends a session, so it never holds two sessions. A late upload changes
@@ -36,7 +38,7 @@ def track_uploads(listing: DataFrame, periods: KeyedTable, checkpoint: str, inte
             F.count("*").alias("n_uploads"),
         )
     )
-    return upsert_into(totals, periods, checkpoint, interval)
+    return upsert_into(totals, periods, checkpoint, **options)
 
 
 def upload_sessions(periods: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def upload_sessions(periods: DataFrame) -> DataFrame:
 
 
 def track_transcription_lag(
-    listing: DataFrame, results: DataFrame, status: KeyedTable, checkpoint: str, interval: str | None = None
+    listing: DataFrame, results: DataFrame, status: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
 ) -> StreamingQuery:
     """Keep in ``status``, keyed by ``UPLOAD_KEYS``, when each listed file was first seen and first transcribed.
 
@@ -68,4 +70,4 @@ def track_transcription_lag(
     )
     lag = (F.unix_micros("first_result_at") - F.unix_micros("modification_time")) / MICROS_PER_SECOND
     known = files.where(F.col("first_listed_at").isNotNull()).withColumn("lag_s", lag)
-    return upsert_into(known, status, checkpoint, interval)
+    return upsert_into(known, status, checkpoint, **options)
