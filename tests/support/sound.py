@@ -42,5 +42,5 @@ def wav_file(*channels, rate: int = 8000, bits: int = 16, before: bytes = b"", a
 
 
 def call(left: list[tuple[int, str]], right: list[tuple[int, str]], rate: int = 8000, **options) -> bytes:
-    """A stereo file in which the two sides say their ``(start_ms, text)``."""
-    return wav_file(speak(*left, rate=rate), speak(*right, rate=rate), rate=rate, **options)
+    """A stereo file in which the two sides say their ``(start_ms, text)``. In the mix, the left one is the stronger."""
+    return wav_file(speak(*left, rate=rate), speak(*right, rate=rate, amplitude=9000), rate=rate, **options)

@@ -91,6 +91,15 @@ def test_decode_raw_pcm(spark, data_dir):
     assert_rows(audio.decode_raw_pcm(spark, data_dir), [(key, *values) for key, values in expected.items()])
 
 
+def test_split_channels(spark, data_dir):
+    expected = [
+        (path, who, sound.rate, sound.frames, plain.digest(samples))
+        for path, sound in plain.sounds(data_dir).items()
+        for who, samples in sound.named.items()
+    ]
+    assert_rows(audio.split_channels(spark, data_dir), expected)
+
+
 def test_trim_variants(spark, data_dir):
     expected = []
     for path, sound in plain.sounds(data_dir).items():

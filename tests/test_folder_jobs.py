@@ -123,6 +123,7 @@ def test_restart_repeats_no_recognition_until_the_folder_changes(spark, tmp_path
 
 def test_listed_paths_are_opened_on_the_mount(spark, folder):
     elsewhere = ["dbfs:/gone.wav", "dbfs:/b/../a/480.wav", f"file:{folder}/a/480.wav", "dbfs:/x/dbfs:/a/480.wav"]
+    elsewhere += [f"dbfs:/{'é' * 300}.wav", "dbfs:/a/480.wav/inside.wav", "dbfs:/\0.wav"]
     listing = spark.createDataFrame(zip([f"dbfs:/{name}" for name in FILES] * 2 + elsewhere), "path string")
     expected = {path: ("missing", None, None) for path in elsewhere}
     for name, content in FILES.items():

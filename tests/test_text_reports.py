@@ -87,7 +87,7 @@ def test_transcripts_survive_a_trip_through_json(spark, data_dir):
         expected = {
             "text": "".join(member["trans"]["text"] or "" for member in members),
             "language": min((member["lang"] for member in members if member["lang"] is not None), default=None),
-            "segments": [{k: v for k, v in member["trans"].items() if v is not None} for member in members],
+            "segments": [member["trans"] for member in members],
         }
         assert (row.n_segments, row.text, row.lang) == (len(members), expected["text"], expected["language"])
         assert json.dumps(json.loads(row.transcript_json), sort_keys=True) == json.dumps(expected, sort_keys=True)

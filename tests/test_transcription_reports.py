@@ -9,8 +9,10 @@ from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
 from tests.support.sound import wav_file
 from twotrack.models import ToneModel
+from twotrack.operators.results import conversation
 from twotrack.operators.speakers import mono_conversations
 from twotrack.queries import transcription
+from twotrack.sources.tables import load_table
 
 
 def numbered(samples, rate) -> list[tuple]:
@@ -33,6 +35,14 @@ def test_transcribe_one_side(spark, data_dir):
         assert_rows(transcription.transcribe_one_side(spark, data_dir, who), expected)
 
 
+def test_stereo_results_rebuild_into_the_conversation(spark, data_dir):
+    results = transcription.transcribe_stereo(spark, data_dir)
+    assert results.dtypes == load_table(spark, data_dir, "stored_results").dtypes
+    calls = plain.sounds(data_dir, channels=2)
+    expected = [(path, *row) for path, sound in calls.items() for row in plain.conversation_in(sound)]
+    assert_rows(conversation(results, "path"), expected)
+
+
 def test_transcribe_waveform(spark, data_dir):
     expected = []
     for row in plain.valid_buffers(data_dir):

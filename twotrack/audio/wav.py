@@ -77,7 +77,12 @@ def load(source: Source) -> memoryview:
         return memoryview(source)
     try:
         return memoryview(storage.read_bytes(source))
-    except OSError as error:
+    except PermissionError as error:
+        raise AudioError(str(error)) from error
+    except (OSError, ValueError) as error:
+        # Trouble with a file that does exist is the storage's fault. It fails the task, which Spark then retries.
+        if storage.is_file(source):
+            raise
         raise MissingAudio(str(error)) from error
 
 

@@ -37,7 +37,9 @@ def transcript_from_json(document: Column | str, schema: str = TRANSCRIPT) -> Co
 def transcript_as_json(transcript: Column | str) -> Column:
     """Serialise a transcript. NaN and the infinities are written bare, as numbers, where Spark would quote them."""
     doubles = "|".join(name for name, kind in SEGMENT_FIELDS.items() if kind == "double")
-    return F.regexp_replace(F.to_json(transcript), f'"({doubles})":"(NaN|-?Infinity)"', '"$1":$2')
+    document = F.to_json(transcript, {"ignoreNullFields": "false"})
+    unquoted = F.regexp_replace(document, f'"({doubles})":"(NaN|-?Infinity)"', '"$1":$2')
+    return F.when(document.contains("NaN") | document.contains("Infinity"), unquoted).otherwise(document)
 
 
 def has_sound_times(segment: Column) -> Column:

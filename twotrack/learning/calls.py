@@ -17,24 +17,19 @@ _OPENS_THE_CALL = "<opens>"
 _CHANNEL = "<%s>"
 
 
-def distinct_words(archive: DataFrame, *keys: str) -> DataFrame:
-    """Each ``word`` once per ``keys``. Repeated rows and a model stuck in a loop therefore add nothing."""
-    return archive.select(*keys, F.explode(words("trans.text")).alias("word")).distinct()
-
-
 def classify_topics(archive: DataFrame, call_log: DataFrame, model_folder: str, test_from: datetime) -> DataFrame:
     """Learn topics from the calls logged before ``test_from``, save the model, and predict every call's with it."""
     calls = _labelled_calls(archive, call_log, "topic", test_from)
-    documents = materialize(distinct_words(archive, "path"), "call-words")
-    WordModel.fit(documents, calls.where(F.col("split") == "train"), ["path"]).save(model_folder)
-    return predict_topics(WordModel.load(archive.sparkSession, model_folder), calls.select("path", "split"), documents)
+    WordModel.fit(_documents(archive), calls.where(F.col("split") == "train"), ["path"]).save(model_folder)
+    return predict_topics(WordModel.load(archive.sparkSession, model_folder), calls.select("path", "split"), archive)
 
 
-def predict_topics(model: WordModel, calls: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the ``predicted_topic`` to ``calls``, from their ``distinct_words``."""
+def predict_topics(model: WordModel, calls: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add the ``predicted_topic`` to ``calls``, from the words of their segments in ``archive``."""
     # Of the topics that no word of a call speaks for, only the most frequent can win.
-    fallback = calls.select("path", F.lit(model.likeliest_label()).cast("string").alias("label"), F.lit(0.0).alias("weight"))
-    votes = model.evidence(documents).select(*fallback.columns).union(fallback)
+    likeliest = F.lit(model.likeliest_label()).cast("string")
+    fallback = calls.select("path", likeliest.alias("label"), F.lit(0.0).alias("weight"))
+    votes = model.evidence(_documents(archive), ["path"]).unionByName(fallback)
     scores = votes.groupBy("path", "label").agg(F.sum("weight").alias("evidence")).join(model.priors, "label")
     ranking = F.struct(F.round(F.col("evidence") + F.col("weight"), 9), "label")
     return calls.join(scores.groupBy("path").agg(F.max_by("label", ranking).alias("predicted_topic")), "path", "left")
@@ -47,21 +42,29 @@ def detect_agent_sides(archive: DataFrame, call_log: DataFrame, test_from: datet
     """
     calls = _labelled_calls(archive, call_log, "agent_side", test_from)
     sides = calls.withColumn("who", F.explode(F.lit(list(SIDES))))
-    openers = timed_rows(archive, "path", "who").groupBy("path").agg(F.min_by("who", F.struct("start_ms", "segment_id")))
-    facts = sides.select("path", "who", F.format_string(_CHANNEL, "who")).union(openers.select("*", F.lit(_OPENS_THE_CALL)))
-    documents = materialize(distinct_words(archive, "path", "who").union(facts), "side-words")
+    opener = F.min_by("who", F.struct("start_ms", "segment_id"))
+    openers = timed_rows(archive, "path", "who").groupBy("path").agg(opener.alias("who"))
+    documents = (
+        _documents(archive)
+        .union(sides.select("path", "who", F.array(F.format_string(_CHANNEL, "who"))))
+        .union(materialize(openers, "openers").select("path", "who", F.lit([_OPENS_THE_CALL])))
+    )
 
     role = F.when(F.col("who") == F.col("label"), "agent").otherwise("caller")
     training = sides.where(F.col("split") == "train").withColumn("label", role)
     if training.isEmpty():
         return calls.select("path", "split", F.lit(None).cast("string").alias("predicted_side"))
-    evidence = WordModel.fit(documents, training, ["path", "who"]).stored().evidence(documents)
+    evidence = WordModel.fit(documents, training, ["path", "who"]).stored().evidence(documents, ["path", "who"])
     speaks_for_left = (F.col("who") == "left") == (F.col("label") == "agent")
     leaning = evidence.groupBy("path").agg(F.sum(F.when(speaks_for_left, 1).otherwise(-1) * F.col("weight")).alias("to_left"))
     side = F.when(F.round("to_left", 9) > 0, "left").otherwise("right")
     return calls.join(leaning, "path", "left").select("path", "split", side.alias("predicted_side"))
 
 
+def _documents(archive: DataFrame) -> DataFrame:
+    return archive.select("path", "who", words("trans.text").alias("words"))
+
+
 def _labelled_calls(archive: DataFrame, call_log: DataFrame, label: str, test_from: datetime) -> DataFrame:
     calls = archive.select("path").distinct().join(call_log, "path", "left")
     split = split_by_time(label, "logged_at", test_from)

@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twotrack.learning.calls import distinct_words
+from twotrack.functions.text import words
 from twotrack.operators.groups import top_per_group
 from twotrack.runtime import materialize
 
@@ -24,7 +24,7 @@ def discover_themes(
     """
     calls = archive.select("path").distinct()
     n_calls = calls.count()
-    documents = materialize(distinct_words(archive, "path"), "call-words")
+    documents = materialize(archive.select("path", F.explode(words("trans.text")).alias("word")).distinct(), "call-words")
     frequencies = documents.groupBy("word").agg(F.try_divide(F.count("*"), F.lit(n_calls)).alias("overall"))
     vocabulary = materialize(frequencies.orderBy(F.desc("overall"), "word").limit(vocabulary_size), "vocabulary")
     known = documents.join(vocabulary, "word")

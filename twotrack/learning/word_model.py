@@ -14,8 +14,10 @@ from twotrack.sources.tables import replace_table
 # Each word counts as also seen in this many documents whose labels follow the prior.
 _SMOOTHING = 4.0
 
-# A word is kept if its chi-squared statistic is this many times what chance would give.
+# A word is kept if its chi-squared statistic exceeds this many times what chance would give, plus this much per
+# document. The second term drops everyday words, whose slight leanings become significant in a large archive.
 _MIN_SURPRISE = 3.0
+_MIN_EFFECT = 0.05
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,8 @@ class WordModel:
     """``priors`` has a ``weight`` per ``label``, and ``weights`` one per ``word`` and label that it was seen with.
 
     A word's weight is measured against a label that it was never seen with, so such pairs need no row.
+    A document is any number of rows with the same ``keys`` and an array of ``words``. Each word counts once per
+    document, so repeated rows and a speech model stuck in a loop add nothing.
     """
 
     priors: DataFrame
@@ -30,17 +34,19 @@ class WordModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, keys: Sequence[str]) -> Self:
-        """Learn from ``documents``, with one row per distinct ``word``, and their ``label``; both have ``keys``.
+        """Learn from those ``documents`` that have a ``label`` in ``labels``.
 
         Words that don't tell the labels apart are left out, since their noise would drown the few that do.
         """
         n_documents, n_labels = labels.agg(F.count("*"), F.count_distinct("label")).first()
         shares = labels.groupBy("label").agg(F.try_divide(F.count("*"), F.lit(n_documents)).alias("share"))
-        counts = documents.join(labels, list(keys)).groupBy("word", "label").count().join(shares, "label")
+        spoken = documents.join(labels, list(keys)).select(*keys, "label", F.explode("words").alias("word"))
+        counts = spoken.distinct().groupBy("word", "label").count().join(shares, "label")
         word = Window.partitionBy("word")
         seen = F.sum("count").over(word)
         chi_squared = F.sum(F.pow("count", 2) / F.col("share")).over(word) / seen - seen
-        telling = counts.withColumn("telling", chi_squared > _MIN_SURPRISE * (n_labels - 1)).where("telling")
+        is_telling = chi_squared > _MIN_SURPRISE * (n_labels - 1) + _MIN_EFFECT * seen
+        telling = counts.withColumn("is_telling", is_telling).where("is_telling")
         return cls(
             shares.select("label", F.log("share").alias("weight")),
             telling.select("word", "label", F.log1p(F.col("count") / (_SMOOTHING * F.col("share"))).alias("weight")),
@@ -61,9 +67,10 @@ class WordModel:
         """The model with its weights computed once, for use without ``save``."""
         return replace(self, weights=materialize(self.weights, "word-weights"))
 
-    def evidence(self, documents: DataFrame) -> DataFrame:
-        """The rows of ``documents`` with each ``label`` that their word speaks for, and its ``weight``."""
-        return documents.join(self.weights, "word")
+    def evidence(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each telling word of each document: the ``keys``, a ``label`` that it speaks for, and its ``weight``."""
+        spoken = documents.select(*keys, F.explode("words").alias("word"))
+        return spoken.join(self.weights, "word", "left_semi").distinct().join(self.weights, "word").drop("word")
 
     def likeliest_label(self) -> str | None:
         """The label of a document without any telling word; None for a model that learnt from nothing."""

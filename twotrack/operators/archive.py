@@ -47,9 +47,9 @@ def length_ms() -> Column:
 
 def call_timeline(archive: DataFrame, order: Sequence[str], *columns: Column | str) -> Timeline:
     """The distinct timed segments of each call, both sides together."""
-    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path"], order, SLICE_MS, distinct=True)
+    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path"], order, SLICE_MS, "segment_id")
 
 
 def side_timeline(archive: DataFrame, *columns: Column | str) -> Timeline:
     """The distinct timed segments of each side of each call, by their start."""
-    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path", "who"], BY_START, SLICE_MS, distinct=True)
+    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path", "who"], BY_START, SLICE_MS, "segment_id")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from twotrack.functions.text import single_line
 from twotrack.functions.times import nearest_millisecond
 from twotrack.functions.transcripts import transcript_as_json
-from twotrack.operators.archive import BY_END, BY_START, SLICE_MS, call_timeline
-from twotrack.operators.timeline import Timeline
+from twotrack.operators.archive import BY_END, BY_START, SLICE_MS, call_timeline, timed_rows
+from twotrack.operators.timeline import Timeline, previous, total
 
 
 def ordered_conversation(archive: DataFrame) -> DataFrame:
@@ -23,21 +23,24 @@ def ordered_conversation(archive: DataFrame) -> DataFrame:
 
 def turns(archive: DataFrame) -> DataFrame:
     """Merge consecutive segments of one speaker into turns, however long the pauses between them."""
-    numbered = call_timeline(archive, BY_END, "trans.text").runs("who", "turn_no")
-    return numbered.groupBy("path", "turn_no", "who").agg(
+    takes_over = (~F.col("who").eqNullSafe(F.col("who_before"))).cast("long")
+    timeline = call_timeline(archive, BY_END, "trans.text").looking_back(who_before=previous(F.col("who")))
+    segments = timeline.looking_back(turns_before=total(takes_over)).rows
+    return segments.groupBy("path", (F.col("turns_before") + takes_over).alias("turn_no"), "who").agg(
         F.min("start_ms").alias("start_ms"),
         F.max("end_ms").alias("end_ms"),
         F.count("*").alias("n_segments"),
-        F.array_join(_gathered(F.col("text"), BY_END), "").alias("text"),
+        F.array_join(_gathered(BY_END, "text")["text"], "").alias("text"),
     )
 
 
 def dialogues(archive: DataFrame) -> DataFrame:
     """Each call as one ``dialog`` text, with a line of ``who: text`` for each segment that says something."""
-    segments = call_timeline(_with_text(archive), BY_END, "trans.text").rows
-    line = F.concat("who", F.lit(": "), single_line("text"))
-    return segments.groupBy("path").agg(
-        F.count("*").alias("n_lines"), F.array_join(_gathered(line, BY_END), "\n").alias("dialog")
+    line = F.concat("who", F.lit(": "), single_line("trans.text")).alias("line")
+    segments = timed_rows(_with_text(archive), "path", "who", line)
+    calls = segments.groupBy("path").agg(_gathered(BY_END, "line")["line"].alias("lines"))
+    return calls.select(
+        "path", F.size("lines").cast("long").alias("n_lines"), F.array_join("lines", "\n").alias("dialog")
     )
 
 
@@ -55,20 +58,19 @@ def subtitle_cues(archive: DataFrame) -> DataFrame:
 
 def side_transcripts(archive: DataFrame) -> DataFrame:
     """Gather the segments of each side into one transcript again, and serialise it as ``transcript_json``."""
-    rows = archive.where(F.col("trans").isNotNull()).select(
-        "segment_id", "path", "who", "lang", "trans.id", "trans.text", transcript_as_json("trans").alias("document")
-    )
-    segments = Timeline.of(rows, ["path", "who"], ["segment_id"], 1, distinct=True).rows
+    segments = archive.where(F.col("trans").isNotNull())
+    order = [F.col("trans.id").isNull(), "trans.id", "segment_id"]
     by_side = segments.groupBy("path", "who").agg(
-        F.min("lang").alias("lang"),
-        _gathered(F.struct("text", "document"), [F.col("id").isNull(), "id", "segment_id"]).alias("segments"),
-    )
-    heading = F.to_json(F.struct("text", F.col("lang").alias("language")), {"ignoreNullFields": "false"})
-    document = F.concat(
-        F.lit('{"segments":['), F.array_join("segments.document", ","), F.lit("],"), F.substr(heading, F.lit(2))
+        F.min("lang").alias("lang"), _gathered(order, "trans")["trans"].alias("segments")
     )
+    transcript = F.struct("text", "segments", F.col("lang").alias("language"))
     return by_side.withColumn("text", F.array_join("segments.text", "")).select(
-        "path", "who", F.size("segments").alias("n_segments"), "text", "lang", document.alias("transcript_json")
+        "path",
+        "who",
+        F.size("segments").alias("n_segments"),
+        "text",
+        "lang",
+        transcript_as_json(transcript).alias("transcript_json"),
     )
 
 
@@ -76,9 +78,9 @@ def _with_text(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("trans.text").rlike("[^ \t\r\n]"))
 
 
-def _gathered(value: Column, order: Sequence[Column | str]) -> Column:
-    """A group's values in order. Used only where the group is one value of the result anyway."""
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
+def _gathered(order: Sequence[Column | str], value: str) -> Column:
+    """A group's distinct rows in order. Used only where the group becomes a single value of the result anyway."""
+    return F.sort_array(F.collect_set(F.struct(*order, value)))
 
 
 def _clock(milliseconds: Column) -> Column:

@@ -7,24 +7,33 @@ from twotrack.functions.text import phrase_length, phrase_of
 from twotrack.functions.transcripts import MIN_LOGPROB, segment_verdict
 from twotrack.operators.archive import length_ms, side_timeline, timed_segments
 from twotrack.operators.groups import top_per_group, with_costly_column
+from twotrack.operators.timeline import greatest, previous
 
 
 def with_verdicts(archive: DataFrame) -> DataFrame:
     """Each segment once, with the ``verdict`` of the model's own scores on it."""
-    return archive.dropDuplicates(["segment_id"]).withColumn("verdict", segment_verdict(F.col("trans")))
+    return archive.distinct().withColumn("verdict", segment_verdict(F.col("trans")))
 
 
 def find_loops(archive: DataFrame, min_repeats: int = 3) -> DataFrame:
     """Runs of at least ``min_repeats`` consecutive segments of one side that all have the same words."""
-    numbered = side_timeline(archive, "trans.text").with_columns(phrase=phrase_of("text")).runs("phrase", "run")
-    runs = numbered.groupBy("path", "who", "run", "phrase").agg(
-        F.min_by("segment_id", F.struct("start_ms", "end_ms", "segment_id")).alias("segment_id"),
-        F.count("*").alias("n_segments"),
-        F.min("start_ms").alias("start_ms"),
-        F.max("end_ms").alias("end_ms"),
+    phrase = F.col("phrase")
+    repeats = phrase.eqNullSafe(F.col("phrase_before"))
+    timeline = side_timeline(archive, "trans.text").with_columns(phrase=phrase_of("text"))
+    # The latest segment that brought new words is the one that opened the current run.
+    opener = greatest(F.when(~repeats, F.struct("start_ms", "end_ms", "segment_id")))
+    segments = timeline.looking_back(phrase_before=previous(phrase)).looking_back(opener=opener).rows
+    runs = segments.where(repeats & (phrase != "")).groupBy("path", "who", "opener", "phrase")
+    sized = runs.agg((F.count("*") + 1).alias("n_segments"), F.max("end_ms").alias("last_end"))
+    return sized.where(F.col("n_segments") >= min_repeats).select(
+        "path",
+        "who",
+        "opener.segment_id",
+        "n_segments",
+        "opener.start_ms",
+        F.greatest("opener.end_ms", "last_end").alias("end_ms"),
+        "phrase",
     )
-    loops = runs.where((F.col("n_segments") >= min_repeats) & (F.col("phrase") != ""))
-    return loops.select("path", "who", "segment_id", "n_segments", "start_ms", "end_ms", "phrase")
 
 
 def find_echoes(archive: DataFrame, max_lag_ms: int = 500, min_words: int = 3) -> DataFrame:

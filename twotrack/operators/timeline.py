@@ -65,17 +65,22 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float, distinct: bool = False) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float, identity: str | None = None
+    ) -> Self:
         """Count the rows of each value of the first key, and cut only large groups into slices of ``width``.
 
-        Without large groups everything, including the removal of repeats for ``distinct``, takes one shuffle.
+        Rows that are equal in the column ``identity``, which must be part of the order, are copies; one is kept.
         """
-        heavy = heavy_keys(rows, keys[0])
-        if heavy:
+        if heavy := heavy_keys(rows, keys[0]):
             rows = rows.withColumn(_SLICE, F.when(F.col(keys[0]).isin(heavy), _slice_number(order, width)))
-        else:
-            rows = rows.repartition(*keys)
-        return cls(rows.distinct() if distinct else rows, keys, order)
+            return cls(rows.distinct() if identity else rows, keys, order)
+        timeline = cls(rows, keys, order)
+        if identity is None:
+            return timeline
+        # Copies are neighbours in the order, so dropping them needs no shuffle or sort beyond the window's own.
+        rows = timeline.looking_back(_neighbour=previous(F.col(identity))).rows
+        return cls(rows.where(~F.col(identity).eqNullSafe(F.col("_neighbour"))).drop("_neighbour"), keys, order)
 
     @classmethod
     def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float) -> Self:
@@ -108,12 +113,6 @@ class Timeline:
         """The rows with their position in the group, from 1."""
         return self.looking_back(**{name: total(1)}).rows.withColumn(name, F.col(name) + 1)
 
-    def runs(self, column: str, name: str) -> DataFrame:
-        """The rows with the number, from 1, of the run of equal values of ``column`` that they belong to."""
-        starts_run = (~F.col(column).eqNullSafe(F.col("_before"))).cast("long")
-        counted = self.looking_back(_before=previous(F.col(column))).looking_back(**{name: total(starts_run)})
-        return counted.rows.withColumn(name, F.col(name) + starts_run).drop("_before")
-
 
 def _slice_number(order: Sequence[str], width: float) -> Column:
     """Never decreases along the order, even through null, NaN and the infinities."""

@@ -6,55 +6,63 @@ from pyspark.sql import functions as F
 from twotrack.operators.archive import timed_rows
 from twotrack.runtime import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def stitch_transfers(call_log: DataFrame, archive: DataFrame) -> DataFrame:
     """For each logged recording: the ``root_path`` of its chain, its ``depth`` and its ``offset_ms`` from the root.
 
-    Every recording points at an ancestor and, in each pass, takes over that ancestor's pointer. Its reach thus
-    doubles, and a chain of n links takes log n passes. A pass that brings no recording to a root proves that
-    the remaining ones never get there; they are ``looped``.
+    Every transferred recording points at an ancestor, and jumps on to where that one points. Its reach grows
+    fourfold with each pass, so even very long chains take few passes. A pass that brings no further recording
+    to a root proves that the remaining ones never get there; they are ``looped``.
     """
-    state, rooted, open_chains = _store(_first_links(call_log, archive))
-    finished = state.where("rooted")
-    while rooted and open_chains:
-        pending = state.where(~F.col("rooted"))
-        state, rooted, open_chains = _store(_jump(pending, finished.unionByName(pending)))
-        finished = finished.unionByName(state.where("rooted"))
-    chains = finished.select("path", F.col("ancestor").alias("root_path"), "depth", "offset_ms", F.lit(False).alias("looped"))
-    loops = state.where(~F.col("rooted")).select("path", F.lit(True).alias("looped"))
-    return chains.unionByName(loops, allowMissingColumns=True)
-
-
-def _first_links(call_log: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each recording points at its logged predecessor. One without any is a root and points at itself."""
+    links, n_open = _store(_direct_links(call_log, archive))
+    n_open_before = None
+    while n_open and n_open != n_open_before:
+        advanced = links
+        for _ in range(_JUMPS_PER_PASS):
+            advanced = _jump(advanced, links)
+        n_open_before = n_open
+        links, n_open = _store(advanced)
+    looped = F.col("is_open").eqNullSafe(True)
+    return call_log.join(links, "path", "left").select(
+        "path",
+        F.when(~looped, F.coalesce("ancestor", "path")).alias("root_path"),
+        F.when(~looped, F.zeroifnull("depth")).alias("depth"),
+        F.when(~looped, F.zeroifnull("offset_ms")).alias("offset_ms"),
+        looped.alias("looped"),
+    )
+
+
+def _direct_links(call_log: DataFrame, archive: DataFrame) -> DataFrame:
+    """A link from each recording to its logged predecessor. Roots, which most recordings are, have none."""
     durations = timed_rows(archive, "path").groupBy("path").agg(F.max("end_ms").alias("duration_ms"))
-    logged = call_log.select("path").join(durations, "path", "left").withColumnRenamed("path", "predecessor")
-    # Looking up a root's own path spreads the many rows without a predecessor over all tasks.
-    sought = F.coalesce("previous_path", "path")
-    links = call_log.join(materialize(logged, "durations"), sought == F.col("predecessor"), "left")
-    is_root = F.col("previous_path").isNull() | F.col("predecessor").isNull()
-    return links.select(
+    logged = call_log.join(durations, "path", "left").select(F.col("path").alias("previous_path"), "duration_ms")
+    return call_log.join(materialize(logged, "durations"), "previous_path").select(
         "path",
-        F.coalesce("predecessor", "path").alias("ancestor"),
-        (~is_root).cast("long").alias("depth"),
-        F.zeroifnull(F.when(~is_root, F.col("duration_ms"))).alias("offset_ms"),
-        is_root.alias("rooted"),
+        F.col("previous_path").alias("ancestor"),
+        F.lit(1).cast("long").alias("depth"),
+        F.zeroifnull("duration_ms").alias("offset_ms"),
+        F.lit(True).alias("is_open"),
     )
 
 
-def _jump(pending: DataFrame, everything: DataFrame) -> DataFrame:
-    return pending.alias("own").join(everything.alias("far"), F.col("own.ancestor") == F.col("far.path")).select(
+def _jump(links: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each open link by the ``known`` link of its ancestor. An ancestor that has none is a root."""
+    # Closed links join on their own path, to no effect, rather than all crowding onto a popular root.
+    next_link = F.expr("far.path = if(own.is_open, own.ancestor, own.path) AND own.is_open")
+    joined = links.alias("own").join(known.alias("far"), next_link, "left")
+    return joined.selectExpr(
         "own.path",
-        "far.ancestor",
-        (F.col("own.depth") + F.col("far.depth")).alias("depth"),
-        (F.col("own.offset_ms") + F.col("far.offset_ms")).alias("offset_ms"),
-        "far.rooted",
+        "coalesce(far.ancestor, own.ancestor) AS ancestor",
+        "own.depth + coalesce(far.depth, 0) AS depth",
+        "own.offset_ms + coalesce(far.offset_ms, 0) AS offset_ms",
+        "coalesce(far.is_open, false) AS is_open",
     )
 
 
-def _store(links: DataFrame) -> tuple[DataFrame, int, int]:
-    """Cut the lineage, and count on the way how many links have and have not reached a root."""
-    counts = Observation()
-    rooted = F.col("rooted")
-    stored = materialize(links.observe(counts, F.count_if(rooted).alias("yes"), F.count_if(~rooted).alias("no")), "links")
-    return stored, counts.get["yes"], counts.get["no"]
+def _store(links: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the lineage, and count on the way how many links have not reached a root."""
+    progress = Observation()
+    stored = materialize(links.observe(progress, F.count_if("is_open").alias("n_open")), "links")
+    return stored, progress.get["n_open"]

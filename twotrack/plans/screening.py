@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from twotrack.operators.quality import with_verdicts
 from twotrack.operators.recordings import with_validation
 from twotrack.operators.results import checked_sides
-from twotrack.sources.tables import either, replace_table, route_rows
+from twotrack.sources.tables import replace_table, route_rows
 
 
 def screen_recordings(recordings: DataFrame, output: str) -> DataFrame:
     """Route usable stereo calls to the table 'accepted', and all others with their status to 'quarantine'."""
-    return route_rows(with_validation(recordings), either(F.col("status") == "ok", "accepted", "quarantine"), output)
+    destination = F.when(F.col("status") == "ok", "accepted").otherwise("quarantine")
+    return route_rows(with_validation(recordings), destination, output)
 
 
 def screen_results(results: DataFrame, output: str, rerun_list: str) -> DataFrame:
     """Route faulty sides with their raw text to 'quarantine', and list their calls at ``rerun_list``."""
     sound = F.col("status").isin("ok", "silent")
     checked = checked_sides(results).withColumn("raw_text", F.when(~sound, F.col("raw_text")))
-    routed = route_rows(checked, either(sound, "accepted", "quarantine"), output)
+    routed = route_rows(checked, F.when(sound, "accepted").otherwise("quarantine"), output)
     replace_table(routed.where(F.col("destination") == "quarantine").select("path").distinct(), rerun_list)
     return routed
 
 
 def screen_segments(archive: DataFrame, output: str) -> DataFrame:
     """Route trustworthy segments to the table 'clean', and all others with their verdict to 'review'."""
-    return route_rows(with_verdicts(archive), either(F.col("verdict") == "ok", "clean", "review"), output)
+    destination = F.when(F.col("verdict") == "ok", "clean").otherwise("review")
+    return route_rows(with_verdicts(archive), destination, output)

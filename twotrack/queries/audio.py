@@ -68,6 +68,14 @@ def decode_raw_pcm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every channel of every readable recording into a mono WAV file of its own, and describe that."""
+    channels = recordings.split_channels(load_recordings(spark, data_dir))
+    return channels.withColumn("audio", audio_summary("content")).select(
+        "path", "who", "audio.sample_rate", "audio.frames", "audio.digest"
+    )
+
+
 def trim_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make near-copies of every readable recording by dropping different lengths from its start."""
     copies = recordings.trimmed_copies(load_recordings(spark, data_dir), TRIM_OFFSETS_MS)

@@ -9,7 +9,7 @@ from twotrack.models import ToneModel
 from twotrack.models.registry import models_by_size, store_latest_model
 from twotrack.operators import transcription
 from twotrack.operators.buffers import buffer_transcripts
-from twotrack.operators.results import with_side_texts
+from twotrack.operators.results import with_json_pairs, with_side_texts
 from twotrack.operators.speakers import mono_conversations
 from twotrack.plans import audio_files
 from twotrack.plans.backfill import backfill, daily_totals
@@ -28,6 +28,13 @@ def transcribe_one_side(spark: SparkSession, data_dir: str, side: str = "right")
     return transcription.channel_segments(load_recordings(spark, data_dir), ToneModel(), side)
 
 
+def transcribe_stereo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every stereo call as a pair of JSON transcripts, in the layout of the stored results table."""
+    results = transcription.transcribe_recordings(load_recordings(spark, data_dir), ToneModel())
+    calls = with_json_pairs(results.where(F.col("status") == "ok"))
+    return calls.select("path", "modification_time", "length", "line_id", "transcription")
+
+
 def transcribe_waveform(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is said in each valid live buffer, recognised from bare samples without any container."""
     transcripts = buffer_transcripts(load_table(spark, data_dir, "pcm_buffers"), ToneModel())

@@ -11,10 +11,18 @@ from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from twotrack import storage
 
+# By default a writer takes 100 rows before it first looks at their size, and a reader holds up to 4,096 rows of
+# a row group at once. With recordings as rows, either can exhaust an executor's memory.
+_AUDIO_ROW_GROUPS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location below ``spark.checkpoint.dir`` that lasts until this process ends.
@@ -44,10 +52,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     for choosing between broadcast and shuffle joins.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    writer_for(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, set to keep Parquet row groups small if the rows hold audio."""
+    holds_audio = any(kind == "binary" for _, kind in rows.dtypes)
+    return rows.write.options(**_AUDIO_ROW_GROUPS) if holds_audio else rows.write
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark can't tell from the size of the rows."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,10 +1,9 @@
 """Reading and replacing whole tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.runtime import spread
+from twotrack.runtime import spread, writer_for
 from twotrack.schemas import TABLES
 
 
@@ -29,7 +28,7 @@ def replace_table(rows: DataFrame, location: str, table_format: str = "parquet")
 
     ``table_format`` is any format that the session has, such as 'delta', where the replacement is atomic.
     """
-    rows.write.format(table_format).mode("overwrite").option("overwriteSchema", True).save(location)
+    writer_for(rows).format(table_format).mode("overwrite").option("overwriteSchema", True).save(location)
     reader = rows.sparkSession.read.format(table_format)
     return (reader if table_format == "delta" else reader.schema(rows.schema)).load(location)
 
@@ -51,10 +50,6 @@ def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame
     Each table is the folder ``destination=NAME`` in ``location``, and can be read by itself.
     """
     routed = rows.withColumn("destination", destination)
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location, partitionBy="destination")
+    writer = writer_for(routed).partitionBy("destination")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
     return rows.sparkSession.read.schema(routed.schema).parquet(location)
-
-
-def either(condition: Column, if_true: str, otherwise: str) -> Column:
-    """A ``destination`` for ``route_rows`` that chooses between two tables."""
-    return F.when(condition, if_true).otherwise(otherwise)

@@ -4,6 +4,7 @@ A location is a mounted path, a ``file:`` path, or a URI of any file system that
 taken literally: spaces, ``+`` and ``%`` are never encoded or decoded.
 """
 
+import errno
 import posixpath
 import re
 import uuid
@@ -56,7 +57,13 @@ def info(location: str) -> fs.FileInfo:
 
 
 def is_file(location: str) -> bool:
-    return info(location).is_file
+    """Whether there is a file at ``location``. A name that no file could have is simply not there."""
+    try:
+        return "\0" not in location and info(location).is_file
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return False
+        raise
 
 
 def children(folder: str) -> list[fs.FileInfo]:
