@@ -1,3 +1,44 @@
-from tests.support.fixtures import awkward_dir, data_dir, sample_dir, spark
+"""The session and the tables that the tests share."""
 
-__all__ = ["awkward_dir", "data_dir", "sample_dir", "spark"]
+import os
+from collections.abc import Callable
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support.awkward_tables import build_rows, write_tables
+from twotrack.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.showConsoleProgress": "false",
+        # Queries on small tables end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC",
+        # Half an hour off UTC, so that a day or an hour taken in the session's zone shows up as wrong.
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> Callable[[str], str]:
+    """The folder of the sample tables at a scale such as 'sf0.01'."""
+    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), build_rows())
+
+
+@pytest.fixture(scope="session", params=["awkward", "sf0.01"])
+def data_dir(request: pytest.FixtureRequest, awkward_dir: str, sample_dir: Callable[[str], str]) -> str:
+    """Runs a test on the edge cases and on the sample tables."""
+    return awkward_dir if request.param == "awkward" else sample_dir(request.param)

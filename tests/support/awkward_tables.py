@@ -40,7 +40,16 @@ TEXTS = [
 TIMES = [0.0, 0.0, 0.2, 0.5, 0.7004, 1.0, 1.5, 3.9996, 4.0, 8.0, 9.0, 13.0, 20.0, 1799.0, 3600.0, 360000.25]
 BAD_TIMES = [None, nan, -1.0, inf, -inf, 1_000_000.0]
 SCORES = [-0.2, -0.4, -1.0, -1.01, -2.5, 0.6, 0.61, 2.4, 2.41, None, nan, inf, -inf]
-MALFORMED = ["", "null", "[]", '[{"text": "x"}]', "out of memory", '{"text": "cut', '{"text": "a"} trailing', "{'text': 'a'}"]
+MALFORMED = [
+    "",
+    "null",
+    "[]",
+    '[{"text": "x"}]',
+    "out of memory",
+    '{"text": "cut',
+    '{"text": "a"} trailing',
+    "{'text': 'a'}",
+]
 UNUSUAL = ["{}", '{"text": " only text"}', '{"segments": null}', '{"text": "", "segments": [], "language": "en"}']
 
 
@@ -96,7 +105,13 @@ def audio_files() -> dict[str, bytes | None]:
 
 def _recordings() -> list[tuple]:
     return [
-        (f"dbfs:/calls/{name}", minutes(index * 1500.001 % 30_000), len(content or b""), [1, 2, None, 99][index % 4], content)
+        (
+            f"dbfs:/calls/{name}",
+            minutes(index * 1500.001 % 30_000),
+            len(content or b""),
+            [1, 2, None, 99][index % 4],
+            content,
+        )
         for index, (name, content) in enumerate(audio_files().items())
     ]
 
@@ -131,7 +146,9 @@ def _segment(rng: random.Random) -> dict | None:
     end = start + rng.choice([0.0, 0.3, 0.5, 1.0, 4.0, 25.0])
     if rng.random() < 0.12:
         start, end = rng.choice([(start, rng.choice(BAD_TIMES)), (rng.choice(BAD_TIMES), end), (end + 1, start)])
-    scores = {name: rng.choice(SCORES) for name in ("temperature", "avg_logprob", "compression_ratio", "no_speech_prob")}
+    scores = {
+        name: rng.choice(SCORES) for name in ("temperature", "avg_logprob", "compression_ratio", "no_speech_prob")
+    }
     return {
         "id": rng.choice([0, 1, 2, 3, None]),
         "seek": 0,
@@ -162,7 +179,9 @@ def _call_segments(rng: random.Random) -> list[tuple]:
         for _ in range(150 if number == 0 else rng.choice([1, 3, 25])):
             place = (rng.choice([line] * 20 + [None]), rng.choice([recorded_at] * 20 + [None]))
             side = (rng.choice(SIDES), rng.choice(["en", "en", "EN", "ru", None]))
-            rows.append((len(rows), f"dbfs:/archive/{number // 2}/../call {number % 2}.wav", *place, *side, _segment(rng)))
+            rows.append(
+                (len(rows), f"dbfs:/archive/{number // 2}/../call {number % 2}.wav", *place, *side, _segment(rng))
+            )
     return rows + rows[:5] * 10 + rng.sample(rows, 40)
 
 
@@ -178,7 +197,13 @@ def _call_log(rng: random.Random, archived: list[str]) -> list[tuple]:
         archived[18]: archived[23],
     }
     return [
-        (path, before, minutes(rng.choice([0, 0, 3000])), rng.choice(["billing", "repair", None]), rng.choice([*SIDES, None]))
+        (
+            path,
+            before,
+            minutes(rng.choice([0, 0, 3000])),
+            rng.choice(["billing", "repair", None]),
+            rng.choice([*SIDES, None]),
+        )
         for path, before in links.items()
     ]
 
@@ -194,8 +219,17 @@ def build_rows() -> dict[str, list[tuple]]:
         + (_pair(rng),)
         for number in range(60)
     ]
-    listed = [*paths, "48.wav", "dbfs:/48/x.wav/", "dbfs:/backup/dbfs:/48é.wav", "file:/48.wav", "dbfs:/calls/b/../a/480.wav"]
-    listing = [(rng.choice(listed), rng.choice([None, 1, 2]), rng.choice(times), rng.choice(times[:3])) for _ in range(400)]
+    listed = [
+        *paths,
+        "48.wav",
+        "dbfs:/48/x.wav/",
+        "dbfs:/backup/dbfs:/48é.wav",
+        "file:/48.wav",
+        "dbfs:/calls/b/../a/480.wav",
+    ]
+    listing = [
+        (rng.choice(listed), rng.choice([None, 1, 2]), rng.choice(times), rng.choice(times[:3])) for _ in range(400)
+    ]
     host = "https://media.example/calls/"
     manifest = [(name.rpartition("/")[2], f"{host}{name.rpartition('/')[0]}/") for name in audio_files()]
     manifest += [(name, f"{host}a/") for name in (None, "", ".", "..", "../480.wav", "480.wav ", "480.wav", "deep")]
@@ -205,11 +239,19 @@ def build_rows() -> dict[str, list[tuple]]:
         "pcm_buffers": _pcm_buffers(),
         "download_manifest": manifest,
         "folder_listing": listing + listing[:30],
-        "stored_results": [(path, rng.choice([*times[:2], times[-1], minutes(9e4)]), 5, None, _pair(rng)) for path in paths],
+        "stored_results": [
+            (path, rng.choice([*times[:2], times[-1], minutes(9e4)]), 5, None, _pair(rng)) for path in paths
+        ],
         "rerun_results": reruns + reruns[:15],
         "call_segments": segments,
         "human_transcripts": [
-            (number, rng.choice([*paths, "dbfs:/unknown.wav"]), rng.choice(SIDES), rng.choice(times[:2]), rng.choice(TEXTS))
+            (
+                number,
+                rng.choice([*paths, "dbfs:/unknown.wav"]),
+                rng.choice(SIDES),
+                rng.choice(times[:2]),
+                rng.choice(TEXTS),
+            )
             for number in range(200)
         ],
         "call_log": _call_log(rng, list(dict.fromkeys(row[1] for row in segments))),
@@ -220,7 +262,9 @@ def build_rows() -> dict[str, list[tuple]]:
             ("runs:/c/model", 2, "large", "FINISHED", 0.12, None),
             ("runs:/d/model", 3, "base", "FAILED", 0.5, "es"),
         ],
-        "watch_phrases": list(enumerate(["Cancel my", "my  ORDER!", "my order", "no no", "привет", "order cancel", "?!", "", None])),
+        "watch_phrases": list(
+            enumerate(["Cancel my", "my  ORDER!", "my order", "no no", "привет", "order cancel", "?!", "", None])
+        ),
     }
 
 

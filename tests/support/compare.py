@@ -24,7 +24,9 @@ def _sorted_rows(rows: pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
     plain = [tuple(map(_plain, row)) for row in rows]
-    return sorted(plain, key=lambda row: [f"{value + 0:.6g}" if isinstance(value, float) else str(value) for value in row])
+    return sorted(
+        plain, key=lambda row: [f"{value + 0:.6g}" if isinstance(value, float) else str(value) for value in row]
+    )
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:

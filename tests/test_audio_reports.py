@@ -87,7 +87,15 @@ def test_decode_raw_pcm(spark, data_dir):
     for row in plain.valid_buffers(data_dir):
         samples, rate = row["samples"], row["rate"]
         first = samples[0] / 32768 if len(samples) else None
-        expected[row["buffer_id"]] = ("ok", rate, len(samples), len(samples) / rate, first, *extremes(samples), rms(samples))
+        expected[row["buffer_id"]] = (
+            "ok",
+            rate,
+            len(samples),
+            len(samples) / rate,
+            first,
+            *extremes(samples),
+            rms(samples),
+        )
     assert_rows(audio.decode_raw_pcm(spark, data_dir), [(key, *values) for key, values in expected.items()])
 
 
@@ -155,7 +163,9 @@ def test_thresholds_are_exact_on_dense_and_degenerate_levels(spark):
         4: np.full(7, 0.1),
         None: np.array([0.0, 0.25, 0.5]),
     }
-    blocks = spark.createDataFrame([(line, v.tolist()) for line, v in lines.items()], "line_id long, levels array<double>")
+    blocks = spark.createDataFrame(
+        [(line, v.tolist()) for line, v in lines.items()], "line_id long, levels array<double>"
+    )
     assert_rows(split_levels(blocks), [(line, *two_classes(values)) for line, values in lines.items()])
 
 

@@ -48,7 +48,8 @@ def test_one_side_costs_one_recognition_per_call(recordings, awkward_dir, tmp_pa
 def test_copies_are_recognised_once(recordings, awkward_dir, tmp_path):
     model, stereo = WatchedModel(tmp_path), plain.sounds(awkward_dir, channels=2)
     transcription.transcribe_once_per_content(recordings, model).collect()
-    assert model.calls() == 2 * len({row["content"] for row in plain.table(awkward_dir, "recordings") if row["path"] in stereo})
+    contents = {row["content"] for row in plain.table(awkward_dir, "recordings") if row["path"] in stereo}
+    assert model.calls() == 2 * len(contents) < 2 * len(stereo)
 
 
 def test_the_model_gets_pieces_no_longer_than_speech_demands(recordings, tmp_path):
@@ -59,12 +60,18 @@ def test_the_model_gets_pieces_no_longer_than_speech_demands(recordings, tmp_pat
 
 def test_bytes_and_paths_decode_alike_and_feed_the_model(spark, tmp_path):
     content = call([(0, "left")], [(100, "right")])
-    rows = spark.createDataFrame([(content, put_files(tmp_path, {"a.wav": content}) + "/a.wav")], "content binary, path string")
-    decoded = rows.select(decode_waveform("content", "right").alias("one"), decode_waveform("path", "right").alias("other"))
+    rows = spark.createDataFrame(
+        [(content, put_files(tmp_path, {"a.wav": content}) + "/a.wav")], "content binary, path string"
+    )
+    decoded = rows.select(
+        decode_waveform("content", "right").alias("one"), decode_waveform("path", "right").alias("other")
+    )
     one, other = decoded.first()
     assert one == other and one.sample_rate == 8000
     assert one.samples == (plain.inspect_wav(content).channels[1] / 32768).tolist()
-    bare = spark.createDataFrame([((8000, one.samples),), (None,)], "waveform struct<sample_rate: int, samples: array<double>>")
+    bare = spark.createDataFrame(
+        [((8000, one.samples),), (None,)], "waveform struct<sample_rate: int, samples: array<double>>"
+    )
     assert_rows(bare.select(transcribe_samples("waveform", ToneModel())["text"]), [("right",), (None,)])
 
 
@@ -73,7 +80,10 @@ def test_negative_trims_are_refused(recordings):
         trimmed_copies(recordings, [0, -1])
 
 
-@pytest.mark.parametrize("name", ["decode_audio", "decode_channel", "resample_audio", "trim_variants", "transcribe_waveform", "sql_functions"])
+@pytest.mark.parametrize(
+    "name",
+    ["decode_audio", "decode_channel", "resample_audio", "trim_variants", "transcribe_waveform", "sql_functions"],
+)
 def test_audio_crosses_to_python_once(spark, awkward_dir, plan_of, name):
     assert steps(plan_of(REPORTS[name](spark, awkward_dir)), "ArrowEvalPython") == 1
 
@@ -84,7 +94,10 @@ def test_stored_results_are_parsed_once_without_python_or_shuffle(spark, awkward
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("from_json"), "Python" in plan) == (1, 0, 2, False)
 
 
-@pytest.mark.parametrize("name", ["order_conversation", "conversation_turns", "talk_time_by_call", "dead_air", "repetition_loops", "spot_phrases"])
+@pytest.mark.parametrize(
+    "name",
+    ["order_conversation", "conversation_turns", "talk_time_by_call", "dead_air", "repetition_loops", "spot_phrases"],
+)
 def test_reports_per_call_shuffle_once_and_leave_the_tokens_unread(spark, awkward_dir, plan_of, name):
     plan = plan_of(REPORTS[name](spark, awkward_dir))
     assert steps(plan, "Exchange") == 1 and "tokens" not in plan

@@ -66,7 +66,10 @@ def test_corpus_is_screened_fetched_and_published(spark, tmp_path):
     sums = {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in stored.items()}
     assert_rows(
         report.select("file_name", "base_url", "status", "length", "sha256"),
-        [(*entry, status, *(sums[entry[0]] if status == "stored" else [None] * 2)) for entry, status in statuses.items()],
+        [
+            (*entry, status, *(sums[entry[0]] if status == "stored" else [None] * 2))
+            for entry, status in statuses.items()
+        ],
     )
     assert files_in(tmp_path / "landing") == files_in(tmp_path / "shared") == stored
 

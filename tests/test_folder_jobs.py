@@ -72,11 +72,12 @@ def test_folder_is_transcribed_once_per_channel_over_an_old_table(spark, folder,
 
 
 def test_results_hold_all_segment_fields_as_structs_or_json(spark, tmp_path):
-    source = put_files(tmp_path / "calls", {"one.wav": call([(120, "é")], [])})
-    results = transcribe.transcribe_folder(spark, source, str(tmp_path / "out"), model=ToneModel(), keep_audio=True).results
-    expected = [(INTERJECTION[:4], "left", 0, "und", 0, 12, 0.12, 0.14, "é", [195, 169], 0.0, -0.25, 1.5, 0.125)]
-    for stored in (results, with_json_pairs(results)):
-        assert_rows(segment_table(stored.withColumn("magic", F.substring("content", 1, 4)), "magic"), expected)
+    content = call([(120, "é")], [])
+    source = put_files(tmp_path / "calls", {"one.wav": content})
+    run = transcribe.transcribe_folder(spark, source, str(tmp_path / "out"), model=ToneModel(), keep_audio=True)
+    expected = [(content, "left", 0, "und", 0, 12, 0.12, 0.14, "é", [195, 169], 0.0, -0.25, 1.5, 0.125)]
+    for stored in (run.results, with_json_pairs(run.results)):
+        assert_rows(segment_table(stored, "content"), expected)
 
 
 def test_strict_mode_fails_on_a_bad_file(spark, tmp_path):
@@ -88,9 +89,18 @@ def test_strict_mode_fails_on_a_bad_file(spark, tmp_path):
 def test_stored_model_is_what_its_uri_loads(spark, folder, tmp_path):
     store, output, set_aside = (str(tmp_path / name) for name in ("models", "results", "bad"))
     save_model(ToneModel(0.12, "de"), "runs:/1/model", store)
-    run = transcribe.transcribe_folder_with_model(spark, folder, output, "runs:/1/model", store=store, set_aside=set_aside)
+    run = transcribe.transcribe_folder_with_model(
+        spark, folder, output, "runs:/1/model", store=store, set_aside=set_aside
+    )
     expected = [
-        (name, who, "runs:/1/model", "de", len(plain.listen(side, sound.rate, 0.12)), plain.text_of(side, sound.rate, 0.12))
+        (
+            name,
+            who,
+            "runs:/1/model",
+            "de",
+            len(plain.listen(side, sound.rate, 0.12)),
+            plain.text_of(side, sound.rate, 0.12),
+        )
         for name, sound in STEREO.items()
         for who, side in sound.named.items()
     ]
@@ -118,7 +128,9 @@ def test_restart_repeats_no_recognition_until_the_folder_changes(spark, tmp_path
         assert_rows(rows.select("seq", "text"), [(1, "mm"), (2, "a long sentence"), (3, "yes")])
         assert model.calls() == 2
     put_files(tmp_path / "calls", {"one.wav": call([(0, "new")], [])})
-    assert_rows(transcribe.folder_to_conversation(spark, source, str(tmp_path / "out"), model=model).select("text"), [("new",)])
+    assert_rows(
+        transcribe.folder_to_conversation(spark, source, str(tmp_path / "out"), model=model).select("text"), [("new",)]
+    )
 
 
 def test_listed_paths_are_opened_on_the_mount(spark, folder):
@@ -131,7 +143,11 @@ def test_listed_paths_are_opened_on_the_mount(spark, folder):
         if name.endswith(".wav") and isinstance(sound, str):
             expected[f"dbfs:/{name}"] = ("missing" if content is None else "unreadable", None, None)
         elif name.endswith(".wav"):
-            expected[f"dbfs:/{name}"] = ("ok", len(plain.listen(sound.mix, sound.rate)), plain.text_of(sound.mix, sound.rate))
+            expected[f"dbfs:/{name}"] = (
+                "ok",
+                len(plain.listen(sound.mix, sound.rate)),
+                plain.text_of(sound.mix, sound.rate),
+            )
 
     before = datetime.now(UTC)
     rows = transcribe.transcribe_listed_paths(listing, model=ToneModel(), mounted_at=folder)

@@ -55,7 +55,12 @@ def test_error_estimates_beat_the_mean_on_later_calls(spark, sample_dir):
 
 def test_error_estimates_stay_in_range_whatever_the_scores(spark, awkward_dir):
     results = plain.table(awkward_dir, "stored_results")
-    sides = [(row["path"], who) for row in results for who in plain.SIDES if (plain.transcript(row, who) or {}).get("segments")]
+    sides = [
+        (row["path"], who)
+        for row in results
+        for who in plain.SIDES
+        if (plain.transcript(row, who) or {}).get("segments")
+    ]
     rows = learning.predict_word_error(spark, awkward_dir).collect()
     assert sorted((row.path, row.who) for row in rows) == sorted(sides)
     assert all(0 <= row.predicted_wer <= 1 for row in rows)
@@ -69,7 +74,9 @@ def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path):
         return F.when(where & F.col(column).isNotNull(), value).otherwise(F.col(column))
 
     late = F.col("logged_at") >= TEST_FROM
-    log = log.withColumns({"topic": replaced("topic", late, "other"), "agent_side": replaced("agent_side", late, "left")})
+    log = log.withColumns(
+        {"topic": replaced("topic", late, "other"), "agent_side": replaced("agent_side", late, "left")}
+    )
     late_paths = [row.path for row in results.where(F.col("modification_time") >= TEST_FROM).collect()]
     typed = typed.withColumn("typed_text", replaced("typed_text", F.col("path").isin(late_paths), "something else"))
     for changed, report in (
@@ -80,7 +87,9 @@ def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path):
         assert_rows(changed.drop("split"), report(spark, awkward_dir).drop("split").toArrow())
 
 
-@pytest.mark.parametrize("report", [learning.classify_call_topic, learning.detect_agent_side, learning.predict_word_error])
+@pytest.mark.parametrize(
+    "report", [learning.classify_call_topic, learning.detect_agent_side, learning.predict_word_error]
+)
 def test_nothing_is_predicted_without_training_rows(spark, awkward_dir, report):
     rows = report(spark, awkward_dir, test_from=START).collect()
     assert rows and all(row[-1] is None for row in rows)

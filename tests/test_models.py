@@ -19,7 +19,9 @@ def loads(monkeypatch) -> list[tuple[str, str]]:
 
     def load_model(name: str, device: str):
         loaded.append((name, device))
-        return SimpleNamespace(transcribe=lambda waveform: {"text": f"{len(waveform)} {waveform.dtype} {waveform.max()}"})
+        return SimpleNamespace(
+            transcribe=lambda waveform: {"text": f"{len(waveform)} {waveform.dtype} {waveform.max()}"}
+        )
 
     monkeypatch.setitem(sys.modules, "whisper", SimpleNamespace(load_model=load_model))
     monkeypatch.setitem(sys.modules, "torch", SimpleNamespace(cuda=SimpleNamespace(is_available=lambda: True)))

@@ -14,7 +14,6 @@ from hypothesis import strategies as st
 
 from tests.support.sound import chunk, format_chunk, riff, speak, wav_file
 from twotrack.audio import codecs, signal, wav
-from twotrack.functions.audio import trimmed_file
 from twotrack.functions.speech import recognise
 from twotrack.models import ToneModel
 
@@ -31,7 +30,7 @@ def tone(hertz: float, rate: int) -> np.ndarray:
 @repeatable
 @given(FRAMES)
 def test_written_files_are_read_alike_by_the_standard_library(frames):
-    with wave.open(io.BytesIO(wav.encode(8000, frames))) as file:
+    with wave.open(io.BytesIO(wav.Audio(8000, frames).to_bytes())) as file:
         assert file.getparams()[:4] == (2, 2, 8000, len(frames))
         assert file.readframes(len(frames)) == frames.tobytes()
 
@@ -39,7 +38,7 @@ def test_written_files_are_read_alike_by_the_standard_library(frames):
 @repeatable
 @given(FRAMES)
 def test_interleaving_the_split_channels_restores_the_call(frames):
-    halves = [wav.read(wav.encode(8000, wav.Audio(8000, frames).channel(who))).samples for who in ("left", "right")]
+    halves = [wav.read(wav.Audio(8000, frames).only(who).to_bytes()).samples for who in ("left", "right")]
     assert np.array_equal(np.hstack(halves), frames)
 
 
@@ -47,7 +46,8 @@ def test_interleaving_the_split_channels_restores_the_call(frames):
 @given(FRAMES, st.integers(0, 20), st.integers(0, 20))
 def test_trims_add_up(frames, first_ms, second_ms):
     audio = wav.Audio(8000, frames)
-    assert trimmed_file(wav.read(trimmed_file(audio, first_ms)), second_ms) == trimmed_file(audio, first_ms + second_ms)
+    twice = wav.read(audio.trimmed(first_ms).to_bytes()).trimmed(second_ms)
+    assert twice.to_bytes() == audio.trimmed(first_ms + second_ms).to_bytes()
 
 
 @repeatable

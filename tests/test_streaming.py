@@ -33,7 +33,8 @@ def replay(spark, tmp_path) -> Callable:
     def run(start: Callable, *waves: dict[str, list[tuple]]) -> None:
         for number, wave in enumerate(waves):
             for table, rows in wave.items():
-                spark.createDataFrame(rows, TABLES[table]).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+                arrivals = spark.createDataFrame(rows, TABLES[table])
+                arrivals.write.mode("append").parquet(str(tmp_path / table))
             streams = (watch_table(spark, str(tmp_path / table), table) for table in waves[0])
             start(*streams, checkpoint=str(tmp_path / "checkpoint"), state_partitions=2).awaitTermination()
             if number == 0:
@@ -49,11 +50,16 @@ def keyed_table(spark, tmp_path) -> Callable[..., KeyedTable]:
 
 # The calls below are made up for the tests.
 def result(result_id: int, path: str, file_minute: float, *texts: str | None, run_minute: float = 0) -> tuple:
-    pair = [text and json.dumps({"text": text, "segments": [{"start": 0, "end": len(text), "text": text}]}) for text in texts]
+    pair = [
+        text and json.dumps({"text": text, "segments": [{"start": 0, "end": len(text), "text": text}]})
+        for text in texts
+    ]
     return (result_id, path, minutes(file_minute), 1, 1, None, minutes(run_minute), pair)
 
 
-def segment(segment_id: int, line: int | None, who: str, start: float, text: str, logprob: float | None = None) -> tuple:
+def segment(
+    segment_id: int, line: int | None, who: str, start: float, text: str, logprob: float | None = None
+) -> tuple:
     trans = {"start": start, "end": start + 1.0, "text": text, "avg_logprob": logprob}
     return (segment_id, "call", line, minutes(0), who, "en", trans)
 
@@ -66,10 +72,14 @@ def test_arriving_calls_are_transcribed_once_however_old(spark, tmp_path):
     model, inbox, output = WatchedModel(tmp_path / "heard"), tmp_path / "inbox", str(tmp_path / "out")
 
     def catch_up(checkpoint: str = "checkpoint") -> None:
-        transcription.transcribe_arrivals(spark, str(inbox), output, str(tmp_path / checkpoint), model=model).awaitTermination()
+        transcription.transcribe_arrivals(
+            spark, str(inbox), output, str(tmp_path / checkpoint), model=model
+        ).awaitTermination()
 
     assert transcription.read_conversation(spark, output).isEmpty()
-    put_files(inbox, {"new.wav": call([(0, "hello")], [(10, "hi")]), "broken.wav": b"no audio", "other.WAV": call([], [])})
+    put_files(
+        inbox, {"new.wav": call([(0, "hello")], [(10, "hi")]), "broken.wav": b"no audio", "other.WAV": call([], [])}
+    )
     catch_up()
     forget_last_commit(tmp_path / "checkpoint")
     put_files(inbox, {"deep/old %20.wav": call([], [(0, "ancient")])})
@@ -77,8 +87,12 @@ def test_arriving_calls_are_transcribed_once_however_old(spark, tmp_path):
     catch_up()
 
     rows = transcription.read_conversation(spark, output).select(file_name("path"), "seq", "who", "text")
-    assert_rows(rows, [("new.wav", 1, "right", "hi"), ("new.wav", 2, "left", "hello"), ("old %20.wav", 1, "right", "ancient")])
-    assert_rows(spark.read.parquet(f"{output}/set_aside").select(file_name("path"), "error"), [("broken.wav", "not_wav")])
+    assert_rows(
+        rows, [("new.wav", 1, "right", "hi"), ("new.wav", 2, "left", "hello"), ("old %20.wav", 1, "right", "ancient")]
+    )
+    assert_rows(
+        spark.read.parquet(f"{output}/set_aside").select(file_name("path"), "error"), [("broken.wav", "not_wav")]
+    )
     assert model.calls() == 4
     with pytest.raises(ValueError, match="another checkpoint"):
         catch_up("fresh")
@@ -92,7 +106,9 @@ def test_repeated_buffers_are_not_recognised_again(spark, tmp_path, replay):
     )
     waves = ({"pcm_buffers": rows} for rows in ([two, two, bad], [one, two]))
     replay(lambda buffers, **options: transcription.caption_buffers(buffers, output, model=model, **options), *waves)
-    assert_rows(spark.read.parquet(output), [(1, 0, 9, "left", 1020, 1050, "one"), (2, 0, 9, "left", 2020, 2050, "two")])
+    assert_rows(
+        spark.read.parquet(output), [(1, 0, 9, "left", 1020, 1050, "one"), (2, 0, 9, "left", 2020, 2050, "two")]
+    )
     assert model.calls() == 2
 
 
@@ -120,7 +136,13 @@ def test_late_segments_update_their_hour(replay, keyed_table):
     replay(
         lambda stream, **options: segments.track_line_quality(stream, hours, **options),
         {"call_segments": [early, segment(2, 7, "left", 900_000.0, "b", float("nan"))]},
-        {"call_segments": [early, segment(3, None, "left", 1799.999, "c", float("-inf")), segment(4, 7, "left", -1.0, "d")]},
+        {
+            "call_segments": [
+                early,
+                segment(3, None, "left", 1799.999, "c", float("-inf")),
+                segment(4, 7, "left", -1.0, "d"),
+            ]
+        },
     )
     assert_rows(hours.read(), [(None, minutes(-30), 2, 2000, 2, -2.0), (7, minutes(14_970), 1, 1000, 0, None)])
 
@@ -143,7 +165,11 @@ def test_a_late_upload_joins_two_sessions(replay, keyed_table):
         {"folder_listing": [listed("a/1.wav", 1), listed("a/2.wav", 59), listed("a/3.wav", 89), listed("4.wav", 1)]},
         {"folder_listing": [listed("a/1.wav", 30), listed("a/2.wav", 59, 500), listed("a/5.txt", 70)]},
     )
-    expected = [("a/", minutes(1), minutes(59), 3), ("a/", minutes(89), minutes(89), 1), ("", minutes(1), minutes(1), 1)]
+    expected = [
+        ("a/", minutes(1), minutes(59), 3),
+        ("a/", minutes(89), minutes(89), 1),
+        ("", minutes(1), minutes(1), 1),
+    ]
     assert_rows(uploads.upload_sessions(periods.read()), expected)
 
 

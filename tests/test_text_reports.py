@@ -1,4 +1,4 @@
-"""Reports on text that SQL can't state: edit distances, the JSON round trip and the error bounds of sketches."""
+"""Reports on text that SQL can't state: edit distances, JSON there and back, and the error bounds of sketches."""
 
 import json
 import math
@@ -13,6 +13,7 @@ from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
 from twotrack.functions.text import word_edits
 from twotrack.operators.sketches import stock_phrases
+from twotrack.plans.exports import export_dialogues
 from twotrack.queries import accuracy, dialogue, sketches
 
 
@@ -93,6 +94,13 @@ def test_transcripts_survive_a_trip_through_json(spark, data_dir):
         assert json.dumps(json.loads(row.transcript_json), sort_keys=True) == json.dumps(expected, sort_keys=True)
 
 
+def test_a_dialogue_of_any_length_is_read_back_whole(spark, tmp_path):
+    trans = "struct(0d AS start, 1d AS end, repeat(concat('abc', id), 1700000) AS text) AS trans"
+    archive = spark.range(3).selectExpr("id AS segment_id", "'call' AS path", "'left' AS who", trans)
+    exported = export_dialogues(archive, str(tmp_path))
+    assert_rows(exported.select("n_lines", F.length("dialog")), [(3, 3 * (len("left: ") + 4 * 1_700_000) + 2)])
+
+
 @pytest.fixture(params=["awkward", "sf0.1"])
 def large_dir(request, awkward_dir, sample_dir) -> str:
     """The edge cases, and tables large enough for the sketches to stop being exact."""

@@ -21,7 +21,9 @@ def numbered(samples, rate) -> list[tuple]:
 
 
 def test_transcribe_mix(spark, data_dir):
-    expected = [(path, *row) for path, sound in plain.sounds(data_dir).items() for row in numbered(sound.mix, sound.rate)]
+    expected = [
+        (path, *row) for path, sound in plain.sounds(data_dir).items() for row in numbered(sound.mix, sound.rate)
+    ]
     assert_rows(transcription.transcribe_mix(spark, data_dir), expected)
 
 
@@ -127,7 +129,8 @@ def test_cut_phrase_clips(spark, data_dir):
 def test_escalation_recovers_what_the_smallest_model_misses(spark, data_dir):
     sounds = plain.sounds(data_dir)
     rows = transcription.escalate_model_size(spark, data_dir).collect()
-    assert sorted((row.path, row.who) for row in rows) == sorted((path, who) for path in sounds for who in sounds[path].named)
+    channels = [(path, who) for path in sounds for who in sounds[path].named]
+    assert sorted((row.path, row.who) for row in rows) == sorted(channels)
     for row in rows:
         samples, rate = sounds[row.path].named[row.who], sounds[row.path].rate
         if row.doubt == 0:

@@ -125,7 +125,8 @@ def test_screening_routes_every_row_to_one_table(spark, awkward_dir, tmp_path):
     assert accepted.where("status != 'ok'").union(quarantine.where("status = 'ok'")).isEmpty()
 
     screen_segments(load_table(spark, awkward_dir, "call_segments"), str(tmp_path / "segments"))
-    assert stored("segments", "clean").where("verdict != 'ok'").union(stored("segments", "review").where("verdict = 'ok'")).isEmpty()
+    assert stored("segments", "clean").where("verdict != 'ok'").isEmpty()
+    assert stored("segments", "review").where("verdict = 'ok'").isEmpty()
 
     screen_results(load_table(spark, awkward_dir, "stored_results"), str(tmp_path / "sides"), str(tmp_path / "again"))
     faulty = stored("sides", "quarantine").collect()

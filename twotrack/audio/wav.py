@@ -1,7 +1,7 @@
 """Reading and writing PCM WAV files, with all samples held as 16-bit integers."""
 
 import struct
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -53,6 +53,25 @@ class Audio(NamedTuple):
             raise ValueError(f"Unknown channel {name!r}.")
         return ((self.samples[:, 0].astype(np.int32) + self.samples[:, -1] + 1) >> 1).astype(np.int16)
 
+    def only(self, channel: str) -> Self:
+        """One channel as mono audio."""
+        return self._replace(samples=self.channel(channel).reshape(-1, 1))
+
+    def between(self, first: int, stop: int | None) -> Self:
+        """The frames from ``first`` up to ``stop``, as far as there are any."""
+        return self._replace(samples=self.samples[max(first, 0) : stop])
+
+    def trimmed(self, offset_ms: int) -> Self:
+        """Everything from the frame nearest to ``offset_ms``."""
+        if offset_ms < 0:
+            raise ValueError(f"Can't trim by a negative offset: {offset_ms} ms.")
+        return self.between((offset_ms * self.sample_rate + 500) // 1000, None)
+
+    def to_bytes(self) -> bytes:
+        """A 16-bit PCM WAV file."""
+        frames, channels = self.samples.shape
+        return header(self.sample_rate, channels, frames) + self.samples.astype("<i2", copy=False).tobytes()
+
 
 class Container(NamedTuple):
     """What a WAV file declares about itself, and its still encoded sample data."""
@@ -127,9 +146,17 @@ def decode(container: Container) -> Audio:
 
 
 def read(source: Source) -> Audio:
+    """Decode a PCM WAV file, or raise ``AudioError``."""
     return decode(parse(load(source)))
 
 
+def read_or_none(source: Source) -> Audio | None:
+    try:
+        return read(source)
+    except AudioError:
+        return None
+
+
 def header(sample_rate: int, channels: int, frames: int) -> bytes:
     """Everything of a 16-bit PCM WAV file that precedes its samples."""
     frame_bytes = 2 * channels
@@ -138,12 +165,6 @@ def header(sample_rate: int, channels: int, frames: int) -> bytes:
     return struct.pack("<4sI4s4sI16s4sI", b"RIFF", 36 + size, b"WAVE", b"fmt ", 16, layout, b"data", size)
 
 
-def encode(sample_rate: int, samples: np.ndarray) -> bytes:
-    """A 16-bit PCM WAV file of one channel, or of frames by channels."""
-    channels = 1 if samples.ndim == 1 else samples.shape[1]
-    return header(sample_rate, channels, len(samples)) + samples.astype("<i2", copy=False).tobytes()
-
-
 def to_waveform(samples: np.ndarray) -> np.ndarray:
     """Scale 16-bit samples to [-1, 1)."""
     return np.multiply(samples, np.float32(1 / FULL_SCALE), dtype=np.float32)

@@ -22,7 +22,8 @@ _TONES = "tones"
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``twotrack.queries`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(queries.__path__, "twotrack.queries."))
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (importlib.import_module(info.name) for info in found)
     return {
         name: function
         for module in modules

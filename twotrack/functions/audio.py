@@ -102,7 +102,7 @@ def audio_summary(audio: Column | str) -> Column:
     """Shape of a file and a SHA-256 of its interleaved 16-bit samples, which is equal where the sound is equal."""
 
     def summarise(source: wav.Source) -> dict | None:
-        if (decoded := read_or_none(source)) is None:
+        if (decoded := wav.read_or_none(source)) is None:
             return None
         frames, channels = decoded.samples.shape
         digest = _digest(decoded.samples)
@@ -120,20 +120,13 @@ def trim_start(audio: Column | str, offset_ms: Column | int) -> Column:
     """A 16-bit WAV file with all channels but without the first ``offset_ms``. Null for unreadable audio."""
 
     def trim(source: wav.Source, offset: int | None) -> bytes | None:
-        if offset is None or (decoded := read_or_none(source)) is None:
+        if offset is None or (decoded := wav.read_or_none(source)) is None:
             return None
-        return trimmed_file(decoded, offset)
+        return decoded.trimmed(offset).to_bytes()
 
     return audio_udf(trim, "binary")(audio, F.lit(offset_ms))
 
 
-def trimmed_file(audio: wav.Audio, offset_ms: int) -> bytes:
-    """Encode ``audio`` from the frame nearest to ``offset_ms``."""
-    if offset_ms < 0:
-        raise ValueError(f"Can't trim by a negative offset: {offset_ms} ms.")
-    return wav.encode(audio.sample_rate, audio.samples[(offset_ms * audio.sample_rate + 500) // 1000 :])
-
-
 def transcode(audio: Column | str) -> Column:
     """Audio of any format as the 16-bit PCM WAV ``content`` that all other functions read, or else an ``error``."""
 
@@ -142,7 +135,7 @@ def transcode(audio: Column | str) -> Column:
             codec, decoded = codecs.decode_any(source)
         except wav.AudioError as error:
             return {"status": error.status, "error": str(error)}
-        return {"status": "ok", "codec": codec, "content": wav.encode(*decoded)}
+        return {"status": "ok", "codec": codec, "content": decoded.to_bytes()}
 
     returns = "struct<status: string, error: string, codec: string, content: binary>"
     return audio_udf(to_pcm, returns).asNondeterministic()(audio)
@@ -152,7 +145,7 @@ def channel_sums(audio: Column | str) -> Column:
     """Counts, sums and extremes of each channel's 16-bit samples, from which any statistic can be pooled."""
 
     def reduce_channels(source: wav.Source) -> dict | None:
-        if (decoded := read_or_none(source)) is None:
+        if (decoded := wav.read_or_none(source)) is None:
             return None
         return {
             "sample_rate": decoded.sample_rate,
@@ -180,10 +173,3 @@ def _sums(samples: np.ndarray) -> dict:
         "squares": np.einsum("i,i", samples, samples, dtype=np.int64),
         "zero_crossings": np.count_nonzero(np.diff(samples < 0)),
     }
-
-
-def read_or_none(source: wav.Source) -> wav.Audio | None:
-    try:
-        return wav.read(source)
-    except wav.AudioError:
-        return None

@@ -56,7 +56,8 @@ def detect_agent_sides(archive: DataFrame, call_log: DataFrame, test_from: datet
         return calls.select("path", "split", F.lit(None).cast("string").alias("predicted_side"))
     evidence = WordModel.fit(documents, training, ["path", "who"]).stored().evidence(documents, ["path", "who"])
     speaks_for_left = (F.col("who") == "left") == (F.col("label") == "agent")
-    leaning = evidence.groupBy("path").agg(F.sum(F.when(speaks_for_left, 1).otherwise(-1) * F.col("weight")).alias("to_left"))
+    pull_to_left = F.when(speaks_for_left, F.col("weight")).otherwise(-F.col("weight"))
+    leaning = evidence.groupBy("path").agg(F.sum(pull_to_left).alias("to_left"))
     side = F.when(F.round("to_left", 9) > 0, "left").otherwise("right")
     return calls.join(leaning, "path", "left").select("path", "split", side.alias("predicted_side"))
 

@@ -24,7 +24,8 @@ def discover_themes(
     """
     calls = archive.select("path").distinct()
     n_calls = calls.count()
-    documents = materialize(archive.select("path", F.explode(words("trans.text")).alias("word")).distinct(), "call-words")
+    spoken = archive.select("path", F.explode(words("trans.text")).alias("word"))
+    documents = materialize(spoken.distinct(), "call-words")
     frequencies = documents.groupBy("word").agg(F.try_divide(F.count("*"), F.lit(n_calls)).alias("overall"))
     vocabulary = materialize(frequencies.orderBy(F.desc("overall"), "word").limit(vocabulary_size), "vocabulary")
     known = documents.join(vocabulary, "word")
@@ -40,7 +41,8 @@ def _cluster(known: DataFrame, vocabulary: DataFrame, n_themes: int, seed: int)
         return known.select("path", F.lit(0).alias("theme_id"))
     bags = known.groupBy("path").agg(F.collect_list("word").alias("words")).sortWithinPartitions("path")
     counted = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present").transform(bags)
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features")
+    rarity = Vectors.dense(list(weights.values()))
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
     vectors = materialize(weighting.transform(counted).select("path", "features"), "call-vectors")
     # The default seeding prefers far-off points, which among sparse word vectors are outliers and not themes.
     clustering = KMeans(k=n_themes, distanceMeasure="cosine", initMode="random", maxIter=_MAX_ITERATIONS, seed=seed)

@@ -1,5 +1,6 @@
 """Estimating the word error rate of sides that nobody typed, from the speech model's own output."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -30,7 +31,8 @@ def estimate_error_rates(results: DataFrame, human_transcripts: DataFrame, test_
     """Fit a linear model on typed sides of files from before ``test_from``, and give every side a ``predicted_wer``."""
     rates = error_rates(results, human_transcripts).select("path", "who", "wer")
     labelled = side_features(results).join(rates, ["path", "who"], "left")
-    rows = materialize(labelled.withColumn("split", split_by_time("wer", "modification_time", test_from)), "side-features")
+    split = split_by_time("wer", "modification_time", test_from)
+    rows = materialize(labelled.withColumn("split", split), "side-features")
     training = rows.where(F.col("split") == "train").withColumn("label", F.least("wer", F.lit(1.0)))
     estimate = F.lit(None).cast("double") if training.isEmpty() else _clamp(_fit(training), 0.0, 1.0)
     return rows.select("path", "who", "split", estimate.alias("predicted_wer"))
@@ -40,7 +42,7 @@ def side_features(results: DataFrame) -> DataFrame:
     """For each side with segments: its scores averaged by length of text, and how much of the text is a repeat."""
     segments = F.col("transcript.segments")
 
-    def weighted_mean(value) -> Column:
+    def weighted_mean(value: Callable[..., Column]) -> Column:
         weights = F.transform(segments, lambda segment: F.zeroifnull(F.length(segment["text"])) + 1)
         return _sum(F.zip_with(F.transform(segments, value), weights, lambda one, weight: one * weight)) / _sum(weights)
 

@@ -19,7 +19,8 @@ def error_rates(results: DataFrame, human_transcripts: DataFrame) -> DataFrame:
     """The word error rate of each typed side. A missing or malformed transcript counts as having heard nothing."""
     heard = sides(results, TEXT_ONLY).select("path", "who", "transcript.text")
     scored = _with_edits(heard.join(typed_sides(human_transcripts), ["path", "who"]), ref="typed_text", hyp="text")
-    return scored.select("path", "who", "ref_words", "hyp_words", "edits", F.try_divide("edits", "ref_words").alias("wer"))
+    rate = F.try_divide("edits", "ref_words")
+    return scored.select("path", "who", "ref_words", "hyp_words", "edits", rate.alias("wer"))
 
 
 def accuracy_by_model_size(reruns: DataFrame, human_transcripts: DataFrame, model_versions: DataFrame) -> DataFrame:

@@ -91,4 +91,5 @@ def _clock(milliseconds: Column) -> Column:
 
     hours = F.floor(milliseconds / 3_600_000)
     padded_hours = F.concat(F.when(hours < 10, "0").otherwise(""), hours.cast("string"))
-    return F.concat_ws(",", F.concat_ws(":", padded_hours, digits(60_000, 60, 2), digits(1000, 60, 2)), digits(1, 1000, 3))
+    whole_seconds = F.concat_ws(":", padded_hours, digits(60_000, 60, 2), digits(1000, 60, 2))
+    return F.concat_ws(",", whole_seconds, digits(1, 1000, 3))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from twotrack.audio import signal, wav
 from twotrack.functions.arrow import batch_udf
-from twotrack.functions.audio import read_or_none
 from twotrack.operators.groups import join_null_safe
 from twotrack.runtime import materialize
 
@@ -32,7 +31,7 @@ def speech_thresholds(recordings: DataFrame) -> DataFrame:
 
 
 def _block_levels(source: wav.Source) -> np.ndarray | None:
-    if (audio := read_or_none(source)) is None:
+    if (audio := wav.read_or_none(source)) is None:
         return None
     size = math.ceil(audio.sample_rate / _BLOCKS_PER_SECOND)
     return np.concatenate([signal.block_levels(wav.to_waveform(channel), size) for channel in audio.samples.T])

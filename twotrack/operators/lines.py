@@ -32,7 +32,8 @@ def peak_concurrency(archive: DataFrame) -> DataFrame:
     placed = timed_rows(archive, "path", "line_id", F.unix_micros("recorded_at").alias("begins"))
     calls = placed.dropna(subset=["line_id", "begins"]).where(F.col("end_ms") > 0).groupBy("path", "line_id", "begins")
     spans = calls.agg((F.col("begins") + 1000 * F.max("end_ms")).alias("ends"))
-    events = spans.select("line_id", F.stack(F.lit(2), "begins", F.lit(1), "ends", F.lit(-1)).alias("instant", "change"))
+    both_ends = F.stack(F.lit(2), "begins", F.lit(1), "ends", F.lit(-1))
+    events = spans.select("line_id", both_ends.alias("instant", "change"))
     # At one instant ends sort before beginnings, so calls that merely touch never count as running together.
     sweep = Timeline.sliced(events, ["line_id"], ["instant", "change"], _SWEEP_SLICE_MICROS)
     beginnings = sweep.looking_back(others=total(F.col("change"))).rows.where(F.col("change") == 1)
@@ -65,4 +66,5 @@ def stratified_calls(archive: DataFrame, per_line: int = 5, seed: str = "review:
     chosen = top_per_group(calls, ["line_id"], [F.sha2(F.concat(F.lit(seed), "path"), 256)], per_line)
     sizes = calls.groupBy("line_id").agg(F.count("*").alias("n_calls"))
     weight = F.col("n_calls") / F.least("n_calls", F.lit(per_line))
-    return join_null_safe(chosen, sizes, ["line_id"]).select("line_id", "place", "path", "n_calls", weight.alias("weight"))
+    sample = join_null_safe(chosen, sizes, ["line_id"])
+    return sample.select("line_id", "place", "path", "n_calls", weight.alias("weight"))

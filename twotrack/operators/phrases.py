@@ -25,7 +25,8 @@ def segment_hits(segments: DataFrame, watch_phrases: DataFrame) -> DataFrame:
     longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
     phrases = watch_phrases.withColumn("words", words("phrase"))
     wanted = phrases.select("phrase_id", longest.alias("word"), padded.alias("wanted"))
-    spoken = with_costly_column(segments, "words", words("text")).withColumn("word", F.explode(F.array_distinct("words")))
+    worded = with_costly_column(segments, "words", words("text"))
+    spoken = worded.withColumn("word", F.explode(F.array_distinct("words")))
     return spoken.join(wanted, "word").where(padded.contains(F.col("wanted"))).select(*segments.columns, "phrase_id")
 
 
@@ -37,7 +38,7 @@ def phrase_occurrences(archive: DataFrame, watch_phrases: DataFrame) -> DataFram
     """
     timeline = side_timeline(archive, "trans.text").with_columns(words=words("text"))
     segments = timeline.looking_back(words_before=total(F.size("words"))).rows
-    spoken = segments.select("path", "who", "start_ms", "end_ms", "words_before", F.posexplode("words").alias("pos", "word"))
+    spoken = segments.select("*", F.posexplode("words").alias("pos", "word"))
     wanted = watch_phrases.select(
         "phrase_id", F.size(words("phrase")).alias("n_words"), F.posexplode(words("phrase")).alias("index", "word")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twotrack.audio import wav
 from twotrack.audio.signal import SPEECH_LEVEL
 from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_header, channel_sums, decode_waveform, read_or_none, transcode, trim_start
+from twotrack.functions.audio import audio_header, channel_sums, decode_waveform, transcode, trim_start
 from twotrack.schemas import SIDES
 
 
@@ -57,9 +57,9 @@ def split_channels(recordings: DataFrame) -> DataFrame:
 
     def split(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            if (audio := read_or_none(row["content"])) is not None:
+            if (audio := wav.read_or_none(row["content"])) is not None:
                 for who in audio.channel_names:
-                    yield {"path": row["path"], "who": who, "content": wav.encode(audio.sample_rate, audio.channel(who))}
+                    yield {"path": row["path"], "who": who, "content": audio.only(who).to_bytes()}
 
     return map_rows(recordings.select("path", "content"), split, "path string, who string, content binary")
 
@@ -76,7 +76,8 @@ def signal_statistics(recordings: DataFrame) -> DataFrame:
     """Level, offset, peaks and zero crossings of each readable recording, per ``channel`` and 'overall'."""
     measured = recordings.select("path", channel_sums("content").alias("sums"))
     channels = F.col("sums.channels")
-    sums = measured.select("path", "sums.sample_rate", "sums.frames", F.inline(F.array_append(channels, _pool(channels))))
+    with_overall = F.array_append(channels, _pool(channels))
+    sums = measured.select("path", "sums.sample_rate", "sums.frames", F.inline(with_overall))
     peak = F.greatest(-F.col("low"), F.col("high")) / wav.FULL_SCALE
     rms = F.sqrt(F.try_divide("squares", "n_samples")) / wav.FULL_SCALE
     return sums.select(

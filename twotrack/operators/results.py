@@ -154,7 +154,8 @@ def conversation(results: DataFrame, *keep: str) -> DataFrame:
 
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*map(utterances, SIDES)))))
     seq = (F.col("pos") + 1).cast("long").alias("seq")
-    return results.select(*keep, F.posexplode(in_order)).select(*keep, seq, "col.who", "col.start_s", "col.end_s", "col.text")
+    numbered = results.select(*keep, F.posexplode(in_order).alias("pos", "said"))
+    return numbered.select(*keep, seq, "said.who", "said.start_s", "said.end_s", "said.text")
 
 
 def newest_results(results: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from twotrack.audio import signal, wav
 from twotrack.functions.arrow import batch_udf
-from twotrack.functions.audio import read_or_none
 from twotrack.functions.speech import recognise
 from twotrack.models import SpeechModel, as_model
 from twotrack.operators.transcription import HALF_SUFFIX
@@ -27,14 +26,15 @@ def mono_conversations(recordings: DataFrame, model: SpeechModel | str, min_cont
     model = as_model(model)
 
     def measured_segments(source: wav.Source) -> list[dict]:
-        audio = read_or_none(source)
+        audio = wav.read_or_none(source)
         if audio is None or audio.channel_names != ("mono",):
             return []
         segments = recognise(model, audio.channel("mono"), audio.sample_rate)["segments"]
         return [segment | {"level_db": _level_db(audio, segment["start"], segment["end"])} for segment in segments]
 
     returns = "array<struct<start: double, end: double, text: string, level_db: double>>"
-    segments = recordings.select("path", F.inline(batch_udf(measured_segments, returns).asNondeterministic()("content")))
+    measure = batch_udf(measured_segments, returns).asNondeterministic()
+    segments = recordings.select("path", F.inline(measure("content")))
     sorted_out = _with_loud_group(segments, min_contrast_db)
     opener_is_loud = F.first("is_loud").over(Window.partitionBy("path").orderBy("start", "end"))
     same_as_opener = (F.col("is_loud") == opener_is_loud) | F.col("path").rlike(HALF_SUFFIX)

@@ -45,7 +45,8 @@ def find_interruptions(archive: DataFrame) -> DataFrame:
 
     A start meets only the segments that touch its own stretch of the call, and meets each of them once.
     """
-    segments = timed_segments(archive, "path", "who")
+    # The join would add this filter to just one of its sides, which could then not share their shuffle.
+    segments = timed_segments(archive.where(F.col("who").isNotNull()), "path", "who")
     first_stretch, last_stretch = (F.floor(F.col(name) / _STRETCH_MS) for name in ("start_ms", "end_ms"))
     running = segments.select(
         "path",

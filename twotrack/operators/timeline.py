@@ -7,6 +7,7 @@ summary with one row per slice. The results are those of the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,11 +59,15 @@ def previous(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """``rows`` grouped by ``keys`` and ascending by ``order``, whose first column is a number such as a time."""
+    """Rows grouped by ``keys`` and ascending by ``order``, whose first column is a number such as a time.
+
+    The rows of ``small`` groups take plain windows. Only those of ``large`` groups pay for slicing.
+    """
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    small: DataFrame | None = None
+    large: DataFrame | None = None
 
     @classmethod
     def of(
@@ -72,48 +77,64 @@ class Timeline:
 
         Rows that are equal in the column ``identity``, which must be part of the order, are copies; one is kept.
         """
+        large = None
         if heavy := heavy_keys(rows, keys[0]):
-            rows = rows.withColumn(_SLICE, F.when(F.col(keys[0]).isin(heavy), _slice_number(order, width)))
-            return cls(rows.distinct() if identity else rows, keys, order)
-        timeline = cls(rows, keys, order)
-        if identity is None:
-            return timeline
-        # Copies are neighbours in the order, so dropping them needs no shuffle or sort beyond the window's own.
-        rows = timeline.looking_back(_neighbour=previous(F.col(identity))).rows
-        return cls(rows.where(~F.col(identity).eqNullSafe(F.col("_neighbour"))).drop("_neighbour"), keys, order)
+            is_large = F.col(keys[0]).isin(heavy)
+            large = _with_slices(rows.where(is_large), order, width)
+            large = large.distinct() if identity else large
+            rows = rows.where(~is_large.eqNullSafe(True))
+        if identity:
+            # Copies are neighbours in the order, so dropping them needs no shuffle or sort beyond the window's own.
+            is_copy = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(F.col(identity))
+            rows = rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        return cls(keys, order, rows, large)
 
     @classmethod
     def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float) -> Self:
         """Cut all groups into slices of ``width``. This suits keys with few values, whose groups are all large."""
-        return cls(rows.withColumn(_SLICE, _slice_number(order, width)), keys, order)
+        return cls(keys, order, large=_with_slices(rows, order, width))
+
+    @property
+    def rows(self) -> DataFrame:
+        parts = [part.drop(_SLICE) for part in (self.small, self.large) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
     def looking_back(self, **folds: Fold) -> Self:
         """Add a column for each fold, holding its value over all earlier rows of the group."""
-        if _SLICE not in self.rows.columns:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return self.with_columns(**{name: fold.earlier(fold.value, window) for name, fold in folds.items()})
-
-        rows = materialize(self.rows, "timeline")
-        slice_keys = [*self.keys, _SLICE]
-        within = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        summaries = rows.groupBy(*slice_keys).agg(
-            *(fold.of_slice(fold.value, F.struct(*self.order)).alias(name) for name, fold in folds.items())
-        )
-        far = F.struct(*(fold.earlier(F.col(name), across).alias(name) for name, fold in folds.items()))
-        carried = summaries.select(*slice_keys, far.alias("_far")).where(F.col(_SLICE).isNotNull())
-        near = rows.withColumns({name: fold.earlier(fold.value, within) for name, fold in folds.items()})
-        combined = {name: fold.combine(F.col(name), F.col("_far")[name]) for name, fold in folds.items()}
-        return replace(self, rows=join_null_safe(near, carried, slice_keys, "left").withColumns(combined).drop("_far"))
+        return self._apply(lambda rows: self._within(rows, self.keys, folds), lambda rows: self._across(rows, folds))
 
     def with_columns(self, **columns: Column) -> Self:
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._apply(lambda rows: rows.withColumns(columns), lambda rows: rows.withColumns(columns))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position in the group, from 1."""
         return self.looking_back(**{name: total(1)}).rows.withColumn(name, F.col(name) + 1)
 
+    def _apply(self, to_small: Callable[[DataFrame], DataFrame], to_large: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(
+            self,
+            small=None if self.small is None else to_small(self.small),
+            large=None if self.large is None else to_large(self.large),
+        )
+
+    def _within(self, rows: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns({name: fold.earlier(fold.value, window) for name, fold in folds.items()})
+
+    def _across(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """Combine each fold over the earlier rows of a slice with that over the summaries of earlier slices."""
+        rows, slice_keys = materialize(rows, "large-groups"), [*self.keys, _SLICE]
+        summaries = rows.groupBy(*slice_keys).agg(
+            *(fold.of_slice(fold.value, F.struct(*self.order)).alias(name) for name, fold in folds.items())
+        )
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = F.struct(*(fold.earlier(F.col(name), by_slice).alias(name) for name, fold in folds.items()))
+        carried = summaries.select(*slice_keys, earlier.alias("_carried"))
+        joined = join_null_safe(self._within(rows, slice_keys, folds), carried, slice_keys)
+        combined = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
+        return joined.withColumns(combined).drop("_carried")
+
 
-def _slice_number(order: Sequence[str], width: float) -> Column:
-    """Never decreases along the order, even through null, NaN and the infinities."""
-    return F.rint(F.col(order[0]) / width)
+def _with_slices(rows: DataFrame, order: Sequence[str], width: float) -> DataFrame:
+    """Slice numbers never decrease along the order, even through null, NaN and the infinities."""
+    return rows.withColumn(_SLICE, F.rint(F.col(order[0]) / width))

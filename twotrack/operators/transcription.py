@@ -1,13 +1,14 @@
 """Transcribing a table of recordings with ``path`` and ``content``. Every channel is recognised at most once."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twotrack.audio import signal, wav
 from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_header, read_or_none
+from twotrack.functions.audio import audio_header
 from twotrack.functions.speech import transcribe
 from twotrack.functions.times import nearest_millisecond
 from twotrack.models import SpeechModel
@@ -47,7 +48,7 @@ def channel_segments(recordings: DataFrame, model: SpeechModel | str, channel: s
 
 
 def transcribe_any_format(recordings: DataFrame, model: SpeechModel | str) -> DataFrame:
-    """Decode audio whatever its ``codec``, and give the ``duration_s`` and ``text`` of its mix, or else an ``error``."""
+    """Decode audio whatever its ``codec``, and give the ``duration_s`` and ``text`` of its mix, or an ``error``."""
     results = transcribe_recordings(as_pcm(recordings.select("path", "content")), model, ["mix"])
     text = F.col("transcription")[0]["text"].alias("text")
     return results.select("path", "status", "codec", F.col("decode_error").alias("error"), "duration_s", text)
@@ -65,7 +66,9 @@ def transcribe_once_per_content(recordings: DataFrame, model: SpeechModel | str)
     return digests.join(results, "digest").drop("digest")
 
 
-def cut_at_pauses(recordings: DataFrame, max_piece_s: float = 30, pause_level: float = signal.SPEECH_LEVEL) -> DataFrame:
+def cut_at_pauses(
+    recordings: DataFrame, max_piece_s: float = 30, pause_level: float = signal.SPEECH_LEVEL
+) -> DataFrame:
     """Divide every channel into mono WAV pieces that start at ``offset_ms`` and together hold all of its sound.
 
     A piece is longer than ``max_piece_s`` only where the speaker makes no pause for that long.
@@ -75,17 +78,19 @@ def cut_at_pauses(recordings: DataFrame, max_piece_s: float = 30, pause_level: f
 
     def cut(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            if (audio := read_or_none(row["content"])) is None:
+            if (audio := wav.read_or_none(row["content"])) is None:
                 continue
             for who in audio.channel_names:
                 # Resampling before the cuts gives each piece the very samples that the whole channel would have.
                 samples = signal.resample(audio.channel(who), audio.sample_rate, signal.MODEL_RATE)
                 cuts = signal.cut_points(signal.block_levels(wav.to_waveform(samples), slot) > pause_level, max_slots)
-                for start, stop in zip(cuts, cuts[1:]):
-                    content = wav.encode(signal.MODEL_RATE, samples[start * slot : stop * slot])
+                channel = wav.Audio(signal.MODEL_RATE, samples.reshape(-1, 1))
+                for start, stop in pairwise(cuts):
+                    content = channel.between(start * slot, stop * slot).to_bytes()
                     yield {"path": row["path"], "who": who, "offset_ms": start * signal.SLOT_MS, "content": content}
 
-    return map_rows(recordings.select("path", "content"), cut, "path string, who string, offset_ms long, content binary")
+    schema = "path string, who string, offset_ms long, content binary"
+    return map_rows(recordings.select("path", "content"), cut, schema)
 
 
 def transcribe_pieces(pieces: DataFrame, model: SpeechModel | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twotrack import storage
 from twotrack.audio import wav
 from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_summary, trimmed_file
+from twotrack.functions.audio import audio_summary
 from twotrack.functions.files import located_in
 from twotrack.functions.paths import STORAGE_PREFIX, file_name, rebase, unique_stem, without_suffix
 from twotrack.functions.times import nearest_millisecond
@@ -64,11 +64,10 @@ def split_and_trim_folder(
             except wav.AudioError as error:
                 yield {"path": call["path"], "error": str(error)}
                 continue
-            for kind in (*SIDES, "trimmed") if audio.channel_names == SIDES else ("trimmed",):
+            sides = {who: audio.only(who) for who in SIDES if who in audio.channel_names}
+            for kind, part in (sides | {"trimmed": audio.trimmed(trim_ms)}).items():
                 name = f"{call['name']}_{kind}.wav"
-                is_side = kind in SIDES
-                content = wav.encode(audio.sample_rate, audio.channel(kind)) if is_side else trimmed_file(audio, trim_ms)
-                storage.write_bytes(storage.join(output, name), content)
+                storage.write_bytes(storage.join(output, name), part.to_bytes())
                 yield {"path": call["path"], "kind": kind, "name": name}
 
     stem = without_suffix(name_below("path", folder), ".wav").alias("name")
@@ -76,8 +75,9 @@ def split_and_trim_folder(
     require_usable_names(files)
     outcomes = materialize(map_rows(files, publish, "path string, kind string, name string, error string"), "published")
     replace_table(outcomes.where(F.col("error").isNotNull()).select("path", "error"), set_aside)
-    listed = list_files(spark, output).join(outcomes, "name").withColumn("audio", audio_summary(located_in(output, "name")))
-    return listed.select("path", "kind", file_name("name").alias("file_name"), "audio.*")
+    listed = list_files(spark, output).join(outcomes, "name")
+    described = listed.withColumn("audio", audio_summary(located_in(output, "name")))
+    return described.select("path", "kind", file_name("name").alias("file_name"), "audio.*")
 
 
 def cut_phrase_clips(
@@ -93,11 +93,10 @@ def cut_phrase_clips(
         for call in calls:
             audio = wav.read(call["content"])
             for hit in call["hits"]:
-                first = max(0, (hit["start_ms"] - margin_ms) * audio.sample_rate // 1000)
+                first = (hit["start_ms"] - margin_ms) * audio.sample_rate // 1000
                 stop = (hit["end_ms"] + margin_ms) * audio.sample_rate // 1000
                 name = f"{call['stem']}-{hit['who']}-{hit['start_ms']}-{hit['end_ms']}.wav"
-                clip = wav.encode(audio.sample_rate, audio.channel(hit["who"])[first:stop])
-                storage.write_bytes(storage.join(output, name), clip)
+                storage.write_bytes(storage.join(output, name), audio.only(hit["who"]).between(first, stop).to_bytes())
                 yield {"path": call["path"], **hit, "name": name}
 
     audio = recordings.select("path", "content")

@@ -37,7 +37,9 @@ def backfill(
         for day in step:
             storage.write_bytes(storage.join(output, _LEDGER, day.isoformat()), b"")
     layout = transcribe_recordings(dated, model)
-    return recordings.sparkSession.read.schema(layout.schema).parquet(output) if finished_days(output) else layout.limit(0)
+    if not finished_days(output):
+        return layout.limit(0)
+    return recordings.sparkSession.read.schema(layout.schema).parquet(output)
 
 
 def finished_days(output: str) -> set[date]:

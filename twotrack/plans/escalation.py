@@ -59,9 +59,10 @@ def _attempt(channels: DataFrame, model: SpeechModel | str, max_doubt: float) ->
 
 
 def _doubt(segments: Column, audible_s: Column) -> Column:
-    trusted = F.filter(
-        segments, lambda segment: (segment_verdict(segment) == "ok") & ~segment["text"].contains("\N{REPLACEMENT CHARACTER}")
-    )
+    def is_trusted(segment: Column) -> Column:
+        return (segment_verdict(segment) == "ok") & ~segment["text"].contains("\N{REPLACEMENT CHARACTER}")
+
+    trusted = F.filter(segments, is_trusted)
     trusted_s = F.aggregate(trusted, F.lit(0.0), lambda so_far, segment: so_far + segment["end"] - segment["start"])
     return F.round(F.greatest(1 - F.try_divide(trusted_s, audible_s), F.lit(0.0)), 6)
 

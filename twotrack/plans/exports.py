@@ -1,25 +1,33 @@
 """Exports of the segment archive for people and for other systems."""
 
+import json
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.functions.arrow import map_rows
+from twotrack.functions.arrow import batch_udf, map_rows
 from twotrack.functions.files import load_file, located_in
 from twotrack.functions.paths import unique_stem
 from twotrack.operators.dialogue import dialogues, subtitle_cues
 from twotrack.runtime import materialize
 
+# Spark writes JSON strings of any length, but refuses to read those longer than this.
+_JSON_READER_LIMIT = 20_000_000
+
 
 def export_dialogues(archive: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` by a folder of JSON lines with one readable dialogue per call, and read it back."""
-    calls = dialogues(archive)
-    calls.write.mode("overwrite").json(output)
-    return archive.sparkSession.read.schema(calls.schema).json(output, mode="FAILFAST")
+    calls, sizes = dialogues(archive), Observation()
+    calls.observe(sizes, F.max(F.octet_length("dialog")).alias("longest")).write.mode("overwrite").json(output)
+    reader = archive.sparkSession.read
+    if (sizes.get["longest"] or 0) < _JSON_READER_LIMIT:
+        return reader.schema(calls.schema).json(output, mode="FAILFAST")
+    record = batch_udf(json.loads, calls.schema.simpleString())("value")
+    return reader.text(output).select(record.alias("record")).select("record.*")
 
 
 def export_subtitles(archive: DataFrame, output: str) -> DataFrame:

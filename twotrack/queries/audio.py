@@ -50,7 +50,8 @@ def decode_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every readable recording to the model's input form, mono at 16 kHz, and summarise the result."""
     resampled = _summarised(recordings.mix_waveforms(load_recordings(spark, data_dir), MODEL_RATE))
-    return resampled.where(F.col("status") == "ok").select("path", "source_rate", "frames", "active_slots", "rms", "digest")
+    readable = resampled.where(F.col("status") == "ok")
+    return readable.select("path", "source_rate", "frames", "active_slots", "rms", "digest")
 
 
 def decode_raw_pcm(spark: SparkSession, data_dir: str) -> DataFrame:

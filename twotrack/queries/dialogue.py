@@ -55,7 +55,8 @@ FROM cleaned WHERE line <> '' GROUP BY path
 def export_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a subtitle file for each call, and return the cues as a player would read them."""
     folder = scratch_folder(spark, "subtitles")
-    return exports.read_subtitles(exports.export_subtitles(load_table(spark, data_dir, "call_segments"), folder), folder)
+    files = exports.export_subtitles(load_table(spark, data_dir, "call_segments"), folder)
+    return exports.read_subtitles(files, folder)
 
 
 EXPORT_SUBTITLES_SQL = f"""

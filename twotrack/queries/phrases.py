@@ -9,7 +9,8 @@ from twotrack.sources.tables import load_table
 
 def spot_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who said a watched phrase and when, even where the model cut it across segments."""
-    return phrase_occurrences(load_table(spark, data_dir, "call_segments"), load_table(spark, data_dir, "watch_phrases"))
+    archive, phrases = (load_table(spark, data_dir, name) for name in ("call_segments", "watch_phrases"))
+    return phrase_occurrences(archive, phrases)
 
 
 SPOT_PHRASES_SQL = f"""

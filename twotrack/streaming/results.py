@@ -12,10 +12,13 @@ from twotrack.sources.keyed_table import KeyedTable
 from twotrack.streaming.streams import StreamOptions, append_to, each_batch
 
 
-def append_conversations(results: DataFrame, output: str, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
+def append_conversations(
+    results: DataFrame, output: str, checkpoint: str, **options: Unpack[StreamOptions]
+) -> StreamingQuery:
     """Append the conversation of each ``result_id`` to ``output`` once. The state holds nothing but the ids."""
-    turns = conversation(results.dropDuplicates(["result_id"]), "result_id", "path")
-    return append_to(turns.select("result_id", "seq", "path", "who", "start_s", "end_s", "text"), output, checkpoint, **options)
+    utterances = conversation(results.dropDuplicates(["result_id"]), "result_id", "path")
+    rows = utterances.select("result_id", "seq", "path", "who", "start_s", "end_s", "text")
+    return append_to(rows, output, checkpoint, **options)
 
 
 def keep_newest_results(

@@ -17,7 +17,9 @@ HOUR_KEYS = ("line_id", "hour_start")
 ALERT_KEYS = ("path", "phrase_id")
 
 
-def track_line_quality(segments: DataFrame, hours: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
+def track_line_quality(
+    segments: DataFrame, hours: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
+) -> StreamingQuery:
     """Keep volume and confidence per phone line and UTC hour in ``hours``, which is keyed by ``HOUR_KEYS``."""
     timed = timed_rows(segments.where(F.col("recorded_at").isNotNull()), "line_id", "recorded_at", "trans.avg_logprob")
     spoken_at = F.timestamp_micros(F.unix_micros("recorded_at") + 1000 * F.col("start_ms"))

@@ -44,7 +44,9 @@ def append_to(rows: DataFrame, output: str, checkpoint: str, **options: Unpack[S
     return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", output), checkpoint, **options)
 
 
-def upsert_into(rows: DataFrame, table: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
+def upsert_into(
+    rows: DataFrame, table: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
+) -> StreamingQuery:
     """Upsert the groups of an aggregation that each batch changed. A replayed batch writes the same rows again."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return _start(rows.sparkSession, writer, checkpoint, **options)

@@ -46,7 +46,8 @@ def transcribe_arrivals(
 
     if storage.children(storage.join(output, "results")) and not storage.children(checkpoint):
         raise ValueError(f"{output} was written with another checkpoint than {checkpoint}.")
-    return each_batch(transcribe_recordings(watch_audio(spark, folder, pattern), model), store_batch, checkpoint, **options)
+    transcribed = transcribe_recordings(watch_audio(spark, folder, pattern), model)
+    return each_batch(transcribed, store_batch, checkpoint, **options)
 
 
 def read_conversation(spark: SparkSession, output: str) -> DataFrame:
@@ -58,7 +59,11 @@ def read_conversation(spark: SparkSession, output: str) -> DataFrame:
 
 
 def caption_buffers(
-    buffers: DataFrame, output: str, checkpoint: str, model: SpeechModel | str = "base", **options: Unpack[StreamOptions]
+    buffers: DataFrame,
+    output: str,
+    checkpoint: str,
+    model: SpeechModel | str = "base",
+    **options: Unpack[StreamOptions],
 ) -> StreamingQuery:
     """Append the captions of live audio buffers to ``output``. Repeats are dropped before they reach the model."""
     return append_to(captions(buffers, model), output, checkpoint, **options)

@@ -18,7 +18,9 @@ PERIOD_KEYS = ("folder", "period_start")
 _SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 
 
-def track_uploads(listing: DataFrame, periods: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]) -> StreamingQuery:
+def track_uploads(
+    listing: DataFrame, periods: KeyedTable, checkpoint: str, **options: Unpack[StreamOptions]
+) -> StreamingQuery:
     """Count each folder's uploads per half hour in ``periods``, keyed by ``PERIOD_KEYS``, for ``upload_sessions``.
 
     A period is as long as the gap that ends a session, so it never holds two sessions. A late upload changes
