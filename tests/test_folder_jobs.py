@@ -80,6 +80,14 @@ def test_results_hold_all_segment_fields_as_structs_or_json(spark, tmp_path):
         assert_rows(segment_table(stored, "content"), expected)
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    source = put_files(tmp_path, {"one.wav": INTERJECTION})
+    for output in (source, f"{source}/one.wav"):
+        with pytest.raises(ValueError, match="no part of a table"):
+            transcribe.transcribe_folder(spark, source, output, model=ToneModel())
+    assert files_in(tmp_path) == {"one.wav": INTERJECTION}
+
+
 def test_strict_mode_fails_on_a_bad_file(spark, tmp_path):
     source = put_files(tmp_path / "calls", {"good.wav": INTERJECTION, "mono.wav": wav_file(speak((0, "hi")))})
     with pytest.raises(Exception, match="a mono recording has no left channel"):

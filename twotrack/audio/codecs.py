@@ -1,9 +1,10 @@
 """Decoding of audio that is not PCM WAV: G.711 and floating-point WAV directly, everything else with FFmpeg."""
 
+import os
 import shutil
 import subprocess
-import tempfile
 from contextlib import suppress
+from typing import BinaryIO
 
 import numpy as np
 
@@ -58,16 +59,25 @@ def _decode_with_ffmpeg(content: memoryview) -> wav.Audio:
     program = shutil.which("ffmpeg")
     if program is None:
         raise wav.AudioError("this is no WAV format that is read directly, and ffmpeg is not installed")
-    # Containers such as m4a keep their index at the end, so they need a seekable file rather than a pipe.
-    # Both files live only for the duration of this call.
-    with tempfile.NamedTemporaryFile() as encoded, tempfile.NamedTemporaryFile() as decoded:
+    # Containers such as m4a keep their index at the end, so FFmpeg gets seekable files rather than pipes.
+    with _memory_file() as encoded, _memory_file() as decoded:
         encoded.write(content)
         encoded.flush()
-        reading = ["-nostdin", "-v", "error", "-threads", "1", "-i", encoded.name]
+        reading = ["-nostdin", "-v", "error", "-threads", "1", "-i", f"/dev/fd/{encoded.fileno()}"]
         writing = ["-map", "0:a:0", "-af", "aformat=channel_layouts=mono|stereo", "-c:a", "pcm_s16le", "-f", "wav"]
-        outcome = subprocess.run(
-            [program, *reading, *writing, "-y", decoded.name], capture_output=True, timeout=_FFMPEG_TIMEOUT_S
-        )
-        if outcome.returncode:
-            raise wav.AudioError(f"ffmpeg: {outcome.stderr.decode(errors='replace').strip()}")
-        return wav.read(decoded.name)
+        try:
+            subprocess.run(
+                [program, *reading, *writing, "-y", f"/dev/fd/{decoded.fileno()}"],
+                pass_fds=(encoded.fileno(), decoded.fileno()),
+                capture_output=True,
+                timeout=_FFMPEG_TIMEOUT_S,
+                check=True,
+            )
+        except (subprocess.CalledProcessError, subprocess.TimeoutExpired) as error:
+            complaint = (error.stderr or b"").decode(errors="replace").strip()
+            raise wav.AudioError(f"ffmpeg: {complaint or error}") from error
+        return wav.read(decoded.read())
+
+
+def _memory_file() -> BinaryIO:
+    return open(os.memfd_create("audio"), "w+b")

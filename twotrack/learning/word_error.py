@@ -35,7 +35,8 @@ def estimate_error_rates(results: DataFrame, human_transcripts: DataFrame, test_
     rows = materialize(labelled.withColumn("split", split), "side-features")
     training = rows.where(F.col("split") == "train").withColumn("label", F.least("wer", F.lit(1.0)))
     estimate = F.lit(None).cast("double") if training.isEmpty() else _clamp(_fit(training), 0.0, 1.0)
-    return rows.select("path", "who", "split", estimate.alias("predicted_wer"))
+    # Rounding hides the order in which tasks happened to add up their sums, so that runs are repeatable.
+    return rows.select("path", "who", "split", F.round(estimate, 6).alias("predicted_wer"))
 
 
 def side_features(results: DataFrame) -> DataFrame:

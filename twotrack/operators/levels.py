@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from twotrack.audio import signal, wav
 from twotrack.functions.arrow import batch_udf
 from twotrack.operators.groups import join_null_safe
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize, materialize_counting
 
 _BLOCKS_PER_SECOND = 50
 
@@ -47,10 +47,11 @@ def split_levels(blocks: DataFrame) -> DataFrame:
     unsettled = blocks.withColumn("threshold", F.lit(None).cast("double"))
     passes = []
     while True:
-        passes.append(materialize(_refine(unsettled), "thresholds"))
-        moving = passes[-1].where(~F.col("settled")).select("line_id", "threshold")
-        if moving.isEmpty():
+        splits, n_moving = materialize_counting(_refine(unsettled), "thresholds", ~F.col("settled"))
+        passes.append(splits)
+        if not n_moving:
             return reduce(DataFrame.unionByName, passes).where("settled").drop("settled")
+        moving = splits.where(~F.col("settled")).select("line_id", "threshold")
         unsettled = join_null_safe(blocks, moving, ["line_id"])
 
 
@@ -61,9 +62,8 @@ def _refine(blocks: DataFrame) -> DataFrame:
     summary = F.struct(F.min("level"), F.max("level"), F.count("*"), F.sum("level")).alias("bin")
     bins = levels.groupBy("line_id", "threshold", distance > 0, remoteness).agg(summary)
     histograms = bins.groupBy("line_id", "threshold").agg(F.sort_array(F.collect_list("bin")).alias("bins"))
-    return histograms.select("line_id", batch_udf(_advance, _SPLIT)("bins", "threshold").alias("split")).select(
-        "line_id", "split.*"
-    )
+    advanced = histograms.withColumn("split", batch_udf(_advance, _SPLIT)("bins", "threshold"))
+    return advanced.select("line_id", "split.*")
 
 
 def _advance(bins: list[dict], threshold: float | None) -> dict:

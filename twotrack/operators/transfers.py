@@ -1,10 +1,10 @@
 """Following transfers from recording to recording, so that the parts of a call share one timeline."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twotrack.operators.archive import timed_rows
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize, materialize_counting
 
 _JUMPS_PER_PASS = 3
 
@@ -16,14 +16,14 @@ def stitch_transfers(call_log: DataFrame, archive: DataFrame) -> DataFrame:
     fourfold with each pass, so even very long chains take few passes. A pass that brings no further recording
     to a root proves that the remaining ones never get there; they are ``looped``.
     """
-    links, n_open = _store(_direct_links(call_log, archive))
+    links, n_open = materialize_counting(_direct_links(call_log, archive), "links", "is_open")
     n_open_before = None
     while n_open and n_open != n_open_before:
         advanced = links
         for _ in range(_JUMPS_PER_PASS):
             advanced = _jump(advanced, links)
         n_open_before = n_open
-        links, n_open = _store(advanced)
+        links, n_open = materialize_counting(advanced, "links", "is_open")
     looped = F.col("is_open").eqNullSafe(True)
     return call_log.join(links, "path", "left").select(
         "path",
@@ -59,10 +59,3 @@ def _jump(links: DataFrame, known: DataFrame) -> DataFrame:
         "own.offset_ms + coalesce(far.offset_ms, 0) AS offset_ms",
         "coalesce(far.is_open, false) AS is_open",
     )
-
-
-def _store(links: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage, and count on the way how many links have not reached a root."""
-    progress = Observation()
-    stored = materialize(links.observe(progress, F.count_if("is_open").alias("n_open")), "links")
-    return stored, progress.get["n_open"]

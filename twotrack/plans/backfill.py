@@ -32,7 +32,9 @@ def backfill(
     done = finished_days(output) - set(redo)
     days = sorted(day for (day,) in dated.select("file_day").distinct().collect() if day not in done)
     for step in batched(days[:stop_after_days], days_per_step):
-        writer = transcribe_recordings(_of_days(dated, step), model).write.partitionBy("file_day")
+        # Rebalancing the transcripts keeps every task from leaving a small file in every day, and splits a busy day.
+        results = transcribe_recordings(_of_days(dated, step), model).hint("rebalance", "file_day")
+        writer = results.write.partitionBy("file_day")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
         for day in step:
             storage.write_bytes(storage.join(output, _LEDGER, day.isoformat()), b"")

@@ -14,7 +14,7 @@ from twotrack.functions.transcripts import segment_verdict
 from twotrack.models import SpeechModel
 from twotrack.operators.groups import top_per_group
 from twotrack.operators.recordings import split_channels
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize_counting
 from twotrack.schemas import TRANSCRIPT
 
 _RESULT = (
@@ -37,12 +37,13 @@ def transcribe_escalating(
     pending = split_channels(recordings).withColumn("audible_s", batch_udf(_audible_seconds, "double")("content"))
     attempts = []
     for size, model in models.items():
-        attempt = _attempt(pending, model, max_doubt)
-        stored = materialize(attempt.withColumns({"model_size": F.lit(size), "step": F.lit(len(attempts))}), "attempts")
+        labels = {"model_size": F.lit(size), "step": F.lit(len(attempts))}
+        attempt = _attempt(pending, model, max_doubt).withColumns(labels)
+        stored, n_doubtful = materialize_counting(attempt, "attempts", ~F.col("confident"))
         attempts.append(stored)
-        pending = stored.where(~F.col("confident"))
-        if pending.isEmpty():
+        if not n_doubtful:
             break
+        pending = stored.where(~F.col("confident"))
     counted = reduce(DataFrame.unionByName, attempts).withColumn(
         "n_attempts", F.count("*").over(Window.partitionBy("path", "who"))
     )

@@ -14,6 +14,7 @@ from twotrack.functions.files import load_file, located_in
 from twotrack.functions.paths import unique_stem
 from twotrack.operators.dialogue import dialogues, subtitle_cues
 from twotrack.runtime import materialize
+from twotrack.sources.tables import replace_table
 
 # Spark writes JSON strings of any length, but refuses to read those longer than this.
 _JSON_READER_LIMIT = 20_000_000
@@ -22,12 +23,11 @@ _JSON_READER_LIMIT = 20_000_000
 def export_dialogues(archive: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` by a folder of JSON lines with one readable dialogue per call, and read it back."""
     calls, sizes = dialogues(archive), Observation()
-    calls.observe(sizes, F.max(F.octet_length("dialog")).alias("longest")).write.mode("overwrite").json(output)
-    reader = archive.sparkSession.read
+    stored = replace_table(calls.observe(sizes, F.max(F.octet_length("dialog")).alias("longest")), output, "json")
     if (sizes.get["longest"] or 0) < _JSON_READER_LIMIT:
-        return reader.schema(calls.schema).json(output, mode="FAILFAST")
+        return stored
     record = batch_udf(json.loads, calls.schema.simpleString())("value")
-    return reader.text(output).select(record.alias("record")).select("record.*")
+    return archive.sparkSession.read.text(output).select(record.alias("record")).select("record.*")
 
 
 def export_subtitles(archive: DataFrame, output: str) -> DataFrame:

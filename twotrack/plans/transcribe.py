@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack import storage
@@ -58,14 +58,14 @@ def transcribe_folder(
     ``error`` in place of transcripts, and is also listed at ``set_aside`` if that is given; with ``strict`` it
     fails the job. ``any_format`` accepts compressed audio, and ``keep_audio`` stores the audio with the results.
     """
-    files = scan_audio(spark, folder, pattern)
-    n_files = files.count()
-    log.info("Transcribing %d files that match %s in %s", n_files, pattern, folder)
+    files, matched = scan_audio(spark, folder, pattern), Observation()
     results = transcribe_recordings(as_pcm(files) if any_format else files, model, strict=strict, keep_audio=keep_audio)
-    stored = replace_table(results.withColumn("model", F.lit(_model_name(model))), output, table_format)
+    labelled = results.withColumn("model", F.lit(_model_name(model)))
+    stored = replace_table(labelled.observe(matched, F.count("*").alias("n_files")), output, table_format)
+    log.info("%d files in %s matched %s", matched.get["n_files"], folder, pattern)
     if set_aside is not None:
         replace_table(failures(stored), set_aside, table_format)
-    return FolderRun(n_files, stored)
+    return FolderRun(matched.get["n_files"], stored)
 
 
 def transcribe_folder_with_model(
@@ -84,8 +84,8 @@ def transcribe_folder_with_model(
 
 
 def failures(results: DataFrame) -> DataFrame:
-    """The files that could not be transcribed, each with the reason."""
-    return results.where(F.col("status") != "ok").select(*_FILE_COLUMNS, "status", "error")
+    """The files that could not be transcribed, each with the reason, gathered so as not to make tiny files."""
+    return results.where(F.col("status") != "ok").select(*_FILE_COLUMNS, "status", "error").hint("rebalance")
 
 
 def rebuild_conversation(spark: SparkSession, results: str, output: str, table_format: str = "parquet") -> DataFrame:

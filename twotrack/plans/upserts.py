@@ -7,7 +7,7 @@ from twotrack.models import SpeechModel
 from twotrack.operators.results import segment_table, superseding, with_json_pairs
 from twotrack.operators.transcription import transcribe_recordings
 from twotrack.plans.transcribe import failures
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize, materialize_counting
 from twotrack.sources.keyed_table import KeyedTable
 from twotrack.sources.tables import replace_table
 
@@ -23,11 +23,11 @@ def transcribe_due(recordings: DataFrame, results: KeyedTable, model: SpeechMode
         is_current = (F.col("path") == F.col("known_path")) & (F.col("modification_time") <= F.col("known_time"))
         due = materialize(recordings.join(known, is_current, "left_anti").select("path"), "due-paths")
         recordings = recordings.join(due, "path", "left_semi")
-    outcomes = materialize(transcribe_recordings(recordings, model), "due-results")
+    is_ok = F.col("status") == "ok"
+    outcomes, n_transcribed = materialize_counting(transcribe_recordings(recordings, model), "due-results", is_ok)
     replace_table(failures(outcomes), set_aside)
-    transcribed = outcomes.where(F.col("status") == "ok").drop("status", "error", "started_at", "duration_s")
-    if not transcribed.isEmpty():
-        results.upsert(with_json_pairs(transcribed))
+    if n_transcribed:
+        results.upsert(with_json_pairs(outcomes.where(is_ok).drop("status", "error", "started_at", "duration_s")))
 
 
 def merge_results(reruns: DataFrame, results: KeyedTable) -> None:

@@ -11,7 +11,8 @@ from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from twotrack import storage
 
@@ -29,10 +30,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then works in the machine's temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
         shared = tempfile.gettempdir()
     return storage.join(_run_folder(shared), f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -56,6 +56,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counting(rows: DataFrame, purpose: str, condition: Column | str) -> tuple[DataFrame, int]:
+    """``materialize``, which on the way counts the rows that meet ``condition``, such as those still unfinished."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("count")), purpose)
+    return stored, seen.get["count"]
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """``rows.write``, set to keep Parquet row groups small if the rows hold audio."""
     holds_audio = any(kind == "binary" for _, kind in rows.dtypes)
@@ -63,8 +70,16 @@ def writer_for(rows: DataFrame) -> DataFrameWriter:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark can't tell from the size of the rows."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to use for work whose cost Spark can't tell from the size of the rows.
+
+    A cluster may still be growing, so there the number of shuffle partitions is the lower limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

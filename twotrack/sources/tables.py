@@ -1,11 +1,16 @@
 """Reading and replacing whole tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from twotrack import storage
 from twotrack.runtime import spread, writer_for
 from twotrack.schemas import TABLES
 
+# What the folder of a table holds: markers, logs and checksums, data files, and partitions.
+_TABLE_ENTRY = re.compile(r"[_.]|part-|.*\.parquet$|\w+=")
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the call tables, ``NAME.parquet`` in ``data_dir``, with its declared schema."""
@@ -28,7 +33,7 @@ def replace_table(rows: DataFrame, location: str, table_format: str = "parquet")
 
     ``table_format`` is any format that the session has, such as 'delta', where the replacement is atomic.
     """
-    writer_for(rows).format(table_format).mode("overwrite").option("overwriteSchema", True).save(location)
+    _replacing(rows, location).format(table_format).save(location)
     reader = rows.sparkSession.read.format(table_format)
     return (reader if table_format == "delta" else reader.schema(rows.schema)).load(location)
 
@@ -39,9 +44,8 @@ def read_table(spark: SparkSession, location: str, table_format: str = "parquet"
 
 
 def is_complete(location: str) -> bool:
-    """Whether a write to ``location`` ran to its end."""
-    committed_log = storage.children(storage.join(location, "_delta_log"))
-    return storage.is_file(storage.join(location, "_SUCCESS")) or bool(committed_log)
+    """Whether the writing of Parquet files to ``location`` ran to its end."""
+    return storage.is_file(storage.join(location, "_SUCCESS"))
 
 
 def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame:
@@ -50,6 +54,14 @@ def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame
     Each table is the folder ``destination=NAME`` in ``location``, and can be read by itself.
     """
     routed = rows.withColumn("destination", destination)
-    writer = writer_for(routed).partitionBy("destination")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
+    _replacing(routed, location).partitionBy("destination").parquet(location)
     return rows.sparkSession.read.schema(routed.schema).parquet(location)
+
+
+def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces a table. It refuses any other location, such as a mistyped folder of recordings."""
+    entries = [storage.info(location)] if storage.is_file(location) else storage.children(location)
+    for entry in entries:
+        if not _TABLE_ENTRY.match(entry.base_name):
+            raise ValueError(f"Not replacing {location}: {entry.base_name!r} is no part of a table.")
+    return writer_for(rows).mode("overwrite").options(overwriteSchema=True, partitionOverwriteMode="static")
