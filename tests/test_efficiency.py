@@ -101,3 +101,15 @@ def test_stored_results_are_parsed_once_without_python_or_shuffle(spark, awkward
 def test_reports_per_call_shuffle_once_and_leave_the_tokens_unread(spark, awkward_dir, plan_of, name):
     plan = plan_of(REPORTS[name](spark, awkward_dir))
     assert steps(plan, "Exchange") == 1 and "tokens" not in plan
+
+
+@pytest.mark.parametrize("name", ["interruptions", "review_sample"])
+def test_both_sides_of_a_self_join_share_one_scan(spark, awkward_dir, plan_of, name):
+    rows = REPORTS[name](spark, awkward_dir)
+    rows.collect()
+    assert steps(plan_of(rows), "ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("name", ["rerun_candidates", "review_sample", "search_calls", "transcription_backlog"])
+def test_the_best_of_a_group_are_chosen_before_the_shuffle(spark, awkward_dir, plan_of, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(REPORTS[name](spark, awkward_dir)))

@@ -104,5 +104,5 @@ def test_themes_follow_the_topics_that_they_never_saw(spark, sample_dir):
         assert row.theme_id is None or (row.n_calls == sizes[row.theme_id] and row.theme_words)
         if topic := log.get(row.path, {}).get("topic"):
             topics[row.theme_id][topic] += 1
-    most_frequent = max(sum(topics.values(), Counter()).values())
-    assert sum(max(counts.values()) for counts in topics.values()) > 2 * most_frequent
+    purity = sum(max(counts.values()) for counts in topics.values()) / sum(map(Counter.total, topics.values()))
+    assert purity > 0.75

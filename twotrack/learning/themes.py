@@ -1,60 +1,114 @@
-"""Grouping calls by what they are about, without labels."""
+"""Grouping calls by what they are about, without labels.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+Left alone, clustering an archive in several languages finds the languages. So words are weighed within their own
+language, and every language starts with its own themes. MLlib's k-means can't be given such starting points.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twotrack.functions.arrow import batch_udf, map_rows
 from twotrack.functions.text import words
-from twotrack.operators.groups import top_per_group
+from twotrack.operators.groups import join_null_safe, top_per_group
 from twotrack.runtime import materialize
 
-_MAX_ITERATIONS = 10
+# A word in more than this share of a language's calls is everyday talk, and says nothing about the theme.
+_MAX_WORD_SHARE = 0.12
+
+# Shares are damped as if every language had this many further calls, so that a tiny one can't make words common.
+_DAMPING_CALLS = 20
+
+# A language needs this share of all calls for themes of its own. That bounds the number of themes.
+_MIN_LANGUAGE_SHARE = 0.02
+
+
+@dataclass(frozen=True)
+class _Themes:
+    """The ``rarity`` of each word of the vocabulary, and its weight in each theme's unit-length centre."""
+
+    rarity: np.ndarray
+    centres: np.ndarray
+
+    def vector(self, word_ids: list[int]) -> np.ndarray:
+        weights = self.rarity[word_ids]
+        return weights / np.linalg.norm(weights)
+
+    def nearest(self, word_ids: list[int]) -> int:
+        return int(np.argmax(self.rarity[word_ids] @ self.centres[word_ids]))
 
 
 def discover_themes(
-    archive: DataFrame, n_themes: int = 24, vocabulary_size: int = 4096, words_per_name: int = 5, seed: int = 1
+    archive: DataFrame, per_language: int = 8, vocabulary_size: int = 4096, iterations: int = 6, name_length: int = 5
 ) -> DataFrame:
-    """Cluster calls by their words with spherical k-means, and name each theme by the words most typical of it.
+    """Cluster calls by the words that they hold with spherical k-means, and name each theme by its heaviest words.
 
-    Returns every call's ``path`` with its ``theme_id``, the theme's ``n_calls`` and its ``theme_words``. A call
-    is described by which of the ``vocabulary_size`` most widespread words it has, the rarer ones weighing more.
-    A call with none of them has no theme.
+    Returns every call's ``path`` with its ``theme_id``, the theme's ``n_calls`` and its ``theme_words``. These are
+    null for a call without any word of the vocabulary.
     """
-    calls = archive.select("path").distinct()
-    n_calls = calls.count()
-    spoken = archive.select("path", F.explode(words("trans.text")).alias("word"))
-    documents = materialize(spoken.distinct(), "call-words")
-    frequencies = documents.groupBy("word").agg(F.try_divide(F.count("*"), F.lit(n_calls)).alias("overall"))
-    vocabulary = materialize(frequencies.orderBy(F.desc("overall"), "word").limit(vocabulary_size), "vocabulary")
-    known = documents.join(vocabulary, "word")
-    themes = materialize(_cluster(known, vocabulary, n_themes, seed), "themes")
-    described = themes.join(_describe(known, themes, words_per_name), "theme_id")
-    return calls.join(described, "path", "left").select("path", "theme_id", "n_calls", "theme_words")
-
-
-def _cluster(known: DataFrame, vocabulary: DataFrame, n_themes: int, seed: int) -> DataFrame:
-    # The small constant keeps a word that every call has from making an all-zero vector.
-    weights = dict(sorted(vocabulary.select("word", 1e-6 - F.log("overall")).collect()))
-    if not weights:
-        return known.select("path", F.lit(0).alias("theme_id"))
-    bags = known.groupBy("path").agg(F.collect_list("word").alias("words")).sortWithinPartitions("path")
-    counted = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present").transform(bags)
-    rarity = Vectors.dense(list(weights.values()))
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    vectors = materialize(weighting.transform(counted).select("path", "features"), "call-vectors")
-    # The default seeding prefers far-off points, which among sparse word vectors are outliers and not themes.
-    clustering = KMeans(k=n_themes, distanceMeasure="cosine", initMode="random", maxIter=_MAX_ITERATIONS, seed=seed)
-    return clustering.fit(vectors).transform(vectors).select("path", F.col("prediction").alias("theme_id"))
-
-
-def _describe(known: DataFrame, themes: DataFrame, words_per_name: int) -> DataFrame:
-    """A word is typical of a theme if many of its calls have it, and many more than elsewhere."""
-    sizes = themes.groupBy("theme_id").agg(F.count("*").alias("n_calls"))
-    counts = known.join(themes, "path").groupBy("theme_id", "word", "overall").count().join(sizes, "theme_id")
-    share = F.col("count") / F.col("n_calls")
-    order = [F.desc(share * F.log(share / F.col("overall"))), "word"]
-    typical = top_per_group(counts, ["theme_id"], order, words_per_name).groupBy("theme_id", "n_calls")
-    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
-    return materialize(typical.agg(name.alias("theme_words")), "theme-names")
+    calls = materialize(archive.groupBy("path").agg(F.mode("lang", deterministic=True).alias("lang")), "calls")
+    occurrences = archive.select("path", "lang", F.explode(words("trans.text")).alias("word"))
+    spoken = materialize(occurrences.distinct(), "call-words")
+    vocabulary = materialize(_vocabulary(archive, spoken, vocabulary_size), "vocabulary")
+    by_call = spoken.join(vocabulary, "word").groupBy("path")
+    bags = materialize(by_call.agg(F.sort_array(F.collect_set("word_id")).alias("word_ids")), "word-bags")
+
+    entries = sorted(vocabulary.select("word_id", "word", "rarity").collect())
+    themes = _first_themes(np.array([entry.rarity for entry in entries]), _seeds(bags, calls, per_language))
+    for _ in range(iterations if entries else 0):
+        themes = _recentre(bags, themes)
+
+    heaviest = (np.argsort(-centre, kind="stable")[: np.count_nonzero(centre)] for centre in themes.centres.T)
+    names = [" ".join(entries[word_id].word for word_id in word_ids[:name_length]) for word_ids in heaviest]
+    nearest = batch_udf(themes.nearest, "int")
+    members = materialize(bags.select("path", nearest("word_ids").alias("theme_id")), "members")
+    sizes = members.groupBy("theme_id").agg(F.count("*").alias("n_calls"))
+    described = sizes.withColumn("theme_words", F.get(F.lit(names).cast("array<string>"), "theme_id"))
+    themed = members.join(materialize(described, "themes"), "theme_id")
+    return calls.join(themed, "path", "left").select("path", "theme_id", "n_calls", "theme_words")
+
+
+def _vocabulary(archive: DataFrame, spoken: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most widespread words that are everyday talk in no language, with ``word_id`` and ``rarity``."""
+    languages = archive.groupBy("lang").agg((F.count_distinct("path") + _DAMPING_CALLS).alias("n_calls"))
+    counts = join_null_safe(spoken.groupBy("lang", "word").count(), languages, ["lang"])
+    share = F.max(F.col("count") / F.col("n_calls"))
+    candidates = counts.groupBy("word").agg(share.alias("share"), F.sum("count").alias("count"))
+    chosen = candidates.where(F.col("share") <= _MAX_WORD_SHARE).orderBy(F.desc("count"), "word").limit(size)
+    word_id = F.row_number().over(Window.orderBy("word")) - 1
+    return chosen.select(word_id.alias("word_id"), "word", (-F.log("share")).alias("rarity"))
+
+
+def _seeds(bags: DataFrame, calls: DataFrame, per_language: int) -> list[list[int]]:
+    """The words of a few calls, drawn by a hash of their paths, of each sizeable language."""
+    known = bags.join(calls, "path")
+    sizeable = known.groupBy("lang").count().where(F.col("count") >= _MIN_LANGUAGE_SHARE * bags.count())
+    drawn = top_per_group(known, ["lang"], [F.xxhash64("path"), "path"], per_language)
+    return sorted(row.word_ids for row in join_null_safe(drawn, sizeable, ["lang"], "left_semi").collect())
+
+
+def _first_themes(rarity: np.ndarray, seeds: list[list[int]]) -> _Themes:
+    themes = _Themes(rarity, np.zeros((len(rarity), max(len(seeds), 1)), np.float32))
+    for theme_id, word_ids in enumerate(seeds):
+        themes.centres[word_ids, theme_id] = themes.vector(word_ids)
+    return themes
+
+
+def _recentre(bags: DataFrame, themes: _Themes) -> _Themes:
+    """Move each centre to the mean of the calls nearest to it. Only sums per word and theme are shuffled."""
+
+    def add_up(calls: Iterator[dict]) -> Iterator[dict]:
+        sums = np.zeros(themes.centres.shape)
+        for call in calls:
+            sums[call["word_ids"], themes.nearest(call["word_ids"])] += themes.vector(call["word_ids"])
+        return ({"cell": cell, "weight": sums.flat[cell]} for cell in np.flatnonzero(sums).tolist())
+
+    partial_sums = map_rows(bags.select("word_ids"), add_up, "cell long, weight double")
+    cells, weights = partial_sums.groupBy("cell").agg(F.sum("weight")).toArrow().columns
+    centres = np.zeros_like(themes.centres)
+    centres.flat[cells.to_numpy()] = weights.to_numpy()
+    lengths = np.linalg.norm(centres, axis=0)
+    return replace(themes, centres=centres / np.where(lengths > 0, lengths, 1))

@@ -27,10 +27,11 @@ def distinct_segments(archive: DataFrame, *columns: Column | str) -> DataFrame:
 
 def timed_rows(archive: DataFrame, *columns: Column | str) -> DataFrame:
     """``segment_id``, ``start_ms``, ``end_ms`` and ``columns`` of the rows with sound times, repeats included."""
+    # Sound times are never null. Saying so spares later steps their checks.
     return archive.where(has_sound_times(F.col("trans"))).select(
         "segment_id",
-        nearest_millisecond(F.col("trans.start")).alias("start_ms"),
-        nearest_millisecond(F.col("trans.end")).alias("end_ms"),
+        F.zeroifnull(nearest_millisecond(F.col("trans.start"))).alias("start_ms"),
+        F.zeroifnull(nearest_millisecond(F.col("trans.end"))).alias("end_ms"),
         *columns,
     )
 

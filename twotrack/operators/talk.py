@@ -8,8 +8,8 @@ from twotrack.operators.groups import join_null_safe
 from twotrack.operators.timeline import Timeline, greatest, previous, total
 from twotrack.runtime import materialize
 
-# Overlapping segments are sought within stretches of about a sentence's length.
-_STRETCH_MS = 4000
+# Overlapping segments are sought within stretches of about a sentence's length, 2^12 ms.
+_STRETCH_BITS = 12
 
 
 def talk_time(archive: DataFrame) -> DataFrame:
@@ -45,19 +45,21 @@ def find_interruptions(archive: DataFrame) -> DataFrame:
 
     A start meets only the segments that touch its own stretch of the call, and meets each of them once.
     """
-    # The join would add this filter to just one of its sides, which could then not share their shuffle.
-    segments = timed_segments(archive.where(F.col("who").isNotNull()), "path", "who")
-    first_stretch, last_stretch = (F.floor(F.col(name) / _STRETCH_MS) for name in ("start_ms", "end_ms"))
+    segments = timed_segments(archive, "path", "who")
+    # The join keys can't be null. So Spark adds no filter to either side, and both share one scan and shuffle.
+    first_stretch, last_stretch = (F.shiftright(name, _STRETCH_BITS) for name in ("start_ms", "end_ms"))
+    on_left = F.col("who").eqNullSafe("left")
+    starting = segments.withColumns({"stretch": first_stretch, "left_interrupts": on_left})
     running = segments.select(
         "path",
         F.explode(F.sequence(first_stretch, last_stretch)).alias("stretch"),
-        F.when(F.col("who") == "left", "right").otherwise("left").alias("who"),
+        (~on_left).alias("left_interrupts"),
         F.col("segment_id").alias("interrupted_id"),
         F.col("start_ms").alias("other_start"),
         F.col("end_ms").alias("other_end"),
     )
     inside = (F.col("start_ms") > F.col("other_start")) & (F.col("start_ms") < F.col("other_end"))
-    pairs = segments.withColumn("stretch", first_stretch).join(running, ["path", "stretch", "who"]).where(inside)
+    pairs = starting.join(running, ["path", "stretch", "left_interrupts"]).where(inside)
     return pairs.select(
         "path",
         "segment_id",
