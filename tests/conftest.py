@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Half an hour off UTC, so that a day or an hour taken in the session's zone shows up as wrong.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another try.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

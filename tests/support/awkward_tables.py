@@ -72,7 +72,7 @@ def audio_files() -> dict[str, bytes | None]:
         **{f"rates/{rate}.wav": call(left, right, rate) for rate in (11025, 16000, 44100)},
         **{f"widths/{bits}.wav": call(left, right, bits=bits) for bits in (8, 24, 32)},
         "b/soft.wav": soft,
-        "b/long.wav": wav_file(long_talk, speak((29_990, "across the limit"))),
+        "b/long.wav": wav_file(long_talk, speak((29_990, "across the limit"), amplitude=9000)),
         "b/doubled.wav": wav_file(tone, tone),
         "b/one-sided.wav": wav_file(nothing, tone),
         "b/silent.wav": wav_file(np.zeros(800, np.int16), np.full(800, -1638)),

@@ -20,6 +20,16 @@ from twotrack.runtime import scratch_folder
 # A call made up for the tests.
 CALL = call([(0, "hello")], [(100, "hi")])
 
+# Stand-ins for the optional libraries, made up for the tests. They read tones, and report how they were loaded.
+SPEECH_LIBRARIES = {
+    "torch.py": b"import types\ncuda = types.SimpleNamespace(is_available=lambda: False)\n",
+    "whisper.py": (
+        b"from twotrack.models import ToneModel\n"
+        b"def load_model(name, device):\n"
+        b"    return ToneModel(language=f'{name} on {device}')\n"
+    ),
+}
+
 
 @pytest.fixture
 def run(spark):
@@ -47,12 +57,14 @@ def test_a_report_can_be_written_as_a_table(spark, run, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), reports()["dead_air"](spark, awkward_dir).toArrow())
 
 
-def test_workers_get_the_package_without_it_being_installed(tmp_path):
+def test_workers_get_the_package_and_load_the_pretrained_model(tmp_path):
     put_files(tmp_path / "calls", {"one.wav": CALL})
     program = f"import sys; sys.path.append({str(Path(twotrack.__file__).parents[1])!r}); import twotrack.__main__"
-    arguments = ["--master", "local[1]", "conversation", "calls", "out", "--model", "tones"]
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    arguments = ["--master", "local[1]", "conversation", "calls", "out", "--model", "small"]
+    environment = os.environ | {"PYTHONPATH": put_files(tmp_path / "libraries", SPEECH_LIBRARIES)}
     subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, env=environment, check=True, timeout=300)
+    ((left, _),) = pq.read_table(tmp_path / "out/results")["transcription"].to_pylist()
+    assert left["language"] == "small on cpu"
     assert pq.read_table(tmp_path / "out/conversation").sort_by("seq")["text"].to_pylist() == ["hello", "hi"]
 
 

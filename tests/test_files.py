@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import uuid
 from urllib.error import HTTPError
 
@@ -23,12 +24,20 @@ def manifest(spark, entries):
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     storage.write_bytes(str(tmp_path / "call.wav"), b"old")
-    with pytest.raises(InterruptedError), storage.create_file(f"file:{tmp_path}/call.wav") as file:
-        file.write(b"half of the new")
-        raise InterruptedError
+    with pytest.raises(InterruptedError), storage.publishing(f"file:{tmp_path}") as target:
+        with target.create("call.wav") as file:
+            file.write(b"half of the new")
+            raise InterruptedError
     assert files_in(tmp_path) == {"call.wav": b"old"}
 
 
+def test_other_file_systems_take_names_literally():
+    storage.write_bytes("mock:///calls/a %20+.wav", b"audio")
+    assert [entry.base_name for entry in storage.children("mock:/calls")] == ["a %20+.wav"]
+    assert storage.read_bytes("mock:/calls/a %20+.wav") == b"audio"
+    assert storage.qualified("dbfs:/calls/a.wav") == "dbfs:/calls/a.wav"
+
+
 @pytest.mark.parametrize("name", ["a", "../b", "/b", "c/../../b", "c//b", "", None])
 def test_nothing_is_written_if_a_name_is_unusable(spark, tmp_path, name):
     files = spark.createDataFrame([("a", b"1"), (name, b"2")], "name string, content binary")
@@ -38,7 +47,7 @@ def test_nothing_is_written_if_a_name_is_unusable(spark, tmp_path, name):
 
 
 def test_copy_takes_every_finished_file_and_resumes(spark, tmp_path):
-    source, target = put_files(tmp_path / "source", TREE | {f"a/.{'0' * 32}.partial": b"cut"}), tmp_path / "target"
+    source, target = put_files(tmp_path / "source", TREE | {".staging-of-a-killed-run/1": b"cut"}), tmp_path / "target"
     assert_rows(list_files(spark, source), [(name, len(content)) for name, content in TREE.items()])
     assert copy_tree(spark, source, str(target)) == len(TREE)
     put_files(tmp_path / "source", {"top.wav": b"9"})
@@ -46,6 +55,22 @@ def test_copy_takes_every_finished_file_and_resumes(spark, tmp_path):
     assert files_in(target) == TREE | {"top.wav": b"9"}
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_trace(spark, tmp_path):
+    died = tmp_path / "died"
+
+    class Response(io.BytesIO):
+        def read(self, size=-1):
+            if self.tell() and not died.exists():
+                died.touch()
+                os._exit(1)
+            return super().read(2)
+
+    entries = manifest(spark, [("call.wav", "https://media.example/")])
+    rows = fetch_files(entries, str(tmp_path / "landing"), lambda url: Response(b"whole body"))
+    assert_rows(rows.select("status"), [("stored",)])
+    assert died.exists() and files_in(tmp_path / "landing") == {"call.wav": b"whole body"}
+
+
 def test_corpus_is_screened_fetched_and_published(spark, tmp_path):
     served = {"call (1).wav": b"audio", "empty.wav": b"", "twice.wav": b"which?"}
     url = f"file://{put_files(tmp_path / 'host', served)}/"

@@ -49,6 +49,7 @@ def resample(samples: np.ndarray, source_rate: int, target_rate: int) -> np.ndar
 
 
 def slot_size(sample_rate: int) -> int:
+    """The number of samples in a slot."""
     return max(1, sample_rate * SLOT_MS // 1000)
 
 

@@ -22,10 +22,14 @@ class AudioError(ValueError):
 
 
 class MissingAudio(AudioError):
+    """There is no content, or no file at the path."""
+
     status = "missing"
 
 
 class MonoAudio(AudioError):
+    """A side was asked of audio that has only one channel."""
+
     status = "mono"
 
 
@@ -41,6 +45,7 @@ class Audio(NamedTuple):
 
     @property
     def channel_names(self) -> tuple[str, ...]:
+        """'left' and 'right', or just 'mono'."""
         return SIDES if self.samples.shape[1] == 2 else ("mono",)
 
     def channel(self, name: str) -> np.ndarray:
@@ -85,6 +90,7 @@ class Container(NamedTuple):
 
     @property
     def frames(self) -> int:
+        """The number of whole frames in the data."""
         return len(self.data) // (self.channels * self.bits // 8)
 
 
@@ -129,6 +135,7 @@ def parse(content: memoryview) -> Container:
 
 
 def require_pcm(container: Container) -> Container:
+    """Return the container if it holds integer samples of a known width, and raise otherwise."""
     if container.encoding != PCM or container.bits not in (8, 16, 24, 32):
         raise BadContainer("unsupported")
     return container
@@ -151,6 +158,7 @@ def read(source: Source) -> Audio:
 
 
 def read_or_none(source: Source) -> Audio | None:
+    """``read``, for callers that just skip what is missing or unreadable."""
     try:
         return read(source)
     except AudioError:

@@ -132,5 +132,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or else in the process's arguments."""
     args = _parser().parse_args(argv)
     args.run(build_session(args.master, dict(setting.split("=", 1) for setting in args.conf)), args)

@@ -1,30 +1,24 @@
 """Column functions that read and write single files from the executors."""
 
-import hashlib
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.functions.arrow import audio_udf, batch_udf
 
-COPY_BYTES = 1 << 20
-
 
 def located_in(folder: str, name: Column | str) -> Column:
     """The full location of a name that is relative to ``folder``."""
     return F.concat(F.lit(storage.join(folder, "")), name)
 
 
-def save_file(folder: str, name: Column | str, content: Column | str) -> Column:
-    """Write ``content`` to ``name`` below ``folder`` and return its length. Null content writes nothing."""
+def save_file(target: storage.Publisher, name: Column | str, content: Column | str) -> Column:
+    """Publish ``content`` under ``name`` and return its length. Null content writes nothing."""
 
-    def save(relative: str | None, octets: memoryview | None) -> int | None:
+    def save(relative: str, octets: memoryview | None) -> int | None:
         if octets is None:
             return None
-        if not storage.is_inside(relative):
-            raise ValueError(f"The name {relative!r} leaves the target folder.")
-        storage.write_bytes(storage.join(folder, relative), octets)
+        target.write(relative, octets)
         return len(octets)
 
     return audio_udf(save, "bigint").asNondeterministic()(name, content)
@@ -36,13 +30,5 @@ def load_file(location: Column | str) -> Column:
 
 
 def file_sha256(location: Column | str) -> Column:
-    """The SHA-256 of the file at ``location``, which is read in pieces and never enters the JVM."""
-
-    def checksum(path: str) -> str:
-        digest = hashlib.sha256()
-        with storage.open_file(path) as file:
-            while piece := file.read(COPY_BYTES):
-                digest.update(piece)
-        return digest.hexdigest()
-
-    return batch_udf(checksum, "string").asNondeterministic()(location)
+    """The SHA-256 of the file at ``location``, whose bytes never enter the JVM."""
+    return batch_udf(storage.sha256, "string").asNondeterministic()(location)

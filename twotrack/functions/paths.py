@@ -3,12 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The scheme under which listings name files, and the folder at which machines mount the same storage.
-STORAGE_PREFIX = "dbfs:"
-MOUNT_POINT = "/dbfs"
+from twotrack.storage import MOUNT_POINT, STORAGE_PREFIX
 
 
 def file_name(path: Column | str) -> Column:
+    """What follows the last slash of a path."""
     return F.substring_index(path, "/", -1)
 
 

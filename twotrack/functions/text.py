@@ -23,6 +23,7 @@ def phrase_length(phrase: Column | str) -> Column:
 
 
 def has_letter_or_number(text: Column) -> Column:
+    """Whether a text says anything. Null doesn't."""
     return F.coalesce(text.rlike(r"[\p{L}\p{N}]"), F.lit(False))
 
 

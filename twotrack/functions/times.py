@@ -9,6 +9,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def nearest_millisecond(seconds: Column) -> Column:
+    """Seconds as whole milliseconds, in which times can be compared and added up exactly."""
     return F.floor(seconds * 1000 + 0.5)
 
 
@@ -19,5 +20,6 @@ def period_start(instant: Column | str, period_micros: int) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The day on which an instant falls."""
     midnight = F.unix_micros(period_start(instant, MICROS_PER_DAY))
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))

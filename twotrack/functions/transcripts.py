@@ -48,6 +48,7 @@ def has_sound_times(segment: Column) -> Column:
 
 
 def is_finite(score: Column) -> Column:
+    """Whether a double is neither NaN nor infinite."""
     return (score > float("-inf")) & (score < float("inf"))
 
 

@@ -53,11 +53,13 @@ class WordModel:
         )
 
     def save(self, folder: str) -> None:
+        """Replace the model's two tables below ``folder``."""
         replace_table(self.weights, storage.join(folder, "weights"))
         replace_table(self.priors, storage.join(folder, "priors"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in ``folder``."""
         return cls(
             spark.read.schema("label string, weight double").parquet(storage.join(folder, "priors")),
             spark.read.schema("word string, label string, weight double").parquet(storage.join(folder, "weights")),

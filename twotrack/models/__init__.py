@@ -3,10 +3,11 @@
 from twotrack.models.base import Recogniser, SpeechModel, recogniser
 from twotrack.models.pretrained import MODEL_SIZES, PretrainedModel, as_model
 from twotrack.models.stored import StoredModel, save_model
-from twotrack.models.tones import ToneModel
+from twotrack.models.tones import TONES, ToneModel
 
 __all__ = [
     "MODEL_SIZES",
+    "TONES",
     "PretrainedModel",
     "Recogniser",
     "SpeechModel",

@@ -17,7 +17,8 @@ class Recogniser(NamedTuple):
 class SpeechModel(Protocol):
     """A picklable, hashable description of a model, such as a frozen dataclass."""
 
-    def load(self) -> Recogniser: ...
+    def load(self) -> Recogniser:
+        """Do the expensive setup. This runs on the workers."""
 
 
 @lru_cache(maxsize=2)

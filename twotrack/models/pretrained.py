@@ -28,6 +28,7 @@ class PretrainedModel:
             raise ValueError(f"Unknown model size {self.size!r}; choose one of {', '.join(MODEL_SIZES)}.")
 
     def load(self) -> Recogniser:
+        """Load the weights, which the first use on a machine downloads."""
         try:
             import torch
             import whisper

@@ -1,7 +1,6 @@
 """Models saved as artifacts, so that a job names its model by URI and every run of it gets the same one."""
 
 import json
-import shutil
 from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
@@ -29,6 +28,7 @@ class StoredModel:
 
     @property
     def folder(self) -> str:
+        """Where the artifact lies on this machine or on shared storage."""
         if self.store is not None:
             return storage.join(self.store, f"uri={quote(self.uri, safe='')}")
         return _download(self.uri) if self.uri.startswith(_REGISTRY_SCHEMES) else self.uri
@@ -44,6 +44,7 @@ class StoredModel:
         return _KINDS[settings.pop("kind")](**settings)
 
     def load(self) -> Recogniser:
+        """Load the model that the artifact describes."""
         return self.resolve().load()
 
 
@@ -51,11 +52,11 @@ def save_model(model: PretrainedModel | ToneModel, uri: str, store: str | None =
     """Save a model, with its own weights if it has any. The description goes last and makes the artifact valid."""
     stored = StoredModel(uri, store)
     settings = {"kind": type(model).__name__, **asdict(model)}
-    if weights := settings.get("weights"):
-        with storage.open_file(weights) as source, storage.create_file(storage.join(stored.folder, _WEIGHTS)) as copy:
-            shutil.copyfileobj(source, copy)
-        settings["weights"] = _WEIGHTS
-    storage.write_bytes(storage.join(stored.folder, _DESCRIPTION), json.dumps(settings).encode())
+    with storage.publishing(stored.folder) as artifact:
+        if weights := settings.get("weights"):
+            artifact.copy(weights, _WEIGHTS)
+            settings["weights"] = _WEIGHTS
+        artifact.write(_DESCRIPTION, json.dumps(settings).encode())
     return stored
 
 

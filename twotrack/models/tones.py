@@ -27,9 +27,11 @@ class ToneModel:
     language: str = "und"
 
     def load(self) -> Recogniser:
+        """There are no weights to load."""
         return Recogniser(signal.MODEL_RATE, self.transcribe)
 
     def transcribe(self, waveform: np.ndarray) -> dict:
+        """Read the strongest tone of every active slot of a 16 kHz waveform."""
         active = signal.block_levels(waveform, _SLOT) > self.threshold
         heard = signal.blocks(waveform, _SLOT)[active]
         symbols = np.zeros(len(active), np.uint8)
@@ -42,6 +44,9 @@ class ToneModel:
         return {"text": text, "segments": segments, "language": self.language}
 
 
+TONES = ToneModel()
+
+
 def _segment(index: int, first_slot: int, symbols: np.ndarray) -> dict:
     spelled = (symbols[:-1:2] << 4 | symbols[1::2]).tobytes()
     start_ms = first_slot * signal.SLOT_MS

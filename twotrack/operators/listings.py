@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twotrack.functions.paths import MOUNT_POINT, STORAGE_PREFIX, folder_of, mounted_path
+from twotrack.functions.paths import folder_of, mounted_path
 from twotrack.operators.groups import newest
+from twotrack.storage import MOUNT_POINT, STORAGE_PREFIX
 
 
 def wav_files(listing: DataFrame) -> DataFrame:
+    """The rows whose path ends in exactly '.wav'."""
     return listing.where(F.col("path").endswith(".wav"))
 
 

@@ -96,6 +96,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows of all groups."""
         parts = [part.drop(_SLICE) for part in (self.small, self.large) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
@@ -104,6 +105,7 @@ class Timeline:
         return self._apply(lambda rows: self._within(rows, self.keys, folds), lambda rows: self._across(rows, folds))
 
     def with_columns(self, **columns: Column) -> Self:
+        """Add columns that depend on the current row alone."""
         return self._apply(lambda rows: rows.withColumns(columns), lambda rows: rows.withColumns(columns))
 
     def numbered(self, name: str) -> DataFrame:

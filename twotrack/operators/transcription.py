@@ -14,7 +14,7 @@ from twotrack.functions.times import nearest_millisecond
 from twotrack.models import SpeechModel
 from twotrack.operators.recordings import as_pcm
 from twotrack.operators.results import conversation
-from twotrack.runtime import materialize, spread
+from twotrack.runtime import materialize
 from twotrack.schemas import SIDES
 
 # The names of the two mono files into which a call was split.
@@ -95,7 +95,8 @@ def cut_at_pauses(
 
 def transcribe_pieces(pieces: DataFrame, model: SpeechModel | str) -> DataFrame:
     """Recognise the pieces from ``cut_at_pauses`` side by side, and put their segments back on one timeline."""
-    results = transcribe_recordings(spread(pieces, "path", "who", "offset_ms"), model, ["mix"])
+    # Rebalancing gives every task about the same amount of audio, whichever recordings it comes from.
+    results = transcribe_recordings(pieces.hint("rebalance", "path", "who", "offset_ms"), model, ["mix"])
     segments = results.select("path", "who", "offset_ms", F.posexplode(F.col("transcription")[0]["segments"]))
     return segments.select(
         "path",

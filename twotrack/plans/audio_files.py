@@ -10,7 +10,7 @@ from twotrack.audio import wav
 from twotrack.functions.arrow import map_rows
 from twotrack.functions.audio import audio_summary
 from twotrack.functions.files import located_in
-from twotrack.functions.paths import STORAGE_PREFIX, file_name, rebase, unique_stem, without_suffix
+from twotrack.functions.paths import file_name, rebase, unique_stem, without_suffix
 from twotrack.functions.times import nearest_millisecond
 from twotrack.models import SpeechModel
 from twotrack.operators.phrases import segment_hits
@@ -23,6 +23,9 @@ from twotrack.sources.files import checksum_files, copy_tree, list_files, requir
 from twotrack.sources.folders import name_below, scan_audio
 from twotrack.sources.tables import replace_table
 
+_VARIANT = "path string, kind string, name string, error string"
+_CLIP = "path string, who string, start_ms long, end_ms long, phrase_id long, name string"
+
 
 def download_corpus(manifest: DataFrame, landing: str, shared: str, opener: Opener = open_url, **options) -> DataFrame:
     """Fetch a manifest into ``landing``, copy that to ``shared``, and report every entry; see ``fetch_files``.
@@ -38,7 +41,9 @@ def download_corpus(manifest: DataFrame, landing: str, shared: str, opener: Open
     return stored.unionByName(entries.where(~is_stored), allowMissingColumns=True)
 
 
-def export_recordings(recordings: DataFrame, export: str, shared: str, root: str = f"{STORAGE_PREFIX}/") -> DataFrame:
+def export_recordings(
+    recordings: DataFrame, export: str, shared: str, root: str = f"{storage.STORAGE_PREFIX}/"
+) -> DataFrame:
     """Write each recording to ``export`` under its path below ``root``, copy the tree to ``shared`` and list that."""
     spark = recordings.sparkSession
     write_files(recordings.select(rebase("path", root, "").alias("name"), "content"), export)
@@ -56,30 +61,32 @@ def split_and_trim_folder(
     """
     if trim_ms < 0:
         raise ValueError(f"Can't trim by a negative offset: {trim_ms} ms.")
-
-    def publish(calls: Iterator[dict]) -> Iterator[dict]:
-        for call in calls:
-            try:
-                audio = wav.read(call["content"])
-            except wav.AudioError as error:
-                yield {"path": call["path"], "error": str(error)}
-                continue
-            sides = {who: audio.only(who) for who in SIDES if who in audio.channel_names}
-            for kind, part in (sides | {"trimmed": audio.trimmed(trim_ms)}).items():
-                name = f"{call['name']}_{kind}.wav"
-                storage.write_bytes(storage.join(output, name), part.to_bytes())
-                yield {"path": call["path"], "kind": kind, "name": name}
-
     stem = without_suffix(name_below("path", folder), ".wav").alias("name")
     files = scan_audio(spark, folder, pattern).select("path", stem, "content")
     require_usable_names(files)
-    outcomes = materialize(map_rows(files, publish, "path string, kind string, name string, error string"), "published")
+    with storage.publishing(output) as target:
+        written = map_rows(files, lambda calls: _write_variants(calls, target, trim_ms), _VARIANT)
+        outcomes = materialize(written, "published")
     replace_table(outcomes.where(F.col("error").isNotNull()).select("path", "error"), set_aside)
     listed = list_files(spark, output).join(outcomes, "name")
     described = listed.withColumn("audio", audio_summary(located_in(output, "name")))
     return described.select("path", "kind", file_name("name").alias("file_name"), "audio.*")
 
 
+def _write_variants(calls: Iterator[dict], target: storage.Publisher, trim_ms: int) -> Iterator[dict]:
+    for call in calls:
+        try:
+            audio = wav.read(call["content"])
+        except wav.AudioError as error:
+            yield {"path": call["path"], "error": str(error)}
+            continue
+        sides = {who: audio.only(who) for who in SIDES if who in audio.channel_names}
+        for kind, variant in (sides | {"trimmed": audio.trimmed(trim_ms)}).items():
+            name = f"{call['name']}_{kind}.wav"
+            target.write(name, variant.to_bytes())
+            yield {"path": call["path"], "kind": kind, "name": name}
+
+
 def cut_phrase_clips(
     recordings: DataFrame, watch_phrases: DataFrame, model: SpeechModel | str, output: str, margin_ms: int = 100
 ) -> DataFrame:
@@ -88,17 +95,6 @@ def cut_phrase_clips(
     Returns each hit with the smallest ``phrase_id`` that it holds, and the ``name``, ``frames`` and ``digest``
     of its clip. The hits of a recording travel together, so that it is decoded once for all of them.
     """
-
-    def write_clips(calls: Iterator[dict]) -> Iterator[dict]:
-        for call in calls:
-            audio = wav.read(call["content"])
-            for hit in call["hits"]:
-                first = (hit["start_ms"] - margin_ms) * audio.sample_rate // 1000
-                stop = (hit["end_ms"] + margin_ms) * audio.sample_rate // 1000
-                name = f"{call['stem']}-{hit['who']}-{hit['start_ms']}-{hit['end_ms']}.wav"
-                storage.write_bytes(storage.join(output, name), audio.only(hit["who"]).between(first, stop).to_bytes())
-                yield {"path": call["path"], **hit, "name": name}
-
     audio = recordings.select("path", "content")
     segments = conversation(transcribe_recordings(audio, model), "path").withColumns(
         {"start_ms": nearest_millisecond(F.col("start_s")), "end_ms": nearest_millisecond(F.col("end_s"))}
@@ -107,8 +103,18 @@ def cut_phrase_clips(
     by_call = hits.agg(F.min("phrase_id").alias("phrase_id")).groupBy("path")
     wanted = by_call.agg(F.collect_list(F.struct("who", "start_ms", "end_ms", "phrase_id")).alias("hits"))
     calls = audio.join(materialize(wanted, "hits"), "path").withColumn("stem", unique_stem("path"))
-    schema = "path string, who string, start_ms long, end_ms long, phrase_id long, name string"
-    clips = materialize(map_rows(calls, write_clips, schema), "clips")
-    return clips.withColumn("clip", audio_summary(located_in(output, "name"))).select(
-        *clips.columns, "clip.frames", "clip.digest"
-    )
+    with storage.publishing(output) as target:
+        clips = materialize(map_rows(calls, lambda rows: _write_clips(rows, target, margin_ms), _CLIP), "clips")
+    described = clips.withColumn("clip", audio_summary(located_in(output, "name")))
+    return described.select(*clips.columns, "clip.frames", "clip.digest")
+
+
+def _write_clips(calls: Iterator[dict], target: storage.Publisher, margin_ms: int) -> Iterator[dict]:
+    for call in calls:
+        audio = wav.read(call["content"])
+        for hit in call["hits"]:
+            first = (hit["start_ms"] - margin_ms) * audio.sample_rate // 1000
+            stop = (hit["end_ms"] + margin_ms) * audio.sample_rate // 1000
+            name = f"{call['stem']}-{hit['who']}-{hit['start_ms']}-{hit['end_ms']}.wav"
+            target.write(name, audio.only(hit["who"]).between(first, stop).to_bytes())
+            yield {"path": call["path"], **hit, "name": name}

@@ -36,8 +36,9 @@ def backfill(
         results = transcribe_recordings(_of_days(dated, step), model).hint("rebalance", "file_day")
         writer = results.write.partitionBy("file_day")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
-        for day in step:
-            storage.write_bytes(storage.join(output, _LEDGER, day.isoformat()), b"")
+        with storage.publishing(storage.join(output, _LEDGER)) as ledger:
+            for day in step:
+                ledger.write(day.isoformat(), b"")
     layout = transcribe_recordings(dated, model)
     if not finished_days(output):
         return layout.limit(0)

@@ -35,22 +35,24 @@ def export_subtitles(archive: DataFrame, output: str) -> DataFrame:
 
     Cues stream into their file in order; no call is gathered in memory.
     """
-
-    def write_subtitles(cues: Iterator[dict]) -> Iterator[dict]:
-        for path, members in groupby(cues, itemgetter("path")):
-            opening = next(members)
-            with storage.create_file(storage.join(output, opening["name"])) as file:
-                file.write(opening["cue"].encode())
-                file.writelines(member["cue"].encode() for member in members)
-            yield {"path": path, "name": opening["name"]}
-
     ordered = subtitle_cues(archive).repartition("path").sortWithinPartitions("path", "cue_no")
     cues = ordered.select(
         "path",
         F.when(F.col("cue_no") == 1, F.concat(unique_stem("path"), F.lit(".srt"))).alias("name"),
         F.concat_ws("\n", F.col("cue_no").cast("string"), "timing", "text", F.lit("\n")).alias("cue"),
     )
-    return materialize(map_rows(cues, write_subtitles, "path string, name string"), "subtitle-files")
+    with storage.publishing(output) as target:
+        files = map_rows(cues, lambda rows: _write_subtitles(rows, target), "path string, name string")
+        return materialize(files, "subtitle-files")
+
+
+def _write_subtitles(cues: Iterator[dict], target: storage.Publisher) -> Iterator[dict]:
+    for path, members in groupby(cues, itemgetter("path")):
+        opening = next(members)
+        with target.create(opening["name"]) as file:
+            file.write(opening["cue"].encode())
+            file.writelines(member["cue"].encode() for member in members)
+        yield {"path": path, "name": opening["name"]}
 
 
 def read_subtitles(files: DataFrame, folder: str) -> DataFrame:

@@ -39,23 +39,24 @@ def assemble_calls(buffers: DataFrame, output: str) -> DataFrame:
     placed = _place(valid_buffers(buffers).where(F.octet_length("pcm") > 0))
     pieces = _cut_into_blocks(placed).join(materialize(_call_formats(placed), "call-formats"), ["call_id", "rate"])
     write = _write_by_block if heavy_keys(buffers, "call_id") else _write_by_call
-    written = materialize(write(pieces, output), "assembled")
+    with storage.publishing(output) as target:
+        written = materialize(write(pieces, target), "assembled")
     return written.withColumn("audio", audio_summary(located_in(output, "name"))).select(
         "call_id", "audio.sample_rate", "n_buffers", "audio.frames", "audio.digest"
     )
 
 
-def _write_by_call(pieces: DataFrame, output: str) -> DataFrame:
+def _write_by_call(pieces: DataFrame, target: storage.Publisher) -> DataFrame:
     """One shuffle: the task that writes a call also fills its blocks."""
     ordered = spread(pieces, "call_id").sortWithinPartitions("call_id", "block", "buffer_id")
-    return map_rows(ordered, lambda rows: _write_calls(_fill_blocks(rows), output), _WRITTEN)
+    return map_rows(ordered, lambda rows: _write_calls(_fill_blocks(rows), target), _WRITTEN)
 
 
-def _write_by_block(pieces: DataFrame, output: str) -> DataFrame:
+def _write_by_block(pieces: DataFrame, target: storage.Publisher) -> DataFrame:
     """For oversized calls: many tasks fill the blocks, and only finished blocks meet in the task that writes."""
     ordered = spread(pieces.distinct(), "call_id", "block").sortWithinPartitions("call_id", "block", "buffer_id")
     blocks = spread(map_rows(ordered, _fill_blocks, _FILLED), "call_id").sortWithinPartitions("call_id", "block")
-    return map_rows(blocks, lambda rows: _write_calls(rows, output), _WRITTEN)
+    return map_rows(blocks, lambda rows: _write_calls(rows, target), _WRITTEN)
 
 
 def _place(buffers: DataFrame) -> DataFrame:
@@ -93,11 +94,11 @@ def _fill_blocks(pieces: Iterator[dict]) -> Iterator[dict]:
         yield header | {"samples": samples.tobytes()}
 
 
-def _write_calls(blocks: Iterator[dict], output: str) -> Iterator[dict]:
+def _write_calls(blocks: Iterator[dict], target: storage.Publisher) -> Iterator[dict]:
     silence = bytes(_BLOCK_FRAMES * _FRAME_BYTES)
     for (call_id, rate, n_buffers, frames), members in groupby(blocks, itemgetter(*_CALL)):
         name = f"{call_id}.wav"
-        with storage.create_file(storage.join(output, name)) as file:
+        with target.create(name) as file:
             file.write(wav.header(rate, len(SIDES), frames))
             expected = 0
             for filled in members:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.functions.paths import MOUNT_POINT, STORAGE_PREFIX, rebase, stays_inside
+from twotrack.functions.paths import rebase, stays_inside
 from twotrack.models import SpeechModel, StoredModel, as_model
 from twotrack.operators.listings import select_paths
 from twotrack.operators.recordings import as_pcm
 from twotrack.operators.results import conversation, side_overview, with_segment_counts, with_side_texts
 from twotrack.operators.transcription import transcribe_recordings
-from twotrack.runtime import materialize, spread
+from twotrack.runtime import materialize, task_count
 from twotrack.sources.folders import scan_audio
 from twotrack.sources.tables import is_complete, read_table, replace_table
 
@@ -127,16 +127,19 @@ def transcribe_listed_paths(
     suffix: str = ".wav",
     substring: str = "",
     model: SpeechModel | str = "base",
-    mounted_at: str = MOUNT_POINT,
+    mounted_at: str = storage.MOUNT_POINT,
+    files_per_task: int = 500,
 ) -> DataFrame:
     """Transcribe the mix of each distinct listed file, and record when work on it ``started_at``.
 
     Only paths are shuffled; the workers open the files themselves. ``mounted_at`` is where they find the mount
     to which ``local_path`` refers. A path that leads elsewhere is not opened, and is 'missing'.
+    ``files_per_task`` limits how much recognition a lost executor takes with it.
     """
-    paths = spread(select_paths(listing, suffix, substring).select("path", "local_path").distinct(), "path")
-    on_mount = stays_inside(rebase("path", f"{STORAGE_PREFIX}/", ""))
-    located = paths.withColumn("content", F.when(on_mount, rebase("local_path", MOUNT_POINT, mounted_at)))
+    chosen = select_paths(listing, suffix, substring).select("path", "local_path").distinct()
+    paths = chosen.repartition(max(task_count(listing.sparkSession), chosen.count() // files_per_task), "path")
+    on_mount = stays_inside(rebase("path", f"{storage.STORAGE_PREFIX}/", ""))
+    located = paths.withColumn("content", F.when(on_mount, rebase("local_path", storage.MOUNT_POINT, mounted_at)))
     mix = F.col("transcription")[0]
     results = transcribe_recordings(located, model, ["mix"]).select(
         "path",

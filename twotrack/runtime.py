@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _run_folder(shared: str) -> str:
     cleanup = ExitStack()
     atexit.register(cleanup.close)
-    return cleanup.enter_context(storage.temporary_folder(shared))
+    return cleanup.enter_context(storage.temporary_folder(shared, "twotrack-"))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

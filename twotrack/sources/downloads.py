@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.functions.arrow import batch_udf
-from twotrack.functions.files import COPY_BYTES
 from twotrack.functions.paths import stays_inside
 from twotrack.runtime import materialize, task_count
 
@@ -52,41 +51,43 @@ def fetch_files(
     Returns the screened entries, the fetched ones now 'stored' or 'failed' with an ``error``. At most
     ``connections`` downloads run at once.
     """
-
-    def fetch(name: str, base_url: str, status: str | None) -> dict:
-        if status is not None:
-            return {"status": status}
-        try:
-            _download(base_url + name, storage.join(folder, name), opener, attempts)
-        except (OSError, HTTPException, ValueError) as error:
-            return {"status": "failed", "error": f"{type(error).__name__}: {error}"}
-        return {"status": "stored"}
-
     entries = screen_manifest(manifest)
     dealt = entries.repartition(connections or task_count(manifest.sparkSession), "file_name", "base_url")
-    outcome = batch_udf(fetch, "struct<status: string, error: string>").asNondeterministic()(*entries.columns)
-    return materialize(dealt.withColumn("outcome", outcome).select("file_name", "base_url", "outcome.*"), "downloads")
+    with storage.publishing(folder) as target:
+
+        def fetch(name: str, base_url: str, status: str | None) -> dict:
+            if status is not None:
+                return {"status": status}
+            try:
+                if not storage.is_file(storage.join(folder, name)):
+                    _retry(lambda: _download(opener, base_url + name, target, name), attempts)
+            except (OSError, HTTPException, ValueError) as error:
+                return {"status": "failed", "error": f"{type(error).__name__}: {error}"}
+            return {"status": "stored"}
+
+        outcome = batch_udf(fetch, "struct<status: string, error: string>").asNondeterministic()(*entries.columns)
+        report = dealt.withColumn("outcome", outcome).select("file_name", "base_url", "outcome.*")
+        return materialize(report, "downloads")
+
+
+def _download(opener: Opener, url: str, target: storage.Publisher, name: str) -> None:
+    with closing(opener(url)) as response, target.create(name) as file:
+        shutil.copyfileobj(response, file)
+        # An HTTP response that is read in pieces does not complain when the connection drops early.
+        if outstanding := getattr(response, "length", None):
+            raise ConnectionError(f"the response ended {outstanding} bytes early")
 
 
-def _download(url: str, location: str, opener: Opener, attempts: int) -> None:
-    if storage.is_file(location):
-        return
-    for attempt in range(1, attempts):
+def _retry(action: Callable[[], None], attempts: int) -> None:
+    """Try up to ``attempts`` times, with doubling pauses, as long as the trouble may pass."""
+    for failures in range(attempts - 1):
         try:
-            return _transfer(url, location, opener)
+            return action()
         except (OSError, HTTPException) as error:
             if _is_permanent(error):
                 raise
-            time.sleep(_FIRST_PAUSE_S * 2 ** (attempt - 1))
-    _transfer(url, location, opener)
-
-
-def _transfer(url: str, location: str, opener: Opener) -> None:
-    with closing(opener(url)) as response, storage.create_file(location) as file:
-        shutil.copyfileobj(response, file, COPY_BYTES)
-        # An HTTP response that is read in pieces does not complain when the connection drops early.
-        if outstanding := getattr(response, "length", None):
-            raise ConnectionError(f"the response ended {outstanding} bytes early")
+            time.sleep(_FIRST_PAUSE_S * 2**failures)
+    return action()
 
 
 def _is_permanent(error: Exception) -> bool:

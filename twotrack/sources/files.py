@@ -3,7 +3,6 @@
 Unlike Spark's file source, these functions also see empty and hidden files.
 """
 
-import shutil
 from collections.abc import Iterator
 
 from pyarrow import fs
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.functions.arrow import batch_udf, map_rows
-from twotrack.functions.files import COPY_BYTES, file_sha256, located_in, save_file
+from twotrack.functions.files import file_sha256, located_in, save_file
 from twotrack.functions.paths import stays_inside
 from twotrack.runtime import spread
 
@@ -26,7 +25,8 @@ def write_files(files: DataFrame, folder: str) -> int:
     Nothing is written if a name is repeated or would leave the folder.
     """
     require_usable_names(files)
-    return files.select(save_file(folder, "name", "content").alias("length")).agg(F.count("length")).first()[0]
+    with storage.publishing(folder) as target:
+        return files.select(save_file(target, "name", "content").alias("length")).agg(F.count("length")).first()[0]
 
 
 def require_usable_names(files: DataFrame) -> None:
@@ -71,15 +71,14 @@ def checksum_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def copy_tree(spark: SparkSession, source: str, target: str) -> int:
     """Copy the files below ``source`` that ``target`` lacks or holds in an older state, and count them."""
+    with storage.publishing(target) as publisher:
 
-    def copy_file(name: str) -> bool:
-        origin, destination = storage.join(source, name), storage.join(target, name)
-        original, copy = storage.info(origin), storage.info(destination)
-        if copy.is_file and copy.size == original.size and copy.mtime_ns >= original.mtime_ns:
-            return False
-        with storage.open_file(origin) as reader, storage.create_file(destination) as writer:
-            shutil.copyfileobj(reader, writer, COPY_BYTES)
-        return True
-
-    copied = batch_udf(copy_file, "boolean").asNondeterministic()("name").alias("copied")
-    return list_files(spark, source).select(copied).agg(F.count_if("copied")).first()[0]
+        def copy_file(name: str) -> bool:
+            original, copy = (storage.info(storage.join(folder, name)) for folder in (source, target))
+            if copy.is_file and copy.size == original.size and copy.mtime_ns >= original.mtime_ns:
+                return False
+            publisher.copy(storage.join(source, name), name)
+            return True
+
+        copied = batch_udf(copy_file, "boolean").asNondeterministic()("name").alias("copied")
+        return list_files(spark, source).select(copied).agg(F.count_if("copied")).first()[0]

@@ -30,9 +30,11 @@ class KeyedTable:
     max_changes: int = 32
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._current_commits())
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't change the result."""
         commits = [self.spark.read.schema(schema).parquet(folder) for folder, schema in self._current_commits()]
         if not commits:
             raise FileNotFoundError(f"There is no table at {self.folder}.")

@@ -5,20 +5,27 @@ taken literally: spaces, ``+`` and ``%`` are never encoded or decoded.
 """
 
 import errno
+import hashlib
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 
-_REMOTE = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
-_PARTIAL = re.compile(r"\.[0-9a-f]{32}\.partial")
+# The scheme under which listings name files, and the folder at which machines mount the same storage.
+STORAGE_PREFIX = "dbfs:"
+MOUNT_POINT = "/dbfs"
+
+_REMOTE = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
+_STAGING_PREFIX = ".staging-"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_WRITE_BUFFER_BYTES = 1 << 16
+_BUFFER_BYTES = 1 << 18
 
 
 @cache
@@ -28,8 +35,9 @@ def _remote_root(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     location = re.sub(r"^file:(//)?", "", location)
+    location = re.sub(f"^{STORAGE_PREFIX}", MOUNT_POINT, location)
     if remote := _REMOTE.fullmatch(location):
-        system, root = _remote_root(remote["scheme"], remote["authority"])
+        system, root = _remote_root(remote["scheme"], remote["authority"] or "")
         return system, root.rstrip("/") + remote["path"]
     return fs.LocalFileSystem(), location if location.startswith("/") else posixpath.abspath(location)
 
@@ -37,7 +45,8 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 def qualified(location: str) -> str:
     """A location in the form in which Spark's file source reports it."""
     system, path = _resolve(location)
-    return f"file:{posixpath.normpath(path)}" if system.type_name == "local" else location
+    is_plain_path = system.type_name == "local" and not location.startswith(STORAGE_PREFIX)
+    return f"file:{posixpath.normpath(path)}" if is_plain_path else location
 
 
 def join(folder: str, *names: str) -> str:
@@ -70,48 +79,82 @@ def children(folder: str) -> list[fs.FileInfo]:
     """The files and folders directly in ``folder``, without unfinished writes. A missing folder has none."""
     system, path = _resolve(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry for entry in entries if not _PARTIAL.fullmatch(entry.base_name)]
+    return [entry for entry in entries if not entry.base_name.startswith(_STAGING_PREFIX)]
 
 
 def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reading its bytes as they are, whatever its extension suggests."""
     system, path = _resolve(location)
     return system.open_input_stream(path, compression=None)
 
 
 def read_bytes(location: str) -> bytes:
+    """The whole content of a file."""
     with open_file(location) as file:
         return file.read()
 
 
-@contextmanager
-def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """Open a file for writing that appears under its name only once it is complete.
+def sha256(location: str) -> str:
+    """The digest of a file, which is read in pieces."""
+    digest = hashlib.sha256()
+    with open_file(location) as file:
+        while piece := file.read(_BUFFER_BYTES):
+            digest.update(piece)
+    return digest.hexdigest()
 
-    A task that dies, or races with its own retry, therefore never leaves a cut file for others to read.
-    """
-    system, path = _resolve(location)
-    folder = posixpath.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-    system.create_dir(folder)
-    try:
-        with system.open_output_stream(partial, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as file:
+
+def write_bytes(location: str, content: bytes | memoryview) -> None:
+    """Write one file, which appears under its name only once it is complete."""
+    folder, name = posixpath.split(location)
+    with publishing(folder or ".") as target:
+        target.write(name, content)
+
+
+@dataclass(frozen=True)
+class Publisher:
+    """Writes files below ``folder`` by way of ``staging``. It is made by ``publishing`` and handed to tasks."""
+
+    folder: str
+    staging: str
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Open a file that appears under its relative ``name`` only once it is complete."""
+        if not is_inside(name):
+            raise ValueError(f"The name {name!r} leaves the target folder.")
+        system, final = _resolve(join(self.folder, name))
+        _, partial = _resolve(join(self.staging, uuid.uuid4().hex))
+        with system.open_output_stream(partial, compression=None, buffer_size=_BUFFER_BYTES) as file:
             yield file
-        system.move(partial, path)
-    except BaseException:
-        with suppress(OSError):
-            system.delete_file(partial)
-        raise
+        system.create_dir(posixpath.dirname(final))
+        system.move(partial, final)
 
+    def write(self, name: str, content: bytes | memoryview) -> None:
+        """Publish ``content`` under ``name``."""
+        with self.create(name) as file:
+            file.write(content)
 
-def write_bytes(location: str, content: bytes | memoryview) -> None:
-    with create_file(location) as file:
-        file.write(content)
+    def copy(self, location: str, name: str) -> None:
+        """Publish the file at ``location`` under ``name``, without holding it in memory."""
+        with open_file(location) as original, self.create(name) as file:
+            shutil.copyfileobj(original, file, _BUFFER_BYTES)
+
+
+@contextmanager
+def publishing(folder: str) -> Iterator[Publisher]:
+    """Publish files in ``folder``, so that a task that dies or races with its own retry never leaves a cut file.
+
+    Unfinished files lie in a hidden staging folder, which goes away with the context.
+    """
+    folder = qualified(folder)
+    with temporary_folder(folder, _STAGING_PREFIX) as staging:
+        yield Publisher(folder, staging)
 
 
 @contextmanager
-def temporary_folder(parent: str) -> Iterator[str]:
+def temporary_folder(parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder in ``parent`` that is removed again on leaving the context."""
-    folder = join(parent, f"twotrack-{uuid.uuid4().hex}")
+    folder = join(parent, prefix + uuid.uuid4().hex)
     system, path = _resolve(folder)
     system.create_dir(path)
     try:
