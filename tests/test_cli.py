@@ -15,7 +15,8 @@ from tests.support.compare import assert_rows
 from tests.support.probes import files_in, put_files
 from tests.support.sound import call
 from twotrack.cli import main, reports
-from twotrack.runtime import scratch_folder
+from twotrack.runtime import scratch_folder, session_settings
+from twotrack.session import TUNING_DEFAULTS, tune
 
 # A call made up for the tests.
 CALL = call([(0, "hello")], [(100, "hi")])
@@ -31,13 +32,11 @@ SPEECH_LIBRARIES = {
 }
 
 
-@pytest.fixture
-def run(spark):
-    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
-    return lambda *arguments: main(["--conf", zone, *map(str, arguments)])
+def run(*arguments) -> None:
+    main(list(map(str, arguments)))
 
 
-def test_from_download_to_conversation(spark, run, tmp_path, capsys):
+def test_from_download_to_conversation(spark, tmp_path, capsys):
     host = put_files(tmp_path / "host", {"one.wav": CALL})
     (tmp_path / "manifest.csv").write_text(f"file_name,base_url\none.wav,file://{host}/\n")
     run("download", tmp_path / "manifest.csv", tmp_path / "landing", tmp_path / "calls")
@@ -52,7 +51,7 @@ def test_from_download_to_conversation(spark, run, tmp_path, capsys):
         assert_rows(spark.read.parquet(str(tmp_path / table)).select("seq", "text"), [(1, "hello"), (2, "hi")])
 
 
-def test_a_report_can_be_written_as_a_table(spark, run, awkward_dir, tmp_path):
+def test_a_report_can_be_written_as_a_table(spark, awkward_dir, tmp_path):
     run("report", "dead_air", awkward_dir, "--output", tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path)), reports()["dead_air"](spark, awkward_dir).toArrow())
 
@@ -75,6 +74,13 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
         scratch_folder(cluster, "work")
 
 
+def test_tuning_leaves_the_sessions_own_choices_alone(spark):
+    session, own_choice = spark.newSession(), {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with session_settings(session, own_choice):
+        tune(session)
+        assert {key: session.conf.get(key) for key in TUNING_DEFAULTS} == TUNING_DEFAULTS | own_choice
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
-from tests.support.compare import assert_rows
-from tests.support.probes import WatchedModel, put_files
-from tests.support.sound import call
+from tests.support.probes import WatchedModel
 from twotrack.cli import reports
-from twotrack.functions.audio import decode_waveform
-from twotrack.functions.speech import transcribe_samples
-from twotrack.models import ToneModel
 from twotrack.operators import transcription
-from twotrack.operators.recordings import trimmed_copies
 from twotrack.sources.tables import load_table
 
 REPORTS = reports()
@@ -58,28 +52,6 @@ def test_the_model_gets_pieces_no_longer_than_speech_demands(recordings, tmp_pat
     assert [length / 16000 for length in model.lengths() if length > 30 * 16000] == [31]
 
 
-def test_bytes_and_paths_decode_alike_and_feed_the_model(spark, tmp_path):
-    content = call([(0, "left")], [(100, "right")])
-    rows = spark.createDataFrame(
-        [(content, put_files(tmp_path, {"a.wav": content}) + "/a.wav")], "content binary, path string"
-    )
-    decoded = rows.select(
-        decode_waveform("content", "right").alias("one"), decode_waveform("path", "right").alias("other")
-    )
-    one, other = decoded.first()
-    assert one == other and one.sample_rate == 8000
-    assert one.samples == (plain.inspect_wav(content).channels[1] / 32768).tolist()
-    bare = spark.createDataFrame(
-        [((8000, one.samples),), (None,)], "waveform struct<sample_rate: int, samples: array<double>>"
-    )
-    assert_rows(bare.select(transcribe_samples("waveform", ToneModel())["text"]), [("right",), (None,)])
-
-
-def test_negative_trims_are_refused(recordings):
-    with pytest.raises(ValueError, match="negative"):
-        trimmed_copies(recordings, [0, -1])
-
-
 @pytest.mark.parametrize(
     "name",
     ["decode_audio", "decode_channel", "resample_audio", "trim_variants", "transcribe_waveform", "sql_functions"],

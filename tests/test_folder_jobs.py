@@ -88,10 +88,12 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
     assert files_in(tmp_path) == {"one.wav": INTERJECTION}
 
 
-def test_strict_mode_fails_on_a_bad_file(spark, tmp_path):
+def test_strict_mode_fails_on_a_bad_file_and_keeps_the_old_table(spark, tmp_path):
     source = put_files(tmp_path / "calls", {"good.wav": INTERJECTION, "mono.wav": wav_file(speak((0, "hi")))})
+    spark.range(1).write.parquet(str(tmp_path / "out"))
     with pytest.raises(Exception, match="a mono recording has no left channel"):
         transcribe.transcribe_folder(spark, source, str(tmp_path / "out"), model=ToneModel(), strict=True)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(0,)])
 
 
 def test_stored_model_is_what_its_uri_loads(spark, folder, tmp_path):

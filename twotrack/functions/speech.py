@@ -12,14 +12,14 @@ from datetime import UTC, datetime
 import numpy as np
 from pyspark.sql import Column, SparkSession
 
-from twotrack.audio import signal, wav
+from twotrack.audio import codecs, signal, wav
 from twotrack.functions.arrow import audio_udf, batch_udf
 from twotrack.models import SpeechModel, StoredModel, as_model, recogniser
 from twotrack.schemas import SIDES, TRANSCRIPT
 
 _CHANNELS = ("mix", *SIDES)
 _OUTCOME = (
-    "struct<status: string, error: string, started_at: timestamp, duration_s: double, "
+    "struct<status: string, error: string, started_at: timestamp, codec: string, duration_s: double, "
     f"transcription: array<{TRANSCRIPT}>>"
 )
 
@@ -30,10 +30,12 @@ def recognise(model: SpeechModel, samples: np.ndarray, sample_rate: int) -> dict
     return loaded.transcribe(wav.to_waveform(signal.resample(samples, sample_rate, loaded.sample_rate)))
 
 
-def _recognise_file(source: wav.Source, model: SpeechModel, channels: Sequence[str], strict: bool) -> dict:
+def _recognise_file(
+    source: wav.Source, model: SpeechModel, channels: Sequence[str], strict: bool, any_format: bool
+) -> dict:
     started_at = datetime.now(UTC)
     try:
-        audio = wav.read(source)
+        codec, audio = codecs.decode_any(source) if any_format else ("pcm", wav.read(source))
         chosen = [audio.channel(name) for name in channels]
     except wav.AudioError as error:
         if strict:
@@ -42,26 +44,33 @@ def _recognise_file(source: wav.Source, model: SpeechModel, channels: Sequence[s
     return {
         "status": "ok",
         "started_at": started_at,
+        "codec": codec,
         "duration_s": len(audio.samples) / audio.sample_rate,
         "transcription": [recognise(model, samples, audio.sample_rate) for samples in chosen],
     }
 
 
 def transcribe(
-    audio: Column | str, model: SpeechModel | str, channels: Sequence[str] = SIDES, strict: bool = False
+    audio: Column | str,
+    model: SpeechModel | str,
+    channels: Sequence[str] = SIDES,
+    *,
+    strict: bool = False,
+    any_format: bool = False,
 ) -> Column:
     """Decode a file, given as bytes or by path, once and recognise each of ``channels`` ('mix', 'left', 'right').
 
-    The result holds ``transcription``, with one transcript per channel in the order asked for, ``duration_s``,
-    and ``started_at``, the time when work on the file began. Its ``status`` is 'ok', or else 'missing',
-    'unreadable' or 'mono' with an ``error``. With ``strict`` such a file fails the job instead.
+    The result holds ``transcription``, with one transcript per channel in the order asked for, the file's
+    ``codec`` and ``duration_s``, and ``started_at``, the time when work on it began. Its ``status`` is 'ok', or
+    else 'missing', 'unreadable' or 'mono' with an ``error``. With ``strict`` such a file fails the job instead.
+    Only PCM WAV is readable, unless ``any_format`` is set.
     """
     if unknown := set(channels) - set(_CHANNELS):
         raise ValueError(f"Unknown channels {sorted(unknown)}; choose from {', '.join(_CHANNELS)}.")
     model, channels = as_model(model), tuple(channels)
 
     def transcribe_file(source: wav.Source) -> dict:
-        return _recognise_file(source, model, channels, strict)
+        return _recognise_file(source, model, channels, strict, any_format)
 
     return batch_udf(transcribe_file, _OUTCOME).asNondeterministic()(audio)
 
@@ -79,7 +88,12 @@ def transcribe_samples(waveform: Column | str, model: SpeechModel | str) -> Colu
 
 
 def register_sql_functions(
-    spark: SparkSession, model: SpeechModel | str = "large-v2", stored: StoredModel | None = None, strict: bool = False
+    spark: SparkSession,
+    model: SpeechModel | str = "large-v2",
+    stored: StoredModel | None = None,
+    *,
+    strict: bool = False,
+    any_format: bool = False,
 ) -> None:
     """Offer transcription in SQL. Each function takes a file's bytes or path and returns transcripts as JSON.
 
@@ -89,23 +103,23 @@ def register_sql_functions(
     """
     model = as_model(model)
     functions = {
-        "transcribe_udf": _json_udf(model, ["mix"], strict),
-        "transcribe_left": _json_udf(model, ["left"], strict),
-        "transcribe_right": _json_udf(model, ["right"], strict),
-        "transcribe_lr": _json_udf(model, SIDES, strict),
+        "transcribe_udf": (model, ["mix"]),
+        "transcribe_left": (model, ["left"]),
+        "transcribe_right": (model, ["right"]),
+        "transcribe_lr": (model, SIDES),
     }
     if stored is not None:
         stored.resolve()
-        functions["transcribe_from_model"] = _json_udf(stored, SIDES, strict)
-    for name, function in functions.items():
-        spark.udf.register(name, function)
+        functions["transcribe_from_model"] = (stored, SIDES)
+    for name, (listener, channels) in functions.items():
+        spark.udf.register(name, _json_udf(listener, channels, strict, any_format))
 
 
-def _json_udf(model: SpeechModel, channels: Sequence[str], strict: bool) -> Callable[..., Column]:
+def _json_udf(model: SpeechModel, channels: Sequence[str], strict: bool, any_format: bool) -> Callable[..., Column]:
     single = len(channels) == 1
 
     def transcribe_to_json(source: wav.Source) -> str | list[str] | None:
-        outcome = _recognise_file(source, model, channels, strict)
+        outcome = _recognise_file(source, model, channels, strict, any_format)
         if outcome["status"] != "ok":
             return None
         documents = [json.dumps(transcript) for transcript in outcome["transcription"]]

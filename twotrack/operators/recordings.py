@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twotrack.audio import wav
 from twotrack.audio.signal import SPEECH_LEVEL
 from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_header, channel_sums, decode_waveform, transcode, trim_start
+from twotrack.functions.audio import audio_header, channel_sums, decode_waveform, trim_start
 from twotrack.schemas import SIDES
 
 
@@ -30,17 +30,6 @@ def with_validation(recordings: DataFrame) -> DataFrame:
     return recordings.withColumn("header", audio_header("content")).withColumns(columns).drop("header")
 
 
-def as_pcm(recordings: DataFrame) -> DataFrame:
-    """Replace ``content`` of any format by PCM WAV, and add the ``codec`` that it had, or else a ``decode_error``."""
-    converted = recordings.withColumn("converted", transcode("content"))
-    columns = {
-        "content": F.coalesce("converted.content", "content"),
-        "codec": F.col("converted.codec"),
-        "decode_error": F.col("converted.error"),
-    }
-    return converted.withColumns(columns).drop("converted")
-
-
 def mix_waveforms(recordings: DataFrame, sample_rate: int | None = None) -> DataFrame:
     """``path`` and the mono ``waveform`` of each recording, at ``sample_rate`` or else at its own rate."""
     return recordings.select("path", decode_waveform("content", "mix", sample_rate).alias("waveform"))

@@ -12,7 +12,6 @@ from twotrack.functions.audio import audio_header
 from twotrack.functions.speech import transcribe
 from twotrack.functions.times import nearest_millisecond
 from twotrack.models import SpeechModel
-from twotrack.operators.recordings import as_pcm
 from twotrack.operators.results import conversation
 from twotrack.runtime import materialize
 from twotrack.schemas import SIDES
@@ -25,12 +24,15 @@ def transcribe_recordings(
     recordings: DataFrame,
     model: SpeechModel | str,
     channels: Sequence[str] = SIDES,
+    *,
     strict: bool = False,
+    any_format: bool = False,
     keep_audio: bool = False,
 ) -> DataFrame:
-    """Add ``status``, ``error``, ``started_at``, ``duration_s`` and ``transcription``; see ``transcribe``."""
+    """Replace ``content``, unless ``keep_audio``, by ``transcription`` and the other fields of ``transcribe``."""
     kept = [name for name in recordings.columns if keep_audio or name != "content"]
-    return recordings.withColumn("outcome", transcribe("content", model, channels, strict)).select(*kept, "outcome.*")
+    outcome = transcribe("content", model, channels, strict=strict, any_format=any_format)
+    return recordings.withColumn("outcome", outcome).select(*kept, "outcome.*")
 
 
 def channel_segments(recordings: DataFrame, model: SpeechModel | str, channel: str) -> DataFrame:
@@ -49,9 +51,9 @@ def channel_segments(recordings: DataFrame, model: SpeechModel | str, channel: s
 
 def transcribe_any_format(recordings: DataFrame, model: SpeechModel | str) -> DataFrame:
     """Decode audio whatever its ``codec``, and give the ``duration_s`` and ``text`` of its mix, or an ``error``."""
-    results = transcribe_recordings(as_pcm(recordings.select("path", "content")), model, ["mix"])
+    results = transcribe_recordings(recordings.select("path", "content"), model, ["mix"], any_format=True)
     text = F.col("transcription")[0]["text"].alias("text")
-    return results.select("path", "status", "codec", F.col("decode_error").alias("error"), "duration_s", text)
+    return results.select("path", "status", "codec", "error", "duration_s", text)
 
 
 def transcribe_once_per_content(recordings: DataFrame, model: SpeechModel | str) -> DataFrame:

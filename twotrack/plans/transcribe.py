@@ -10,7 +10,6 @@ from twotrack import storage
 from twotrack.functions.paths import rebase, stays_inside
 from twotrack.models import SpeechModel, StoredModel, as_model
 from twotrack.operators.listings import select_paths
-from twotrack.operators.recordings import as_pcm
 from twotrack.operators.results import conversation, side_overview, with_segment_counts, with_side_texts
 from twotrack.operators.transcription import transcribe_recordings
 from twotrack.runtime import materialize, task_count
@@ -59,8 +58,11 @@ def transcribe_folder(
     fails the job. ``any_format`` accepts compressed audio, and ``keep_audio`` stores the audio with the results.
     """
     files, matched = scan_audio(spark, folder, pattern), Observation()
-    results = transcribe_recordings(as_pcm(files) if any_format else files, model, strict=strict, keep_audio=keep_audio)
+    results = transcribe_recordings(files, model, strict=strict, any_format=any_format, keep_audio=keep_audio)
     labelled = results.withColumn("model", F.lit(_model_name(model)))
+    if is_complete(output):
+        # Replacing Parquet starts by clearing it. The old table should outlast the long run, and any failure of it.
+        labelled = materialize(labelled, "results")
     stored = replace_table(labelled.observe(matched, F.count("*").alias("n_files")), output, table_format)
     log.info("%d files in %s matched %s", matched.get["n_files"], folder, pattern)
     if set_aside is not None:

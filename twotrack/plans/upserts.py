@@ -27,7 +27,8 @@ def transcribe_due(recordings: DataFrame, results: KeyedTable, model: SpeechMode
     outcomes, n_transcribed = materialize_counting(transcribe_recordings(recordings, model), "due-results", is_ok)
     replace_table(failures(outcomes), set_aside)
     if n_transcribed:
-        results.upsert(with_json_pairs(outcomes.where(is_ok).drop("status", "error", "started_at", "duration_s")))
+        file_columns = recordings.drop("content").columns
+        results.upsert(with_json_pairs(outcomes.where(is_ok).select(*file_columns, "transcription")))
 
 
 def merge_results(reruns: DataFrame, results: KeyedTable) -> None:

@@ -1,20 +1,42 @@
-"""A session with the settings that suit audio work. The library also runs in any other session."""
+"""Session settings that suit this work. The library runs in any session, and never overrides what that has set."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+from twotrack.runtime import task_count
+
+# Settings that ``build_session`` starts a session with.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the call site of every column expression triples the time that it takes to build a plan.
+    # Recording the call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split the partitions of a hot key even where the next step then needs a shuffle of its own.
+}
+
+# Settings that change how jobs run but never what they return. The sources put them in place.
+TUNING_DEFAULTS = {
+    # Send audio to Python in small batches, so that reading and decoding overlap and need little memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    # Split the partitions of a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the sketches of this many groups in memory before falling back to sorting all their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with ``RECOMMENDED_SETTINGS``, which ``settings`` may override."""
-    builder = SparkSession.builder.appName("twotrack").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    """Start or reuse a session with ``STARTUP_SETTINGS``, which ``settings`` may extend or override."""
+    builder = SparkSession.builder.appName("twotrack").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Give the session those of ``TUNING_DEFAULTS`` that it hasn't set itself.
+
+    Paths are also looked up in as many tasks as can run at once, where Spark would start one for each subfolder
+    and, on a stream, for each new file.
+    """
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    for key, value in (TUNING_DEFAULTS | listing).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

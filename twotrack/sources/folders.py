@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.functions.paths import rebase
-from twotrack.runtime import task_count
 from twotrack.schemas import AUDIO_FILE
+from twotrack.session import tune
 
 # By default a file stream ignores files that are a week older than the newest it has seen. Archives get copied
 # in with their original times, so no age may count as too old.
@@ -18,7 +18,7 @@ def scan_audio(spark: SparkSession, folder: str, pattern: str = "*.wav") -> Data
 
     The pattern is case-sensitive. Empty files and names that start with ``_`` or ``.`` are not seen.
     """
-    _list_in_few_tasks(spark)
+    tune(spark)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.withColumnRenamed("modificationTime", "modification_time")
 
@@ -35,7 +35,7 @@ def count_recordings(spark: SparkSession, folder: str, pattern: str = "*.wav") -
 
 def watch_audio(spark: SparkSession, folder: str, pattern: str = "*.wav", files_per_batch: int = 100_000) -> DataFrame:
     """The rows of ``scan_audio`` as a stream that delivers each file once, when it arrives."""
-    _list_in_few_tasks(spark)
+    tune(spark)
     files = spark.readStream.format("binaryFile").load(
         folder,
         schema=AUDIO_FILE,
@@ -50,13 +50,3 @@ def watch_audio(spark: SparkSession, folder: str, pattern: str = "*.wav", files_
 def name_below(path: Column | str, folder: str) -> Column:
     """The part of a scanned ``path`` that follows the scanned ``folder``."""
     return rebase(path, storage.join(storage.qualified(folder), ""), "")
-
-
-def _list_in_few_tasks(spark: SparkSession) -> None:
-    """Unless the session says otherwise, look up paths in as many tasks as can run at once.
-
-    Spark would start a task for each subfolder and, on a stream, for each new file. A file stream reads this
-    setting from the session for every batch, so it has to stay set.
-    """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    spark.conf.set(key, spark.conf.get(key, str(task_count(spark))))

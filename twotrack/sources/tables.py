@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from twotrack import storage
 from twotrack.runtime import spread, writer_for
 from twotrack.schemas import TABLES
+from twotrack.session import tune
 
 # What the folder of a table holds: markers, logs and checksums, data files, and partitions.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|.*\.parquet$|\w+=")
@@ -14,6 +15,7 @@ _TABLE_ENTRY = re.compile(r"[_.]|part-|.*\.parquet$|\w+=")
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the call tables, ``NAME.parquet`` in ``data_dir``, with its declared schema."""
+    tune(spark)
     return spark.read.schema(TABLES[name]).parquet(storage.join(data_dir, f"{name}.parquet"))
 
 

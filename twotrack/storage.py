@@ -6,6 +6,7 @@ taken literally: spaces, ``+`` and ``%`` are never encoded or decoded.
 
 import errno
 import hashlib
+import os
 import posixpath
 import re
 import shutil
@@ -123,7 +124,10 @@ class Publisher:
         if not is_inside(name):
             raise ValueError(f"The name {name!r} leaves the target folder.")
         system, final = _resolve(join(self.folder, name))
-        _, partial = _resolve(join(self.staging, uuid.uuid4().hex))
+        # Each process stages in a subfolder of its own, so that writers don't queue up for one directory.
+        _, staging = _resolve(join(self.staging, str(os.getpid())))
+        partial = f"{staging}/{uuid.uuid4().hex}"
+        system.create_dir(staging)
         with system.open_output_stream(partial, compression=None, buffer_size=_BUFFER_BYTES) as file:
             yield file
         system.create_dir(posixpath.dirname(final))
