@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twotrack.operators.groups import heavy_keys, join_null_safe
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize, spread
 
 _SLICE = "_slice"
 
@@ -32,10 +32,10 @@ def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def total(value: Column | int) -> Fold:
+def total(value: Column) -> Fold:
     """The sum over earlier rows, and 0 for the first row."""
     return Fold(
-        F.lit(value),
+        value,
         earlier=lambda column, window: F.coalesce(F.sum(column).over(_preceding(window)), F.lit(0)),
         of_slice=lambda column, _: F.sum(column),
         combine=lambda near, far: near + F.coalesce(far, F.lit(0)),
@@ -110,7 +110,8 @@ class Timeline:
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position in the group, from 1."""
-        return self.looking_back(**{name: total(1)}).rows.withColumn(name, F.col(name) + 1)
+        position = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)).cast("long")
+        return self._apply(lambda rows: rows.withColumn(name, position), lambda rows: self._number(rows, name)).rows
 
     def _apply(self, to_small: Callable[[DataFrame], DataFrame], to_large: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(
@@ -136,6 +137,13 @@ class Timeline:
         combined = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         return joined.withColumns(combined).drop("_carried")
 
+    def _number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Slices can't divide equal rows. So each task's copies travel as one row, which gets a range of numbers."""
+        bundles = rows.groupBy(*rows.columns, F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_copies"))
+        ranked = spread(self._across(bundles, {"_earlier": total(F.col("_copies"))}), "_task", _SLICE)
+        numbers = F.sequence(F.col("_earlier") + 1, F.col("_earlier") + F.col("_copies"))
+        return ranked.select(*rows.columns, F.explode(numbers).alias(name))
+
 
 def _with_slices(rows: DataFrame, order: Sequence[str], width: float) -> DataFrame:
     """Slice numbers never decrease along the order, even through null, NaN and the infinities."""
