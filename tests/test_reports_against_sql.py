@@ -24,6 +24,7 @@ ON_TIMELINES = [
     "talk_time_by_call",
     "dead_air",
     "response_delay_by_line",
+    "peak_concurrent_calls",
     "repetition_loops",
     "spot_phrases",
 ]
@@ -35,6 +36,6 @@ def test_report_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ON_TIMELINES)
-def test_slicing_large_calls_changes_nothing(spark, awkward_dir, name):
-    with session_settings(spark, {MAX_GROUP_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_slicing_large_groups_changes_nothing(spark, awkward_dir, name):
+    with session_settings(spark, {MAX_GROUP_ROWS: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(REPORTS[name](spark, awkward_dir), SQL[name], awkward_dir)

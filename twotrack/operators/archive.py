@@ -16,9 +16,6 @@ from twotrack.operators.timeline import Timeline
 BY_END = ("end_ms", "start_ms", "who", "segment_id")
 BY_START = ("start_ms", "end_ms", "who", "segment_id")
 
-# Oversized calls are divided into slices of this length.
-SLICE_MS = 1000
-
 
 def distinct_segments(archive: DataFrame, *columns: Column | str) -> DataFrame:
     """``segment_id`` and ``columns``, once per segment."""
@@ -48,9 +45,9 @@ def length_ms() -> Column:
 
 def call_timeline(archive: DataFrame, order: Sequence[str], *columns: Column | str) -> Timeline:
     """The distinct timed segments of each call, both sides together."""
-    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path"], order, SLICE_MS, "segment_id")
+    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path"], order, "segment_id")
 
 
 def side_timeline(archive: DataFrame, *columns: Column | str) -> Timeline:
     """The distinct timed segments of each side of each call, by their start."""
-    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path", "who"], BY_START, SLICE_MS, "segment_id")
+    return Timeline.of(timed_rows(archive, "path", "who", *columns), ["path", "who"], BY_START, "segment_id")

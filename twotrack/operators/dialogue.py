@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twotrack.functions.text import single_line
 from twotrack.functions.times import nearest_millisecond
 from twotrack.functions.transcripts import transcript_as_json
-from twotrack.operators.archive import BY_END, BY_START, SLICE_MS, call_timeline, timed_rows
+from twotrack.operators.archive import BY_END, BY_START, call_timeline, timed_rows
 from twotrack.operators.timeline import Timeline, previous, total
 
 
@@ -17,7 +17,7 @@ def ordered_conversation(archive: DataFrame) -> DataFrame:
     rows = archive.select(
         "path", "who", F.col("trans.start").alias("start_s"), F.col("trans.end").alias("end_s"), "trans.text"
     )
-    timeline = Timeline.of(rows, ["path"], ["end_s", "start_s", "who", "text"], SLICE_MS / 1000)
+    timeline = Timeline.of(rows, ["path"], ["end_s", "start_s", "who", "text"])
     return timeline.numbered("seq").select("path", "seq", "who", "start_s", "end_s", "text")
 
 

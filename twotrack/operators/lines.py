@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twotrack.functions.times import MICROS_PER_SECOND, utc_date
+from twotrack.functions.times import utc_date
 from twotrack.operators.archive import length_ms, timed_rows, timed_segments
 from twotrack.operators.groups import join_null_safe, top_per_group
 from twotrack.operators.timeline import Timeline, total
-
-_SWEEP_SLICE_MICROS = 600 * MICROS_PER_SECOND
+from twotrack.runtime import materialize
 
 
 def volume_rollup(archive: DataFrame, phone_lines: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def peak_concurrency(archive: DataFrame) -> DataFrame:
     both_ends = F.stack(F.lit(2), "begins", F.lit(1), "ends", F.lit(-1))
     events = spans.select("line_id", both_ends.alias("instant", "change"))
     # At one instant ends sort before beginnings, so calls that merely touch never count as running together.
-    sweep = Timeline.sliced(events, ["line_id"], ["instant", "change"], _SWEEP_SLICE_MICROS)
+    sweep = Timeline.of(materialize(events, "call-events"), ["line_id"], ["instant", "change"])
     beginnings = sweep.looking_back(others=total(F.col("change"))).rows.where(F.col("change") == 1)
     return beginnings.groupBy("line_id").agg(
         F.count("*").alias("n_calls"),

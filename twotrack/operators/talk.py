@@ -91,7 +91,7 @@ def response_delays(archive: DataFrame) -> DataFrame:
     delay = (F.col("start_ms") - F.col("before.end_ms")).alias("delay")
     counts = materialize(responses.groupBy(*keys, delay).count(), "delays")
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("n_responses"))
-    ranked = Timeline.sliced(counts, keys, ["delay"], width=60_000).looking_back(shorter=total(F.col("count"))).rows
+    ranked = Timeline.of(counts, keys, ["delay"]).looking_back(shorter=total(F.col("count"))).rows
 
     def percentile(percent: int) -> Column:
         reached = 100 * (F.col("shorter") + F.col("count")) >= percent * F.col("n_responses")

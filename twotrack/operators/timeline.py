@@ -5,18 +5,21 @@ time instead. It runs the window within each slice, and carries what earlier sli
 summary with one row per slice. The results are those of the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import NamedTuple, Self
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twotrack.operators.groups import heavy_keys, join_null_safe
-from twotrack.runtime import materialize, spread
+from twotrack.runtime import materialize, spread, task_count
 
 _SLICE = "_slice"
+_SLICES_PER_TASK = 16
+_MAX_SLICES = 2048
 
 
 class Fold(NamedTuple):
@@ -66,39 +69,31 @@ class Timeline:
 
     keys: Sequence[str]
     order: Sequence[str]
-    small: DataFrame | None = None
-    large: DataFrame | None = None
+    small: DataFrame
+    large: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float, identity: str | None = None
-    ) -> Self:
-        """Count the rows of each value of the first key, and cut only large groups into slices of ``width``.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: str | None = None) -> Self:
+        """Count the rows of each value of the first key, and cut the large groups into slices.
 
         Rows that are equal in the column ``identity``, which must be part of the order, are copies; one is kept.
         """
         large = None
         if heavy := heavy_keys(rows, keys[0]):
-            is_large = F.col(keys[0]).isin(heavy)
-            large = _with_slices(rows.where(is_large), order, width)
-            large = large.distinct() if identity else large
-            rows = rows.where(~is_large.eqNullSafe(True))
+            key = F.col(keys[0])
+            is_large = F.when(key.isNull(), None in heavy).otherwise(key.isin(heavy).eqNullSafe(True))
+            large = materialize(rows.where(is_large).distinct(), "large-groups") if identity else rows.where(is_large)
+            large, rows = _with_slices(large, order[0]), rows.where(~is_large)
         if identity:
             # Copies are neighbours in the order, so dropping them needs no shuffle or sort beyond the window's own.
             is_copy = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(F.col(identity))
             rows = rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
         return cls(keys, order, rows, large)
 
-    @classmethod
-    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: float) -> Self:
-        """Cut all groups into slices of ``width``. This suits keys with few values, whose groups are all large."""
-        return cls(keys, order, large=_with_slices(rows, order, width))
-
     @property
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        parts = [part.drop(_SLICE) for part in (self.small, self.large) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        return self.small if self.large is None else self.small.unionByName(self.large.drop(_SLICE))
 
     def looking_back(self, **folds: Fold) -> Self:
         """Add a column for each fold, holding its value over all earlier rows of the group."""
@@ -114,11 +109,7 @@ class Timeline:
         return self._apply(lambda rows: rows.withColumn(name, position), lambda rows: self._number(rows, name)).rows
 
     def _apply(self, to_small: Callable[[DataFrame], DataFrame], to_large: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(
-            self,
-            small=None if self.small is None else to_small(self.small),
-            large=None if self.large is None else to_large(self.large),
-        )
+        return replace(self, small=to_small(self.small), large=None if self.large is None else to_large(self.large))
 
     def _within(self, rows: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
@@ -126,13 +117,13 @@ class Timeline:
 
     def _across(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Combine each fold over the earlier rows of a slice with that over the summaries of earlier slices."""
-        rows, slice_keys = materialize(rows, "large-groups"), [*self.keys, _SLICE]
+        slice_keys = [*self.keys, _SLICE]
         summaries = rows.groupBy(*slice_keys).agg(
             *(fold.of_slice(fold.value, F.struct(*self.order)).alias(name) for name, fold in folds.items())
         )
         by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = F.struct(*(fold.earlier(F.col(name), by_slice).alias(name) for name, fold in folds.items()))
-        carried = summaries.select(*slice_keys, earlier.alias("_carried"))
+        carried = materialize(summaries.select(*slice_keys, earlier.alias("_carried")), "carried")
         joined = join_null_safe(self._within(rows, slice_keys, folds), carried, slice_keys)
         combined = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         return joined.withColumns(combined).drop("_carried")
@@ -140,11 +131,20 @@ class Timeline:
     def _number(self, rows: DataFrame, name: str) -> DataFrame:
         """Slices can't divide equal rows. So each task's copies travel as one row, which gets a range of numbers."""
         bundles = rows.groupBy(*rows.columns, F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_copies"))
-        ranked = spread(self._across(bundles, {"_earlier": total(F.col("_copies"))}), "_task", _SLICE)
+        ranked = self._across(materialize(bundles, "bundles"), {"_earlier": total(F.col("_copies"))})
         numbers = F.sequence(F.col("_earlier") + 1, F.col("_earlier") + F.col("_copies"))
-        return ranked.select(*rows.columns, F.explode(numbers).alias(name))
+        return spread(ranked, "_task", _SLICE).select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def _with_slices(rows: DataFrame, order: Sequence[str], width: float) -> DataFrame:
-    """Slice numbers never decrease along the order, even through null, NaN and the infinities."""
-    return rows.withColumn(_SLICE, F.rint(F.col(order[0]) / width))
+def _with_slices(rows: DataFrame, column: str) -> DataFrame:
+    """Cut at the quantiles of ``column``, so that the slices are about equal however its values are spread.
+
+    Slice numbers follow Spark's order of the values: null comes first, and NaN last.
+    """
+    n_slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
+    # Adding zero turns -0.0, which sorts as equal to 0.0, into that.
+    placed = rows.withColumn("_place", F.col(column) + 0.0)
+    quantiles = placed.approxQuantile("_place", [cut / n_slices for cut in range(1, n_slices)], 0.25 / n_slices)
+    borders = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    slicer = Bucketizer(splits=borders, inputCol="_place", outputCol=_SLICE, handleInvalid="keep")
+    return slicer.transform(placed).drop("_place")
