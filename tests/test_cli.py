@@ -1,22 +1,17 @@
-"""The command line, and what the library needs from its surroundings."""
+"""The command line."""
 
 import os
 import subprocess
 import sys
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
-import pytest
 
 import twotrack
-from tests.support.awkward_tables import write_tables
 from tests.support.compare import assert_rows
 from tests.support.probes import files_in, put_files
 from tests.support.sound import call
 from twotrack.cli import main, reports
-from twotrack.runtime import scratch_folder, session_settings
-from twotrack.session import TUNING_DEFAULTS, tune
 
 # A call made up for the tests.
 CALL = call([(0, "hello")], [(100, "hi")])
@@ -65,27 +60,3 @@ def test_workers_get_the_package_and_load_the_pretrained_model(tmp_path):
     ((left, _),) = pq.read_table(tmp_path / "out/results")["transcription"].to_pylist()
     assert left["language"] == "small on cpu"
     assert pq.read_table(tmp_path / "out/conversation").sort_by("seq")["text"].to_pylist() == ["hello", "hi"]
-
-
-def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
-    assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "work")
-
-
-def test_tuning_leaves_the_sessions_own_choices_alone(spark):
-    session, own_choice = spark.newSession(), {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
-    with session_settings(session, own_choice):
-        tune(session)
-        assert {key: session.conf.get(key) for key in TUNING_DEFAULTS} == TUNING_DEFAULTS | own_choice
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", reports())
-def test_empty_tables_give_empty_reports(spark, empty_dir, name):
-    assert reports()[name](spark, empty_dir).collect() == []

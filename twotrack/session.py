@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 
 # Settings that change how jobs run but never what they return. The sources put them in place.
 TUNING_DEFAULTS = {
+    # Spark counts each file as 4 MB more than it is, and so would start a task for every 30 short recordings.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
     # Send audio to Python in small batches, so that reading and decoding overlap and need little memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Split the partitions of a hot join key even where the next step then needs a shuffle of its own.
