@@ -40,14 +40,13 @@ def assert_rows(result: DataFrame | pa.Table, expected: pa.Table | Iterable[tupl
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as ``sql`` gives in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql).to_arrow_table()
-    found = result.toArrow()
     assert [(field.name, field.type.id) for field in found.schema] == [
         (field.name, field.type.id) for field in expected.schema
     ]

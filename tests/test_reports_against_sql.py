@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.side_by_side import run_cases
 from twotrack.cli import reports
 from twotrack.operators.groups import MAX_GROUP_ROWS
 from twotrack.runtime import session_settings
@@ -30,12 +31,23 @@ ON_TIMELINES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_cases(request, lambda name: REPORTS[name](spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def sliced_results(request, spark, awkward_dir):
+    """The results when most groups count as large and nothing is small enough to broadcast."""
+    with session_settings(spark, {MAX_GROUP_ROWS: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_cases(request, lambda name: REPORTS[name](spark, awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_report_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), SQL[name], data_dir)
+def test_report_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), SQL[name], data_dir)
 
 
 @pytest.mark.parametrize("name", ON_TIMELINES)
-def test_slicing_large_groups_changes_nothing(spark, awkward_dir, name):
-    with session_settings(spark, {MAX_GROUP_ROWS: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(REPORTS[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_slicing_large_groups_changes_nothing(sliced_results, awkward_dir, name):
+    assert_matches_sql(sliced_results[name].result(), SQL[name], awkward_dir)

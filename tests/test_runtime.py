@@ -5,10 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.awkward_tables import write_tables
+from tests.support.side_by_side import run_cases
 from twotrack.cli import reports
 from twotrack.runtime import scratch_folder, session_settings
 from twotrack.session import TUNING_DEFAULTS, tune
 
+REPORTS = reports()
+
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
@@ -25,10 +28,11 @@ def test_tuning_leaves_the_sessions_own_choices_alone(spark):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_results(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return run_cases(request, lambda name: REPORTS[name](spark, empty_dir).collect())
 
 
-@pytest.mark.parametrize("name", reports())
-def test_empty_tables_give_empty_reports(spark, empty_dir, name):
-    assert reports()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", REPORTS)
+def test_empty_tables_give_empty_reports(empty_results, name):
+    assert empty_results[name].result() == []
