@@ -79,12 +79,16 @@ def cut_points(active: np.ndarray, limit: int) -> list[int]:
     allowed[1:-1] = ~(active[:-1] & active[1:])
     cuts = [0]
     while len(active) - cuts[-1] > limit:
-        first = cuts[-1] + 1
-        pauses = runs(allowed[first : first + limit])
-        if len(pauses):
-            late = pauses[pauses[:, 1] > limit // 2].clip(limit // 2)
-            start, stop = late[np.argmax(late[:, 1] - late[:, 0])] if len(late) else pauses[-1]
-            cuts.append(first + int((start + stop) // 2 if len(late) and stop < limit else stop - 1))
-        else:
-            cuts.append(first + int(np.argmax(allowed[first:])))
+        earliest = cuts[-1] + 1
+        cuts.append(earliest + _best_cut(allowed[earliest:], limit))
     return cuts if cuts[-1] == len(active) else [*cuts, len(active)]
+
+
+def _best_cut(allowed: np.ndarray, limit: int) -> int:
+    """The middle of the longest late pause, else the last chance before ``limit``, else the first one after it."""
+    halfway = limit // 2
+    if late_pauses := runs(allowed[halfway:limit]).tolist():
+        start, stop = max(late_pauses, key=lambda pause: pause[1] - pause[0])
+        return halfway + (start + stop) // 2
+    early = np.flatnonzero(allowed[:halfway])
+    return int(early[-1] if len(early) else np.argmax(allowed))

@@ -130,8 +130,9 @@ def segment_table(results: DataFrame, *keep: str, fields: tuple[str, ...] = tupl
     Nothing is removed or repaired, and both sides come from a single pass over the table.
     """
     parsed = sides(results, f"struct<segments: array<{segment_type(*fields)}>, language: string>")
-    segments = parsed.select(*keep, "who", "transcript.language", F.posexplode("transcript.segments"))
-    columns = [F.col("col")[field].alias(_COLUMN_NAMES.get(field, field)) for field in fields]
+    each_segment = F.posexplode("transcript.segments").alias("pos", "segment")
+    segments = parsed.select(*keep, "who", "transcript.language", each_segment)
+    columns = [F.col("segment")[field].alias(_COLUMN_NAMES.get(field, field)) for field in fields]
     return segments.select(*keep, "who", "pos", F.col("language").alias("lang"), *columns)
 
 

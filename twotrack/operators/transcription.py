@@ -99,14 +99,14 @@ def transcribe_pieces(pieces: DataFrame, model: SpeechModel | str) -> DataFrame:
     """Recognise the pieces from ``cut_at_pauses`` side by side, and put their segments back on one timeline."""
     # Rebalancing gives every task about the same amount of audio, whichever recordings it comes from.
     results = transcribe_recordings(pieces.hint("rebalance", "path", "who", "offset_ms"), model, ["mix"])
-    segments = results.select("path", "who", "offset_ms", F.posexplode(F.col("transcription")[0]["segments"]))
+    segments = results.select("*", F.posexplode(F.col("transcription")[0]["segments"]).alias("pos", "segment"))
     return segments.select(
         "path",
         "who",
         (F.row_number().over(Window.partitionBy("path", "who").orderBy("offset_ms", "pos")) - 1).alias("seg_id"),
-        ((F.col("offset_ms") + nearest_millisecond(F.col("col.start"))) / 1000).alias("start_s"),
-        ((F.col("offset_ms") + nearest_millisecond(F.col("col.end"))) / 1000).alias("end_s"),
-        "col.text",
+        ((F.col("offset_ms") + nearest_millisecond(F.col("segment.start"))) / 1000).alias("start_s"),
+        ((F.col("offset_ms") + nearest_millisecond(F.col("segment.end"))) / 1000).alias("end_s"),
+        "segment.text",
     )
 
 

@@ -99,7 +99,8 @@ def cut_phrase_clips(
     segments = conversation(transcribe_recordings(audio, model), "path").withColumns(
         {"start_ms": nearest_millisecond(F.col("start_s")), "end_ms": nearest_millisecond(F.col("end_s"))}
     )
-    hits = segment_hits(segments, watch_phrases).groupBy("path", "who", "start_ms", "end_ms")
+    # One shuffle serves both groupings, and a call's hits stay those of one recognition even if a task is retried.
+    hits = segment_hits(segments, watch_phrases).repartition("path").groupBy("path", "who", "start_ms", "end_ms")
     by_call = hits.agg(F.min("phrase_id").alias("phrase_id")).groupBy("path")
     wanted = by_call.agg(F.collect_list(F.struct("who", "start_ms", "end_ms", "phrase_id")).alias("hits"))
     calls = audio.join(materialize(wanted, "hits"), "path").withColumn("stem", unique_stem("path"))

@@ -53,7 +53,7 @@ def is_complete(location: str) -> bool:
 def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame:
     """Write every row to exactly one of several tables in a single pass, and return all of them as stored.
 
-    Each table is the folder ``destination=NAME`` in ``location``, and can be read by itself.
+    Each table that gets any rows is the folder ``destination=NAME`` in ``location``, and can be read by itself.
     """
     routed = rows.withColumn("destination", destination)
     _replacing(routed, location).partitionBy("destination").parquet(location)
