@@ -24,7 +24,6 @@ STORAGE_PREFIX = "dbfs:"
 MOUNT_POINT = "/dbfs"
 
 _REMOTE = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
-_STAGING_PREFIX = ".staging-"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 1 << 18
 
@@ -66,6 +65,11 @@ def info(location: str) -> fs.FileInfo:
     return system.get_file_info(path)
 
 
+def exists(location: str) -> bool:
+    """Whether there is a file or a folder at ``location``."""
+    return info(location).type != fs.FileType.NotFound
+
+
 def is_file(location: str) -> bool:
     """Whether there is a file at ``location``. A name that no file could have is simply not there."""
     try:
@@ -77,16 +81,15 @@ def is_file(location: str) -> bool:
 
 
 def children(folder: str) -> list[fs.FileInfo]:
-    """The files and folders directly in ``folder``, without unfinished writes. A missing folder has none."""
+    """The files and folders directly in ``folder``. A missing folder has none."""
     system, path = _resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry for entry in entries if not entry.base_name.startswith(_STAGING_PREFIX)]
+    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
 def open_file(location: str) -> pa.NativeFile:
-    """Open a file for reading its bytes as they are, whatever its extension suggests."""
+    """Open a file for reading its bytes as they are, from any position and whatever its extension suggests."""
     system, path = _resolve(location)
-    return system.open_input_stream(path, compression=None)
+    return system.open_input_file(path)
 
 
 def read_bytes(location: str) -> bytes:
@@ -148,10 +151,13 @@ class Publisher:
 def publishing(folder: str) -> Iterator[Publisher]:
     """Publish files in ``folder``, so that a task that dies or races with its own retry never leaves a cut file.
 
-    Unfinished files lie in a hidden staging folder, which goes away with the context.
+    Unfinished files lie in a hidden staging folder beside ``folder``, so even a killed run leaves none inside it.
+    The folder's parent must therefore be writable and on the same file system. Staging goes away with the context.
     """
-    folder = qualified(folder)
-    with temporary_folder(folder, _STAGING_PREFIX) as staging:
+    folder = qualified(folder).rstrip("/")
+    system, path = _resolve(folder)
+    system.create_dir(path)
+    with temporary_folder(posixpath.dirname(folder), ".staging-") as staging:
         yield Publisher(folder, staging)
 
 
