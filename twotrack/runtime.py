@@ -5,7 +5,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from pathlib import Path
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 
+Store = Callable[[DataFrame], DataFrame]
+
 # By default a writer takes 100 rows before it first looks at their size, and a reader holds up to 4,096 rows of
 # a row group at once. With recordings as rows, either can exhaust an executor's memory.
 _AUDIO_ROW_GROUPS = {
@@ -30,12 +32,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then works in the machine's temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
-        shared = tempfile.gettempdir()
-    return storage.join(_run_folder(shared), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return storage.join(_run_folder(_shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if not _is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
+    return tempfile.gettempdir()
 
 
 @cache
@@ -51,7 +56,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives Spark the true size of the rows
     for choosing between broadcast and shuffle joins.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like ``materialize`` for the inner steps of a job, whose tables go away with the context."""
+    with storage.temporary_folder(_run_folder(_shared_folder(spark)), f"{purpose}-") as folder:
+        yield lambda rows: _store(rows, storage.join(folder, uuid.uuid4().hex))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     writer_for(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -79,7 +94,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading and replacing whole tables."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
@@ -30,12 +31,14 @@ def load_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(recordings, "path") if too_few_splits else recordings
 
 
-def replace_table(rows: DataFrame, location: str, table_format: str = "parquet") -> DataFrame:
+def replace_table(
+    rows: DataFrame, location: str, table_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace both the data and the schema of the table at ``location``, and return it as stored.
 
     ``table_format`` is any format that the session has, such as 'delta', where the replacement is atomic.
     """
-    _replacing(rows, location).format(table_format).save(location)
+    _replacing(rows, location).save(location, table_format, partitionBy=list(partition_by) or None)
     reader = rows.sparkSession.read.format(table_format)
     return (reader if table_format == "delta" else reader.schema(rows.schema)).load(location)
 
@@ -55,9 +58,7 @@ def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame
 
     Each table that gets any rows is the folder ``destination=NAME`` in ``location``, and can be read by itself.
     """
-    routed = rows.withColumn("destination", destination)
-    _replacing(routed, location).partitionBy("destination").parquet(location)
-    return rows.sparkSession.read.schema(routed.schema).parquet(location)
+    return replace_table(rows.withColumn("destination", destination), location, partition_by=["destination"])
 
 
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
