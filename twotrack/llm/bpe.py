@@ -3,6 +3,7 @@
 The ranks are broadcast, and each worker builds its transducer from them as its texts need it. Nothing is shuffled.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.llm.columns import text_or_empty, with_fields
-from twotrack.llm.pieces import offsets_of, split_before_spaces, text_udf
+from twotrack.llm.pieces import bytes_of, leading_spaces, offsets_of, pack, split_before_spaces, text_udf
 from twotrack.llm.transducer import MergeTransducer
 from twotrack.llm.utf8 import Utf8Stream
 from twotrack.llm.vocabularies import parse_ranks
@@ -24,9 +25,29 @@ from twotrack.runtime import ship_package
 # How texts are split for these vocabularies: contractions, then letters, digits and other signs, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLITTER = regex.compile(SPLIT_PATTERN)
+_REMEMBERED_MATCHES = 340_000
+_REMEMBERED_BYTES = 32
 _DECODE_STEP = 4096
 
 
+class _Encodings(dict[str, bytes]):
+    """The ids of a match of the split pattern, as 32-bit numbers. Short matches are remembered for a while."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self._ranks, self._transducer = ranks, MergeTransducer(ranks)
+
+    def __missing__(self, match: str) -> bytes:
+        data = match.encode()
+        # By the rules of the format, a match that is a token stands for itself even if no merges lead to it.
+        ids = array("i", [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)).tobytes()
+        if len(self) >= _REMEMBERED_MATCHES:
+            self.clear()
+        if len(data) <= _REMEMBERED_BYTES:
+            self[match] = ids
+        return ids
+
+
 class BytePairCodec:
     """The encoder and decoder for the content of a .tiktoken file, without special tokens."""
 
@@ -38,8 +59,8 @@ class BytePairCodec:
         return parse_ranks(self._ranks_file)
 
     @cached_property
-    def _transducer(self) -> MergeTransducer:
-        return MergeTransducer(self._ranks)
+    def _encodings(self) -> _Encodings:
+        return _Encodings(self._ranks)
 
     @cached_property
     def _tokens(self) -> np.ndarray:
@@ -50,16 +71,16 @@ class BytePairCodec:
         return tokens
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word that is repeated among ``texts`` goes through the transducer once."""
+        """The ids of each text. A word that is repeated among ``texts`` is split and encoded once."""
         pieces = split_before_spaces(texts)
-        ids, ends = [], [0]
-        whole_token, transduce = self._ranks.get, self._transducer.encode
-        for piece in pieces.distinct.to_pylist():
-            for match in map(str.encode, _SPLITTER.findall(piece.decode())):
-                # By the rules of the format, a match that is a token stands for itself even if no merges lead to it.
-                ids += transduce(match) if (token := whole_token(match)) is None else (token,)
-            ends.append(len(ids))
-        per_piece = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())).take(pieces.codes)
+        data, bounds = bytes_of(pieces.distinct)
+        # A piece with a leading space is split alike after any other, so the pattern can take long runs of them.
+        runs = np.split(data, bounds[:-1][~leading_spaces(data, bounds)[bounds[:-1]]])
+        matches = [match for run in runs for match in _SPLITTER.findall(run.tobytes().decode())]
+        encoded = list(map(self._encodings.__getitem__, matches))
+        ids, id_bounds = bytes_of(pa.array(encoded, pa.binary()))
+        first_matches = np.searchsorted(bytes_of(pa.array(matches, pa.string()))[1], bounds)
+        per_piece = pa.ListArray.from_arrays(id_bounds[first_matches] // 4, ids.view(np.int32)).take(pieces.codes)
         return pa.ListArray.from_arrays(per_piece.offsets.take(pieces.offsets), per_piece.values)
 
     def decode_stream(self, portions: Iterable[Sequence[int]]) -> Iterator[str]:
@@ -124,9 +145,7 @@ def _broadcast_codec(rows: DataFrame, ranks: str) -> Broadcast:
 
 
 def _packed(ids: pa.ListArray) -> pa.Array:
-    offsets = offsets_of(4 * ids.value_lengths().to_numpy()).astype(np.int32)
-    data = ids.flatten().to_numpy().astype("<u4")
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pack(ids.flatten().to_numpy().astype("<u4"), offsets_of(ids.value_lengths().to_numpy()))
 
 
 def _unpacked(packed: pa.Array) -> pa.ListArray:

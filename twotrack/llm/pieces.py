@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from twotrack.runtime import ship_package
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
+_LARGEST_REUSED_BLOCK = 31 << 20
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
@@ -28,12 +30,23 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
 
 
 def chunks_of(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about 2 MB, or of one longer text."""
+    """Consecutive slices of about 1 MB, or of one longer text."""
+    _keep_freed_memory()
     numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
     _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
     return map(texts.slice, firsts, counts)
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Let each chunk reuse the memory of the one before, since mapping it anew can cost more than the work itself.
+
+    The C library's allocator keeps freed memory up to twice the size of the largest block that it has seen freed.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Text number i consists of the ``distinct`` pieces numbered ``codes[offsets[i] : offsets[i + 1]]``."""
@@ -69,19 +82,24 @@ def split_before_spaces(texts: pa.Array) -> Pieces:
     The usual pre-tokenizers all split at these places, so the pieces can be encoded one by one.
     """
     data, bounds = bytes_of(texts)
-    # In UTF-8, any white space starts with a control character, a space or one of these four bytes.
-    may_be_blank = _is_among(data, bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-    starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == ord(" ")) & ~may_be_blank[1:]
-    starts[bounds[bounds > 0] - 1] = False
+    starts = leading_spaces(data, bounds)
     starts[bounds[bounds < len(data)]] = True
     cuts = np.flatnonzero(starts)
     return _pieces(data, cuts, np.searchsorted(cuts, bounds))
 
 
+def leading_spaces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of the ``bytes_of`` some texts are a space that is sure not to be followed by white space or the end."""
+    # In UTF-8, any white space starts with a control character, a space or one of these four bytes.
+    may_be_blank = _is_among(data, bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+    leading = np.zeros(len(data), bool)
+    leading[:-1] = (data[:-1] == ord(" ")) & ~may_be_blank[1:]
+    leading[bounds[bounds > 0] - 1] = False
+    return leading
+
+
 def _pieces(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Pieces:
-    buffers = [None, pa.py_buffer(np.append(cuts, len(data))), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers).dictionary_encode()
+    encoded = pack(data, np.append(cuts, len(data))).dictionary_encode()
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
@@ -97,6 +115,17 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the runs of ``values`` between consecutive ``offsets``, as binary values."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def as_list(values: pa.Array) -> list:
+    """``values.to_pylist()`` for texts or binary values, several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def hashes_of(pieces: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each piece."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))

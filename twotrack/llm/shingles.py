@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column
 
 from twotrack.llm.columns import BLANKS
-from twotrack.llm.pieces import chunks_of, hashes_of, offsets_of, split_words, text_udf
+from twotrack.llm.pieces import as_list, chunks_of, hashes_of, offsets_of, split_words, text_udf
 
 # Any large odd number: multiplying by it loses no bits.
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
@@ -23,7 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for chunk in chunks_of(texts):
         words = split_words(pc.ascii_lower(chunk), BLANKS.encode())
-        hashes = hashes_of(words.distinct.to_pylist())[words.codes]
+        hashes = hashes_of(as_list(words.distinct))[words.codes]
         runs = [hashes]
         for length in range(1, width):
             shorter = runs[-1][:-1]

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from twotrack import storage
 from twotrack.llm.columns import text_or_empty, with_fields
 from twotrack.llm.hash_table import HashTable
-from twotrack.llm.pieces import chunks_of, hashes_of, split_before_spaces, text_udf
+from twotrack.llm.pieces import as_list, chunks_of, hashes_of, split_before_spaces, text_udf
 from twotrack.runtime import ship_package
 
 _UNKNOWN = -1
@@ -51,7 +51,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         pieces = split_before_spaces(texts)
-        pre_tokens = pieces.distinct.to_pylist()
+        pre_tokens = as_list(pieces.distinct)
         keys = hashes_of(pre_tokens)
         lengths = self._frequent.get(keys, _UNKNOWN)
         rare = np.flatnonzero(lengths == _UNKNOWN)
@@ -114,7 +114,7 @@ def frequent_lengths(texts: DataFrame, definition: str, entries: int, sample_byt
         for batch in batches:
             for chunk in chunks_of(batch["text"]):
                 pieces = split_before_spaces(chunk)
-                seen.update(dict(zip(pieces.distinct.to_pylist(), np.bincount(pieces.codes).tolist())))
+                seen.update(dict(zip(as_list(pieces.distinct), np.bincount(pieces.codes).tolist())))
         frequent = [pre_token for pre_token, count in seen.most_common(entries) if count > 1]
         lengths = pa.array(TokenCounter(definition).encoded_lengths(frequent), pa.int32())
         yield pa.record_batch({"key": hashes_of(frequent).view(np.int64), "length": lengths})
