@@ -32,7 +32,7 @@ def train_toxicity(
 
     Null ids, other labels and labels of unknown documents are ignored. Equal texts count once, with the label that
     most of them have, and 1 on a tie. Without both labels, every text with words will score the share of toxic ones,
-    and 0 if there are no labels at all.
+    and next to 0 if there are no labels at all.
     """
     ship_package(documents.sparkSession.sparkContext)
     texts = documents.select(document_key(id_column, text).alias("document"), text_or_empty(text).alias("text"))
@@ -49,9 +49,8 @@ def train_toxicity(
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples = sorted((row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
-            known, marked = pa.array([row[0] for row in examples], pa.string()), [row[1] for row in examples]
-            model = fit(known, np.array(marked, np.int64), toxic_share, seed)
-            yield pa.record_batch({"model": [model.to_bytes()]})
+            clean, toxic = ([example for example, mark in examples if mark == wanted] for wanted in (0, 1))
+            yield pa.record_batch({"model": [fit(clean, toxic, toxic_share, seed).to_bytes()]})
 
         chosen = F.broadcast(_draw(labelled, rows_per_label, bytes_per_label, seed))
         sample = texts.join(chosen, "document").select("text", "label").distinct().repartition(1)

@@ -6,6 +6,7 @@ That shows the network from the first step which few words of a long text a labe
 """
 
 import io
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,22 +14,25 @@ import pyarrow as pa
 
 from twotrack.llm.gru import PADDING, Adam, Pass, Weights, initial_weights, sigmoid
 from twotrack.llm.hash_table import HashTable
+from twotrack.llm.pieces import chunks_of
 from twotrack.llm.word_inputs import EMBEDDING_SIZE, N_EVIDENCE_INPUTS, Spellings, Windows, initial_embeddings
 
 _N_HIDDEN = 16
+_N_EMBEDDED = 2 * EMBEDDING_SIZE
 _SCORING_WINDOWS = 512
-_TRAINING_WINDOWS = 64
-_ROUNDS = 4
-_STEPS_PER_ROUND = 80
+_WINDOWS_PER_LABEL = 32
+_PASSES = 3
+_STEPS_PER_PASS = 80
 _RATE = 0.02
-_EMBEDDING_RATE = 0.001
+# Embeddings learn slowly, or they would memorise the texts before the network has learnt to weigh the evidence.
+_EMBEDDING_RATE = 0.0001
 # Log-odds up to this size are what chance gives to countless features, and count as no evidence.
-_NOISE_FLOOR = 1.0
+_NOISE_FLOOR = 0.5
 
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """The ``weights`` of a trained network, and the ``evidence`` of the features that have any."""
+    """The ``weights`` of a network, and the ``evidence`` of the features that have any."""
 
     weights: Weights
     evidence: HashTable
@@ -37,12 +41,22 @@ class WindowClassifier:
         """For each text, the highest probability that any of its windows gets, or 0 if it has no words."""
         windows, scores = Windows.of(texts), np.zeros(len(texts))
         if len(windows):
-            spellings = Spellings(windows.words.distinct)
-            inputs = np.hstack([spellings.embed(self.weights), spellings.pool(self.evidence.get(spellings.keys, 0))])
-            logits = _window_logits(self.weights, inputs, windows)
+            logits = self.logits(windows)
             scores[np.diff(windows.offsets) > 0] = sigmoid(logits[windows.best_per_text(logits)].astype(float))
         return scores
 
+    def logits(self, windows: Windows) -> np.ndarray:
+        """What the network makes of each window."""
+        inputs, logits = self.inputs(Spellings(windows.words.distinct)), []
+        for first in range(0, len(windows), _SCORING_WINDOWS):
+            rows, codes = _renumber(windows.codes(slice(first, first + _SCORING_WINDOWS)))
+            logits.append(Pass(self.weights, inputs[rows], codes).logits)
+        return np.concatenate(logits)
+
+    def inputs(self, spellings: Spellings) -> np.ndarray:
+        """A row for each word: its embeddings, and then its evidence."""
+        return np.hstack([spellings.embed(self.weights), spellings.pool(self.evidence.get(spellings.keys, 0))])
+
     def to_bytes(self) -> bytes:
         """The model as an .npz file."""
         file, (keys, values) = io.BytesIO(), self.evidence.items()
@@ -57,103 +71,96 @@ class WindowClassifier:
         return cls(arrays, evidence)
 
 
-def _window_logits(weights: Weights, inputs: np.ndarray, windows: Windows, shifts: np.ndarray | None = None):
-    """The logit of every window. Its words are the rows of ``inputs`` from its entry in ``shifts`` on."""
-    logits = []
-    for first in range(0, len(windows), _SCORING_WINDOWS):
-        rows, local = _renumber(windows, slice(first, first + _SCORING_WINDOWS), shifts)
-        logits.append(Pass(weights, inputs[rows], local).logits)
-    return np.concatenate(logits)
-
+def _renumber(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of some windows, and the windows as places among those words."""
+    is_used = np.zeros(codes.max() + 1, bool)
+    is_used[codes[codes != PADDING]] = True
+    return np.flatnonzero(is_used), np.append(np.cumsum(is_used) - 1, PADDING)[codes]
 
-def _renumber(windows: Windows, chosen: np.ndarray | slice, shifts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct input rows of the ``chosen`` windows, and the windows as places among those rows."""
-    codes = windows.codes(chosen)
-    is_word = codes != PADDING
-    rows = (codes if shifts is None else codes + shifts[chosen])[is_word]
-    is_used = np.zeros(rows.max() + 1, bool)
-    is_used[rows] = True
-    codes[is_word] = (np.cumsum(is_used) - 1)[rows]
-    return np.flatnonzero(is_used), codes
 
+def fit(negatives: Sequence[str], positives: Sequence[str], positive_share: float, seed: int = 0) -> WindowClassifier:
+    """Train on texts of both kinds, for use where ``positive_share`` of all texts are positive.
 
-def fit(texts: pa.Array, labels: np.ndarray, positive_share: float, seed: int = 0) -> WindowClassifier:
-    """Train on ``texts`` with ``labels`` of 0 and 1, for use where ``positive_share`` of all texts are positive.
-
-    In each round, every text is represented by the window that looks most positive so far: at first by its evidence,
-    and then to the network. Texts without words are ignored. Without both labels there is nothing to learn, and the
+    In each pass, every text is represented by the window that looks most positive so far: at first by its evidence,
+    and then to the network. Texts without words are ignored. Without both kinds there is nothing to learn, and the
     model gives ``positive_share`` to every text with words.
     """
     random = np.random.default_rng(seed)
-    network = initial_weights(2 * EMBEDDING_SIZE + N_EVIDENCE_INPUTS, _N_HIDDEN, random)
-    embeddings = initial_embeddings()
-    weights, windows = network | embeddings, Windows.of(texts)
-    window_labels = np.repeat(labels, np.diff(windows.offsets))
-    if len(set(window_labels)) < 2:
+    network, embeddings = initial_weights(_N_EMBEDDED + N_EVIDENCE_INPUTS, _N_HIDDEN, random), initial_embeddings()
+    weights = network | embeddings
+    examples = [_chunked_windows(negatives), _chunked_windows(positives)]
+    if not all(examples):
         weights["output"][:], weights["bias"][:] = 0, _log_odds(positive_share)
         return WindowClassifier(weights, HashTable(np.empty(0, np.uint64), np.empty(0, np.float32)))
 
-    words = windows.words.distinct
-    table, evidence = _gather_evidence(windows, labels)
-    shifts = window_labels * len(words)
-    codes = windows.codes(slice(None))
-    suspicion = np.where(codes == PADDING, 0, evidence.sum(axis=1)[codes + shifts]).max(axis=0)
+    keys, counts = _count_features(examples)
+    # A text is shown with the evidence of all other texts. Otherwise every rare word of a positive text would look
+    # like its cause during training, as it never will afterwards.
+    views = [WindowClassifier(weights, _evidence(keys, counts, left_out)) for left_out in ((1, 0), (0, 1))]
     optimisers = [(Adam(network, decay=0.01), _RATE), (Adam(embeddings, decay=1.0), _EMBEDDING_RATE)]
-    for round_number in range(_ROUNDS):
-        if round_number:
-            embedded = np.vstack([Spellings(part).embed(weights) for part in _portions(words)])
-            suspicion = _window_logits(weights, np.hstack([np.tile(embedded, (2, 1)), evidence]), windows, shifts)
-        worst = windows.best_per_text(suspicion)
-        by_label = [worst[window_labels[worst] == label] for label in (0, 1)]
-        for _ in range(_STEPS_PER_ROUND):
-            batch = np.concatenate([random.choice(group, _TRAINING_WINDOWS // 2) for group in by_label])
-            rows, local = _renumber(windows, batch, shifts)
-            spellings = Spellings(words.take(rows % len(words)))
-            gradients = _gradients(weights, spellings, evidence[rows], local, window_labels[batch])
+    for n_done in range(_PASSES):
+        worst = [_worst_windows(view, chunks, is_trained=n_done > 0) for view, chunks in zip(views, examples)]
+        for _ in range(_STEPS_PER_PASS):
+            halves = [Windows.of(texts.take(random.integers(len(texts), size=_WINDOWS_PER_LABEL))) for texts in worst]
+            gradients = _gradients(views, halves)
             for optimiser, rate in optimisers:
-                optimiser.step(gradients, rate * (1 - round_number / _ROUNDS))
+                optimiser.step(gradients, rate * (1 - n_done / _PASSES))
     # The batches were half positive, so the real odds are still to be added.
     weights["bias"] += _log_odds(positive_share)
-    return WindowClassifier(weights, table)
-
-
-def _gradients(
-    weights: Weights, spellings: Spellings, evidence: np.ndarray, windows: np.ndarray, labels: np.ndarray
-) -> Weights:
-    """The gradients of the mean cross-entropy of a batch."""
-    embedded = spellings.embed(weights)
-    run = Pass(weights, np.hstack([embedded, evidence]), windows, training=True)
-    gradients, d_inputs = run.gradients((sigmoid(run.logits) - labels.astype(np.float32)) / len(labels))
-    return gradients | spellings.embedding_gradients(d_inputs[:, : embedded.shape[1]])
-
-
-def _gather_evidence(windows: Windows, labels: np.ndarray) -> tuple[HashTable, np.ndarray]:
-    """The evidence of each feature, and the pooled evidence of each word in a negative and then in a positive text.
-
-    The pooled values leave out the text that they are for. Otherwise every rare word of a positive text would look
-    like its cause during training, as it never will afterwards.
-    """
-    words, spellings = windows.words, Spellings(windows.words.distinct)
-    keys = np.unique(spellings.keys)
-    features = HashTable(keys, np.arange(len(keys), dtype=np.int32)).get(spellings.keys, 0)
-    counts = np.zeros((2, len(keys)), np.float32)
-    for label, first, stop in zip(labels, words.offsets, words.offsets[1:]):
-        counts[label, features[spellings.places_of(words.codes[first:stop])]] += 1
-    counts[:, keys == 0] = 0
-    negative, positive = counts
-    balance = positive.sum() / negative.sum()
-
-    def evidence(n_negative: np.ndarray, n_positive: np.ndarray) -> np.ndarray:
-        log_odds = np.log1p(n_positive.clip(0)) - np.log1p(balance * n_negative.clip(0))
-        return (log_odds - _NOISE_FLOOR).clip(0)
-
-    overall, left_out = evidence(negative, positive), (evidence(negative - 1, positive), evidence(negative, positive - 1))
-    pooled = np.vstack([spellings.pool(values[features]) for values in left_out])
-    return HashTable(keys[overall > 0], overall[overall > 0]), pooled
-
-
-def _portions(words: pa.Array, size: int = 50_000) -> list[pa.Array]:
-    return [words.slice(first, size) for first in range(0, len(words), size)]
+    return WindowClassifier(weights, _evidence(keys, counts, (0, 0)))
+
+
+def _chunked_windows(texts: Sequence[str]) -> list[Windows]:
+    return [windows for windows in map(Windows.of, chunks_of(pa.array(texts, pa.string()))) if len(windows)]
+
+
+def _count_features(examples: list[list[Windows]]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every feature, and per label the number of texts that have it."""
+    found = []
+    for label, chunks in enumerate(examples):
+        for words in (chunk.words for chunk in chunks):
+            spellings = Spellings(words.distinct)
+            features = pa.array(spellings.keys).dictionary_encode()
+            numbers, counts = features.indices.to_numpy(), np.zeros((2, len(features.dictionary)), np.int32)
+            for first, stop in zip(words.offsets, words.offsets[1:]):
+                counts[label, numbers[spellings.places_of(words.codes[first:stop])]] += 1
+            found.append(pa.table({"key": features.dictionary, "negative": counts[0], "positive": counts[1]}))
+    rows = pa.concat_tables(found)
+    keys, numbers = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    return keys, np.stack([np.bincount(numbers, rows[name].to_numpy()) for name in ("negative", "positive")])
+
+
+def _evidence(keys: np.ndarray, counts: np.ndarray, left_out: tuple[int, int]) -> HashTable:
+    """Smoothed log-odds beyond the noise, when so many negative and positive texts are ``left_out`` of the counts."""
+    negative, positive = (np.maximum(row - n_left_out, 0) for row, n_left_out in zip(counts, left_out))
+    balance = counts[1].sum() / counts[0].sum()
+    values = np.log1p(positive) - np.log1p(balance * negative) - _NOISE_FLOOR
+    return HashTable(keys[values > 0], values[values > 0].astype(np.float32))
+
+
+def _worst_windows(view: WindowClassifier, chunks: list[Windows], is_trained: bool) -> pa.Array:
+    """The most suspicious window of each text, as a text of its own."""
+
+    def strongest_evidence(windows: Windows) -> np.ndarray:
+        per_word = view.inputs(Spellings(windows.words.distinct))[:, _N_EMBEDDED:].sum(axis=1)
+        return np.append(per_word, 0)[windows.codes(slice(None))].max(axis=0)
+
+    suspicion = view.logits if is_trained else strongest_evidence
+    return pa.concat_arrays([windows.texts(windows.best_per_text(suspicion(windows))) for windows in chunks])
+
+
+def _gradients(views: list[WindowClassifier], halves: list[Windows]) -> Weights:
+    """The gradients of the mean cross-entropy of some negative and some positive windows."""
+    spellings = [Spellings(half.words.distinct) for half in halves]
+    inputs = [view.inputs(spelt) for view, spelt in zip(views, spellings)]
+    negative, positive = (half.codes(slice(None)) for half in halves)
+    codes = np.hstack([negative, np.where(positive == PADDING, PADDING, positive + len(inputs[0]))])
+    labels = np.repeat(np.float32([0, 1]), list(map(len, halves)))
+    run = Pass(views[0].weights, np.vstack(inputs), codes, training=True)
+    gradients, d_inputs = run.gradients((sigmoid(run.logits) - labels) / len(labels))
+    d_embedded = np.split(d_inputs[:, :_N_EMBEDDED], [len(inputs[0])])
+    first, second = map(Spellings.embedding_gradients, spellings, d_embedded)
+    return gradients | {name: first[name] + second[name] for name in first}
 
 
 def _log_odds(share: float) -> float:

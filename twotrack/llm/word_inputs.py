@@ -8,18 +8,18 @@ import pyarrow.compute as pc
 
 from twotrack.llm.gru import PADDING, Weights
 from twotrack.llm.hash_table import buckets_of
-from twotrack.llm.pieces import Pieces, bytes_of, counting, hashes_of, offsets_of, split_words
+from twotrack.llm.pieces import Pieces, as_list, bytes_of, counting, hashes_of, offsets_of, split_words
 
 WINDOW_WORDS = 48
 WINDOW_STRIDE = 36
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (4, 6, 8)
 EMBEDDING_SIZE = 8
 N_EVIDENCE_INPUTS = len(GRAM_LENGTHS) + 2
 
 _EMBEDDING_BITS = 14
 _MAX_WORD_BYTES = 40
-# White space and sentence punctuation. Digits and signs such as @, $ and * may stand for letters, so they stay.
-_SEPARATORS = bytes(range(0x21)) + b"!\"(),./:;?[]{}|"
+# White space and punctuation. Digits and signs such as @, $ and * may stand for letters, so they stay.
+_SEPARATORS = bytes(range(0x21)) + b'!"#%&(),./:;<>?[]{|}'
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,11 @@ class Windows:
         places = self.starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(places < self.stops[chosen], self.words.codes.take(places, mode="clip"), PADDING)
 
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The words of each of the ``chosen`` windows, joined by spaces."""
+        found = (self.words.distinct.take(codes[codes != PADDING]).to_pylist() for codes in self.codes(chosen).T)
+        return pa.array([b" ".join(words).decode(errors="replace") for words in found], pa.string())
+
     def best_per_text(self, values: np.ndarray) -> np.ndarray:
         """For each text that has windows, the number of the one with the highest value."""
         counts = np.diff(self.offsets)
@@ -65,7 +70,7 @@ class Spellings:
         data, bounds = bytes_of(pc.binary_join_element_wise(space, words, space, nothing))
         self._starts, self.lengths = bounds[:-1], np.diff(bounds)
         room = np.repeat(bounds[1:], self.lengths) - np.arange(len(data))
-        keys, gram = [hashes_of(words.to_pylist())], np.zeros(len(data), np.uint64)
+        keys, gram = [hashes_of(as_list(words))], np.zeros(len(data), np.uint64)
         for length in range(1, max(GRAM_LENGTHS) + 1):
             gram = gram << np.uint64(8) | np.roll(data, 1 - length)
             if length in GRAM_LENGTHS:
