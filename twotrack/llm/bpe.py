@@ -3,13 +3,13 @@
 The ranks are broadcast, and each worker builds its transducer from them as its texts need it. Nothing is shuffled.
 """
 
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,9 @@ from twotrack.llm.columns import text_or_empty, with_fields
 from twotrack.llm.pieces import bytes_of, leading_spaces, offsets_of, pack, split_before_spaces, text_udf
 from twotrack.llm.transducer import MergeTransducer
 from twotrack.llm.utf8 import Utf8Stream
-from twotrack.llm.vocabularies import parse_ranks
+from twotrack.llm.vocabularies import parse_ranks, split_pattern
 from twotrack.runtime import ship_package
 
-# How texts are split for these vocabularies: contractions, then letters, digits and other signs, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPLITTER = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_MATCHES = 340_000
 _REMEMBERED_BYTES = 32
 _DECODE_STEP = 4096
@@ -52,7 +49,7 @@ class BytePairCodec:
     """The encoder and decoder for the content of a .tiktoken file, without special tokens."""
 
     def __init__(self, ranks_file: bytes) -> None:
-        self._ranks_file = ranks_file
+        self._ranks_file, self._splitter = ranks_file, re.compile(split_pattern())
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
@@ -76,7 +73,7 @@ class BytePairCodec:
         data, bounds = bytes_of(pieces.distinct)
         # A piece with a leading space is split alike after any other, so the pattern can take long runs of them.
         runs = np.split(data, bounds[:-1][~leading_spaces(data, bounds)[bounds[:-1]]])
-        matches = [match for run in runs for match in _SPLITTER.findall(run.tobytes().decode())]
+        matches = [match for run in runs for match in self._splitter.findall(run.tobytes().decode())]
         encoded = list(map(self._encodings.__getitem__, matches))
         ids, id_bounds = bytes_of(pa.array(encoded, pa.binary()))
         first_matches = np.searchsorted(bytes_of(pa.array(matches, pa.string()))[1], bounds)
@@ -149,5 +146,5 @@ def _packed(ids: pa.ListArray) -> pa.Array:
 
 
 def _unpacked(packed: pa.Array) -> pa.ListArray:
-    ids = [None if data is None else np.frombuffer(data, "<u4", len(data) // 4) for data in packed.to_pylist()]
-    return pa.array(ids, pa.list_(pa.uint32()))
+    ids = [None if data is None else np.frombuffer(data, "<i4", len(data) // 4) for data in packed.to_pylist()]
+    return pa.array(ids, pa.list_(pa.int32()))

@@ -1,7 +1,12 @@
-"""Finding and reading the files of tokenizers."""
+"""Finding and reading the files of tokenizers, and the pattern that goes with rank files."""
 
 import base64
 import os
+import sys
+from functools import cache
+
+import numpy as np
+import tiktoken
 
 from twotrack import storage
 
@@ -16,3 +21,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The tokens of a .tiktoken file, whose lines each hold a token in base64 and its rank."""
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, content.splitlines()))}
+
+
+@cache
+def split_pattern() -> str:
+    """How texts are split for rank files: contractions, then letters, numbers and other signs, then white space.
+
+    What counts as a letter changes with every version of Unicode. So the classes are spelled out for the module
+    ``re`` as the library that defines these files knows them, which is all that this library is asked for.
+    """
+    letter, number, space = map(_code_point_ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    words = f" ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    return f"'s|'t|'re|'ve|'m|'ll|'d|{words}|[{space}]+(?![^{space}])|[{space}]+"
+
+
+def _code_point_ranges(character_class: str) -> str:
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    members = np.array(list(map(ord, sieve.decode(sieve.encode_ordinary(everything)))))
+    runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
