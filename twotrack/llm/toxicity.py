@@ -54,7 +54,9 @@ def train_toxicity(
 
         chosen = F.broadcast(_draw(labelled, rows_per_label, bytes_per_label, seed))
         sample = texts.join(chosen, "document").select("text", "label").distinct().repartition(1)
-        return WindowClassifier.from_bytes(sample.mapInArrow(train, "model binary").collect()[0].model)
+        trained = sample.mapInArrow(train, "model binary").collect()
+    # Spark starts no task for a sample that is empty.
+    return WindowClassifier.from_bytes(trained[0].model) if trained else fit([], [], toxic_share, seed)
 
 
 def _draw(labelled: DataFrame, rows_per_label: int, bytes_per_label: int, seed: int) -> DataFrame:
