@@ -110,7 +110,7 @@ class OverlapIndex:
         return difference, demand(len(difference), len(elements), self._min_percent)
 
     def search(self, query: np.ndarray, among_first: int | None = None) -> np.ndarray:
-        """The positions in ``sets`` of those similar to ``query``, optionally only among the first ones of ``order``."""
+        """The positions in ``sets`` of those similar to ``query``, optionally among the first ones of ``order``."""
         difference, own_demand = self._describe(query)
         required = -((own_demand + self._demands[:among_first]) // (-2 * (100 + self._min_percent)))
         n_certain, n_possible = np.searchsorted(required, [0, len(difference)], side="right")

@@ -28,7 +28,7 @@ _MATCHES = "query_id long, vec_id long, score long"
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The ``pivots`` as rows of a matrix, and a stored ``table`` of ``id``, ``vector`` and its ``distances`` to them."""
+    """The ``pivots`` as rows of a matrix, and a stored ``table`` of ``id``, ``vector`` and ``distances`` to them."""
 
     pivots: np.ndarray
     table: DataFrame
