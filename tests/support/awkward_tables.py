@@ -72,6 +72,8 @@ def audio_files() -> dict[str, bytes | None]:
         **{f"rates/{rate}.wav": call(left, right, rate) for rate in (11025, 16000, 44100)},
         **{f"widths/{bits}.wav": call(left, right, bits=bits) for bits in (8, 24, 32)},
         "b/soft.wav": soft,
+        # The card number is made up for the tests.
+        "b/numbers.wav": call([(5, "card 0000 1111"), (305, "room 123")], [(100, "yes 12 34")], 11025),
         "b/long.wav": wav_file(long_talk, speak((29_990, "across the limit"), amplitude=9000)),
         "b/doubled.wav": wav_file(tone, tone),
         "b/one-sided.wav": wav_file(nothing, tone),

@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 import regex
 
 SIDES = ("left", "right")
+CODECS = {(7, 8): "mulaw", (6, 8): "alaw", (3, 32): "float32", (3, 64): "float64"}
 
 
 class Sound(NamedTuple):
     rate: int
     bits: int
     channels: list[np.ndarray]
+    encoding: str = "pcm"
 
     @property
     def frames(self) -> int:
@@ -42,8 +44,8 @@ def once_per(rows: list[dict], key: str) -> list[dict]:
 
 
 @cache
-def inspect_wav(content: bytes | None) -> Sound | str:
-    """The sound in a file, or else what is wrong with it."""
+def inspect_wav(content: bytes | None, coded: bool = False) -> Sound | str:
+    """The sound in a file, or else what is wrong with it. G.711 and floating point count only if ``coded``."""
     if not content:
         return "empty"
     if content[:4] != b"RIFF" or content[8:12] != b"WAVE":
@@ -58,6 +60,12 @@ def inspect_wav(content: bytes | None) -> Sound | str:
         return "truncated"
     fields = [(0, 2), (2, 4), (4, 8), (14, 16)]
     encoding, count, rate, bits = (int.from_bytes(chunks[b"fmt "][start:stop], "little") for start, stop in fields)
+    if coded and encoding == 0xFFFE:
+        encoding = int.from_bytes(chunks[b"fmt "][24:26], "little")
+    if coded and (encoding, bits) in CODECS and count in (1, 2) and rate:
+        data = chunks[b"data"][: len(chunks[b"data"]) - len(chunks[b"data"]) % (bits // 8 * count)]
+        values = expand(CODECS[encoding, bits], data)
+        return Sound(rate, bits, [values[index::count] for index in range(count)], CODECS[encoding, bits])
     if encoding != 1 or count not in (1, 2) or rate == 0 or bits not in (8, 16, 24, 32):
         return "unsupported"
     width = bits // 8
@@ -70,6 +78,18 @@ def inspect_wav(content: bytes | None) -> Sound | str:
     return Sound(rate, bits, [values[index::count] for index in range(count)])
 
 
+def expand(codec: str, data: bytes) -> np.ndarray:
+    if codec.startswith("float"):
+        floats = np.frombuffer(data, codec).tolist()
+        return np.array([0 if math.isnan(x) else round(max(-32768, min(32767, x * 32768))) for x in floats], int)
+    values = []
+    for byte in range(256):
+        sign, rest = divmod(byte ^ (255 if codec == "mulaw" else 213), 128)
+        size = (8 * (rest % 16) + 132) * 2 ** (rest // 16)
+        values.append((-1) ** sign * (size - 132 if codec == "mulaw" else 16 * rest + 8 if rest < 16 else size))
+    return np.array([values[byte] for byte in data], int)
+
+
 def sounds(data_dir: str, channels: int | None = None) -> dict[str, Sound]:
     """The readable recordings by path, or only those with that many channels."""
     found = {row["path"]: inspect_wav(row["content"]) for row in table(data_dir, "recordings")}

@@ -44,3 +44,15 @@ def wav_file(*channels, rate: int = 8000, bits: int = 16, before: bytes = b"", a
 def call(left: list[tuple[int, str]], right: list[tuple[int, str]], rate: int = 8000, **options) -> bytes:
     """A stereo file in which the two sides say their ``(start_ms, text)``. In the mix, the left one is the stronger."""
     return wav_file(speak(*left, rate=rate), speak(*right, rate=rate, amplitude=9000), rate=rate, **options)
+
+
+def telephone_call(left: list[tuple[int, str]], right: list[tuple[int, str]], law: str) -> bytes:
+    """A ``call`` in G.711 'mulaw' or 'alaw', compressed by the curves that the standard's segments approximate."""
+    samples = np.frombuffer(call(left, right)[44:], "<i2") / 32768
+    size = np.abs(samples)
+    if law == "mulaw":
+        codes = ((np.log1p(255 * size) / np.log(256) * 128).astype(np.uint8) | (samples < 0) << 7) ^ 0xFF
+    else:
+        curve = np.where(size < 1 / 87.6, 87.6 * size, 1 + np.log(np.maximum(87.6 * size, 1))) / (1 + np.log(87.6))
+        codes = ((curve * 128).astype(np.uint8) | (samples >= 0) << 7) ^ 0x55
+    return riff(format_chunk(2, 8000, 8, 7 if law == "mulaw" else 6), chunk(b"data", codes.astype(np.uint8).tobytes()))

@@ -24,9 +24,29 @@ def save_file(target: storage.Publisher, name: Column | str, content: Column | s
     return audio_udf(save, "bigint").asNondeterministic()(name, content)
 
 
+def copy_file(source: str, target: storage.Publisher, name: Column | str) -> Column:
+    """Publish the file ``name`` of the folder ``source``, unless ``target`` has it in that state or a newer one.
+
+    Returns the ``length`` of the published file, and whether it ``is_new``.
+    """
+
+    def copy(relative: str) -> dict:
+        original, published = (storage.info(storage.join(folder, relative)) for folder in (source, target.folder))
+        is_new = not published.is_file or published.size != original.size or published.mtime_ns < original.mtime_ns
+        if is_new:
+            target.copy(storage.join(source, relative), relative)
+        return {"length": storage.info(storage.join(target.folder, relative)).size, "is_new": is_new}
+
+    return batch_udf(copy, "struct<length: bigint, is_new: boolean>").asNondeterministic()(name)
+
+
 def load_file(location: Column | str) -> Column:
-    """The bytes of the file at ``location``."""
-    return audio_udf(storage.read_bytes, "binary").asNondeterministic()(location)
+    """The bytes of the file at ``location``, and null if there is none."""
+
+    def load(path: str | None) -> bytes | None:
+        return storage.read_bytes(path) if path is not None and storage.is_file(path) else None
+
+    return audio_udf(load, "binary").asNondeterministic()(location)
 
 
 def file_sha256(location: Column | str) -> Column:

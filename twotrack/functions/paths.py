@@ -21,6 +21,12 @@ def mounted_path(path: Column | str, prefix: str = STORAGE_PREFIX, mount_point:
     return F.replace(path, F.lit(prefix), F.lit(mount_point))
 
 
+def literal_location(path: Column | str) -> Column:
+    """A location without percent-encoding, which only a full ``file://`` URI has. Spark's ``file:/`` paths don't."""
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(F.startswith(path, F.lit("file://")), decoded), path)
+
+
 def rebase(path: Column | str, old_root: str, new_root: str) -> Column:
     """Move a path from below one root to below another. Null for paths outside ``old_root``."""
     rest = F.substr(path, F.lit(len(old_root) + 1))

@@ -27,11 +27,18 @@ def join_sparse(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     return noted.unionByName(_screen(rows, notes, key, "left_anti"), allowMissingColumns=True)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join for a minority of ``rows``, which are read twice so that the others needn't move."""
+    suspects = _screen(rows, unwanted, key, "left_semi")
+    return _screen(rows, unwanted, key, "left_anti").unionByName(suspects.join(unwanted, key, "left_anti"))
+
+
 def _screen(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     """The rows that may be among ``keys`` (left_semi), or those that certainly aren't (left_anti)."""
     word, mask = _word_and_mask(F.xxhash64(key))
-    words = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    return rows.join(F.broadcast(words), (word == words["word"]) & (words["bits"].bitwiseAND(mask) == mask), how)
+    words = keys.groupBy(word.alias("number")).agg(F.bit_or(mask).alias("bits"))
+    word, mask = _word_and_mask(F.xxhash64(rows[key]))
+    return rows.join(F.broadcast(words), (word == words["number"]) & (words["bits"].bitwiseAND(mask) == mask), how)
 
 
 def _word_and_mask(digest: Column) -> tuple[Column, Column]:

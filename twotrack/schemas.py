@@ -33,8 +33,11 @@ CONVERSATION = "path string, seq bigint, who string, start_s double, end_s doubl
 # The columns of Spark's binary file source.
 AUDIO_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+_RECORDING = "path string, modification_time timestamp, length bigint, line_id bigint, content binary"
+
 TABLES = {
-    "recordings": "path string, modification_time timestamp, length bigint, line_id bigint, content binary",
+    "recordings": _RECORDING,
+    "coded_recordings": _RECORDING,
     "pcm_buffers": (
         "buffer_id bigint, call_id bigint, who string, offset_ms bigint, sample_rate int, "
         "received_at timestamp, pcm binary"

@@ -13,7 +13,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that change how jobs run but never what they return. The sources put them in place.
+# Settings that change how jobs run but never what they return.
 TUNING_DEFAULTS = {
     # Spark counts each file as 4 MB more than it is, and so would start a task for every 30 short recordings.
     "spark.sql.files.openCostInBytes": str(256 << 10),
@@ -27,13 +27,15 @@ TUNING_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with ``STARTUP_SETTINGS``, which ``settings`` may extend or override."""
+    """Get a session with ``STARTUP_SETTINGS``, which ``settings`` may extend or override, and ``tune`` it."""
     builder = SparkSession.builder.appName("twotrack").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark)
+    return spark
 
 
 def tune(spark: SparkSession) -> None:
-    """Give the session those of ``TUNING_DEFAULTS`` that it hasn't set itself.
+    """Give the session those of ``TUNING_DEFAULTS`` that it hasn't set itself. Call this on a session made elsewhere.
 
     Paths are also looked up in as many tasks as can run at once, where Spark would start one for each subfolder
     and, on a stream, for each new file.

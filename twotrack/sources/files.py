@@ -4,16 +4,17 @@ Unlike Spark's file source, these functions also see empty and hidden files.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.functions.arrow import batch_udf, map_rows
-from twotrack.functions.files import file_sha256, located_in, save_file
+from twotrack.functions.arrow import map_rows
+from twotrack.functions.files import copy_file, file_sha256, located_in, save_file
 from twotrack.functions.paths import stays_inside
-from twotrack.runtime import spread
+from twotrack.runtime import spread, task_count
 
 # Levels of a tree whose folders are dealt out to tasks. Below them, each task walks its folders to the bottom.
 _SHARED_LEVELS = 2
@@ -39,11 +40,11 @@ def require_usable_names(files: DataFrame) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``name`` and the ``length`` of every file below ``folder``, dealt out evenly over tasks."""
+    """The relative ``name``, ``length`` and ``modification_time`` of every file below ``folder``, dealt out evenly."""
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("name"), F.lit(None).cast("long").alias("length"))
     for level in range(_SHARED_LEVELS + 1):
         entries = spread(_open_folders(entries, folder, to_the_bottom=level == _SHARED_LEVELS), "name")
-    return entries
+    return entries.select("name", "length", F.timestamp_millis("modified_ms").alias("modification_time"))
 
 
 def _open_folders(entries: DataFrame, root: str, to_the_bottom: bool) -> DataFrame:
@@ -53,7 +54,7 @@ def _open_folders(entries: DataFrame, root: str, to_the_bottom: bool) -> DataFra
         for child in storage.children(storage.join(root, prefix)):
             name = prefix + child.base_name
             if child.is_file:
-                yield {"name": name, "length": child.size}
+                yield {"name": name, "length": child.size, "modified_ms": child.mtime_ns // 1_000_000}
             elif child.type == fs.FileType.Directory:
                 yield from contents(name + "/") if to_the_bottom else [{"name": name + "/"}]
 
@@ -61,24 +62,23 @@ def _open_folders(entries: DataFrame, root: str, to_the_bottom: bool) -> DataFra
         for entry in rows:
             yield from contents(entry["name"]) if entry["length"] is None else [entry]
 
-    return map_rows(entries, list_folders, "name string, length bigint")
+    return map_rows(entries, list_folders, "name string, length bigint, modified_ms bigint")
 
 
 def checksum_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``list_files`` with the ``sha256`` of each file as it is stored."""
-    return list_files(spark, folder).withColumn("sha256", file_sha256(located_in(folder, "name")))
+    """The ``name``, ``length`` and ``sha256`` of each file below ``folder`` as it is stored."""
+    return list_files(spark, folder).select("name", "length", file_sha256(located_in(folder, "name")).alias("sha256"))
 
 
 def copy_tree(spark: SparkSession, source: str, target: str) -> int:
     """Copy the files below ``source`` that ``target`` lacks or holds in an older state, and count them."""
     with storage.publishing(target) as publisher:
+        copied = list_files(spark, source).select(copy_file(source, publisher, "name").alias("copy"))
+        return copied.agg(F.count_if("copy.is_new")).first()[0]
 
-        def copy_file(name: str) -> bool:
-            original, copy = (storage.info(storage.join(folder, name)) for folder in (source, target))
-            if copy.is_file and copy.size == original.size and copy.mtime_ns >= original.mtime_ns:
-                return False
-            publisher.copy(storage.join(source, name), name)
-            return True
 
-        copied = batch_udf(copy_file, "boolean").asNondeterministic()("name").alias("copied")
-        return list_files(spark, source).select(copied).agg(F.count_if("copied")).first()[0]
+def deal_out(files: DataFrame, files_per_task: int) -> DataFrame:
+    """Divide a list of files by ``path`` into tasks that each get about so many at most. The list is read twice."""
+    if files_per_task < 1:
+        raise ValueError("A task needs at least one file.")
+    return files.repartition(max(task_count(files.sparkSession), ceil(files.count() / files_per_task)), "path")

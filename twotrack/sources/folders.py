@@ -1,12 +1,15 @@
 """Folders of audio files as tables and streams."""
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.functions.paths import rebase
+from twotrack.functions.files import located_in
+from twotrack.functions.paths import file_name, rebase
 from twotrack.schemas import AUDIO_FILE
-from twotrack.session import tune
+from twotrack.sources.files import list_files
 
 # By default a file stream ignores files that are a week older than the newest it has seen. Archives get copied
 # in with their original times, so no age may count as too old.
@@ -18,7 +21,6 @@ def scan_audio(spark: SparkSession, folder: str, pattern: str = "*.wav") -> Data
 
     The pattern is case-sensitive. Empty files and names that start with ``_`` or ``.`` are not seen.
     """
-    tune(spark)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.withColumnRenamed("modificationTime", "modification_time")
 
@@ -28,6 +30,15 @@ def list_audio(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return scan_audio(spark, folder, pattern).drop("content")
 
 
+def list_audio_on_executors(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``list_audio`` for trees with more files than Spark's index holds. The pattern knows ``*``, ``?`` and ``[]``."""
+    if not storage.exists(folder):
+        raise FileNotFoundError(folder)
+    is_seen = (F.col("length") > 0) & ~F.col("name").rlike(r"(\A|/)[_.]")
+    files = list_files(spark, folder).where(is_seen & file_name("name").rlike(rf"\A{fnmatch.translate(pattern)}"))
+    return files.select(located_in(storage.qualified(folder), "name").alias("path"), "modification_time", "length")
+
+
 def count_recordings(spark: SparkSession, folder: str, pattern: str = "*.wav") -> DataFrame:
     """One row with ``n_files``, the number of files that a transcription run would take."""
     return list_audio(spark, folder, pattern).agg(F.count("*").alias("n_files"))
@@ -35,7 +46,6 @@ def count_recordings(spark: SparkSession, folder: str, pattern: str = "*.wav") -
 
 def watch_audio(spark: SparkSession, folder: str, pattern: str = "*.wav", files_per_batch: int = 100_000) -> DataFrame:
     """The rows of ``scan_audio`` as a stream that delivers each file once, when it arrives."""
-    tune(spark)
     files = spark.readStream.format("binaryFile").load(
         folder,
         schema=AUDIO_FILE,

@@ -8,25 +8,23 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from twotrack import storage
 from twotrack.runtime import spread, writer_for
 from twotrack.schemas import TABLES
-from twotrack.session import tune
 
-# What the folder of a table holds: markers, logs and checksums, data files, and partitions.
-_TABLE_ENTRY = re.compile(r"[_.]|part-|.*\.parquet$|\w+=")
+# What the folder of a table holds: markers, logs and checksums, data files, and partitions of the same.
+_TABLE_ENTRY = re.compile(r"(?!.*\.wav$)([_.]|part-\d{5}|.*\.parquet$)", re.IGNORECASE)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the call tables, ``NAME.parquet`` in ``data_dir``, with its declared schema."""
-    tune(spark)
     return spark.read.schema(TABLES[name]).parquet(storage.join(data_dir, f"{name}.parquet"))
 
 
-def load_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recordings table, ready for work that is heavy per row.
+def load_recordings(spark: SparkSession, data_dir: str, name: str = "recordings") -> DataFrame:
+    """A table of recordings, ready for work that is heavy per row.
 
     Audio that compresses into a few splits would leave most cores idle, so it is dealt out. A table that is
     large enough to fill the cluster is never shuffled.
     """
-    recordings = load_table(spark, data_dir, "recordings")
+    recordings = load_table(spark, data_dir, name)
     too_few_splits = 2 * recordings.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     return spread(recordings, "path") if too_few_splits else recordings
 
@@ -63,8 +61,13 @@ def route_rows(rows: DataFrame, destination: Column, location: str) -> DataFrame
 
 def _replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that replaces a table. It refuses any other location, such as a mistyped folder of recordings."""
-    entries = [storage.info(location)] if storage.is_file(location) else storage.children(location)
-    for entry in entries:
-        if not _TABLE_ENTRY.match(entry.base_name):
-            raise ValueError(f"Not replacing {location}: {entry.base_name!r} is no part of a table.")
+    _require_table(location)
     return writer_for(rows).mode("overwrite").options(overwriteSchema=True, partitionOverwriteMode="static")
+
+
+def _require_table(location: str) -> None:
+    for entry in [storage.info(location)] if storage.is_file(location) else storage.children(location):
+        if "=" in entry.base_name and not entry.is_file:
+            _require_table(storage.join(location, entry.base_name))
+        elif not _TABLE_ENTRY.match(entry.base_name):
+            raise ValueError(f"Not replacing {location}: {entry.base_name!r} is no part of a table.")

@@ -98,10 +98,24 @@ def read_bytes(location: str) -> bytes:
         return file.read()
 
 
-def sha256(location: str) -> str:
-    """The digest of a file, which is read in pieces."""
+@contextmanager
+def local_path(location: str) -> Iterator[str]:
+    """A plain path to a file, for libraries that take nothing else. A remote file is held in memory meanwhile."""
+    system, path = _resolve(location)
+    if system.type_name == "local":
+        yield path
+        return
+    with open_file(location) as remote, open(os.memfd_create("download"), "wb") as copy:
+        shutil.copyfileobj(remote, copy, _BUFFER_BYTES)
+        copy.flush()
+        yield f"/dev/fd/{copy.fileno()}"
+
+
+def sha256(location: str, skip: int = 0) -> str:
+    """The digest of a file after its first ``skip`` bytes. The file is read in pieces."""
     digest = hashlib.sha256()
     with open_file(location) as file:
+        file.seek(skip)
         while piece := file.read(_BUFFER_BYTES):
             digest.update(piece)
     return digest.hexdigest()
@@ -172,3 +186,17 @@ def temporary_folder(parent: str, prefix: str) -> Iterator[str]:
     finally:
         with suppress(OSError):
             system.delete_dir(path)
+
+
+@contextmanager
+def provisional_folder(folder: str, seal: str) -> Iterator[str]:
+    """An unused location for the context to fill. What it writes there is removed again unless it includes ``seal``."""
+    if exists(folder):
+        raise FileExistsError(folder)
+    try:
+        yield folder
+    finally:
+        if not is_file(join(folder, seal)):
+            system, path = _resolve(folder)
+            with suppress(OSError):
+                system.delete_dir(path)
