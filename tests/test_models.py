@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from twotrack import storage
 from twotrack.functions.speech import recognise
-from twotrack.models import PretrainedModel, StoredModel, ToneModel, as_model, recogniser, save_model
+from twotrack.models import PretrainedModel, StoredModel, ToneModel, as_model, base, recogniser, save_model
+from twotrack.models.registry import models_by_size, pretrained_model
+from twotrack.sources.tables import load_table
 
 
 @pytest.fixture
@@ -25,7 +28,7 @@ def loads(monkeypatch) -> list[tuple[str, str]]:
 
     monkeypatch.setitem(sys.modules, "whisper", SimpleNamespace(load_model=load_model))
     monkeypatch.setitem(sys.modules, "torch", SimpleNamespace(cuda=SimpleNamespace(is_available=lambda: True)))
-    recogniser.cache_clear()
+    base._loaded.cache_clear()
     return loaded
 
 
@@ -45,6 +48,27 @@ def test_the_device_follows_the_task_and_the_machine(loads, monkeypatch):
     assert [device for _, device in loads] == ["cuda:3", "mps", "cpu"]
 
 
+def test_a_task_on_another_gpu_gets_its_own_copy(loads, monkeypatch):
+    gpu = SimpleNamespace()
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(resources=lambda: {"gpu": gpu}))
+    for gpu.addresses in (["0"], ["0"], ["1"]):
+        recogniser(PretrainedModel())
+    assert [device for _, device in loads] == ["cuda:0", "cuda:1"]
+
+
+def test_remote_weights_reach_the_loader_as_a_file_and_new_ones_are_loaded_anew(loads, tmp_path):
+    sys.modules["whisper"].load_model = lambda name, device: SimpleNamespace(transcribe=Path(name).read_bytes())
+    for weights in (b"first", b"second"):
+        storage.write_bytes(f"{tmp_path}/tuned.pt", weights)
+        stored = save_model(PretrainedModel(weights=f"{tmp_path}/tuned.pt"), "mock:///models/speech")
+        assert recogniser(as_model(stored)).transcribe == weights
+
+
+def test_registered_sizes_are_honoured(spark, awkward_dir):
+    models = models_by_size(load_table(spark, awkward_dir, "model_versions"), pretrained_model)
+    assert len(models) > 1 and all(model == PretrainedModel(size) for size, model in models.items())
+
+
 def test_missing_libraries_and_unknown_sizes_are_errors(monkeypatch):
     monkeypatch.setitem(sys.modules, "torch", None)
     monkeypatch.setitem(sys.modules, "mlflow.artifacts", None)

@@ -33,14 +33,14 @@ def recognise(model: SpeechModel, samples: np.ndarray, sample_rate: int) -> dict
 def _recognise_file(
     source: wav.Source, model: SpeechModel, channels: Sequence[str], strict: bool, any_format: bool
 ) -> dict:
-    started_at = datetime.now(UTC)
+    started_at, codec = datetime.now(UTC), None
     try:
         codec, audio = codecs.decode_any(source) if any_format else ("pcm", wav.read(source))
         chosen = [audio.channel(name) for name in channels]
     except wav.AudioError as error:
         if strict:
             raise
-        return {"status": error.status, "error": str(error), "started_at": started_at}
+        return {"status": error.status, "error": str(error), "started_at": started_at, "codec": codec}
     return {
         "status": "ok",
         "started_at": started_at,
@@ -100,8 +100,10 @@ def register_sql_functions(
     ``transcribe_udf`` hears the mix, and ``transcribe_left`` and ``transcribe_right`` one channel.
     ``transcribe_lr`` returns both channels as a pair, left first, and so does ``transcribe_from_model`` with the
     ``stored`` model, if one is given. Audio without the channel gives null, or fails the statement if ``strict``.
+
+    The functions outlast statements, so each task looks up what a stored model's URI holds by then. Pass
+    ``stored.pinned()`` to keep one version instead.
     """
-    model = as_model(model)
     functions = {
         "transcribe_udf": (model, ["mix"]),
         "transcribe_left": (model, ["left"]),
@@ -109,17 +111,20 @@ def register_sql_functions(
         "transcribe_lr": (model, SIDES),
     }
     if stored is not None:
-        stored.resolve()
         functions["transcribe_from_model"] = (stored, SIDES)
     for name, (listener, channels) in functions.items():
         spark.udf.register(name, _json_udf(listener, channels, strict, any_format))
 
 
 def _json_udf(model: SpeechModel, channels: Sequence[str], strict: bool, any_format: bool) -> Callable[..., Column]:
-    single = len(channels) == 1
+    single, of_task = len(channels) == 1, []
+    # An unknown size or URI should fail here rather than in the first statement.
+    as_model(model)
 
     def transcribe_to_json(source: wav.Source) -> str | list[str] | None:
-        outcome = _recognise_file(source, model, channels, strict, any_format)
+        if not of_task:
+            of_task.append(as_model(model))
+        outcome = _recognise_file(source, of_task[0], channels, strict, any_format)
         if outcome["status"] != "ok":
             return None
         documents = [json.dumps(transcript) for transcript in outcome["transcription"]]

@@ -1,8 +1,8 @@
 """Speech models. A model is a small description that travels with the tasks; each worker loads it once."""
 
 from twotrack.models.base import Recogniser, SpeechModel, recogniser
-from twotrack.models.pretrained import MODEL_SIZES, PretrainedModel, as_model
-from twotrack.models.stored import StoredModel, save_model
+from twotrack.models.pretrained import MODEL_SIZES, PretrainedModel
+from twotrack.models.stored import StoredModel, as_model, model_digest, save_model
 from twotrack.models.tones import TONES, ToneModel
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "StoredModel",
     "ToneModel",
     "as_model",
+    "model_digest",
     "recogniser",
     "save_model",
 ]

@@ -5,6 +5,7 @@ from functools import lru_cache
 from typing import NamedTuple, Protocol
 
 import numpy as np
+from pyspark import TaskContext
 
 
 class Recogniser(NamedTuple):
@@ -21,7 +22,18 @@ class SpeechModel(Protocol):
         """Do the expensive setup. This runs on the workers."""
 
 
-@lru_cache(maxsize=2)
 def recogniser(model: SpeechModel) -> Recogniser:
-    """Load a model once per worker process rather than once per task or file."""
+    """Load a model once per worker process, and again only for a task that Spark gives another GPU."""
+    return _loaded(model, assigned_gpu())
+
+
+def assigned_gpu() -> str | None:
+    """The address of the GPU that Spark gave the running task, if any."""
+    task = TaskContext.get()
+    assigned = task.resources().get("gpu") if task else None
+    return assigned.addresses[0] if assigned else None
+
+
+@lru_cache(maxsize=2)
+def _loaded(model: SpeechModel, gpu: str | None) -> Recogniser:
     return model.load()

@@ -1,11 +1,11 @@
 """Recognition of human speech with a pretrained open-source model. Needs the ``speech`` extra on executors."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark import TaskContext
-
+from twotrack import storage
 from twotrack.audio.signal import MODEL_RATE
-from twotrack.models.base import Recogniser, SpeechModel
+from twotrack.models.base import Recogniser, assigned_gpu
 
 # The published sizes of the model, from the fastest to the most accurate.
 MODEL_SIZES = ("tiny", "base", "small", "medium", "large", "large-v2")
@@ -16,7 +16,7 @@ class PretrainedModel:
     """A published model, which also detects the language.
 
     ``device`` defaults to the GPU that Spark gave the task, then to any GPU, then to the CPU. ``weights`` is a
-    mounted checkpoint file to load in place of downloading the published one.
+    checkpoint file on any shared storage, to load in place of downloading the published one.
     """
 
     size: str = "base"
@@ -36,16 +36,7 @@ class PretrainedModel:
             raise ImportError(
                 f"Human speech needs the module {error.name!r} on every executor: install twotrack[speech]."
             ) from error
-        device = self.device or (_task_gpu() if torch.cuda.is_available() else "cpu")
-        return Recogniser(MODEL_RATE, whisper.load_model(self.weights or self.size, device=device).transcribe)
-
-
-def _task_gpu() -> str:
-    task = TaskContext.get()
-    assigned = task.resources().get("gpu") if task else None
-    return f"cuda:{assigned.addresses[0]}" if assigned else "cuda"
-
-
-def as_model(model: SpeechModel | str) -> SpeechModel:
-    """Let a plain size name stand for the pretrained model of that size."""
-    return PretrainedModel(model) if isinstance(model, str) else model
+        gpu = "cuda" if assigned_gpu() is None else f"cuda:{assigned_gpu()}"
+        device = self.device or (gpu if torch.cuda.is_available() else "cpu")
+        with storage.local_path(self.weights) if self.weights else nullcontext(self.size) as checkpoint:
+            return Recogniser(MODEL_RATE, whisper.load_model(checkpoint, device=device).transcribe)

@@ -1,32 +1,43 @@
 """Choosing models from a ``model_versions`` table, in which failed runs are registered too."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twotrack.models.pretrained import MODEL_SIZES
+from twotrack.models.pretrained import MODEL_SIZES, PretrainedModel
 from twotrack.models.stored import StoredModel, save_model
 from twotrack.models.tones import ToneModel
 from twotrack.operators.groups import newest
 
 _VERSION = ("model_version", "model_uri")
 
+# Makes the model that a row of the table stands for.
+ModelFactory = Callable[[Row], PretrainedModel | ToneModel]
+
+
+def pretrained_model(version: Row) -> PretrainedModel:
+    """The published model of the registered size."""
+    return PretrainedModel(version["model_size"])
+
+
+def tone_model(version: Row) -> ToneModel:
+    """The recogniser of tone speech with the registered threshold and language."""
+    return ToneModel(version["threshold"], "und" if version["lang"] is None else version["lang"])
+
 
-def store_latest_model(model_versions: DataFrame, store: str) -> StoredModel | None:
+def store_latest_model(model_versions: DataFrame, store: str, make: ModelFactory) -> StoredModel | None:
     """Save the newest finished version in ``store`` under its URI. None if no run has finished."""
     latest = _finished(model_versions).orderBy(*map(F.desc, _VERSION)).first()
-    return None if latest is None else save_model(_model(latest), latest["model_uri"], store)
+    return None if latest is None else save_model(make(latest), latest["model_uri"], store)
 
 
-def models_by_size(model_versions: DataFrame) -> dict[str, ToneModel]:
+def models_by_size(model_versions: DataFrame, make: ModelFactory) -> dict[str, PretrainedModel | ToneModel]:
     """The newest finished model of each size, from the smallest size to the largest."""
     known = _finished(model_versions).where(F.col("model_size").isin(*MODEL_SIZES))
-    latest = {row["model_size"]: _model(row) for row in newest(known, ["model_size"], _VERSION).collect()}
+    latest = {row["model_size"]: make(row) for row in newest(known, ["model_size"], _VERSION).collect()}
     return {size: latest[size] for size in MODEL_SIZES if size in latest}
 
 
 def _finished(model_versions: DataFrame) -> DataFrame:
     return model_versions.where(F.col("run_status") == "FINISHED")
-
-
-def _model(version: Row) -> ToneModel:
-    return ToneModel(version["threshold"], "und" if version["lang"] is None else version["lang"])

@@ -1,17 +1,18 @@
 """Models saved as artifacts, so that a job names its model by URI and every run of it gets the same one."""
 
+import hashlib
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 from urllib.parse import quote
 
 from twotrack import storage
-from twotrack.models.base import Recogniser
+from twotrack.models.base import Recogniser, SpeechModel
 from twotrack.models.pretrained import PretrainedModel
 from twotrack.models.tones import ToneModel
 
 _KINDS = {kind.__name__: kind for kind in (PretrainedModel, ToneModel)}
 _DESCRIPTION = "model.json"
-_WEIGHTS = "weights.pt"
 _REGISTRY_SCHEMES = ("runs:", "models:")
 
 
@@ -20,11 +21,13 @@ class StoredModel:
     """The artifact that ``uri`` resolves to.
 
     With a ``store`` folder, the URI is any name under which a model was saved there. Without one it is the
-    artifact's own folder, or a ``runs:`` or ``models:`` URI of such a folder in an MLflow registry.
+    artifact's own folder, or a ``runs:`` or ``models:`` URI of such a folder in an MLflow registry. Jobs work
+    with a ``pinned`` copy, which holds the ``description`` that the artifact had when the job began.
     """
 
     uri: str
     store: str | None = None
+    description: str | None = None
 
     @property
     def folder(self) -> str:
@@ -33,14 +36,19 @@ class StoredModel:
             return storage.join(self.store, f"uri={quote(self.uri, safe='')}")
         return _download(self.uri) if self.uri.startswith(_REGISTRY_SCHEMES) else self.uri
 
-    def resolve(self) -> PretrainedModel | ToneModel:
-        """Read the artifact. An unknown URI raises ``LookupError``; there is never a fallback model."""
-        folder = self.folder
-        if not storage.is_file(storage.join(folder, _DESCRIPTION)):
+    def pinned(self) -> Self:
+        """This model as it is stored now. An unknown URI raises ``LookupError``; there is never a fallback model."""
+        if self.description is not None:
+            return self
+        if not storage.is_file(location := storage.join(self.folder, _DESCRIPTION)):
             raise LookupError(f"No model is stored under {self.uri!r}.")
-        settings = json.loads(storage.read_bytes(storage.join(folder, _DESCRIPTION)))
+        return replace(self, description=storage.read_bytes(location).decode())
+
+    def resolve(self) -> PretrainedModel | ToneModel:
+        """The model that the artifact describes."""
+        settings = json.loads(self.pinned().description)
         if settings.get("weights"):
-            settings["weights"] = storage.join(folder, settings["weights"])
+            settings["weights"] = storage.join(self.folder, settings["weights"])
         return _KINDS[settings.pop("kind")](**settings)
 
     def load(self) -> Recogniser:
@@ -54,12 +62,26 @@ def save_model(model: PretrainedModel | ToneModel, uri: str, store: str | None =
     settings = {"kind": type(model).__name__, **asdict(model)}
     with storage.publishing(stored.folder) as artifact:
         if weights := settings.get("weights"):
-            artifact.copy(weights, _WEIGHTS)
-            settings["weights"] = _WEIGHTS
+            # Named by their digest, new weights change the description and leave those of running jobs alone.
+            settings["weights"] = f"weights-{storage.sha256(weights)}.pt"
+            artifact.copy(weights, settings["weights"])
         artifact.write(_DESCRIPTION, json.dumps(settings).encode())
     return stored
 
 
+def as_model(model: SpeechModel | str) -> SpeechModel:
+    """The model for a job to use: a plain size stands for the pretrained model, and a stored one is pinned."""
+    if isinstance(model, str):
+        return PretrainedModel(model)
+    return model.pinned() if isinstance(model, StoredModel) else model
+
+
+def model_digest(model: SpeechModel | str) -> str:
+    """A SHA-256 that changes with the model's kind, settings or stored weights."""
+    model = as_model(model)
+    return hashlib.sha256((model.description if isinstance(model, StoredModel) else repr(model)).encode()).hexdigest()
+
+
 def _download(uri: str) -> str:
     try:
         from mlflow.artifacts import download_artifacts
