@@ -99,6 +99,9 @@ def test_themes_follow_the_topics_that_they_never_saw(spark, sample_dir):
     data_dir = sample_dir("sf0.1")
     log, rows = logged(data_dir), learning.discover_call_themes(spark, data_dir).collect()
     assert sorted(row.path for row in rows) == sorted({row["path"] for row in plain.table(data_dir, "call_segments")})
+    segments = plain.table(data_dir, "call_segments")
+    with_words = {row["path"] for row in segments if plain.words((row["trans"] or {}).get("text"))}
+    assert {row.path for row in rows if row.theme_id is not None} == with_words
     topics, sizes = defaultdict(Counter), Counter(row.theme_id for row in rows)
     for row in rows:
         assert row.theme_id is None or (row.n_calls == sizes[row.theme_id] and row.theme_words)

@@ -1,114 +1,94 @@
 """Grouping calls by what they are about, without labels.
 
 Left alone, clustering an archive in several languages finds the languages. So words are weighed within their own
-language, and every language starts with its own themes. MLlib's k-means can't be given such starting points.
+language, and every language has its own themes. Words and centres are tables, so no vocabulary has to fit anywhere.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twotrack.functions.arrow import batch_udf, map_rows
 from twotrack.functions.text import words
-from twotrack.operators.groups import join_null_safe, top_per_group
-from twotrack.runtime import materialize
+from twotrack.operators.groups import top_per_group
+from twotrack.runtime import Store, materialize, scratch_tables
 
-# A word in more than this share of a language's calls is everyday talk, and says nothing about the theme.
+# A word in more than this share of a language's calls is everyday talk. It counts only where a call has no others.
 _MAX_WORD_SHARE = 0.12
+_LEAST_WEIGHT = 0.001
 
 # Shares are damped as if every language had this many further calls, so that a tiny one can't make words common.
 _DAMPING_CALLS = 20
 
-# A language needs this share of all calls for themes of its own. That bounds the number of themes.
-_MIN_LANGUAGE_SHARE = 0.02
-
-
-@dataclass(frozen=True)
-class _Themes:
-    """The ``rarity`` of each word of the vocabulary, and its weight in each theme's unit-length centre."""
-
-    rarity: np.ndarray
-    centres: np.ndarray
-
-    def vector(self, word_ids: list[int]) -> np.ndarray:
-        weights = self.rarity[word_ids]
-        return weights / np.linalg.norm(weights)
-
-    def nearest(self, word_ids: list[int]) -> int:
-        return int(np.argmax(self.rarity[word_ids] @ self.centres[word_ids]))
+_THEME = ["lang", "slot"]
 
 
-def discover_themes(
-    archive: DataFrame, per_language: int = 8, vocabulary_size: int = 4096, iterations: int = 6, name_length: int = 5
-) -> DataFrame:
+def discover_themes(archive: DataFrame, per_language: int = 8, iterations: int = 6, name_length: int = 5) -> DataFrame:
     """Cluster calls by the words that they hold with spherical k-means, and name each theme by its heaviest words.
 
     Returns every call's ``path`` with its ``theme_id``, the theme's ``n_calls`` and its ``theme_words``. These are
-    null for a call without any word of the vocabulary.
+    null only for a call without words. A call belongs to the language of most of its words, however rare that is.
     """
-    calls = materialize(archive.groupBy("path").agg(F.mode("lang", deterministic=True).alias("lang")), "calls")
-    occurrences = archive.select("path", "lang", F.explode(words("trans.text")).alias("word"))
-    spoken = materialize(occurrences.distinct(), "call-words")
-    vocabulary = materialize(_vocabulary(archive, spoken, vocabulary_size), "vocabulary")
-    by_call = spoken.join(vocabulary, "word").groupBy("path")
-    bags = materialize(by_call.agg(F.sort_array(F.collect_set("word_id")).alias("word_ids")), "word-bags")
-
-    entries = sorted(vocabulary.select("word_id", "word", "rarity").collect())
-    themes = _first_themes(np.array([entry.rarity for entry in entries]), _seeds(bags, calls, per_language))
-    for _ in range(iterations if entries else 0):
-        themes = _recentre(bags, themes)
-
-    heaviest = (np.argsort(-centre, kind="stable")[: np.count_nonzero(centre)] for centre in themes.centres.T)
-    names = [" ".join(entries[word_id].word for word_id in word_ids[:name_length]) for word_ids in heaviest]
-    nearest = batch_udf(themes.nearest, "int")
-    members = materialize(bags.select("path", nearest("word_ids").alias("theme_id")), "members")
-    sizes = members.groupBy("theme_id").agg(F.count("*").alias("n_calls"))
-    described = sizes.withColumn("theme_words", F.get(F.lit(names).cast("array<string>"), "theme_id"))
-    themed = members.join(materialize(described, "themes"), "theme_id")
-    return calls.join(themed, "path", "left").select("path", "theme_id", "n_calls", "theme_words")
-
-
-def _vocabulary(archive: DataFrame, spoken: DataFrame, size: int) -> DataFrame:
-    """The ``size`` most widespread words that are everyday talk in no language, with ``word_id`` and ``rarity``."""
-    languages = archive.groupBy("lang").agg((F.count_distinct("path") + _DAMPING_CALLS).alias("n_calls"))
-    counts = join_null_safe(spoken.groupBy("lang", "word").count(), languages, ["lang"])
+    slots = range(per_language)
+    spoken = archive.select(
+        "path", F.coalesce("lang", F.lit("")).alias("lang"), F.explode_outer(words("trans.text")).alias("word")
+    )
+    with scratch_tables(archive.sparkSession, "themes") as store:
+        spoken = store(spoken.distinct())
+        vectors = store(_unit_vectors(spoken.where("word IS NOT NULL"), store))
+        assigned = _seeds(vectors, per_language)
+        for _ in range(iterations + 1):
+            sums = F.array(*(F.sum(F.when(F.col("slot") == slot, F.col("weight")).otherwise(0)) for slot in slots))
+            assigned = _nearest(vectors, store(assigned.groupBy("lang", "word").agg(sums.alias("centres"))), slots)
+        assigned = store(assigned)
+        members = assigned.where("is_first").join(store(_describe(assigned, name_length)), _THEME)
+        calls = spoken.select("path").distinct().join(members, "path", "left")
+        return materialize(calls.select("path", "theme_id", "n_calls", "theme_words"), "themes")
+
+
+def _unit_vectors(spoken: DataFrame, store: Store) -> DataFrame:
+    """The ``weight`` of each word of each call, with the call's ``lang``. One row per call ``is_first``."""
+    languages = spoken.groupBy("lang").agg((F.count_distinct("path") + _DAMPING_CALLS).alias("n_calls"))
+    counts = spoken.groupBy("lang", "word").count().join(languages, "lang")
     share = F.max(F.col("count") / F.col("n_calls"))
-    candidates = counts.groupBy("word").agg(share.alias("share"), F.sum("count").alias("count"))
-    chosen = candidates.where(F.col("share") <= _MAX_WORD_SHARE).orderBy(F.desc("count"), "word").limit(size)
-    word_id = F.row_number().over(Window.orderBy("word")) - 1
-    return chosen.select(word_id.alias("word_id"), "word", (-F.log("share")).alias("rarity"))
-
-
-def _seeds(bags: DataFrame, calls: DataFrame, per_language: int) -> list[list[int]]:
-    """The words of a few calls, drawn by a hash of their paths, of each sizeable language."""
-    known = bags.join(calls, "path")
-    sizeable = known.groupBy("lang").count().where(F.col("count") >= _MIN_LANGUAGE_SHARE * bags.count())
-    drawn = top_per_group(known, ["lang"], [F.xxhash64("path"), "path"], per_language)
-    return sorted(row.word_ids for row in join_null_safe(drawn, sizeable, ["lang"], "left_semi").collect())
-
-
-def _first_themes(rarity: np.ndarray, seeds: list[list[int]]) -> _Themes:
-    themes = _Themes(rarity, np.zeros((len(rarity), max(len(seeds), 1)), np.float32))
-    for theme_id, word_ids in enumerate(seeds):
-        themes.centres[word_ids, theme_id] = themes.vector(word_ids)
-    return themes
-
-
-def _recentre(bags: DataFrame, themes: _Themes) -> _Themes:
-    """Move each centre to the mean of the calls nearest to it. Only sums per word and theme are shuffled."""
-
-    def add_up(calls: Iterator[dict]) -> Iterator[dict]:
-        sums = np.zeros(themes.centres.shape)
-        for call in calls:
-            sums[call["word_ids"], themes.nearest(call["word_ids"])] += themes.vector(call["word_ids"])
-        return ({"cell": cell, "weight": sums.flat[cell]} for cell in np.flatnonzero(sums).tolist())
-
-    partial_sums = map_rows(bags.select("word_ids"), add_up, "cell long, weight double")
-    cells, weights = partial_sums.groupBy("cell").agg(F.sum("weight")).toArrow().columns
-    centres = np.zeros_like(themes.centres)
-    centres.flat[cells.to_numpy()] = weights.to_numpy()
-    lengths = np.linalg.norm(centres, axis=0)
-    return replace(themes, centres=centres / np.where(lengths > 0, lengths, 1))
+    # A word of a single call says nothing about which calls belong together.
+    telling = F.when(share <= _MAX_WORD_SHARE, -F.log(share) * (1 - 1 / F.sum("count")) ** 2)
+    rarity = F.greatest(telling, F.lit(_LEAST_WEIGHT)).alias("rarity")
+    weighted = spoken.join(store(counts.groupBy("word").agg(rarity)), "word")
+    call = Window.partitionBy("path")
+    language = F.coalesce(F.mode(F.nullif("lang", F.lit("")), deterministic=True).over(call), F.lit(""))
+    distinct = weighted.withColumn("lang", language).distinct()
+    return distinct.select(
+        "path",
+        "lang",
+        "word",
+        (F.col("rarity") / F.sqrt(F.sum(F.col("rarity") ** 2).over(call))).alias("weight"),
+        (F.col("word") == F.min("word").over(call)).alias("is_first"),
+    )
+
+
+def _seeds(vectors: DataFrame, per_language: int) -> DataFrame:
+    """The vectors of a few calls of each language, drawn by a hash of their paths, each in a ``slot`` of its own."""
+    drawn = top_per_group(vectors.where("is_first"), ["lang"], [F.xxhash64("path"), "path"], per_language)
+    return vectors.join(drawn.select("path", (F.col("place") - 1).alias("slot")), "path")
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame, slots: range) -> DataFrame:
+    """The vectors with the ``slot`` of the nearest centre of their language, or the first slot on a tie."""
+    centre, call = F.col("centres"), Window.partitionBy("path")
+    lengths = F.array(*(F.sqrt(F.sum(centre[slot] ** 2)) for slot in slots)).alias("lengths")
+
+    def closeness(slot: int) -> Column:
+        cosine = F.try_divide(F.sum(F.col("weight") * centre[slot]).over(call), F.col("lengths")[slot])
+        return F.round(F.zeroifnull(cosine), 9)
+
+    joined = vectors.join(centres, ["lang", "word"], "left").join(centres.groupBy("lang").agg(lengths), "lang")
+    scored = joined.withColumn("closeness", F.array(*map(closeness, slots)))
+    return scored.select(*vectors.columns, (F.array_position("closeness", F.array_max("closeness")) - 1).alias("slot"))
+
+
+def _describe(assigned: DataFrame, name_length: int) -> DataFrame:
+    """The number, size and name of each theme."""
+    totals = assigned.groupBy(*_THEME, "word").agg(F.round(F.sum("weight"), 9).alias("weight"))
+    heaviest = top_per_group(totals, _THEME, [F.desc("weight"), "word"], name_length).groupBy(*_THEME)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("theme_words")
+    themes = heaviest.agg(name).join(assigned.groupBy(*_THEME).agg(F.count_if("is_first").alias("n_calls")), _THEME)
+    return themes.withColumn("theme_id", F.row_number().over(Window.orderBy(*_THEME)) - 1)
