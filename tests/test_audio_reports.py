@@ -8,10 +8,8 @@ import pytest
 
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
-from twotrack.operators.groups import MAX_GROUP_ROWS
 from twotrack.operators.levels import split_levels
 from twotrack.queries import audio
-from twotrack.runtime import session_settings
 
 
 def rms(samples: np.ndarray) -> float | None:
@@ -169,8 +167,7 @@ def test_thresholds_are_exact_on_dense_and_degenerate_levels(spark):
     assert_rows(split_levels(blocks), [(line, *two_classes(values)) for line, values in lines.items()])
 
 
-@pytest.mark.parametrize("max_group_rows", ["1000", "2"])
-def test_assemble_live_calls(spark, data_dir, max_group_rows):
+def test_assemble_live_calls(spark, data_dir):
     calls, expected = defaultdict(list), []
     for row in sorted(plain.valid_buffers(data_dir), key=lambda row: row["buffer_id"]):
         if len(row["samples"]):
@@ -182,5 +179,4 @@ def test_assemble_live_calls(spark, data_dir, max_group_rows):
         for first, row in placed:
             sides[plain.SIDES.index(row["who"]), first : first + len(row["samples"])] = row["samples"]
         expected.append((call_id, rate, len(placed), sides.shape[1], plain.digest(*sides)))
-    with session_settings(spark, {MAX_GROUP_ROWS: max_group_rows}):
-        assert_rows(audio.assemble_live_calls(spark, data_dir), expected)
+    assert_rows(audio.assemble_live_calls(spark, data_dir), expected)

@@ -41,6 +41,12 @@ def test_copies_get_consecutive_numbers(rows):
     assert_rows(numbered, rows.select("*", plain).toArrow())
 
 
+def test_any_number_of_groups_can_be_large(spark):
+    rows = spark.range(4501).select((F.col("id") / 3).cast("int").alias("key"), F.col("id").alias("time"))
+    with session_settings(spark, {MAX_GROUP_ROWS: "2"}):
+        assert_rows(Timeline.of(rows, ["key"], ["time"]).small, [(1500, 4500)])
+
+
 def test_slices_are_even_although_the_times_are_not(spark):
     rows = spark.range(30_000).select(F.lit("hot").alias("key"), F.exp(F.col("id") / 100).alias("time"))
     with session_settings(spark, {MAX_GROUP_ROWS: "1000"}):

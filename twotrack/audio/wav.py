@@ -10,6 +10,7 @@ from twotrack.schemas import SIDES
 
 FULL_SCALE = 32768
 PCM = 1
+HEADER_BYTES = 44
 
 # Audio as a column holds it: the bytes of a file, the location of one, or null.
 Source = bytes | memoryview | str | None
@@ -173,6 +174,11 @@ def header(sample_rate: int, channels: int, frames: int) -> bytes:
     return struct.pack("<4sI4s4sI16s4sI", b"RIFF", 36 + size, b"WAVE", b"fmt ", 16, layout, b"data", size)
 
 
+def rate_in_header(written: bytes) -> int:
+    """The sample rate that ``header`` was given."""
+    return int.from_bytes(written[24:28], "little")
+
+
 def to_waveform(samples: np.ndarray) -> np.ndarray:
     """Scale 16-bit samples to [-1, 1)."""
     return np.multiply(samples, np.float32(1 / FULL_SCALE), dtype=np.float32)

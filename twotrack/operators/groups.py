@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS = "spark.twotrack.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
-_MAX_HEAVY_KEYS = 1000
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with more rows than ``spark.twotrack.maxGroupRows``, which one task shouldn't get.
-
-    Only the thousand largest are named, so the list is bounded; any other holds under a thousandth of the rows.
-    """
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """All values of ``key`` with more rows than ``spark.twotrack.maxGroupRows``, which one task shouldn't get."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    heavy = rows.groupBy(key).count().where(F.col("count") > limit)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(_MAX_HEAVY_KEYS)]
+    return rows.groupBy(key).count().where(F.col("count") > limit).select(key)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:

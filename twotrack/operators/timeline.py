@@ -78,12 +78,11 @@ class Timeline:
 
         Rows that are equal in the column ``identity``, which must be part of the order, are copies; one is kept.
         """
-        large = None
-        if heavy := heavy_keys(rows, keys[0]):
-            key = F.col(keys[0])
-            is_large = F.when(key.isNull(), None in heavy).otherwise(key.isin(heavy).eqNullSafe(True))
-            large = materialize(rows.where(is_large).distinct(), "large-groups") if identity else rows.where(is_large)
-            large, rows = _with_slices(large, order[0]), rows.where(~is_large)
+        heavy, large = heavy_keys(rows, keys[0]), None
+        if not heavy.isEmpty():
+            heavy = materialize(heavy, "heavy-keys")
+            large, rows = (join_null_safe(rows, heavy, keys[:1], how) for how in ("left_semi", "left_anti"))
+            large = _with_slices(materialize(large.distinct(), "large-groups") if identity else large, order[0])
         if identity:
             # Copies are neighbours in the order, so dropping them needs no shuffle or sort beyond the window's own.
             is_copy = F.lag(identity).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(F.col(identity))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twotrack import storage
@@ -16,16 +16,11 @@ from twotrack.operators.dialogue import dialogues, subtitle_cues
 from twotrack.runtime import materialize
 from twotrack.sources.tables import replace_table
 
-# Spark writes JSON strings of any length, but refuses to read those longer than this.
-_JSON_READER_LIMIT = 20_000_000
-
 
 def export_dialogues(archive: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` by a folder of JSON lines with one readable dialogue per call, and read it back."""
-    calls, sizes = dialogues(archive), Observation()
-    stored = replace_table(calls.observe(sizes, F.max(F.octet_length("dialog")).alias("longest")), output, "json")
-    if (sizes.get["longest"] or 0) < _JSON_READER_LIMIT:
-        return stored
+    calls = replace_table(dialogues(archive), output, "json")
+    # Spark writes JSON strings of any length, but its own reader refuses those of over 20 million characters.
     record = batch_udf(json.loads, calls.schema.simpleString())("value")
     return archive.sparkSession.read.text(output).select(record.alias("record")).select("record.*")
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.audio import wav
-from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_summary
+from twotrack.functions.arrow import batch_udf, map_rows
 from twotrack.functions.files import located_in
 from twotrack.operators.buffers import buffer_rate, valid_buffers
-from twotrack.operators.groups import heavy_keys, newest
+from twotrack.operators.groups import newest
 from twotrack.runtime import materialize, spread
 from twotrack.schemas import SIDES
 
@@ -38,22 +37,24 @@ def assemble_calls(buffers: DataFrame, output: str) -> DataFrame:
     """
     placed = _place(valid_buffers(buffers).where(F.octet_length("pcm") > 0))
     pieces = _cut_into_blocks(placed).join(materialize(_call_formats(placed), "call-formats"), ["call_id", "rate"])
-    write = _write_by_block if heavy_keys(buffers, "call_id") else _write_by_call
     with storage.publishing(output) as target:
-        written = materialize(write(pieces, target), "assembled")
-    return written.withColumn("audio", audio_summary(located_in(output, "name"))).select(
+        written = spread(materialize(_write(pieces, target), "assembled"), "call_id")
+    read_back = batch_udf(_read_back, "struct<sample_rate: int, frames: bigint, digest: string>").asNondeterministic()
+    return written.withColumn("audio", read_back(located_in(output, "name"))).select(
         "call_id", "audio.sample_rate", "n_buffers", "audio.frames", "audio.digest"
     )
 
 
-def _write_by_call(pieces: DataFrame, target: storage.Publisher) -> DataFrame:
-    """One shuffle: the task that writes a call also fills its blocks."""
-    ordered = spread(pieces, "call_id").sortWithinPartitions("call_id", "block", "buffer_id")
-    return map_rows(ordered, lambda rows: _write_calls(_fill_blocks(rows), target), _WRITTEN)
+def _read_back(location: str) -> dict:
+    """Describe a file that ``_write_calls`` wrote, without holding it in memory."""
+    with storage.open_file(location) as file:
+        rate = wav.rate_in_header(file.read(wav.HEADER_BYTES))
+        frames = (file.size() - wav.HEADER_BYTES) // _FRAME_BYTES
+    return {"sample_rate": rate, "frames": frames, "digest": storage.sha256(location, skip=wav.HEADER_BYTES)}
 
 
-def _write_by_block(pieces: DataFrame, target: storage.Publisher) -> DataFrame:
-    """For oversized calls: many tasks fill the blocks, and only finished blocks meet in the task that writes."""
+def _write(pieces: DataFrame, target: storage.Publisher) -> DataFrame:
+    """Many tasks fill the blocks of a call, and only finished blocks meet in the task that writes its file."""
     ordered = spread(pieces.distinct(), "call_id", "block").sortWithinPartitions("call_id", "block", "buffer_id")
     blocks = spread(map_rows(ordered, _fill_blocks, _FILLED), "call_id").sortWithinPartitions("call_id", "block")
     return map_rows(blocks, lambda rows: _write_calls(rows, target), _WRITTEN)
