@@ -1,18 +1,31 @@
 """The model runs no more often than it must, and plans keep the shape that lets them scale."""
 
 import re
+import uuid
+from datetime import UTC, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
 from tests.support.probes import WatchedModel
+from tests.support.sound import speak, wav_file
+from twotrack.audio import wav
 from twotrack.cli import reports
+from twotrack.models import TONES
+from twotrack.operators import recordings as audio_operators
 from twotrack.operators import transcription
+from twotrack.plans import escalation
+from twotrack.plans.audio_files import cut_phrase_clips
+from twotrack.plans.upserts import transcribe_due
+from twotrack.runtime import session_settings
+from twotrack.schemas import TABLES
+from twotrack.sources.keyed_table import KeyedTable
 from twotrack.sources.tables import load_table
 
-REPORTS = reports()
+REPORTS = reports(for_tones=True)
 
 
 @pytest.fixture
@@ -48,16 +61,64 @@ def test_copies_are_recognised_once(recordings, awkward_dir, tmp_path):
 
 def test_the_model_gets_pieces_no_longer_than_speech_demands(recordings, tmp_path):
     model = WatchedModel(tmp_path)
-    transcription.transcribe_pieces(transcription.cut_at_pauses(recordings), model).collect()
+    transcription.transcribe_in_pieces(recordings, model).collect()
     assert [length / 16000 for length in model.lengths() if length > 30 * 16000] == [31]
 
 
+def shuffled_bytes(spark, job) -> int:
+    """What all stages of ``job`` write to shuffles when Spark broadcasts nothing of its own accord."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["copies", "due", "clips", "pieces"])
+def test_only_the_duplicated_due_or_cut_audio_is_shuffled(spark, tmp_path, name):
+    # Made-up calls with a faint hiss that can't be compressed. Only the first is copied, due, watched or long.
+    hiss, when = np.random.default_rng(0).integers(-500, 500, (41, 8000)), datetime(2025, 3, 1, tzinfo=UTC)
+    first = wav_file(speak((0, "cancel"), (1500, "later"), length_ms=2000) + hiss[:2].ravel(), hiss[0])
+    contents = [first, first, *(wav_file(speak((0, "hi"), length_ms=1000) + noise, noise[::-1]) for noise in hiss[2:])]
+    rows = [(f"{number}.wav", when, len(content), 1, content) for number, content in enumerate(contents)]
+    calls, table = spark.createDataFrame(rows, TABLES["recordings"]), KeyedTable(spark, f"{tmp_path}/known", ["path"])
+    table.overwrite(calls.where("path != '0.wav'").drop("content"))
+    phrases = spark.createDataFrame([(1, "cancel")], TABLES["watch_phrases"])
+    jobs = {
+        "copies": lambda: transcription.transcribe_once_per_content(calls, TONES).collect(),
+        "due": lambda: transcribe_due(calls, table, TONES, f"{tmp_path}/bad"),
+        "clips": lambda: cut_phrase_clips(calls, phrases, TONES, f"{tmp_path}/clips").collect(),
+        "pieces": lambda: transcription.transcribe_in_pieces(calls, TONES, max_piece_s=1).collect(),
+    }
+    assert 0 < shuffled_bytes(spark, jobs[name]) < 0.1 * sum(map(len, contents))
+
+
+@pytest.mark.parametrize(
+    "module, build",
+    [
+        (audio_operators, audio_operators.side_waveforms),
+        (audio_operators, lambda calls: audio_operators.trimmed_copies(calls, [0, 5, 10])),
+        (escalation, lambda calls: escalation._attempt(calls, TONES, 0.01, keep_audio=True)),
+    ],
+)
+def test_a_file_is_decoded_once_for_all_its_rows(recordings, monkeypatch, module, build):
+    decoded, decode = [], wav.decode
+    row = {"path": "one.wav", "content": wav_file(speak((0, "left")), speak((0, "right")))}
+    monkeypatch.setattr(wav, "decode", lambda container: decoded.append(container) or decode(container))
+    monkeypatch.setattr(module, "map_rows", lambda rows, function, schema: list(function(iter([row]))))
+    assert len(build(recordings)) > len(decoded) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["decode_audio", "decode_channel", "resample_audio", "trim_variants", "transcribe_waveform", "sql_functions"],
 )
 def test_audio_crosses_to_python_once(spark, awkward_dir, plan_of, name):
-    assert steps(plan_of(REPORTS[name](spark, awkward_dir)), "ArrowEvalPython") == 1
+    assert steps(plan_of(REPORTS[name](spark, awkward_dir)), "(ArrowEvalPython|MapInArrow)") == 1
 
 
 @pytest.mark.parametrize("name", ["rebuild_conversation", "parse_transcript"])

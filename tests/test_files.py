@@ -15,7 +15,7 @@ from twotrack.plans.audio_files import download_corpus
 from twotrack.sources.downloads import fetch_files
 from twotrack.sources.files import copy_tree, list_files, write_files
 
-TREE = {"top.wav": b"1", "a/.hidden": b"22", "a/_empty": b"", "a/b/c/d/e/deep %20+.gz": b"333"}
+TREE = {"top.wav": b"1", "a/.hidden": b"22", "a/_empty": b"", ".staging-1.wav": b"4", "a/b/c/d/e/deep %20+.gz": b"333"}
 
 
 def manifest(spark, entries):
@@ -31,6 +31,14 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     assert files_in(tmp_path) == {"call.wav": b"old"}
 
 
+def test_no_unfinished_file_is_ever_inside_the_target(tmp_path):
+    with storage.publishing(str(tmp_path / "out")) as target, target.create("a/call.wav") as file:
+        file.write(b"half")
+        file.flush()
+        assert files_in(tmp_path) and not files_in(tmp_path / "out")
+    assert files_in(tmp_path) == {"out/a/call.wav": b"half"}
+
+
 def test_other_file_systems_take_names_literally():
     storage.write_bytes("mock:///calls/a %20+.wav", b"audio")
     assert [entry.base_name for entry in storage.children("mock:/calls")] == ["a %20+.wav"]
@@ -46,9 +54,10 @@ def test_nothing_is_written_if_a_name_is_unusable(spark, tmp_path, name):
     assert not files_in(tmp_path)
 
 
-def test_copy_takes_every_finished_file_and_resumes(spark, tmp_path):
-    source, target = put_files(tmp_path / "source", TREE | {".staging-of-a-killed-run/1": b"cut"}), tmp_path / "target"
-    assert_rows(list_files(spark, source), [(name, len(content)) for name, content in TREE.items()])
+def test_copy_takes_every_file_and_resumes(spark, tmp_path):
+    source, target = put_files(tmp_path / "source", TREE), tmp_path / "target"
+    listed = list_files(spark, source).drop("modification_time")
+    assert_rows(listed, [(name, len(content)) for name, content in TREE.items()])
     assert copy_tree(spark, source, str(target)) == len(TREE)
     put_files(tmp_path / "source", {"top.wav": b"9"})
     assert copy_tree(spark, source, str(target)) == 1
@@ -72,11 +81,12 @@ def test_a_worker_that_dies_while_writing_leaves_no_trace(spark, tmp_path):
 
 
 def test_corpus_is_screened_fetched_and_published(spark, tmp_path):
-    served = {"call (1).wav": b"audio", "empty.wav": b"", "twice.wav": b"which?"}
+    served = {"call (1).wav": b"audio", "empty.wav": b"", "twice.wav": b"which?", ".staging-1.wav": b"hidden"}
     url = f"file://{put_files(tmp_path / 'host', served)}/"
     statuses = {
         ("call (1).wav", url): "stored",
         ("empty.wav", url): "stored",
+        (".staging-1.wav", url): "stored",
         ("empty.wav", None): "rejected",
         ("../host/empty.wav", url): "rejected",
         ("..", url): "rejected",

@@ -100,8 +100,8 @@ def test_cuts_keep_speech_whole_and_pieces_short(stretches, limit):
 @pytest.mark.parametrize(
     "encoding, codec, values",
     [
-        (codecs.MU_LAW, "mu-law", {0x00: -32124, 0x80: 32124, 0xFF: 0, 0xFE: 8, 0xEF: 132, 0x7E: -8}),
-        (codecs.A_LAW, "a-law", {0x2A: -32256, 0xAA: 32256, 0xD5: 8, 0x55: -8, 0xC5: 264, 0x00: -5504}),
+        (codecs.MU_LAW, "mulaw", {0x00: -32124, 0x80: 32124, 0xFF: 0, 0xFE: 8, 0xEF: 132, 0x7E: -8}),
+        (codecs.A_LAW, "alaw", {0x2A: -32256, 0xAA: 32256, 0xD5: 8, 0x55: -8, 0xC5: 264, 0x00: -5504}),
     ],
 )
 def test_telephone_codecs_give_the_values_of_the_standard(encoding, codec, values):
@@ -113,7 +113,7 @@ def test_float_samples_in_an_extensible_container():
     extension = b"\x16\0" + bytes(6) + codecs.FLOAT.to_bytes(16, "little")
     data = np.array([0.5, -2.0, np.nan], "<f4").tobytes()
     name, audio = codecs.decode_any(riff(format_chunk(1, 8000, 32, codecs.EXTENSIBLE, extension), chunk(b"data", data)))
-    assert (name, audio.samples.ravel().tolist()) == ("float", [16384, -32768, 0])
+    assert (name, audio.samples.ravel().tolist()) == ("float32", [16384, -32768, 0])
 
 
 def test_other_formats_go_through_ffmpeg_as_seekable_files(tmp_path, monkeypatch):
@@ -133,3 +133,12 @@ def test_other_formats_go_through_ffmpeg_as_seekable_files(tmp_path, monkeypatch
     assert (name, audio.samples.tolist()) == ("ffmpeg", [[1, 3], [2, 4]])
     with pytest.raises(wav.AudioError, match="Invalid data"):
         codecs.decode_any(b"ftypM4A")
+
+
+@pytest.mark.parametrize("rate", [8000, 11025, 16000])
+@pytest.mark.parametrize("first, stop", [(0, 80), (80, 4000), (3280, 3360), (4800, 9999)])
+def test_a_span_resamples_to_the_same_samples_as_the_whole(rate, first, stop):
+    samples = np.random.default_rng(0).integers(-9000, 9000, rate // 2).astype(np.int16)
+    span, skip = signal.source_span(first, stop, rate, 16000)
+    part = signal.resample(samples[span], rate, 16000)[skip:][: stop - first]
+    assert np.array_equal(part, signal.resample(samples, rate, 16000)[first:stop])

@@ -39,10 +39,11 @@ def _decode_wav(container: wav.Container) -> tuple[str, wav.Audio]:
     if container.encoding == EXTENSIBLE:
         container = container._replace(encoding=int.from_bytes(container.extension[6:8], "little"))
     if container.encoding in (A_LAW, MU_LAW) and container.bits == 8:
-        codec = "a-law" if container.encoding == A_LAW else "mu-law"
+        codec = "alaw" if container.encoding == A_LAW else "mulaw"
         samples = g711_values(container.encoding)[_values(container, "u1")]
     elif container.encoding == FLOAT and container.bits in (32, 64):
-        codec, samples = "float", wav.to_samples(np.nan_to_num(_values(container, f"<f{container.bits // 8}")))
+        codec = f"float{container.bits}"
+        samples = wav.to_samples(np.nan_to_num(_values(container, f"<f{container.bits // 8}")).clip(-1, 1))
     else:
         return "pcm", wav.decode(container)
     return codec, wav.Audio(container.sample_rate, samples)

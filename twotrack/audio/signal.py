@@ -6,7 +6,7 @@ from functools import lru_cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from twotrack.audio.wav import FULL_SCALE
+from twotrack.audio.wav import FULL_SCALE, to_waveform
 
 # Speech models listen at this rate. Activity is judged in slots of 5 ms, by default against this level.
 MODEL_RATE = 16000
@@ -25,14 +25,23 @@ def _kernel(fraction: float, bandwidth: float, reach: int) -> np.ndarray:
     return (weights / weights.sum()).astype(np.float32)
 
 
+def _conversion(source_rate: int, target_rate: int) -> tuple[int, int, float, int]:
+    common, bandwidth = math.gcd(source_rate, target_rate), min(1.0, target_rate / source_rate)
+    return target_rate // common, source_rate // common, bandwidth, math.ceil(_ZERO_CROSSINGS / bandwidth)
+
+
+def source_span(first: int, stop: int, source_rate: int, target_rate: int) -> tuple[slice, int]:
+    """The inputs that ``resample`` needs for its outputs from ``first`` to ``stop``, and how many it puts first."""
+    up, down, _, reach = _conversion(source_rate, target_rate)
+    cycles = max(0, (first * down // up - reach) // down)
+    return slice(cycles * down, stop * down // up + reach + 1), first - cycles * up
+
+
 def resample(samples: np.ndarray, source_rate: int, target_rate: int) -> np.ndarray:
     """Band-limited resampling of 16-bit samples, without delay, to ``ceil(n * target / source)`` of them."""
     if source_rate == target_rate or not len(samples):
         return samples
-    common = math.gcd(source_rate, target_rate)
-    up, down = target_rate // common, source_rate // common
-    bandwidth = min(1.0, up / down)
-    reach = math.ceil(_ZERO_CROSSINGS / bandwidth)
+    up, down, bandwidth, reach = _conversion(source_rate, target_rate)
     # Holding the first and the last sample beyond the ends keeps an offset from ringing there.
     padded = np.concatenate([samples[:1].repeat(reach - 1), samples, samples[-1:].repeat(reach)], dtype=np.float32)
     neighbourhoods = sliding_window_view(padded, 2 * reach)
@@ -64,6 +73,11 @@ def block_levels(waveform: np.ndarray, size: int) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", rows, rows, dtype=np.float64) / size)
 
 
+def audible_slots(samples: np.ndarray, level: float = SPEECH_LEVEL) -> np.ndarray:
+    """Which slots of 16-bit samples at the models' rate are louder than ``level``."""
+    return block_levels(to_waveform(samples), slot_size(MODEL_RATE)) > level
+
+
 def runs(flags: np.ndarray) -> np.ndarray:
     """The ``(start, stop)`` of each maximal run of true values."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -86,7 +86,7 @@ def _arrays(results: Iterable, arrow_type: pa.DataType) -> Iterator[pa.Array]:
     pending, size = [], 0
     for result in results:
         pending.append(result)
-        size += sum(map(_audio_bytes, result.values())) if isinstance(result, dict) else _audio_bytes(result)
+        size += _audio_bytes(result)
         if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
             yield pa.array(pending, arrow_type)
             pending, size = [], 0
@@ -95,6 +95,8 @@ def _arrays(results: Iterable, arrow_type: pa.DataType) -> Iterator[pa.Array]:
 
 
 def _audio_bytes(value: Any) -> int:
+    if isinstance(value, dict):
+        return sum(map(_audio_bytes, value.values()))
     if isinstance(value, np.ndarray | memoryview):
         return value.nbytes
     return len(value) if isinstance(value, bytes) else 0

@@ -5,6 +5,7 @@ result and read every recording twice.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ from twotrack.audio import codecs, signal, wav
 from twotrack.functions.arrow import audio_udf, batch_udf
 from twotrack.schemas import WAVEFORM
 
+AUDIO_SUMMARY = "struct<channels: int, sample_rate: int, frames: bigint, digest: string>"
+WAVEFORM_SUMMARY = (
+    "struct<status: string, source_rate: int, sample_rate: int, frames: bigint, active_slots: bigint, "
+    "first_value: double, min_value: double, max_value: double, rms: double, digest: string>"
+)
+
 
 def audio_header(audio: Column | str) -> Column:
     """What a file declares, without decoding it. ``fault`` says why it is unreadable, and is otherwise null."""
@@ -42,18 +49,23 @@ def decode_waveform(
         raise ValueError("The sample rate must be positive.")
 
     def decode(source: wav.Source, name: str) -> dict:
-        try:
-            decoded = wav.read(source)
-            samples = decoded.channel(name)
-        except wav.AudioError as error:
-            if strict:
-                raise
-            return {"status": error.status, "error": str(error)}
-        return _waveform(samples, decoded.sample_rate, sample_rate or decoded.sample_rate)
+        return waveforms_of(source, [name], sample_rate, strict)[0]
 
     return audio_udf(decode, WAVEFORM)(audio, F.lit(channel))
 
 
+def waveforms_of(source: wav.Source, channels: Sequence[str], sample_rate: int | None, strict: bool) -> list[dict]:
+    """The values of ``decode_waveform`` for several channels of one file, which is decoded once."""
+    try:
+        decoded = wav.read(source)
+        chosen = [decoded.channel(name) for name in channels]
+    except wav.AudioError as error:
+        if strict:
+            raise
+        return [{"status": error.status, "error": str(error)}] * len(channels)
+    return [_waveform(samples, decoded.sample_rate, sample_rate or decoded.sample_rate) for samples in chosen]
+
+
 def decode_pcm(pcm: Column | str, sample_rate: Column | int = signal.MODEL_RATE) -> Column:
     """Headerless mono 16-bit little-endian samples as a waveform, with status 'ok', 'missing' or 'invalid'."""
 
@@ -74,42 +86,49 @@ def _waveform(samples: np.ndarray, source_rate: int, sample_rate: int) -> dict:
 
 def waveform_summary(waveform: Column | str) -> Column:
     """Length, extremes, level, number of slots with speech and a SHA-256 of the 16-bit samples of a waveform."""
-
-    def summarise(decoded: dict | None) -> dict | None:
-        if decoded is None or decoded["samples"] is None:
-            return decoded
-        values = decoded.pop("samples")
-        levels = signal.block_levels(values, signal.slot_size(decoded["sample_rate"]))
-        summary = decoded | {
-            "frames": len(values),
-            "active_slots": np.count_nonzero(levels > signal.SPEECH_LEVEL),
-            "digest": _digest(wav.to_samples(values)),
-        }
-        if len(values):
-            summary["first_value"] = float(values[0])
-            summary["min_value"], summary["max_value"] = float(values.min()), float(values.max())
-            summary["rms"] = signal.block_levels(values, len(values))[0]
-        return summary
-
-    returns = (
-        "struct<status: string, source_rate: int, sample_rate: int, frames: bigint, active_slots: bigint, "
-        "first_value: double, min_value: double, max_value: double, rms: double, digest: string>"
-    )
-    return audio_udf(summarise, returns).asNondeterministic()(waveform)
+    return audio_udf(summarise_waveform, WAVEFORM_SUMMARY).asNondeterministic()(waveform)
+
+
+def summarise_waveform(decoded: dict | None) -> dict | None:
+    """The value of ``waveform_summary`` for one waveform."""
+    if decoded is None or decoded.get("samples") is None:
+        return decoded
+    values = decoded.pop("samples")
+    levels = signal.block_levels(values, signal.slot_size(decoded["sample_rate"]))
+    summary = decoded | {
+        "frames": len(values),
+        "active_slots": np.count_nonzero(levels > signal.SPEECH_LEVEL),
+        "digest": _digest(wav.to_samples(values)),
+    }
+    if len(values):
+        summary["first_value"] = float(values[0])
+        summary["min_value"], summary["max_value"] = float(values.min()), float(values.max())
+        summary["rms"] = signal.block_levels(values, len(values))[0]
+    return summary
 
 
 def audio_summary(audio: Column | str) -> Column:
     """Shape of a file and a SHA-256 of its interleaved 16-bit samples, which is equal where the sound is equal."""
 
     def summarise(source: wav.Source) -> dict | None:
-        if (decoded := wav.read_or_none(source)) is None:
-            return None
-        frames, channels = decoded.samples.shape
-        digest = _digest(decoded.samples)
-        return {"channels": channels, "sample_rate": decoded.sample_rate, "frames": frames, "digest": digest}
+        return None if (decoded := wav.read_or_none(source)) is None else summarise_audio(decoded)
+
+    return audio_udf(summarise, AUDIO_SUMMARY).asNondeterministic()(audio)
+
+
+def summarise_audio(audio: wav.Audio) -> dict:
+    """The value of ``audio_summary`` for decoded audio."""
+    frames, channels = audio.samples.shape
+    return {"channels": channels, "sample_rate": audio.sample_rate, "frames": frames, "digest": _digest(audio.samples)}
+
+
+def channel_digests(audio: Column | str) -> Column:
+    """The SHA-256 of the 16-bit samples of each channel of a readable file."""
+
+    def digests(source: wav.Source) -> list[str]:
+        return list(map(_digest, wav.read(source).samples.T))
 
-    returns = "struct<channels: int, sample_rate: int, frames: bigint, digest: string>"
-    return audio_udf(summarise, returns).asNondeterministic()(audio)
+    return batch_udf(digests, "array<string>").asNondeterministic()(audio)
 
 
 def _digest(samples: np.ndarray) -> str:

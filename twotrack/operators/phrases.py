@@ -4,6 +4,8 @@ Phrases are matched by joins on their words. Spark broadcasts a watch list that
 shuffles a larger one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
 
-def segment_hits(segments: DataFrame, watch_phrases: DataFrame) -> DataFrame:
-    """Each row once for every ``phrase_id`` whose words its own ``text`` holds in a row. Works on streams too."""
+def segment_hits(
+    segments: DataFrame, watch_phrases: DataFrame, join: Callable[..., DataFrame] = DataFrame.join
+) -> DataFrame:
+    """Each row once for every ``phrase_id`` whose words its own ``text`` holds in a row. Works on streams too.
+
+    For rows that carry audio, pass ``join_wanted`` as the ``join``.
+    """
     padded = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     # A phrase is looked up by its longest word, which tends to be its rarest.
     longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
@@ -27,7 +34,7 @@ def segment_hits(segments: DataFrame, watch_phrases: DataFrame) -> DataFrame:
     wanted = phrases.select("phrase_id", longest.alias("word"), padded.alias("wanted"))
     worded = with_costly_column(segments, "words", words("text"))
     spoken = worded.withColumn("word", F.explode(F.array_distinct("words")))
-    return spoken.join(wanted, "word").where(padded.contains(F.col("wanted"))).select(*segments.columns, "phrase_id")
+    return join(spoken, wanted, "word").where(padded.contains(F.col("wanted"))).select(*segments.columns, "phrase_id")
 
 
 def phrase_occurrences(archive: DataFrame, watch_phrases: DataFrame) -> DataFrame:

@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from twotrack.audio import wav
 from twotrack.audio.signal import SPEECH_LEVEL
 from twotrack.functions.arrow import map_rows
-from twotrack.functions.audio import audio_header, channel_sums, decode_waveform, trim_start
-from twotrack.schemas import SIDES
+from twotrack.functions.audio import (
+    AUDIO_SUMMARY,
+    WAVEFORM_SUMMARY,
+    audio_header,
+    channel_sums,
+    decode_waveform,
+    summarise_audio,
+    summarise_waveform,
+    waveforms_of,
+)
+from twotrack.schemas import SIDES, WAVEFORM
 
 
 def with_validation(recordings: DataFrame) -> DataFrame:
@@ -35,10 +44,19 @@ def mix_waveforms(recordings: DataFrame, sample_rate: int | None = None) -> Data
     return recordings.select("path", decode_waveform("content", "mix", sample_rate).alias("waveform"))
 
 
-def side_waveforms(recordings: DataFrame, sample_rate: int | None = None) -> DataFrame:
-    """``path``, ``who`` and ``waveform`` for the left and the right channel of each recording."""
-    sides = recordings.withColumn("who", F.explode(F.lit(list(SIDES))))
-    return sides.select("path", "who", decode_waveform("content", F.col("who"), sample_rate).alias("waveform"))
+def side_waveforms(recordings: DataFrame, sample_rate: int | None = None, summarised: bool = False) -> DataFrame:
+    """``path``, ``who`` and ``waveform`` for the left and the right channel of each recording, from one decode.
+
+    If ``summarised``, each waveform is reduced to its ``waveform_summary`` before it leaves the worker.
+    """
+
+    def decode_sides(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            for who, side in zip(SIDES, waveforms_of(row["content"], SIDES, sample_rate, strict=False)):
+                yield {"path": row["path"], "who": who, "waveform": summarise_waveform(side) if summarised else side}
+
+    schema = f"path string, who string, waveform {WAVEFORM_SUMMARY if summarised else WAVEFORM}"
+    return map_rows(recordings.select("path", "content"), decode_sides, schema)
 
 
 def split_channels(recordings: DataFrame) -> DataFrame:
@@ -53,12 +71,22 @@ def split_channels(recordings: DataFrame) -> DataFrame:
     return map_rows(recordings.select("path", "content"), split, "path string, who string, content binary")
 
 
-def trimmed_copies(recordings: DataFrame, offsets_ms: Sequence[int]) -> DataFrame:
-    """For each recording and ``offset_ms``, a WAV ``content`` without that much of its start; null if unreadable."""
+def trimmed_copies(recordings: DataFrame, offsets_ms: Sequence[int], summarised: bool = False) -> DataFrame:
+    """For each readable recording and ``offset_ms``, a WAV ``content`` without that much of its start.
+
+    A recording is decoded once. If ``summarised``, each copy is reduced to its ``audio_summary`` in the worker.
+    """
     if any(offset < 0 for offset in offsets_ms):
         raise ValueError(f"Offsets can't be negative: {list(offsets_ms)}.")
-    variants = recordings.withColumn("offset_ms", F.explode(F.lit(list(offsets_ms)).cast("array<int>")))
-    return variants.select("path", "offset_ms", trim_start("content", F.col("offset_ms")).alias("content"))
+    finish, kind = (summarise_audio, AUDIO_SUMMARY) if summarised else (wav.Audio.to_bytes, "binary")
+
+    def trim(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            if (audio := wav.read_or_none(row["content"])) is not None:
+                for offset in offsets_ms:
+                    yield {"path": row["path"], "offset_ms": offset, "content": finish(audio.trimmed(offset))}
+
+    return map_rows(recordings.select("path", "content"), trim, f"path string, offset_ms int, content {kind}")
 
 
 def signal_statistics(recordings: DataFrame) -> DataFrame:

@@ -3,22 +3,29 @@
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twotrack.audio import signal, wav
 from twotrack.functions.arrow import map_rows
 from twotrack.functions.audio import audio_header
-from twotrack.functions.speech import transcribe
+from twotrack.functions.speech import recognise, transcribe
 from twotrack.functions.times import nearest_millisecond
-from twotrack.models import SpeechModel
+from twotrack.models import SpeechModel, as_model
+from twotrack.operators.lookups import without_keys
 from twotrack.operators.results import conversation
 from twotrack.runtime import materialize
-from twotrack.schemas import SIDES
+from twotrack.schemas import SIDES, segment_type
 
 # The names of the two mono files into which a call was split.
 HALF_SUFFIX = r"_(left|right)\.wav\z"
 
+_PIECE = (
+    f"path string, who string, offset_ms long, segments array<{segment_type('start', 'end', 'text')}>, "
+    "pcm binary, rate int, skip int, length long"
+)
+
 
 def transcribe_recordings(
     recordings: DataFrame,
@@ -59,47 +66,45 @@ def transcribe_any_format(recordings: DataFrame, model: SpeechModel | str) -> Da
 def transcribe_once_per_content(recordings: DataFrame, model: SpeechModel | str) -> DataFrame:
     """Transcribe only the ``first_path`` of each set of byte-identical files, and give its result to all ``n_copies``.
 
-    Copies are found by digest, so however many there are, the audio of only one reaches the model.
+    Copies are found by digest, and the files that reach the model stay in the tasks that read them.
     """
-    digests = materialize(recordings.select("path", F.sha2("content", 256).alias("digest")), "digests").dropna()
-    copies = digests.groupBy("digest").agg(F.min("path").alias("path"), F.count("*").alias("n_copies"))
-    originals = materialize(copies, "copies").join(recordings.select("path", "content"), "path")
+    audio = recordings.select("path", "content").dropna()
+    digests = materialize(audio.select("path", F.sha2("content", 256).alias("digest")), "digests")
+    copies = digests.groupBy("digest").agg(F.min("path").alias("first_path"), F.count("*").alias("n_copies"))
+    files = materialize(digests.join(materialize(copies, "copies"), "digest").drop("digest"), "files")
+    originals = without_keys(audio, files.where("path != first_path"), "path")
     results = materialize(transcribe_recordings(originals, model).withColumnRenamed("path", "first_path"), "results")
-    return digests.join(results, "digest").drop("digest")
+    return files.join(results, "first_path")
 
 
-def cut_at_pauses(
-    recordings: DataFrame, max_piece_s: float = 30, pause_level: float = signal.SPEECH_LEVEL
+def transcribe_in_pieces(
+    recordings: DataFrame, model: SpeechModel | str, max_piece_s: float = 30, pause_level: float = signal.SPEECH_LEVEL
 ) -> DataFrame:
-    """Divide every channel into mono WAV pieces that start at ``offset_ms`` and together hold all of its sound.
+    """Cut every channel at pauses, recognise the pieces side by side, and put their segments back on one timeline.
 
-    A piece is longer than ``max_piece_s`` only where the speaker makes no pause for that long.
+    A piece is longer than ``max_piece_s`` only where the speaker makes no pause for that long. A channel's first
+    piece, which for most is the only one, is recognised where it is cut. Only the others are dealt out to all tasks.
     """
-    slot = signal.slot_size(signal.MODEL_RATE)
-    max_slots = max(1, int(max_piece_s * 1000) // signal.SLOT_MS)
+    model, max_slots = as_model(model), max(1, int(max_piece_s * 1000) // signal.SLOT_MS)
 
     def cut(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            if (audio := wav.read_or_none(row["content"])) is None:
-                continue
-            for who in audio.channel_names:
-                # Resampling before the cuts gives each piece the very samples that the whole channel would have.
-                samples = signal.resample(audio.channel(who), audio.sample_rate, signal.MODEL_RATE)
-                cuts = signal.cut_points(signal.block_levels(wav.to_waveform(samples), slot) > pause_level, max_slots)
-                channel = wav.Audio(signal.MODEL_RATE, samples.reshape(-1, 1))
-                for start, stop in pairwise(cuts):
-                    content = channel.between(start * slot, stop * slot).to_bytes()
-                    yield {"path": row["path"], "who": who, "offset_ms": start * signal.SLOT_MS, "content": content}
-
-    schema = "path string, who string, offset_ms long, content binary"
-    return map_rows(recordings.select("path", "content"), cut, schema)
-
-
-def transcribe_pieces(pieces: DataFrame, model: SpeechModel | str) -> DataFrame:
-    """Recognise the pieces from ``cut_at_pauses`` side by side, and put their segments back on one timeline."""
+            audio = wav.read_or_none(row["content"])
+            for who in audio.channel_names if audio else ():
+                for piece in _pieces(audio.channel(who), audio.sample_rate, model, max_slots, pause_level):
+                    yield {"path": row["path"], "who": who, **piece}
+
+    def finish(pieces: Iterator[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            if (pcm := piece.pop("pcm")) is not None:
+                samples = signal.resample(np.frombuffer(pcm, "<i2"), piece["rate"], signal.MODEL_RATE)
+                heard = recognise(model, samples[piece["skip"] :][: piece["length"]], signal.MODEL_RATE)
+                piece["segments"] = heard["segments"]
+            yield piece
+
     # Rebalancing gives every task about the same amount of audio, whichever recordings it comes from.
-    results = transcribe_recordings(pieces.hint("rebalance", "path", "who", "offset_ms"), model, ["mix"])
-    segments = results.select("*", F.posexplode(F.col("transcription")[0]["segments"]).alias("pos", "segment"))
+    dealt = map_rows(recordings.select("path", "content"), cut, _PIECE).hint("rebalance", "path", "who", "offset_ms")
+    segments = map_rows(dealt, finish, _PIECE).select("*", F.posexplode("segments").alias("pos", "segment"))
     return segments.select(
         "path",
         "who",
@@ -110,6 +115,24 @@ def transcribe_pieces(pieces: DataFrame, model: SpeechModel | str) -> DataFrame:
     )
 
 
+def _pieces(samples: np.ndarray, rate: int, model: SpeechModel, max_slots: int, pause_level: float) -> Iterator[dict]:
+    """The segments of a channel's first piece, and then the audio of its other pieces.
+
+    That audio keeps its own rate if this is lower than the model's. It has margins, so that it resamples to the very
+    samples that the whole channel would have.
+    """
+    resampled, slot = signal.resample(samples, rate, signal.MODEL_RATE), signal.slot_size(signal.MODEL_RATE)
+    if rate > signal.MODEL_RATE:
+        samples, rate = resampled, signal.MODEL_RATE
+    for start, stop in pairwise(signal.cut_points(signal.audible_slots(resampled, pause_level), max_slots)):
+        if start == 0:
+            yield {"offset_ms": 0, **recognise(model, resampled[: stop * slot], signal.MODEL_RATE)}
+        else:
+            span, skip = signal.source_span(start * slot, stop * slot, rate, signal.MODEL_RATE)
+            audio = {"pcm": samples[span].tobytes(), "rate": rate, "skip": skip, "length": (stop - start) * slot}
+            yield {"offset_ms": start * signal.SLOT_MS, **audio}
+
+
 def conversation_of_halves(recordings: DataFrame, model: SpeechModel | str) -> DataFrame:
     """The conversations of calls that came as mono ``NAME_left.wav`` and ``NAME_right.wav`` files.
 

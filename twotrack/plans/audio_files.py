@@ -9,35 +9,37 @@ from twotrack import storage
 from twotrack.audio import wav
 from twotrack.functions.arrow import map_rows
 from twotrack.functions.audio import audio_summary
-from twotrack.functions.files import located_in
+from twotrack.functions.files import copy_file, file_sha256, located_in, save_file
 from twotrack.functions.paths import file_name, rebase, unique_stem, without_suffix
-from twotrack.functions.times import nearest_millisecond
-from twotrack.models import SpeechModel
+from twotrack.functions.speech import recognise
+from twotrack.models import SpeechModel, as_model
+from twotrack.operators.groups import top_per_group
+from twotrack.operators.lookups import join_wanted
 from twotrack.operators.phrases import segment_hits
-from twotrack.operators.results import conversation
-from twotrack.operators.transcription import transcribe_recordings
-from twotrack.runtime import materialize
+from twotrack.runtime import materialize, spread
 from twotrack.schemas import SIDES
 from twotrack.sources.downloads import Opener, fetch_files, open_url
-from twotrack.sources.files import checksum_files, copy_tree, list_files, require_usable_names, write_files
+from twotrack.sources.files import checksum_files, copy_tree, require_usable_names, write_files
 from twotrack.sources.folders import name_below, scan_audio
 from twotrack.sources.tables import replace_table
 
 _VARIANT = "path string, kind string, name string, error string"
-_CLIP = "path string, who string, start_ms long, end_ms long, phrase_id long, name string"
+_CLIP = "path string, who string, start_ms long, end_ms long, text string, content binary"
 
 
 def download_corpus(manifest: DataFrame, landing: str, shared: str, opener: Opener = open_url, **options) -> DataFrame:
     """Fetch a manifest into ``landing``, copy that to ``shared``, and report every entry; see ``fetch_files``.
 
-    The ``length`` and ``sha256`` of stored entries are those of the files found in ``shared``.
+    The ``length`` and ``sha256`` of stored entries are those of the files found in ``shared``. The entries say which
+    files there are, so neither folder is listed, and files that the manifest doesn't name cost nothing.
     """
-    spark = manifest.sparkSession
-    entries = fetch_files(manifest, landing, opener, **options)
-    copy_tree(spark, landing, shared)
-    is_stored = F.col("status") == "stored"
-    published = checksum_files(spark, shared).withColumnRenamed("name", "file_name")
-    stored = entries.where(is_stored).join(published, "file_name", "left")
+    entries, is_stored = fetch_files(manifest, landing, opener, **options), F.col("status") == "stored"
+    with storage.publishing(shared) as target:
+        landed = spread(entries.where(is_stored), "file_name")
+        copies = landed.withColumn("length", copy_file(landing, target, "file_name")["length"])
+        # Depending on the copy's length makes sure that a file is hashed only after it is copied.
+        published = F.when(F.col("length").isNotNull(), located_in(shared, "file_name"))
+        stored = materialize(copies.withColumn("sha256", file_sha256(published)), "published")
     return stored.unionByName(entries.where(~is_stored), allowMissingColumns=True)
 
 
@@ -57,7 +59,7 @@ def split_and_trim_folder(
     """Publish ``STEM_left.wav``, ``STEM_right.wav`` and ``STEM_trimmed.wav`` for every call, in its subfolder.
 
     A mono file gets only its trimmed copy, and unreadable files are listed at ``set_aside``. Returns the
-    published files, as listed in and read back from ``output``.
+    published files, as read back from ``output``.
     """
     if trim_ms < 0:
         raise ValueError(f"Can't trim by a negative offset: {trim_ms} ms.")
@@ -68,8 +70,8 @@ def split_and_trim_folder(
         written = map_rows(files, lambda calls: _write_variants(calls, target, trim_ms), _VARIANT)
         outcomes = materialize(written, "published")
     replace_table(outcomes.where(F.col("error").isNotNull()).select("path", "error"), set_aside)
-    listed = list_files(spark, output).join(outcomes, "name")
-    described = listed.withColumn("audio", audio_summary(located_in(output, "name")))
+    published = spread(outcomes.where(F.col("error").isNull()), "name")
+    described = published.withColumn("audio", audio_summary(located_in(output, "name")))
     return described.select("path", "kind", file_name("name").alias("file_name"), "audio.*")
 
 
@@ -93,29 +95,27 @@ def cut_phrase_clips(
     """Write a mono clip, with ``margin_ms`` around it, of each segment that holds a watched phrase.
 
     Returns each hit with the smallest ``phrase_id`` that it holds, and the ``name``, ``frames`` and ``digest``
-    of its clip. The hits of a recording travel together, so that it is decoded once for all of them.
+    of its clip. Clips are cut in the pass that recognises them, and only those of likely hits ever leave its task.
     """
-    audio = recordings.select("path", "content")
-    segments = conversation(transcribe_recordings(audio, model), "path").withColumns(
-        {"start_ms": nearest_millisecond(F.col("start_s")), "end_ms": nearest_millisecond(F.col("end_s"))}
-    )
-    # One shuffle serves both groupings, and a call's hits stay those of one recognition even if a task is retried.
-    hits = segment_hits(segments, watch_phrases).repartition("path").groupBy("path", "who", "start_ms", "end_ms")
-    by_call = hits.agg(F.min("phrase_id").alias("phrase_id")).groupBy("path")
-    wanted = by_call.agg(F.collect_list(F.struct("who", "start_ms", "end_ms", "phrase_id")).alias("hits"))
-    calls = audio.join(materialize(wanted, "hits"), "path").withColumn("stem", unique_stem("path"))
+    model = as_model(model)
+    segments = map_rows(recordings.select("path", "content"), lambda rows: _cut_clips(rows, model, margin_ms), _CLIP)
+    segment = ["path", "who", "start_ms", "end_ms"]
+    hits = top_per_group(segment_hits(segments, watch_phrases, join_wanted), segment, ["phrase_id"], 1)
+    name = F.concat(F.concat_ws("-", unique_stem("path"), *segment[1:]), F.lit(".wav"))
     with storage.publishing(output) as target:
-        clips = materialize(map_rows(calls, lambda rows: _write_clips(rows, target, margin_ms), _CLIP), "clips")
+        saved = hits.select(*segment, "phrase_id", name.alias("name"), save_file(target, name, "content").alias("size"))
+        clips = spread(materialize(saved, "clips"), "name")
     described = clips.withColumn("clip", audio_summary(located_in(output, "name")))
-    return described.select(*clips.columns, "clip.frames", "clip.digest")
+    return described.select(*segment, "phrase_id", "name", "clip.frames", "clip.digest")
 
 
-def _write_clips(calls: Iterator[dict], target: storage.Publisher, margin_ms: int) -> Iterator[dict]:
+def _cut_clips(calls: Iterator[dict], model: SpeechModel, margin_ms: int) -> Iterator[dict]:
     for call in calls:
-        audio = wav.read(call["content"])
-        for hit in call["hits"]:
-            first = (hit["start_ms"] - margin_ms) * audio.sample_rate // 1000
-            stop = (hit["end_ms"] + margin_ms) * audio.sample_rate // 1000
-            name = f"{call['stem']}-{hit['who']}-{hit['start_ms']}-{hit['end_ms']}.wav"
-            target.write(name, audio.only(hit["who"]).between(first, stop).to_bytes())
-            yield {"path": call["path"], **hit, "name": name}
+        audio = wav.read_or_none(call["content"])
+        for who in SIDES if audio and audio.channel_names == SIDES else ():
+            for segment in recognise(model, audio.channel(who), audio.sample_rate)["segments"]:
+                times = {"start_ms": round(1000 * segment["start"]), "end_ms": round(1000 * segment["end"])}
+                first = (times["start_ms"] - margin_ms) * audio.sample_rate // 1000
+                stop = (times["end_ms"] + margin_ms) * audio.sample_rate // 1000
+                content = audio.only(who).between(first, stop).to_bytes()
+                yield {"path": call["path"], "who": who, **times, "text": segment["text"], "content": content}

@@ -44,7 +44,8 @@ def decode_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the left and the right channel of every recording as separate waveforms, and summarise them."""
-    return _summarised(recordings.side_waveforms(load_recordings(spark, data_dir))).select("path", "who", *_DECODED)
+    sides = recordings.side_waveforms(load_recordings(spark, data_dir), summarised=True)
+    return sides.select("path", "who", *(f"waveform.{name}" for name in _DECODED))
 
 
 def resample_audio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,8 @@ def split_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make near-copies of every readable recording by dropping different lengths from its start."""
-    copies = recordings.trimmed_copies(load_recordings(spark, data_dir), TRIM_OFFSETS_MS)
-    described = copies.select("path", "offset_ms", audio_summary("content").alias("audio"))
-    return described.where(F.col("audio").isNotNull()).select("path", "offset_ms", "audio.*")
+    copies = recordings.trimmed_copies(load_recordings(spark, data_dir), TRIM_OFFSETS_MS, summarised=True)
+    return copies.select("path", "offset_ms", "content.*")
 
 
 def audio_stats(spark: SparkSession, data_dir: str) -> DataFrame:
