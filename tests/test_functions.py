@@ -58,7 +58,7 @@ def test_transcoding_gives_files_that_all_functions_read(spark):
     telephone = riff(format_chunk(2, 8000, 8, MU_LAW), chunk(b"data", b"\xfe\x7e"))
     files = spark.createDataFrame(zip([telephone, b"", None]), "content binary")
     rows = files.select(transcode("content").alias("pcm"))
-    expected = [("ok", "mu-law", wav_file([8], [-8])), ("unreadable", None, None), ("missing", None, None)]
+    expected = [("ok", "mulaw", wav_file([8], [-8])), ("unreadable", None, None), ("missing", None, None)]
     assert_rows(rows.select("pcm.status", "pcm.codec", "pcm.content"), expected)
 
 
@@ -93,6 +93,13 @@ def test_only_one_whole_object_is_a_transcript(spark):
         '{"text": "a", "segments": [{"id": 1}': None,
         '{"text": "a",}': None,
         '"a"': None,
+        "null": None,
+        '[{"text": "a"}]': None,
+        '{"text": "a", "segments": []}, "language": "en"': None,
+        '{"text": "a"}, {"text": "b"}': None,
+        '{"text": "a"}, {"seal": 1}]}': None,
+        '{"text": "a"}], "parts": [{"text": "b"}': None,
+        '{"seal": "an unknown key", "text": "a"}': "a",
     }
     rows = spark.createDataFrame(zip(documents), "document string")
     assert_rows(rows.select("document", transcript_from_json("document")["text"]), documents.items())

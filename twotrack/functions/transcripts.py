@@ -24,14 +24,22 @@ def transcript_from_json(document: Column | str, schema: str = TRANSCRIPT) -> Co
     """Type a JSON transcript. The result is null unless the text is exactly one JSON object.
 
     Left to itself, ``from_json`` returns what it could read of a cut document and ignores whatever trails a
-    whole one. So the text is parsed inside an envelope whose last key is reached only past a sound document.
+    whole one. So the text is parsed in an array between two seals, which must then be its first and third element.
+    The seal is the text's own hash, which no text can hold.
     """
+    seal = F.xxhash64(document)
+    mark = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), document, F.lit(',"sound":true}')),
-        f"body {schema}, sound boolean",
+        F.concat(F.lit('{"parts":['), mark, F.lit(","), document, F.lit(","), mark, F.lit("]}")),
+        f"parts array<{schema.removesuffix('>')}, seal: bigint>>",
         {"allowSingleQuotes": "false"},
     )
-    return F.transform(F.array(envelope), lambda parsed: F.when(parsed["sound"], parsed["body"]))[0]
+
+    def opened(parsed: Column) -> Column:
+        before, body, after = (F.get(parsed["parts"], place) for place in range(3))
+        return F.when((before["seal"] == seal) & (after["seal"] == before["seal"]), body.dropFields("seal"))
+
+    return F.transform(F.array(envelope), opened)[0]
 
 
 def transcript_as_json(transcript: Column | str) -> Column:

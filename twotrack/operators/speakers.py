@@ -16,12 +16,18 @@ from twotrack.operators.transcription import HALF_SUFFIX
 
 _SILENCE_DB = -100.0
 
+# Halving the levels of one voice sets the halves 2.6 to 3.5 of their own standard deviations apart.
+_MIN_SEPARATION = 4
+
+# A few segments can't show how steady a voice is. So the spread is taken as if one more were off by this much.
+_ASSUMED_DEVIATION_DB = 0.2
+
 
 def mono_conversations(recordings: DataFrame, model: SpeechModel | str, min_contrast_db: float = 0.1) -> DataFrame:
     """The conversation in each mono recording, with ``who`` as 'speaker_1' for whoever speaks first, or 'speaker_2'.
 
-    There is only one speaker if the two groups of segments differ by less than ``min_contrast_db``, or if the
-    file's name says that it is one half of a split call.
+    There is only one speaker if the two groups of segments differ by less than ``min_contrast_db``, or by no more
+    than the spread within them explains, or if the file's name says that it is one half of a split call.
     """
     model = as_model(model)
 
@@ -64,6 +70,9 @@ def _with_loud_group(segments: DataFrame, min_contrast_db: float) -> DataFrame:
     n_all, sum_all = F.count("*").over(recording), F.sum("level_db").over(recording)
     n_quiet, sum_quiet = F.count("*").over(by_level), F.sum("level_db").over(by_level)
     contrast = F.try_divide(sum_all - sum_quiet, n_all - n_quiet) - sum_quiet / n_quiet
-    explained = F.when(contrast >= min_contrast_db, n_quiet * (n_all - n_quiet) * contrast * contrast)
+    between = n_quiet * (n_all - n_quiet) * (contrast / n_all) ** 2
+    within = F.var_pop("level_db").over(recording) - between
+    spread = F.sqrt((n_all * within + _ASSUMED_DEVIATION_DB**2) / (n_all + 1))
+    explained = F.when(contrast >= F.greatest(F.lit(min_contrast_db), _MIN_SEPARATION * spread), between)
     cut = F.max_by("level_db", "explained").over(recording)
     return segments.withColumn("explained", explained).withColumn("is_loud", (F.col("level_db") > cut).eqNullSafe(True))

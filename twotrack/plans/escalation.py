@@ -1,26 +1,24 @@
 """Spending large models only on the channels that small ones can't handle."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twotrack.audio import signal, wav
-from twotrack.functions.arrow import batch_udf
-from twotrack.functions.speech import transcribe
-from twotrack.functions.transcripts import segment_verdict
-from twotrack.models import SpeechModel
+from twotrack.functions.arrow import map_rows
+from twotrack.functions.speech import recognise
+from twotrack.functions.transcripts import MAX_COMPRESSION_RATIO, MIN_LOGPROB
+from twotrack.models import SpeechModel, as_model
 from twotrack.operators.groups import top_per_group
-from twotrack.operators.recordings import split_channels
+from twotrack.operators.lookups import join_wanted
 from twotrack.runtime import materialize_counting
 from twotrack.schemas import TRANSCRIPT
 
-_RESULT = (
-    "path string, who string, model_size string, n_attempts bigint, confident boolean, doubt double, "
-    f"transcript {TRANSCRIPT}"
-)
+_ATTEMPT = f"path string, who string, confident boolean, doubt double, transcript {TRANSCRIPT}"
+_RESULT_COLUMNS = ("path", "who", "model_size", "n_attempts", "confident", "doubt", "transcript")
 
 
 def transcribe_escalating(
@@ -28,48 +26,60 @@ def transcribe_escalating(
 ) -> DataFrame:
     """Transcribe every channel with the first of ``models``, and hand only doubtful ones on to the next.
 
-    ``models`` maps a ``model_size`` to its model, cheapest first. A channel's ``doubt`` is the share of its
-    audible time that no trustworthy segment accounts for, so missed speech counts like badly heard speech. It
-    is ``confident`` up to ``max_doubt``. Returns the least doubtful of each channel's ``n_attempts``.
+    ``models`` maps a ``model_size`` to its model, cheapest first. A channel is ``confident`` if its ``doubt`` is at
+    most ``max_doubt``. Returns the least doubtful of each channel's ``n_attempts``. The first step decodes each file
+    once, and is the only one to store audio: that of the channels that it leaves in doubt.
     """
     if not models:
-        return recordings.sparkSession.createDataFrame([], _RESULT)
-    pending = split_channels(recordings).withColumn("audible_s", batch_udf(_audible_seconds, "double")("content"))
-    attempts = []
-    for size, model in models.items():
-        labels = {"model_size": F.lit(size), "step": F.lit(len(attempts))}
-        attempt = _attempt(pending, model, max_doubt).withColumns(labels)
+        schema = f"{_ATTEMPT}, model_size string, n_attempts bigint"
+        return recordings.sparkSession.createDataFrame([], schema).select(*_RESULT_COLUMNS)
+    pending, attempts, channel = recordings.select("path", "content"), [], F.struct("path", "who").alias("channel")
+    for step, (size, model) in enumerate(models.items()):
+        attempt = _attempt(pending, as_model(model), max_doubt, keep_audio=step == 0)
         stored, n_doubtful = materialize_counting(attempt, "attempts", ~F.col("confident"))
-        attempts.append(stored)
+        attempts.append(stored.withColumns({"model_size": F.lit(size), "step": F.lit(step)}))
         if not n_doubtful:
             break
-        pending = stored.where(~F.col("confident"))
-    counted = reduce(DataFrame.unionByName, attempts).withColumn(
-        "n_attempts", F.count("*").over(Window.partitionBy("path", "who"))
-    )
-    best = top_per_group(counted, ["path", "who"], ["doubt", F.desc("step")], 1)
-    return best.select("path", "who", "model_size", "n_attempts", "confident", "doubt", "transcript")
+        pending = attempts[0].where("NOT confident").select("path", "who", "content", channel)
+        if step:
+            pending = join_wanted(pending, stored.where("NOT confident").select(channel), "channel", "left_semi")
+    results = reduce(DataFrame.union, attempts).drop("content")
+    counted = results.withColumn("n_attempts", F.count("*").over(Window.partitionBy("path", "who")))
+    return top_per_group(counted, ["path", "who"], ["doubt", F.desc("step")], 1).select(*_RESULT_COLUMNS)
 
 
-def _attempt(channels: DataFrame, model: SpeechModel | str, max_doubt: float) -> DataFrame:
-    """One model's try at ``channels``. Only those that stay doubtful keep their audio."""
-    heard = channels.withColumn("transcript", transcribe("content", model, ["mix"])["transcription"][0])
-    judged = heard.withColumn("doubt", _doubt(F.col("transcript.segments"), F.col("audible_s")))
-    confident = F.col("doubt") <= max_doubt
-    return judged.withColumns({"confident": confident, "content": F.when(~confident, F.col("content"))})
+def _attempt(files: DataFrame, model: SpeechModel, max_doubt: float, keep_audio: bool) -> DataFrame:
+    """One model's try at every channel of ``files``, which are calls, or channels that already have their ``who``."""
 
+    def attempt(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            audio = wav.read_or_none(row["content"])
+            for name in audio.channel_names if audio else ():
+                samples = signal.resample(audio.channel(name), audio.sample_rate, signal.MODEL_RATE)
+                transcript = recognise(model, samples, signal.MODEL_RATE)
+                share = doubt(transcript["segments"], signal.audible_slots(samples))
+                yield {
+                    "path": row["path"],
+                    "who": row.get("who", name),
+                    "confident": share <= max_doubt,
+                    "doubt": share,
+                    "transcript": transcript,
+                    "content": audio.only(name).to_bytes() if keep_audio and share > max_doubt else None,
+                }
 
-def _doubt(segments: Column, audible_s: Column) -> Column:
-    def is_trusted(segment: Column) -> Column:
-        return (segment_verdict(segment) == "ok") & ~segment["text"].contains("\N{REPLACEMENT CHARACTER}")
+    return map_rows(files, attempt, f"{_ATTEMPT}, content binary")
 
-    trusted = F.filter(segments, is_trusted)
-    trusted_s = F.aggregate(trusted, F.lit(0.0), lambda so_far, segment: so_far + segment["end"] - segment["start"])
-    return F.round(F.greatest(1 - F.try_divide(trusted_s, audible_s), F.lit(0.0)), 6)
 
+def doubt(segments: list[dict], audible: np.ndarray) -> float:
+    """How much of a channel is sound outside all trusted segments, or lies in a segment that isn't trusted.
 
-def _audible_seconds(source: wav.Source) -> float:
-    audio = wav.read(source)
-    slot = signal.slot_size(audio.sample_rate)
-    levels = signal.block_levels(wav.to_waveform(audio.channel("mono")), slot)
-    return np.count_nonzero(levels > signal.SPEECH_LEVEL) * slot / audio.sample_rate
+    This is a share of the ``audible`` slots and those of untrusted segments. A segment is trusted if its scores are
+    within the model's limits, its text is whole and says something, and there is any sound for it to be about.
+    """
+    trusted, untrusted = np.zeros((2, len(audible)), bool)
+    for segment in segments:
+        slots = slice(*(round(segment[bound] * 1000 / signal.SLOT_MS) for bound in ("start", "end")))
+        is_likely = segment["avg_logprob"] >= MIN_LOGPROB and segment["compression_ratio"] <= MAX_COMPRESSION_RATIO
+        is_text = any(map(str.isalnum, segment["text"])) and "\N{REPLACEMENT CHARACTER}" not in segment["text"]
+        (trusted if is_likely and is_text and audible[slots].any() else untrusted)[slots] = True
+    return round(float(np.sum(audible & ~trusted | untrusted) / max(1, np.sum(audible | untrusted))), 6)
