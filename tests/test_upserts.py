@@ -1,5 +1,6 @@
 """Tables that are kept current: stops, restarts and repeats must do no harm."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,10 +10,11 @@ from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
 from tests.support.probes import WatchedModel, files_in
 from tests.support.sound import call
+from twotrack.models import ToneModel
 from twotrack.plans.backfill import backfill, finished_days
 from twotrack.plans.screening import screen_recordings, screen_results, screen_segments
 from twotrack.plans.upserts import load_segments, merge_results, refresh_segments, transcribe_due
-from twotrack.queries.upserts import transcribe_incremental
+from twotrack.queries.tone_speech import transcribe_incremental
 from twotrack.schemas import TABLES
 from twotrack.sources.keyed_table import KeyedTable
 from twotrack.sources.tables import load_table
@@ -29,7 +31,7 @@ def recordings(spark, *days_and_texts):
 
 
 def test_upserts_replace_all_rows_of_a_key_across_full_copies(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3, n_buckets=1)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
     table.upsert(pairs(spark, ("a", 6), (None, 7), (None, 8)), clear=pairs(spark, ("a", 0), ("b", 0)))
     table.upsert(pairs(spark, ("a", 9)).withColumn("note", F.lit("new")))
@@ -37,7 +39,21 @@ def test_upserts_replace_all_rows_of_a_key_across_full_copies(spark, tmp_path):
     assert_rows(table.read(), expected)
     table.upsert(pairs(spark, ("b", 10)))
     assert_rows(table.read(), [*expected, ("b", 10, None)])
-    assert len({name.split("/")[-2] for name in table.read().inputFiles()}) == 1
+    assert len({name.split("/")[-3] for name in table.read().inputFiles()}) == 1
+
+
+def test_an_upsert_costs_what_it_changes(spark, tmp_path):
+    table, one = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2), pairs(spark, ("7", -1))
+    table.overwrite(pairs(spark, *((str(number), number) for number in range(100))))
+    before = files_in(tmp_path)
+    table.upsert(one.limit(0))
+    assert files_in(tmp_path) == before
+    for _ in range(2):
+        table.upsert(one)
+    touched = {name.split("/")[1] for name in files_in(tmp_path).keys() - before.keys() if name.endswith(".parquet")}
+    assert len(touched) == 1 and touched == {name.split("/")[-2] for name in table.read(near=one).inputFiles()}
+    assert_rows(table.read(), [(str(number), -1 if number == 7 else number) for number in range(100)])
+    assert [folder.rpartition("/")[2] for folder in table.obsolete_folders()] == [*touched] * 3
 
 
 def test_a_stopped_upsert_leaves_the_earlier_table(spark, tmp_path):
@@ -98,6 +114,21 @@ def test_refreshing_segments_twice_changes_nothing(spark, awkward_dir, tmp_path)
     assert_rows(table.read(), once)
 
 
+def test_an_older_rerun_never_replaces_a_newer_one_even_if_that_has_no_segments(spark, tmp_path):
+    def reruns(result_id: int, **texts: list[str]):
+        when = datetime(2025, 3, result_id, tzinfo=UTC)
+        sides = {path: json.dumps({"segments": [{"text": text} for text in said]}) for path, said in texts.items()}
+        rows = [(result_id, path, when, 1, 1, None, when, [side]) for path, side in sides.items()]
+        return spark.createDataFrame(rows, TABLES["rerun_results"])
+
+    stored = spark.createDataFrame([], TABLES["stored_results"])
+    table = KeyedTable(spark, str(tmp_path), ["path"], max_changes=1, n_buckets=1)
+    load_segments(stored, table)
+    for batch in (reruns(2, a=["new"], b=[]), reruns(3, c=["other"]), reruns(1, a=["old"], b=["old"], d=["only"])):
+        refresh_segments(batch, stored, table)
+    assert_rows(table.read().select("path", "text"), [("a", "new"), ("c", "other"), ("d", "only")])
+
+
 def test_backfill_resumes_after_a_crash_and_redoes_single_days(spark, tmp_path):
     backlog, output = recordings(spark, (1, "one"), (2, "two"), (3, "three")), str(tmp_path / "days")
     with pytest.raises(Exception, match="the model crashed"):
@@ -109,11 +140,21 @@ def test_backfill_resumes_after_a_crash_and_redoes_single_days(spark, tmp_path):
     assert_rows(days, [("lost", 1), ("one", 1), ("two", 2), ("three", 3)])
     assert model.calls() == 4
 
-    redone = backfill(recordings(spark, (2, "other"), (3, "ignored")), output, model, redo=[date(2025, 3, 2)])
-    assert_rows(redone.select("path"), zip(["lost", "one", "other", "three"]))
+    redone = backfill(backlog, output, model, redo=[date(2025, 3, 2)])
+    assert_rows(redone.select("path"), zip(["lost", "one", "two", "three"]))
     assert model.calls() == 6
 
 
+def test_backfill_stores_each_path_once_although_files_change_between_runs(spark, tmp_path):
+    unchanged, model = [(2, "stays"), (4, "same")], WatchedModel(tmp_path / "heard")
+    earlier = recordings(spark, *unchanged, (2, "rewritten"), (3, "moved"), (3, "archived"))
+    backfill(earlier, f"{tmp_path}/days", ToneModel())
+    later = recordings(spark, *unchanged, (1, "late"), (5, "rewritten"), (5, "moved"))
+    expected = [(1, "lost"), (1, "late"), (3, "archived"), (5, "rewritten"), (5, "moved"), *unchanged]
+    assert_rows(backfill(later, f"{tmp_path}/days", model).select(F.day("file_day"), "path"), expected)
+    assert model.calls() == 2 * len(["late", "stays", "rewritten", "moved"])
+
+
 def test_screening_routes_every_row_to_one_table(spark, awkward_dir, tmp_path):
     def stored(name: str, destination: str):
         return spark.read.parquet(str(tmp_path / name / f"destination={destination}"))

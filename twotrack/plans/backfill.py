@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from twotrack import storage
 from twotrack.functions.times import utc_date
-from twotrack.models import SpeechModel
+from twotrack.models import SpeechModel, as_model
 from twotrack.operators.transcription import transcribe_recordings
+from twotrack.runtime import materialize
+from twotrack.sources.tables import replace_table
 
 _LEDGER = "_finished_days"
 
@@ -26,11 +28,14 @@ def backfill(
     """Transcribe all unfinished days, oldest first, into a table partitioned by ``file_day``, and return it.
 
     Days are recorded as finished after each step of ``days_per_step``. A run ends after ``stop_after_days``, if
-    given, and the next one carries on. Days in ``redo`` are transcribed again; only their partitions are replaced.
+    given, and the next one carries on. A day is unfinished again if its files have changed since or it is in ``redo``;
+    only its own partition is replaced. So once all days are finished, each path is stored once.
     """
     dated = recordings.withColumn("file_day", utc_date("modification_time"))
-    done = finished_days(output) - set(redo)
-    days = sorted(day for (day,) in dated.select("file_day").distinct().collect() if day not in done)
+    fingerprint = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("path", "modification_time")))
+    current, recorded, redo = dict(dated.groupBy("file_day").agg(fingerprint).collect()), _ledger(output), set(redo)
+    days = sorted(day for day in current if recorded.get(day) != current[day] or day in redo)
+    layout = transcribe_recordings(dated, model := as_model(model))
     for step in batched(days[:stop_after_days], days_per_step):
         # Rebalancing the transcripts keeps every task from leaving a small file in every day, and splits a busy day.
         results = transcribe_recordings(_of_days(dated, step), model).hint("rebalance", "file_day")
@@ -38,16 +43,31 @@ def backfill(
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
         with storage.publishing(storage.join(output, _LEDGER)) as ledger:
             for day in step:
-                ledger.write(day.isoformat(), b"")
-    layout = transcribe_recordings(dated, model)
+                ledger.write(day.isoformat(), current[day].encode())
     if not finished_days(output):
         return layout.limit(0)
-    return recordings.sparkSession.read.schema(layout.schema).parquet(output)
+    reader = recordings.sparkSession.read.schema(layout.schema)
+    if emptied := recorded.keys() - current.keys():
+        _drop_moved_files(reader.parquet(output).where(F.col("file_day").isin(*emptied)), recordings, output)
+    return reader.parquet(output)
 
 
 def finished_days(output: str) -> set[date]:
-    """The days whose results are completely stored at ``output``."""
-    return {date.fromisoformat(entry.base_name) for entry in storage.children(storage.join(output, _LEDGER))}
+    """The days whose results were completely stored at ``output``, for the files that they had then."""
+    return set(_ledger(output))
+
+
+def _ledger(output: str) -> dict[date, str]:
+    folder = storage.join(output, _LEDGER)
+    names = [entry.base_name for entry in storage.children(folder)]
+    return {date.fromisoformat(name): storage.read_bytes(storage.join(folder, name)).decode() for name in names}
+
+
+def _drop_moved_files(stored: DataFrame, recordings: DataFrame, output: str) -> None:
+    """Days that no longer have any recording keep their results, except those of files that now have another day."""
+    for (day,) in stored.join(recordings, "path", "left_semi").select("file_day").distinct().collect():
+        kept = stored.where(F.col("file_day") == day).join(recordings, "path", "left_anti").drop("file_day")
+        replace_table(materialize(kept, "kept-results"), storage.join(output, f"file_day={day}"))
 
 
 def _of_days(dated: DataFrame, days: Sequence[date]) -> DataFrame:

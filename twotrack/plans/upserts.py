@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twotrack.models import SpeechModel
-from twotrack.operators.results import segment_table, superseding, with_json_pairs
+from twotrack.operators.lookups import join_wanted
+from twotrack.operators.results import RESULT_VERSION, segment_table, superseding, with_json_pairs
 from twotrack.operators.transcription import transcribe_recordings
 from twotrack.plans.transcribe import failures
 from twotrack.runtime import materialize, materialize_counting
@@ -15,14 +16,14 @@ from twotrack.sources.tables import replace_table
 def transcribe_due(recordings: DataFrame, results: KeyedTable, model: SpeechModel | str, set_aside: str) -> None:
     """Transcribe the recordings that are new to ``results`` or were rewritten since, and upsert them by path.
 
-    What is due is decided on paths and times alone. That list is usually short, so the audio needn't be
-    shuffled to meet it. Due files that are no stereo call leave the table alone and are listed at ``set_aside``.
+    What is due is decided on paths and times alone, and recordings that aren't are dropped where they are
+    read. Due files that are no stereo call leave the table alone and are listed at ``set_aside``.
     """
     if results.exists():
         known = results.read().select(F.col("path").alias("known_path"), F.col("modification_time").alias("known_time"))
         is_current = (F.col("path") == F.col("known_path")) & (F.col("modification_time") <= F.col("known_time"))
         due = materialize(recordings.join(known, is_current, "left_anti").select("path"), "due-paths")
-        recordings = recordings.join(due, "path", "left_semi")
+        recordings = join_wanted(recordings, due, "path", "left_semi")
     is_ok = F.col("status") == "ok"
     outcomes, n_transcribed = materialize_counting(transcribe_recordings(recordings, model), "due-results", is_ok)
     replace_table(failures(outcomes), set_aside)
@@ -34,9 +35,9 @@ def transcribe_due(recordings: DataFrame, results: KeyedTable, model: SpeechMode
 def merge_results(reruns: DataFrame, results: KeyedTable) -> None:
     """Upsert the winning rerun of each path. A result for an older file or from an earlier run never wins.
 
-    Reruns can therefore be merged repeatedly and in batches of any order.
+    Reruns can therefore be merged repeatedly and in batches of any order. Only their own buckets are read.
     """
-    results.upsert(superseding(reruns, results.read() if results.exists() else reruns.limit(0)))
+    results.upsert(superseding(reruns, results.read(near=reruns) if results.exists() else reruns.limit(0)))
 
 
 def load_segments(results: DataFrame, segments: KeyedTable) -> None:
@@ -45,6 +46,10 @@ def load_segments(results: DataFrame, segments: KeyedTable) -> None:
 
 
 def refresh_segments(reruns: DataFrame, results: DataFrame, segments: KeyedTable) -> None:
-    """Replace all segments of the calls whose rerun supersedes ``results``, even if the rerun has none."""
-    winners = materialize(superseding(reruns, results), "winning-reruns")
-    segments.upsert(segment_table(winners, "path", "result_id"), clear=winners)
+    """Replace all segments of the calls whose rerun supersedes ``results``, even if the rerun has none.
+
+    The same write records which rerun a call now has, so batches of reruns give the same table in any order.
+    """
+    winners = materialize(superseding(superseding(reruns, results), segments.cleared(near=reruns)), "winning-reruns")
+    rows = segment_table(winners, "path", *RESULT_VERSION)
+    segments.upsert(rows, clear=winners.select("path", *RESULT_VERSION))

@@ -1,11 +1,13 @@
 """Upserts into plain Parquet, for clusters without a transactional table format."""
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,78 +17,129 @@ from twotrack.operators.groups import join_null_safe
 _SEAL = "_COMMITTED"
 
 
+class _State(NamedTuple):
+    """The columns of a table, and for each bucket the writes that make it up: a full copy, and then its changes."""
+
+    schema: StructType
+    layers: list[list[int]]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the rows of a key are replaced together and at once. It has one writer at a time.
 
     Every write is a new numbered folder that counts only once it is sealed, so a stopped job leaves the earlier
-    table readable. An upsert writes just the changed rows, and reading lays them over the last full copy. After
-    ``max_changes`` upserts a new full copy is made. Older folders stay for readers that are still at work.
+    table readable. Keys are hashed into ``n_buckets``, which the first write fixes; aim for a gigabyte or less in
+    each. An upsert writes just the changed rows, and a bucket is copied anew after ``max_changes`` of its own.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     max_changes: int = 32
+    n_buckets: int = 8
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._current_commits())
+        return self._last_seal() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the result."""
-        commits = [self.spark.read.schema(schema).parquet(folder) for folder, schema in self._current_commits()]
-        if not commits:
-            raise FileNotFoundError(f"There is no table at {self.folder}.")
-        full_copy, *changes = commits
-        if not changes:
-            return full_copy
-        changed = reduce(_union, (rows.withColumn("_commit", F.lit(number)) for number, rows in enumerate(changes)))
-        kept = join_null_safe(full_copy, changed.select(*self.keys), self.keys, "left_anti")
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        return _union(kept, changed.where(~F.col("_cleared")).drop("_commit", "_age", "_cleared"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the buckets of the keys in ``near``. Later writes don't change the result."""
+        return self._rows_near(near).where("NOT _cleared").drop("_cleared")
+
+    def cleared(self, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but the rows that were given as ``clear`` in the last upsert of each key."""
+        return self._rows_near(near).where("_cleared").drop("_cleared")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, full_copy=True)
+        marked = rows.withColumn("_cleared", F.lit(False))
+        self._commit(marked, _State(marked.schema, [[]] * self.n_buckets), even_if_empty=True)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace all rows of the keys that occur in ``rows`` or ``clear`` by ``rows``. New columns widen the table."""
-        earlier = len(self._current_commits())
-        if not earlier:
-            return self.overwrite(rows)
         change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
-            change = _union(change, clear.select(*self.keys, F.lit(True).alias("_cleared")))
-        self._commit(change, full_copy=False)
-        if earlier >= self.max_changes:
-            self.overwrite(self.read())
-
-    def _commit(self, rows: DataFrame, full_copy: bool) -> None:
-        folder = self._commit_folder(max(self._numbers(), default=0) + 1)
-        rows.write.parquet(folder)
-        seal = {"full_copy": full_copy, "schema": rows.schema.jsonValue()}
-        storage.write_bytes(storage.join(folder, _SEAL), json.dumps(seal).encode())
-
-    def _current_commits(self) -> list[tuple[str, StructType]]:
-        """Folder and schema of the last full copy and of each sealed change since, oldest first."""
-        commits = []
-        for folder in map(self._commit_folder, sorted(self._numbers(), reverse=True)):
-            if storage.is_file(storage.join(folder, _SEAL)):
-                seal = json.loads(storage.read_bytes(storage.join(folder, _SEAL)))
-                commits.insert(0, (folder, StructType.fromJson(seal["schema"])))
-                if seal["full_copy"]:
-                    break
-        return commits
+            change = _union(change, clear.withColumn("_cleared", F.lit(True)))
+        if not self.exists():
+            return self._commit(change, _State(change.schema, [[]] * self.n_buckets), even_if_empty=True)
+        schema, layers = self._state()
+        widened = StructType([*schema, *(field for field in change.schema if field.name not in schema.names)])
+        self._commit(change, _State(widened, layers))
+        state = self._state()
+        if crowded := {bucket for bucket, writes in enumerate(state.layers) if len(writes) > self.max_changes}:
+            emptied = [[] if bucket in crowded else writes for bucket, writes in enumerate(state.layers)]
+            self._commit(self._rows(state, crowded), state._replace(layers=emptied))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of rows that the table no longer uses. They can be deleted once no earlier reader is at work."""
+        layers = self._state().layers
+        written = ((number, bucket) for number in self._numbers() for bucket in self._buckets_in(number))
+        return [self._bucket_folder(number, bucket) for number, bucket in written if number not in layers[bucket]]
+
+    def _rows_near(self, near: DataFrame | None) -> DataFrame:
+        state = self._state()
+        if near is None:
+            return self._rows(state, range(len(state.layers)))
+        return self._rows(state, near.agg(F.collect_set(self._bucket(state))).first()[0])
+
+    def _rows(self, state: _State, buckets: Collection[int]) -> DataFrame:
+        full_copies, changes = (self._scan(state, buckets, part) for part in (slice(1), slice(1, None)))
+        if full_copies is None:
+            return self.spark.createDataFrame([], state.schema).limit(0)
+        if changes is None:
+            return full_copies.drop("_write")
+        kept = join_null_safe(full_copies, changes.select(*self.keys), self.keys, "left_anti")
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
+        return kept.union(changes.withColumn("_age", age).where("_age = 1").drop("_age")).drop("_write")
+
+    def _scan(self, state: _State, buckets: Collection[int], part: slice) -> DataFrame | None:
+        folders = defaultdict(list)
+        for bucket in buckets:
+            for number in state.layers[bucket][part]:
+                folders[number].append(self._bucket_folder(number, bucket))
+        reader = self.spark.read.schema(state.schema)
+        scans = [reader.parquet(*paths).withColumn("_write", F.lit(number)) for number, paths in folders.items()]
+        return reduce(DataFrame.union, scans) if scans else None
+
+    def _commit(self, rows: DataFrame, before: _State, even_if_empty: bool = False) -> None:
+        """Lay ``rows`` over the state ``before``. A write that fails or has no rows leaves nothing behind."""
+        number = max(self._numbers(), default=0) + 1
+        with storage.provisional_folder(self._write_folder(number), _SEAL) as folder:
+            placed = rows.withColumn("_bucket", self._bucket(before)).hint("rebalance", "_bucket")
+            placed.write.partitionBy("_bucket").parquet(folder)
+            if (touched := self._buckets_in(number)) or even_if_empty:
+                layers = [writes + [number] * (bucket in touched) for bucket, writes in enumerate(before.layers)]
+                seal = {"schema": before.schema.toNullable().jsonValue(), "layers": layers}
+                storage.write_bytes(storage.join(folder, _SEAL), json.dumps(seal).encode())
+
+    def _bucket(self, state: _State) -> Column:
+        keys = (F.col(key).cast(state.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(len(state.layers)))
+
+    def _state(self) -> _State:
+        if (location := self._last_seal()) is None:
+            raise FileNotFoundError(f"There is no table at {self.folder}.")
+        seal = json.loads(storage.read_bytes(location))
+        return _State(StructType.fromJson(seal["schema"]), seal["layers"])
+
+    def _last_seal(self) -> str | None:
+        seals = (storage.join(self._write_folder(number), _SEAL) for number in reversed(self._numbers()))
+        return next(filter(storage.is_file, seals), None)
 
     def _numbers(self) -> list[int]:
-        return [int(entry.base_name) for entry in storage.children(self.folder) if entry.base_name.isdecimal()]
+        return sorted(int(entry.base_name) for entry in storage.children(self.folder) if entry.base_name.isdecimal())
 
-    def _commit_folder(self, number: int) -> str:
+    def _buckets_in(self, number: int) -> set[int]:
+        names = (entry.base_name.partition("=") for entry in storage.children(self._write_folder(number)))
+        return {int(value) for column, _, value in names if column == "_bucket"}
+
+    def _write_folder(self, number: int) -> str:
         return storage.join(self.folder, f"{number:010d}")
 
+    def _bucket_folder(self, number: int, bucket: int) -> str:
+        return storage.join(self._write_folder(number), f"_bucket={bucket}")
+
 
 def _union(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
