@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import twotrack
 from tests.support.compare import assert_rows
@@ -51,6 +52,13 @@ def test_a_report_can_be_written_as_a_table(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), reports()["dead_air"](spark, awkward_dir).toArrow())
 
 
+def test_a_report_that_transcribes_must_be_told_its_model(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit, match="name a --model"):
+        run("report", "transcribe_mix", awkward_dir)
+    run("report", "transcribe_one_side", awkward_dir, "--model", "tones")
+    assert "No, no!" in capsys.readouterr().out
+
+
 def test_workers_get_the_package_and_load_the_pretrained_model(tmp_path):
     put_files(tmp_path / "calls", {"one.wav": CALL})
     program = f"import sys; sys.path.append({str(Path(twotrack.__file__).parents[1])!r}); import twotrack.__main__"

@@ -1,6 +1,7 @@
 """The main jobs, on real folders."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,16 @@ from tests.support import brute_force as plain
 from tests.support.awkward_tables import audio_files
 from tests.support.compare import assert_rows
 from tests.support.probes import WatchedModel, files_in, put_files
-from tests.support.sound import call, speak, wav_file
+from tests.support.sound import call, speak, telephone_call, wav_file
+from twotrack.functions.speech import register_sql_functions
 from twotrack.models import ToneModel, save_model
 from twotrack.operators.listings import folder_totals
 from twotrack.operators.results import conversation, segment_table, with_json_pairs
 from twotrack.plans import transcribe
 from twotrack.plans.audio_files import split_and_trim_folder
-from twotrack.sources.folders import count_recordings, list_audio, name_below, scan_audio
+from twotrack.sources.folders import count_recordings, list_audio, list_audio_on_executors, name_below, scan_audio
+from twotrack.sources.tables import replace_table
+from twotrack.streaming.transcription import read_conversation, transcribe_arrivals
 
 FILES = audio_files()
 VISIBLE = {name: content for name, content in FILES.items() if content and name.rpartition("/")[2][0] not in "_."}
@@ -88,6 +92,68 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
     assert files_in(tmp_path) == {"one.wav": INTERJECTION}
 
 
+@pytest.mark.parametrize("name", ["day=2025-03-01/a.wav", "day=1/line=2/a.mp3", "part-00001.wav"])
+def test_recordings_are_not_mistaken_for_partitions(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="no part of a table"):
+        replace_table(spark.range(1), put_files(tmp_path, {name: INTERJECTION}))
+
+
+def test_the_executors_list_what_spark_lists(spark, folder):
+    assert_rows(list_audio_on_executors(spark, folder, "*.wav"), list_audio(spark, folder, "*.wav").toArrow())
+
+
+def test_saving_a_model_again_changes_the_next_results(spark, tmp_path):
+    source, uri = put_files(tmp_path / "calls", {"one.wav": INTERJECTION}), str(tmp_path / "model")
+    register_sql_functions(spark, ToneModel(), stored := save_model(ToneModel(), uri))
+    for model, n_segments in ((ToneModel(0.05, "en"), 3), (ToneModel(0.9, "es"), 0)):
+        save_model(model, uri)
+        run = transcribe.transcribe_folder_with_model(spark, source, f"{tmp_path}/results", uri)
+        by_sql = spark.sql("SELECT get_json_object(transcribe_from_model(?)[0], '$.language')", [f"{source}/one.wav"])
+        assert_rows(run.by_side().select("lang").union(by_sql), [(model.language,)] * 3)
+        assert transcribe.folder_to_conversation(spark, source, f"{tmp_path}/out", model=stored).count() == n_segments
+
+
+def test_telephone_calls_become_conversations_by_bytes_by_path_and_as_a_stream(spark, tmp_path):
+    calls = {f"{law}.wav": telephone_call([(0, "hello")], [(100, law)], law) for law in ("mulaw", "alaw")}
+    source, output = put_files(tmp_path / "calls", calls), str(tmp_path / "out")
+    expected = [(1, "left", "hello")] * 2 + [(2, "right", "mulaw"), (2, "right", "alaw")]
+    assert transcribe.folder_to_conversation(spark, source, output, model=ToneModel()).isEmpty()
+    with pytest.raises(Exception, match="unsupported"):
+        transcribe.folder_to_conversation(spark, source, output, model=ToneModel(), strict=True)
+    for options in ({}, {"files_per_task": 1, "keep_audio": True}, {"files_per_task": 1}):
+        rows = transcribe.folder_to_conversation(spark, source, output, model=ToneModel(), any_format=True, **options)
+        assert_rows(rows.select("seq", "who", "text"), expected)
+        assert ("content" in spark.read.parquet(f"{output}/results").columns) == ("keep_audio" in options)
+    live = (f"{tmp_path}/live", f"{tmp_path}/checkpoint")
+    transcribe_arrivals(spark, source, *live, model=ToneModel(), any_format=True).awaitTermination()
+    assert_rows(read_conversation(spark, live[0]).select("seq", "who", "text"), expected)
+
+
+def test_every_listed_location_is_accounted_for(spark, tmp_path):
+    contents = {
+        "a b%20+.ul": telephone_call([(0, "hi")], [], "mulaw"),
+        "mono": wav_file(speak((0, "hi"))),
+        "silent": wav_file([0], [0]),
+        "unreadable": b"",
+        "missing": None,
+    }
+    source = put_files(tmp_path / "calls", contents)
+    first, *others = (f"{source}/{name}" for name in contents)
+    uri = Path(first).as_uri()
+    files = spark.createDataFrame(zip([uri, uri, *others]), "path string")
+    rows = transcribe.files_to_conversation(files, f"{tmp_path}/out", ToneModel(), keep_audio=True, table_format="orc")
+    unspoken = zip(others, [0] * 4, list(contents)[1:], ["pcm", "pcm", None, None], [None] * 4)
+    assert_rows(rows.drop("who", "start_s", "end_s"), [(uri, 1, "ok", "mulaw", "hi"), *unspoken])
+    assert_rows(spark.read.orc(f"{tmp_path}/out/results").select("content"), zip(contents.values()))
+
+
+def test_listed_paths_are_opened_wherever_they_are(spark, tmp_path):
+    source = put_files(tmp_path, {"one %20.wav": call([(0, "hi")], [])})
+    listing = list_audio(spark, source).select("path").union(spark.createDataFrame([(f"{source}/one %20.wav",)]))
+    rows = transcribe.transcribe_listed_paths(listing, model=ToneModel(), strict=True)
+    assert_rows(rows.select("status", "text"), [("ok", "hi")] * 2)
+
+
 def test_strict_mode_fails_on_a_bad_file_and_keeps_the_old_table(spark, tmp_path):
     source = put_files(tmp_path / "calls", {"good.wav": INTERJECTION, "mono.wav": wav_file(speak((0, "hi")))})
     spark.range(1).write.parquet(str(tmp_path / "out"))
@@ -160,7 +226,7 @@ def test_listed_paths_are_opened_on_the_mount(spark, folder):
             )
 
     before = datetime.now(UTC)
-    rows = transcribe.transcribe_listed_paths(listing, model=ToneModel(), mounted_at=folder)
+    rows = transcribe.transcribe_listed_paths(listing, model=ToneModel(), confine_to=folder)
     in_run = F.col("started_at").between(before, datetime.now(UTC))
     assert_rows(
         rows.select("path", "local_path", "status", "n_segments", "text", in_run),

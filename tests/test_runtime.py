@@ -6,11 +6,14 @@ import pytest
 
 from tests.support.awkward_tables import write_tables
 from tests.support.side_by_side import run_cases
+from twotrack import storage
 from twotrack.cli import reports
-from twotrack.runtime import scratch_folder, session_settings
+from twotrack.runtime import scratch_folder, scratch_tables, session_settings
 from twotrack.session import TUNING_DEFAULTS, tune
+from twotrack.sources.folders import scan_audio
+from twotrack.sources.tables import load_table
 
-REPORTS = reports()
+REPORTS = reports(for_tones=True)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
@@ -27,6 +30,21 @@ def test_tuning_leaves_the_sessions_own_choices_alone(spark):
         assert {key: session.conf.get(key) for key in TUNING_DEFAULTS} == TUNING_DEFAULTS | own_choice
 
 
+def test_reading_leaves_the_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    load_table(session, awkward_dir, "recordings")
+    scan_audio(session, awkward_dir)
+    assert session.conf.getAll == before
+
+
+def test_inner_tables_go_with_their_job(spark):
+    with scratch_tables(spark, "job") as store:
+        files = store(spark.range(3)).inputFiles()
+        assert all(map(storage.is_file, files))
+    assert not any(map(storage.is_file, files))
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})

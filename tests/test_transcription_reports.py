@@ -1,17 +1,23 @@
 """The reports that transcribe agree with a listener that resamples and reads the tones in another way."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
-from tests.support.sound import wav_file
+from tests.support.probes import files_in
+from tests.support.sound import speak, wav_file
 from twotrack.models import ToneModel
 from twotrack.operators.results import conversation
 from twotrack.operators.speakers import mono_conversations
-from twotrack.queries import transcription
+from twotrack.plans.escalation import doubt
+from twotrack.plans.redaction import mute_numbers
+from twotrack.queries import tone_speech
+from twotrack.queries.transcription import transcribe_one_side
 from twotrack.sources.tables import load_table
 
 
@@ -24,7 +30,7 @@ def test_transcribe_mix(spark, data_dir):
     expected = [
         (path, *row) for path, sound in plain.sounds(data_dir).items() for row in numbered(sound.mix, sound.rate)
     ]
-    assert_rows(transcription.transcribe_mix(spark, data_dir), expected)
+    assert_rows(tone_speech.transcribe_mix(spark, data_dir), expected)
 
 
 def test_transcribe_one_side(spark, data_dir):
@@ -34,11 +40,11 @@ def test_transcribe_one_side(spark, data_dir):
             for path, sound in plain.sounds(data_dir, channels=2).items()
             for seg_id, *segment in numbered(sound.named[who], sound.rate)
         ]
-        assert_rows(transcription.transcribe_one_side(spark, data_dir, who), expected)
+        assert_rows(transcribe_one_side(spark, data_dir, ToneModel(), who), expected)
 
 
 def test_stereo_results_rebuild_into_the_conversation(spark, data_dir):
-    results = transcription.transcribe_stereo(spark, data_dir)
+    results = tone_speech.transcribe_stereo(spark, data_dir)
     assert results.dtypes == load_table(spark, data_dir, "stored_results").dtypes
     calls = plain.sounds(data_dir, channels=2)
     expected = [(path, *row) for path, sound in calls.items() for row in plain.conversation_in(sound)]
@@ -51,7 +57,7 @@ def test_transcribe_waveform(spark, data_dir):
         heard = plain.listen(row["samples"], row["rate"])
         speech_s = sum(end - start for start, end, _ in heard) / 1000
         expected.append((row["buffer_id"], len(heard), speech_s, plain.text_of(row["samples"], row["rate"])))
-    assert_rows(transcription.transcribe_waveform(spark, data_dir), expected)
+    assert_rows(tone_speech.transcribe_waveform(spark, data_dir), expected)
 
 
 def test_sql_functions(spark, data_dir):
@@ -63,7 +69,7 @@ def test_sql_functions(spark, data_dir):
         if len(sound.channels) == 2:
             texts[path][1:5] = [plain.text_of(side, sound.rate) for side in sound.channels] * 2
             texts[path][5:] = [plain.text_of(side, sound.rate, threshold) for side in sound.channels]
-    assert_rows(transcription.sql_functions(spark, data_dir), [(path, *row) for path, row in texts.items()])
+    assert_rows(tone_speech.sql_functions(spark, data_dir), [(path, *row) for path, row in texts.items()])
 
 
 def test_transcribe_distinct_audio(spark, data_dir):
@@ -76,7 +82,7 @@ def test_transcribe_distinct_audio(spark, data_dir):
         for paths in copies.values()
         for path in paths
     ]
-    assert_rows(transcription.transcribe_distinct_audio(spark, data_dir), expected)
+    assert_rows(tone_speech.transcribe_distinct_audio(spark, data_dir), expected)
 
 
 def test_pieces_give_the_segments_of_whole_channels(spark, data_dir):
@@ -86,7 +92,7 @@ def test_pieces_give_the_segments_of_whole_channels(spark, data_dir):
         for who, samples in sound.named.items()
         for segment in numbered(samples, sound.rate)
     ]
-    assert_rows(transcription.transcribe_long_in_pieces(spark, data_dir), expected)
+    assert_rows(tone_speech.transcribe_long_in_pieces(spark, data_dir), expected)
 
 
 def test_conversation_from_split_files(spark, data_dir):
@@ -96,7 +102,7 @@ def test_conversation_from_split_files(spark, data_dir):
             if path.endswith(f"_{who}.wav"):
                 calls[path.removesuffix(f"_{who}.wav") + ".wav"][who] = plain.listen(sound.mix, sound.rate)
     expected = [(path, *row, len(heard) == 2) for path, heard in calls.items() for row in plain.conversation(heard)]
-    assert_rows(transcription.conversation_from_split_files(spark, data_dir), expected)
+    assert_rows(tone_speech.conversation_from_split_files(spark, data_dir), expected)
 
 
 def test_transcribe_backfill_by_day(spark, data_dir):
@@ -108,7 +114,7 @@ def test_transcribe_backfill_by_day(spark, data_dir):
             n_segments = sum(len(plain.listen(side, sound.rate)) for side in sound.channels)
             day.update(segments=n_segments, seconds=sound.frames / sound.rate)
     expected = [(day, n["files"], n["failed"], n["segments"], float(n["seconds"])) for day, n in days.items()]
-    assert_rows(transcription.transcribe_backfill_by_day(spark, data_dir), expected)
+    assert_rows(tone_speech.transcribe_backfill_by_day(spark, data_dir), expected)
 
 
 def test_cut_phrase_clips(spark, data_dir):
@@ -123,12 +129,12 @@ def test_cut_phrase_clips(spark, data_dir):
                     clip = samples[max(0, (start - 100) * sound.rate // 1000) : (end + 100) * sound.rate // 1000]
                     expected.append((path, who, start, end, min(hits), len(clip), plain.digest(clip)))
     assert expected
-    assert_rows(transcription.cut_phrase_clips(spark, data_dir), expected)
+    assert_rows(tone_speech.cut_phrase_clips(spark, data_dir), expected)
 
 
 def test_escalation_recovers_what_the_smallest_model_misses(spark, data_dir):
     sounds = plain.sounds(data_dir)
-    rows = transcription.escalate_model_size(spark, data_dir).collect()
+    rows = tone_speech.escalate_model_size(spark, data_dir).collect()
     channels = [(path, who) for path in sounds for who in sounds[path].named]
     assert sorted((row.path, row.who) for row in rows) == sorted(channels)
     for row in rows:
@@ -142,7 +148,7 @@ def test_escalation_recovers_what_the_smallest_model_misses(spark, data_dir):
 
 
 def test_mono_recordings_become_conversations(spark, awkward_dir):
-    rows = transcription.separate_mono_speakers(spark, awkward_dir)
+    rows = tone_speech.separate_mono_speakers(spark, awkward_dir)
     assert_rows(
         rows.where(F.col("path").endswith("b/mono.wav")).select("seq", "who", "text"),
         [(1, "speaker_1", "hello"), (2, "speaker_2", "hi"), (3, "speaker_1", "bye")],
@@ -161,3 +167,53 @@ def test_speakers_of_mixed_down_calls_match_their_channels(spark, sample_dir):
         if left != right:
             agreement[row.path][(left > right) == (row.who == "speaker_1")] += 1
     assert sum(max(votes.values()) for votes in agreement.values()) > 0.9 * sum(map(Counter.total, agreement.values()))
+
+
+@pytest.mark.parametrize("amplitudes", [(0.30, 0.31, 0.30), (0.30, 0.36, 0.24, 0.33, 0.27, 0.21, 0.39, 0.31, 0.29)])
+def test_one_voice_that_varies_is_one_speaker(spark, amplitudes):
+    voice = sum(speak((200 * at, "hi"), length_ms=2000, amplitude=32768 * size) for at, size in enumerate(amplitudes))
+    recordings = spark.createDataFrame([("memo.wav", wav_file(voice))], "path string, content binary")
+    assert_rows(mono_conversations(recordings, ToneModel()).select("who"), [("speaker_1",)] * len(amplitudes))
+
+
+def test_doubt_is_about_where_segments_lie_not_how_long_they_are():
+    def segment(start: float, end: float, avg_logprob: float = -0.2) -> dict:
+        return {"start": start, "end": end, "text": "words", "avg_logprob": avg_logprob, "compression_ratio": 1.5}
+
+    every_other_second = np.arange(4000) // 200 % 2 == 0
+    assert doubt([segment(0, 10), segment(10, 20)], every_other_second) == 0
+    assert doubt([segment(0, 10)], every_other_second) == 0.5
+    assert doubt([segment(0, 10), segment(10, 20, avg_logprob=-3)], every_other_second) == pytest.approx(2 / 3)
+    assert doubt([segment(0, 10)], np.zeros(4000, bool)) == 1
+    assert doubt([], np.zeros(0, bool)) == 0
+
+
+def test_spoken_numbers_leave_neither_sound_nor_text(spark, data_dir, tmp_path):
+    sounds, expected = plain.sounds(data_dir), []
+    for path, sound in sounds.items():
+        for who, samples in sound.named.items():
+            copy, texts = samples.copy(), []
+            for start, end, text in plain.listen(samples, sound.rate):
+                texts.append("[muted]" if re.search("[0-9]{4}", text) else text)
+                if texts[-1] != text:
+                    copy[start * sound.rate // 1000 : (end * sound.rate + 999) // 1000] = 0
+            expected.append((path, who, texts.count("[muted]"), " ".join(texts), plain.digest(copy)))
+    assert any(row[2] for row in expected)
+    recordings = load_table(spark, data_dir, "recordings")
+    assert_rows(mute_numbers(recordings, ToneModel(), f"{tmp_path}/out", f"{tmp_path}/bad").drop("name"), expected)
+    assert len(files_in(tmp_path / "out/audio")) == len(sounds)
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == recordings.count() - len(sounds)
+    transcripts = spark.read.parquet(f"{tmp_path}/out/transcripts")
+    stored = transcripts.selectExpr("inline(flatten(channels.transcript.segments))")
+    assert stored.where("text RLIKE '[0-9]{4}' OR text = '[muted]' AND size(tokens) > 0").isEmpty()
+
+
+def test_telephone_and_floating_point_recordings_are_heard(spark, sample_dir):
+    data_dir, expected = sample_dir("sf0.01"), []
+    for row in plain.table(data_dir, "recordings") + plain.table(data_dir, "coded_recordings"):
+        if isinstance(sound := plain.inspect_wav(row["content"], coded=True), plain.Sound):
+            text = plain.text_of(sound.mix, sound.rate)
+            expected.append((row["path"], sound.encoding, sound.frames / sound.rate, text))
+    assert {"pcm", "mulaw", "alaw", "float32"} <= {row[1] for row in expected}
+    rows = tone_speech.decode_compressed_audio(spark, data_dir).where("status = 'ok'")
+    assert_rows(rows.select("path", "codec", "duration_s", "text"), expected)

@@ -5,13 +5,15 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twotrack import queries
 from twotrack.models import MODEL_SIZES, PretrainedModel, SpeechModel, StoredModel, ToneModel, save_model
 from twotrack.plans.audio_files import download_corpus, split_and_trim_folder
-from twotrack.plans.transcribe import folder_to_conversation, rebuild_conversation, transcribe_folder
+from twotrack.plans.transcribe import JobOptions, folder_to_conversation, rebuild_conversation, transcribe_folder
+from twotrack.queries import tone_speech
 from twotrack.schemas import TABLES
 from twotrack.session import build_session
 from twotrack.sources.tables import replace_table
@@ -20,10 +22,14 @@ from twotrack.streaming.transcription import transcribe_arrivals
 _TONES = "tones"
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``twotrack.queries`` that take a session and a data folder, by name."""
+def reports(for_tones: bool = False) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of ``twotrack.queries`` that take a session and a data folder, by name.
+
+    Some also need a ``model``, unless their versions for tone speech are asked for.
+    """
     found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    modules = (importlib.import_module(info.name) for info in found)
+    modules = [importlib.import_module(info.name) for info in found if info.name != tone_speech.__name__]
+    modules += [tone_speech] * for_tones
     return {
         name: function
         for module in modules
@@ -34,15 +40,15 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _transcribe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Transcribe both channels of every call in a folder, and replace the results table."""
-    options = {name: getattr(args, name) for name in ("strict", "any_format", "keep_audio", "table_format")}
-    run = transcribe_folder(spark, args.folder, args.output, args.pattern, _model(args), **options)
+    run = transcribe_folder(spark, args.folder, args.output, args.pattern, _model(args), **_options(args))
     print(f"{run.n_files} files matched")
     run.results.groupBy("status").count().show()
 
 
 def _conversation(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of calls into results and an ordered conversation table."""
-    folder_to_conversation(spark, args.folder, args.output, args.pattern, _model(args)).show(truncate=60)
+    rows = folder_to_conversation(spark, args.folder, args.output, args.pattern, _model(args), **_options(args))
+    rows.show(truncate=60)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,9 +58,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Transcribe calls as they arrive in a folder."""
-    transcribe_arrivals(
-        spark, args.folder, args.output, args.checkpoint, args.pattern, _model(args), interval=args.interval
-    ).awaitTermination()
+    locations, options = (args.folder, args.output, args.checkpoint), _options(args) | {"interval": args.interval}
+    transcribe_arrivals(spark, *locations, args.pattern, _model(args), **options).awaitTermination()
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,16 +81,22 @@ def _save_model(_: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report over a folder of call tables."""
-    rows = reports()[args.name](spark, args.data_dir)
+    report = reports(for_tones=args.model == _TONES)[args.name]
+    needs_model = "model" in inspect.signature(report).parameters
+    if needs_model and not (args.model or args.model_uri):
+        raise SystemExit(f"The report {args.name} transcribes audio: name a --model or a --model-uri.")
+    rows = report(spark, args.data_dir, _model(args)) if needs_model else report(spark, args.data_dir)
     (replace_table(rows, args.output) if args.output else rows).show(truncate=60)
 
 
 def _model(args: argparse.Namespace) -> SpeechModel:
     if args.model_uri is None:
         return ToneModel() if args.model == _TONES else PretrainedModel(args.model)
-    stored = StoredModel(args.model_uri, args.store)
-    stored.resolve()
-    return stored
+    return StoredModel(args.model_uri, args.store).pinned()
+
+
+def _options(args: argparse.Namespace) -> dict:
+    return {field.name: getattr(args, field.name) for field in fields(JobOptions) if field.name in args}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,16 +123,20 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (transcribe, conversation, watch, split):
         subparser.add_argument("--pattern", default="*.wav", help="which file names to take (default: %(default)s)")
-    for subparser in (transcribe, conversation, watch, save):
-        subparser.add_argument("--model", choices=[*MODEL_SIZES, _TONES], default="large-v2")
+    for subparser in (transcribe, conversation, watch, save, report):
+        default = None if subparser is report else "large-v2"
+        subparser.add_argument("--model", choices=[*MODEL_SIZES, _TONES], default=default)
         subparser.add_argument("--store", help="the folder in which model URIs are looked up")
-    for subparser in (transcribe, conversation, watch):
+    for subparser in (transcribe, conversation, watch, report):
         subparser.add_argument("--model-uri", help="use this stored model in place of --model")
-    for subparser in (transcribe, rebuild):
+    for subparser in (transcribe, conversation, rebuild):
         subparser.add_argument("--table-format", default="parquet")
-    transcribe.add_argument("--strict", action="store_true", help="fail on a mono or unreadable file")
-    transcribe.add_argument("--any-format", action="store_true", help="also decode compressed audio")
-    transcribe.add_argument("--keep-audio", action="store_true", help="store the audio with the results")
+    for subparser in (transcribe, conversation, watch):
+        subparser.add_argument("--strict", action="store_true", help="fail on a mono or unreadable file")
+        subparser.add_argument("--any-format", action="store_true", help="also decode compressed audio")
+    for subparser in (transcribe, conversation):
+        subparser.add_argument("--keep-audio", action="store_true", help="store the audio with the results")
+        subparser.add_argument("--files-per-task", type=int, help="list on the executors, and deal out so many files")
     watch.add_argument("--interval", help="keep running and look this often, such as '30 seconds'")
     split.add_argument("--trim-ms", type=int, default=10_000)
     save.add_argument("--weights", help="a checkpoint file to store with the model")

@@ -1,24 +1,30 @@
 """The main jobs: from a folder or a listing of calls to stored results, and on to conversations."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack import storage
-from twotrack.functions.paths import rebase, stays_inside
-from twotrack.models import SpeechModel, StoredModel, as_model
+from twotrack.functions.files import load_file
+from twotrack.functions.paths import literal_location, rebase, stays_inside
+from twotrack.models import SpeechModel, StoredModel, as_model, model_digest
 from twotrack.operators.listings import select_paths
 from twotrack.operators.results import conversation, side_overview, with_segment_counts, with_side_texts
 from twotrack.operators.transcription import transcribe_recordings
-from twotrack.runtime import materialize, task_count
-from twotrack.sources.folders import scan_audio
+from twotrack.runtime import materialize
+from twotrack.schemas import SIDES
+from twotrack.sources.files import deal_out
+from twotrack.sources.folders import list_audio_on_executors, scan_audio
 from twotrack.sources.tables import is_complete, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
 _FILE_COLUMNS = ("path", "modification_time", "length")
+_FILES_PER_TASK = 500
 
 
 class FolderRun(NamedTuple):
@@ -38,6 +44,45 @@ class FolderRun(NamedTuple):
         return overview.select("path", "who", F.col("model").alias("model_uri"), "lang", "n_segments", "text")
 
 
+@dataclass(frozen=True)
+class JobOptions:
+    """The keyword options of the jobs in this module.
+
+    A mono or unreadable file gets a ``status`` and an ``error`` in place of transcripts; with ``strict`` it fails the
+    job. ``any_format`` accepts more than PCM, and ``keep_audio`` stores the audio with the results.
+
+    By default Spark lists a folder and packs its files into tasks by their bytes. With ``files_per_task``, which
+    limits how much recognition a lost task takes with it, the executors list the folder and deal out the paths.
+    """
+
+    strict: bool = False
+    any_format: bool = False
+    keep_audio: bool = False
+    table_format: str = "parquet"
+    files_per_task: int | None = None
+
+    def opened(self, files: DataFrame, location: Column) -> DataFrame:
+        """Deal out a list of files. Only paths are shuffled; the workers open each ``location`` themselves."""
+        dealt = deal_out(files, _FILES_PER_TASK if self.files_per_task is None else self.files_per_task)
+        return dealt.withColumn("content", load_file(location) if self.keep_audio else location)
+
+    def folder(self, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+        """The matching files of a folder, ready to be transcribed."""
+        if self.files_per_task is None:
+            return scan_audio(spark, folder, pattern)
+        return self.opened(materialize(list_audio_on_executors(spark, folder, pattern), "listing"), F.col("path"))
+
+    def transcribed(self, files: DataFrame, model: SpeechModel | str, channels: Sequence[str] = SIDES) -> DataFrame:
+        """The results for ``files``, which record the ``model``, its digest and the formats that were accepted."""
+        model = as_model(model)
+        results = transcribe_recordings(
+            files, model, channels, strict=self.strict, any_format=self.any_format, keep_audio=self.keep_audio
+        )
+        name = model.uri if isinstance(model, StoredModel) else repr(model)
+        labels = {"model": name, "model_digest": model_digest(model), "any_format": self.any_format}
+        return results.withColumns({column: F.lit(value) for column, value in labels.items()})
+
+
 def transcribe_folder(
     spark: SparkSession,
     folder: str,
@@ -46,27 +91,27 @@ def transcribe_folder(
     model: SpeechModel | str = "large-v2",
     *,
     set_aside: str | None = None,
-    strict: bool = False,
-    any_format: bool = False,
-    keep_audio: bool = False,
-    table_format: str = "parquet",
+    **options,
 ) -> FolderRun:
     """Transcribe both channels of every matching file, and replace the results table at ``output``.
 
-    ``model`` is a model or the size of a pretrained one. A mono or unreadable file gets a ``status`` and an
-    ``error`` in place of transcripts, and is also listed at ``set_aside`` if that is given; with ``strict`` it
-    fails the job. ``any_format`` accepts compressed audio, and ``keep_audio`` stores the audio with the results.
+    ``model`` is a model or the size of a pretrained one, and ``options`` are those of ``JobOptions``. Files that
+    can't be transcribed are also listed at ``set_aside``, if that is given.
     """
-    files, matched = scan_audio(spark, folder, pattern), Observation()
-    results = transcribe_recordings(files, model, strict=strict, any_format=any_format, keep_audio=keep_audio)
-    labelled = results.withColumn("model", F.lit(_model_name(model)))
+    job = JobOptions(**options)
+    run = _store_results(job.transcribed(job.folder(spark, folder, pattern), model), output, job)
+    log.info("%d files in %s matched %s", run.n_files, folder, pattern)
+    if set_aside is not None:
+        replace_table(failures(run.results), set_aside, job.table_format)
+    return run
+
+
+def _store_results(results: DataFrame, output: str, job: JobOptions) -> FolderRun:
     if is_complete(output):
         # Replacing Parquet starts by clearing it. The old table should outlast the long run, and any failure of it.
-        labelled = materialize(labelled, "results")
-    stored = replace_table(labelled.observe(matched, F.count("*").alias("n_files")), output, table_format)
-    log.info("%d files in %s matched %s", matched.get["n_files"], folder, pattern)
-    if set_aside is not None:
-        replace_table(failures(stored), set_aside, table_format)
+        results = materialize(results, "results")
+    matched = Observation()
+    stored = replace_table(results.observe(matched, F.count("*").alias("n_files")), output, job.table_format)
     return FolderRun(matched.get["n_files"], stored)
 
 
@@ -80,14 +125,13 @@ def transcribe_folder_with_model(
     **options,
 ) -> FolderRun:
     """``transcribe_folder`` with a ``StoredModel``. An unknown URI fails before the old table is touched."""
-    model = StoredModel(model_uri, store)
-    model.resolve()
-    return transcribe_folder(spark, folder, output, pattern, model, **options)
+    return transcribe_folder(spark, folder, output, pattern, StoredModel(model_uri, store).pinned(), **options)
 
 
 def failures(results: DataFrame) -> DataFrame:
     """The files that could not be transcribed, each with the reason, gathered so as not to make tiny files."""
-    return results.where(F.col("status") != "ok").select(*_FILE_COLUMNS, "status", "error").hint("rebalance")
+    known = [name for name in _FILE_COLUMNS if name in results.columns]
+    return results.where(F.col("status") != "ok").select(*known, "status", "error").hint("rebalance")
 
 
 def rebuild_conversation(spark: SparkSession, results: str, output: str, table_format: str = "parquet") -> DataFrame:
@@ -96,32 +140,54 @@ def rebuild_conversation(spark: SparkSession, results: str, output: str, table_f
 
 
 def folder_to_conversation(
-    spark: SparkSession, folder: str, output: str, pattern: str = "*.wav", model: SpeechModel | str = "large-v2"
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    pattern: str = "*.wav",
+    model: SpeechModel | str = "large-v2",
+    **options,
 ) -> DataFrame:
     """Turn a folder of calls into the tables ``results``, ``set_aside`` and ``conversation`` below ``output``.
 
-    Recognition is skipped if the stored results are those of this model for exactly these files, so a run that
-    stopped after the expensive step doesn't pay for it again. Returns the conversation table.
+    Recognition is skipped if the stored results are what this model and these ``JobOptions`` give for exactly these
+    files, so a run that stopped after the expensive step doesn't pay for it again. Returns the conversation table.
     """
-    location = storage.join(output, "results")
-    if is_complete(location) and _covers(read_table(spark, location), scan_audio(spark, folder, pattern), model):
-        results = read_table(spark, location)
-    else:
-        results = transcribe_folder(spark, folder, location, pattern, model).results
-    replace_table(failures(results), storage.join(output, "set_aside"))
-    return replace_table(conversation(results, "path"), storage.join(output, "conversation"))
-
-
-def _covers(results: DataFrame, files: DataFrame, model: SpeechModel | str) -> bool:
-    if not {*_FILE_COLUMNS, "model"} <= set(results.columns):
+    job, model, location = JobOptions(**options), as_model(model), storage.join(output, "results")
+    files = job.folder(spark, folder, pattern)
+    results = read_table(spark, location, job.table_format) if is_complete(location) else None
+    if results is None or not _covers(results, files, model, job):
+        results = _store_results(job.transcribed(files, model), location, job).results
+    replace_table(failures(results), storage.join(output, "set_aside"), job.table_format)
+    return replace_table(conversation(results, "path"), storage.join(output, "conversation"), job.table_format)
+
+
+def _covers(results: DataFrame, files: DataFrame, model: SpeechModel, job: JobOptions) -> bool:
+    columns = (*_FILE_COLUMNS, "model_digest", "any_format")
+    if not set(columns) <= set(results.columns) or job.keep_audio != ("content" in results.columns):
         return False
-    stored = results.select(*_FILE_COLUMNS, "model")
-    wanted = files.select(*_FILE_COLUMNS, F.lit(_model_name(model)))
-    return stored.union(wanted).groupBy(*stored.columns).count().where(F.col("count") != 2).isEmpty()
+    stored = (results.where("status = 'ok'") if job.strict else results).select(*columns)
+    wanted = files.select(*_FILE_COLUMNS, F.lit(model_digest(model)), F.lit(job.any_format))
+    return stored.union(wanted).groupBy(*columns).count().where(F.col("count") != 2).isEmpty()
+
 
+def files_to_conversation(
+    files: DataFrame, output: str, model: SpeechModel | str = "large-v2", *, any_format: bool = True, **options
+) -> DataFrame:
+    """Turn calls at any locations, listed as ``path``, into the tables ``results`` and ``conversation``.
 
-def _model_name(model: SpeechModel | str) -> str:
-    return model.uri if isinstance(model, StoredModel) else repr(as_model(model))
+    The conversation table accounts for every distinct path, with its ``status`` and ``encoding``. A file without
+    segments has one row with ``seq`` 0, and is 'missing', 'unreadable', 'mono' or 'silent'. See ``JobOptions``.
+    """
+    job = JobOptions(any_format=any_format, **options)
+    opened = job.opened(files.select("path").distinct(), literal_location("path"))
+    results = _store_results(job.transcribed(opened, model), storage.join(output, "results"), job).results
+    is_silent = (F.col("status") == "ok") & (F.array_size(F.flatten("transcription.segments")) == 0)
+    described = results.withColumns(
+        {"status": F.when(is_silent, "silent").otherwise(F.col("status")), "encoding": F.col("codec")}
+    )
+    unspoken = described.where("status != 'ok'").select("path", F.lit(0).alias("seq"), "status", "encoding")
+    rows = unspoken.unionByName(conversation(described, "path", "status", "encoding"), allowMissingColumns=True)
+    return replace_table(rows, storage.join(output, "conversation"), job.table_format)
 
 
 def transcribe_listed_paths(
@@ -129,21 +195,21 @@ def transcribe_listed_paths(
     suffix: str = ".wav",
     substring: str = "",
     model: SpeechModel | str = "base",
-    mounted_at: str = storage.MOUNT_POINT,
-    files_per_task: int = 500,
+    confine_to: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Transcribe the mix of each distinct listed file, and record when work on it ``started_at``.
+    """Transcribe the mix of each distinct listed file, wherever it is, and record when work on it ``started_at``.
 
-    Only paths are shuffled; the workers open the files themselves. ``mounted_at`` is where they find the mount
-    to which ``local_path`` refers. A path that leads elsewhere is not opened, and is 'missing'.
-    ``files_per_task`` limits how much recognition a lost executor takes with it.
+    For a listing that can't be trusted, ``confine_to`` names the folder at which the workers find the mount of
+    ``local_path``. A path that leads anywhere else is then not opened, and is 'missing'. See ``JobOptions``.
     """
-    chosen = select_paths(listing, suffix, substring).select("path", "local_path").distinct()
-    paths = chosen.repartition(max(task_count(listing.sparkSession), chosen.count() // files_per_task), "path")
-    on_mount = stays_inside(rebase("path", f"{storage.STORAGE_PREFIX}/", ""))
-    located = paths.withColumn("content", F.when(on_mount, rebase("local_path", storage.MOUNT_POINT, mounted_at)))
+    job, location = JobOptions(**options), literal_location("path")
+    if confine_to is not None:
+        on_mount = stays_inside(rebase("path", f"{storage.STORAGE_PREFIX}/", ""))
+        location = F.when(on_mount, rebase("local_path", storage.MOUNT_POINT, confine_to))
+    located = job.opened(select_paths(listing, suffix, substring).select("path", "local_path").distinct(), location)
     mix = F.col("transcription")[0]
-    results = transcribe_recordings(located, model, ["mix"]).select(
+    results = job.transcribed(located, model, ["mix"]).select(
         "path",
         "local_path",
         "status",
@@ -152,5 +218,6 @@ def transcribe_listed_paths(
         "started_at",
         mix.alias("transcript"),
         "error",
+        *["content"] * job.keep_audio,
     )
     return materialize(results, "listed-results")

@@ -1,15 +1,12 @@
-"""Reports that transcribe the audio of the tables.
-
-They listen for tone speech, which the sample tables hold. For human speech pass a ``model`` such as 'large-v2'.
-"""
+"""Reports that transcribe the audio of the tables with a ``model`` that the caller names, such as 'large-v2'."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack.functions.speech import register_sql_functions
 from twotrack.functions.times import nearest_millisecond
-from twotrack.models import TONES, SpeechModel
-from twotrack.models.registry import models_by_size, store_latest_model
+from twotrack.models import SpeechModel
+from twotrack.models.registry import ModelFactory, models_by_size, pretrained_model, store_latest_model
 from twotrack.operators import transcription
 from twotrack.operators.buffers import buffer_transcripts
 from twotrack.operators.results import with_json_pairs, with_side_texts
@@ -17,30 +14,29 @@ from twotrack.operators.speakers import mono_conversations
 from twotrack.plans import audio_files
 from twotrack.plans.backfill import backfill, daily_totals
 from twotrack.plans.escalation import transcribe_escalating
+from twotrack.plans.redaction import mute_numbers
 from twotrack.runtime import scratch_folder
 from twotrack.sources.tables import load_recordings, load_table
 
 
-def transcribe_mix(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_mix(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """The segments of each recording's mono mix, without telling speakers apart."""
     return transcription.channel_segments(load_recordings(spark, data_dir), model, "mix").drop("who")
 
 
-def transcribe_one_side(
-    spark: SparkSession, data_dir: str, side: str = "right", model: SpeechModel | str = TONES
-) -> DataFrame:
+def transcribe_one_side(spark: SparkSession, data_dir: str, model: SpeechModel | str, side: str = "right") -> DataFrame:
     """The segments of one speaker in every call, at half the cost of transcribing both."""
     return transcription.channel_segments(load_recordings(spark, data_dir), model, side)
 
 
-def transcribe_stereo(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_stereo(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """Both sides of every stereo call as a pair of JSON transcripts, in the layout of the stored results table."""
     results = transcription.transcribe_recordings(load_recordings(spark, data_dir), model)
     calls = with_json_pairs(results.where(F.col("status") == "ok"))
     return calls.select("path", "modification_time", "length", "line_id", "transcription")
 
 
-def transcribe_waveform(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_waveform(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """What is said in each valid live buffer, recognised from bare samples without any container."""
     transcripts = buffer_transcripts(load_table(spark, data_dir, "pcm_buffers"), model)
     speech_ms = F.aggregate(
@@ -56,9 +52,12 @@ def transcribe_waveform(spark: SparkSession, data_dir: str, model: SpeechModel |
     )
 
 
-def sql_functions(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def sql_functions(
+    spark: SparkSession, data_dir: str, model: SpeechModel | str, registered: ModelFactory = pretrained_model
+) -> DataFrame:
     """The text that each of the five SQL transcription functions hears in every recording, from one statement."""
-    stored = store_latest_model(load_table(spark, data_dir, "model_versions"), scratch_folder(spark, "models"))
+    versions = load_table(spark, data_dir, "model_versions")
+    stored = store_latest_model(versions, scratch_folder(spark, "models"), registered)
     register_sql_functions(spark, model, stored)
     by_stored_model = "transcribe_from_model(content)" if stored else "CAST(NULL AS ARRAY<STRING>)"
     statement = f"""
@@ -79,26 +78,26 @@ def sql_functions(spark: SparkSession, data_dir: str, model: SpeechModel | str =
     return spark.sql(statement, recordings=load_recordings(spark, data_dir))
 
 
-def transcribe_distinct_audio(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_distinct_audio(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """The texts of every stereo call, with byte-identical uploads recognised only once."""
-    results = transcription.transcribe_once_per_content(load_recordings(spark, data_dir), model)
+    results = transcription.transcribe_once_per_content(load_table(spark, data_dir, "recordings"), model)
     calls = with_side_texts(results.where(F.col("status") == "ok"))
     return calls.select("path", "first_path", "n_copies", "left_text", "right_text")
 
 
-def transcribe_long_in_pieces(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_long_in_pieces(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """The segments of every channel, recognised in pieces so that one long call doesn't hold up a whole job."""
-    return transcription.transcribe_pieces(transcription.cut_at_pauses(load_recordings(spark, data_dir)), model)
+    return transcription.transcribe_in_pieces(load_table(spark, data_dir, "recordings"), model)
 
 
-def conversation_from_split_files(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def conversation_from_split_files(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """The conversations of calls that were delivered as separate left and right mono files."""
     rows = transcription.conversation_of_halves(load_recordings(spark, data_dir), model)
     return rows.select("call_path", "seq", "who", "start_s", "end_s", "text", "paired")
 
 
 def transcribe_backfill_by_day(
-    spark: SparkSession, data_dir: str, first_run_days: int = 14, model: SpeechModel | str = TONES
+    spark: SparkSession, data_dir: str, model: SpeechModel | str, first_run_days: int = 14
 ) -> DataFrame:
     """Transcribe the backlog in two runs, the second resuming where the first stopped, and total each day."""
     recordings, output = load_recordings(spark, data_dir), scratch_folder(spark, "backfill")
@@ -106,19 +105,31 @@ def transcribe_backfill_by_day(
     return daily_totals(backfill(recordings, output, model))
 
 
-def cut_phrase_clips(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def cut_phrase_clips(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """Transcribe the calls, and cut a clip for people to listen to wherever a watched phrase is said."""
-    recordings, phrases = load_recordings(spark, data_dir), load_table(spark, data_dir, "watch_phrases")
+    recordings, phrases = load_table(spark, data_dir, "recordings"), load_table(spark, data_dir, "watch_phrases")
     return audio_files.cut_phrase_clips(recordings, phrases, model, scratch_folder(spark, "clips")).drop("name")
 
 
-def escalate_model_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalate_model_size(spark: SparkSession, data_dir: str, registered: ModelFactory = pretrained_model) -> DataFrame:
     """Transcribe every channel with the smallest registered model, and doubtful ones with ever larger models."""
-    models = models_by_size(load_table(spark, data_dir, "model_versions"))
+    models = models_by_size(load_table(spark, data_dir, "model_versions"), registered)
     best = transcribe_escalating(load_recordings(spark, data_dir), models)
     return best.select("*", F.size("transcript.segments").alias("n_segments"), "transcript.text").drop("transcript")
 
 
-def separate_mono_speakers(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def separate_mono_speakers(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """Speaker-labelled conversations of the mono recordings, with the speakers told apart by their levels."""
     return mono_conversations(load_recordings(spark, data_dir), model)
+
+
+def decode_compressed_audio(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
+    """The codec, duration and text of every file of both audio tables, telephone and floating-point ones included."""
+    plain, coded = (load_recordings(spark, data_dir, name) for name in ("recordings", "coded_recordings"))
+    return transcription.transcribe_any_format(plain.union(coded), model)
+
+
+def mute_spoken_numbers(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
+    """Copy the calls without their spoken card and account numbers, and describe each channel of the copies."""
+    output, set_aside = scratch_folder(spark, "muted"), scratch_folder(spark, "set-aside")
+    return mute_numbers(load_recordings(spark, data_dir), model, output, set_aside).drop("name")

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twotrack.models import TONES, SpeechModel
+from twotrack.models import SpeechModel
 from twotrack.operators.results import with_side_columns, with_side_texts
 from twotrack.plans.upserts import load_segments, merge_results, refresh_segments, transcribe_due
 from twotrack.queries.sql_fragments import WINNING_RERUNS, sides_and_segments
 from twotrack.runtime import scratch_folder
 from twotrack.sources.keyed_table import KeyedTable
-from twotrack.sources.tables import load_recordings, load_table
+from twotrack.sources.tables import load_table
 
 _MERGED_RESULTS = f"""{WINNING_RERUNS}, applied AS (
     SELECT winners.*, CASE WHEN old.path IS NULL THEN 'inserted' ELSE 'updated' END AS action
@@ -22,11 +22,11 @@ _MERGED_RESULTS = f"""{WINNING_RERUNS}, applied AS (
 )"""
 
 
-def transcribe_incremental(spark: SparkSession, data_dir: str, model: SpeechModel | str = TONES) -> DataFrame:
+def transcribe_incremental(spark: SparkSession, data_dir: str, model: SpeechModel | str) -> DataFrame:
     """Transcribe only new or rewritten recordings, and upsert them into the results table."""
     stored = load_table(spark, data_dir, "stored_results")
     table = _copy_of(stored)
-    transcribe_due(load_recordings(spark, data_dir), table, model, scratch_folder(spark, "set-aside"))
+    transcribe_due(load_table(spark, data_dir, "recordings"), table, model, scratch_folder(spark, "set-aside"))
     final = _with_action(with_side_texts(table.read()), stored, F.col("modification_time") > F.col("stored_time"))
     return final.select("path", "action", "modification_time", "length", "left_text", "right_text")
 

@@ -24,13 +24,16 @@ def transcribe_arrivals(
     checkpoint: str,
     pattern: str = "*.wav",
     model: SpeechModel | str = "large-v2",
+    *,
+    strict: bool = False,
+    any_format: bool = False,
     **options: Unpack[StreamOptions],
 ) -> StreamingQuery:
     """Transcribe each call that arrives in ``folder`` once, however old its file is.
 
     Every batch adds its own partition to the tables ``results``, ``set_aside`` and ``conversation`` below
     ``output``, which therefore belongs to this one ``checkpoint``. A replayed batch rewrites only its partition,
-    and doesn't run the model again if its results were stored.
+    and doesn't run the model again if its results were stored. ``strict`` and ``any_format`` are as in ``JobOptions``.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
@@ -46,7 +49,8 @@ def transcribe_arrivals(
 
     if storage.children(storage.join(output, "results")) and not storage.children(checkpoint):
         raise ValueError(f"{output} was written with another checkpoint than {checkpoint}.")
-    transcribed = transcribe_recordings(watch_audio(spark, folder, pattern), model)
+    files = watch_audio(spark, folder, pattern)
+    transcribed = transcribe_recordings(files, model, strict=strict, any_format=any_format)
     return each_batch(transcribed, store_batch, checkpoint, **options)
 
 
