@@ -31,7 +31,10 @@ def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that can't overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    result = np.tanh(0.5 * values)
+    result += 1
+    result *= 0.5
+    return result
 
 
 class Pass:
@@ -42,11 +45,13 @@ class Pass:
         self._tapes: tuple[list, list] | None = ([], []) if training else None
         n_hidden = weights["recurrent"].shape[-1]
         states = np.empty((2, *windows.shape, n_hidden), inputs.dtype)
+        # One more column of ones carries the biases. One more row is the padding, which shuts the update gate.
+        padded = np.pad(inputs, (0, 1), constant_values=1)
         for direction, order in enumerate(_DIRECTIONS):
-            self._run(direction, windows[order], states[direction, order])
+            self._run(direction, padded, windows[order], states[direction, order])
         self._states = states.reshape(2, -1, n_hidden)
 
-        self._keys = np.tanh((self._states @ weights["attention"]).sum(axis=0))
+        self._keys = np.tanh(np.add(*self._states @ weights["attention"]))
         energy = np.where(windows == PADDING, _CLOSED, (self._keys @ weights["context"]).reshape(windows.shape))
         self.attention = np.exp(energy - energy.max(axis=0))
         self.attention /= self.attention.sum(axis=0)
@@ -54,20 +59,22 @@ class Pass:
         self._votes = (self._states @ weights["output"]).sum(axis=0).reshape(windows.shape)
         self.logits = (self.attention * self._votes).sum(axis=0) + weights["bias"]
 
-    def _run(self, direction: int, windows: np.ndarray, states: np.ndarray) -> None:
-        # Padding is one more row at the end, which shuts the update gate and so leaves the state as it is.
-        padded = np.pad(self._inputs, ((0, 1), (0, 0)))
-        projected = padded @ self._weights["input"][direction]
-        projected += self._weights["gate_bias"][direction]
+    def _run(self, direction: int, padded: np.ndarray, windows: np.ndarray, states: np.ndarray) -> None:
+        projected = padded @ np.hstack([self._weights["input"][direction], self._weights["gate_bias"][direction]])
         projected[0, PADDING] = _CLOSED
         state = np.zeros_like(states[0])
-        for step, rows in enumerate(windows):
+        for rows, after in zip(windows, states):
             given, carried = projected.take(rows, axis=1), state @ self._weights["recurrent"][direction]
-            update, reset = sigmoid(given[:2] + carried[:2])
-            candidate = np.tanh(given[2] + reset * carried[2])
+            given[:2] += carried[:2]
+            update, reset = sigmoid(given[:2])
+            given[2] += reset * carried[2]
+            candidate = np.tanh(given[2], out=given[2])
             if self._tapes:
                 self._tapes[direction].append((state, update, reset, candidate, carried[2]))
-            state = states[step] = state + update * (candidate - state)
+            np.subtract(candidate, state, out=after)
+            after *= update
+            after += state
+            state = after
 
     def gradients(self, d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the weights and of ``inputs``, given those of the logits."""

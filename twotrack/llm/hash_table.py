@@ -4,21 +4,28 @@ import numpy as np
 
 # 2^64 divided by the golden ratio: multiplying by it spreads any keys evenly over the top bits.
 _FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
+_FLAG_BITS = 3
 
 
 def buckets_of(keys: np.ndarray, bits: int) -> np.ndarray:
     """A number below 2^``bits`` for each key."""
-    return ((keys * _FIBONACCI) >> np.uint64(64 - bits)).view(np.int64)
+    spread = keys * _FIBONACCI
+    return np.right_shift(spread, np.uint64(64 - bits), out=spread).view(np.int64)
 
 
 class HashTable:
-    """Two flat arrays with linear probing, at most half full. Keys are distinct, and the key 0 is never found."""
+    """Two flat arrays with linear probing, at most half full. Keys are distinct, and the key 0 is never found.
+
+    A finer array of flags in front of them turns most absent keys away without a probe.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         self._bits = len(keys).bit_length() + 1
         self._keys = np.zeros(1 << self._bits, np.uint64)
         self._values = np.zeros(1 << self._bits, values.dtype)
+        self._may_hold = np.zeros(1 << self._bits + _FLAG_BITS, bool)
         waiting = np.flatnonzero(keys)
+        self._may_hold[buckets_of(keys[waiting], self._bits + _FLAG_BITS)] = True
         while len(waiting):
             slots = self._probe(keys[waiting])
             self._keys[slots] = keys[waiting]
@@ -28,8 +35,11 @@ class HashTable:
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         """The value of each key, or ``default``."""
-        slots = self._probe(keys.ravel()).reshape(keys.shape)
-        return np.where(self._keys[slots] != 0, self._values[slots], default)
+        values = np.full(len(keys), default, self._values.dtype)
+        hopeful = np.flatnonzero(self._may_hold.take(buckets_of(keys, self._bits + _FLAG_BITS)))
+        slots = self._probe(keys[hopeful])
+        values[hopeful] = np.where(self._keys[slots] != 0, self._values[slots], default)
+        return values
 
     def items(self) -> tuple[np.ndarray, np.ndarray]:
         """All keys, and their values."""

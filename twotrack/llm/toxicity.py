@@ -4,13 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twotrack.llm.columns import document_key, text_or_empty, with_fields
 from twotrack.llm.pieces import text_udf
 from twotrack.llm.window_classifier import WindowClassifier, fit
-from twotrack.operators.groups import top_per_group
 from twotrack.runtime import scratch_tables, ship_package
 
 
@@ -61,10 +60,13 @@ def train_toxicity(
 
 def _draw(labelled: DataFrame, rows_per_label: int, bytes_per_label: int, seed: int) -> DataFrame:
     """Priority sampling, with chances inversely proportional to the length."""
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_hash"), 1).cast("double")
-    ranked = top_per_group(labelled, ["label"], [uniform * F.col("n_bytes"), "text_hash"], rows_per_label)
-    earlier = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("place")) - F.col("n_bytes")
-    return ranked.withColumn("earlier", earlier).where(F.col("earlier") < bytes_per_label).select("document", "label")
+    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_hash"), 1).cast("double") * F.col("n_bytes")
+    drawn = []
+    for label in (0, 1):
+        first = labelled.where(F.col("label") == label).orderBy(priority, "text_hash").limit(rows_per_label).toArrow()
+        n_within = np.searchsorted(np.cumsum(first["n_bytes"].to_numpy()), bytes_per_label)
+        drawn.append(first.slice(0, n_within + 1).select(["document", "label"]))
+    return labelled.sparkSession.createDataFrame(pa.concat_tables(drawn))
 
 
 def score_toxicity(

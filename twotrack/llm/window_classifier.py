@@ -19,6 +19,8 @@ from twotrack.llm.word_inputs import EMBEDDING_SIZE, N_EVIDENCE_INPUTS, Spelling
 
 _N_HIDDEN = 16
 _N_EMBEDDED = 2 * EMBEDDING_SIZE
+# So many words and windows at a time keep the working arrays in the processor's cache.
+_SCORING_WORDS = 2048
 _SCORING_WINDOWS = 512
 _WINDOWS_PER_LABEL = 32
 _PASSES = 3
@@ -47,7 +49,9 @@ class WindowClassifier:
 
     def logits(self, windows: Windows) -> np.ndarray:
         """What the network makes of each window."""
-        inputs, logits = self.inputs(Spellings(windows.words.distinct)), []
+        words = windows.words.distinct
+        portions = (words.slice(first, _SCORING_WORDS) for first in range(0, len(words), _SCORING_WORDS))
+        inputs, logits = np.vstack([self.inputs(Spellings(portion)) for portion in portions]), []
         for first in range(0, len(windows), _SCORING_WINDOWS):
             rows, codes = _renumber(windows.codes(slice(first, first + _SCORING_WINDOWS)))
             logits.append(Pass(self.weights, inputs[rows], codes).logits)
@@ -131,11 +135,15 @@ def _count_features(examples: list[list[Windows]]) -> tuple[np.ndarray, np.ndarr
 
 
 def _evidence(keys: np.ndarray, counts: np.ndarray, left_out: tuple[int, int]) -> HashTable:
-    """Smoothed log-odds beyond the noise, when so many negative and positive texts are ``left_out`` of the counts."""
+    """Smoothed log-odds beyond the noise, of the features that recur among positive texts.
+
+    So many negative and positive texts are first ``left_out`` of every count.
+    """
     negative, positive = (np.maximum(row - n_left_out, 0) for row, n_left_out in zip(counts, left_out))
     balance = counts[1].sum() / counts[0].sum()
     values = np.log1p(positive) - np.log1p(balance * negative) - _NOISE_FLOOR
-    return HashTable(keys[values > 0], values[values > 0].astype(np.float32))
+    kept = (values > 0) & (positive > 1)
+    return HashTable(keys[kept], values[kept].astype(np.float32))
 
 
 def _worst_windows(view: WindowClassifier, chunks: list[Windows], is_trained: bool) -> pa.Array:
