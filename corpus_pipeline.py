@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twotrack.llm.bpe import encode_texts
-from twotrack.llm.columns import keeping_columns
+from twotrack.llm.columns import WORD, keeping_columns
 from twotrack.llm.jaccard import drop_near_duplicates
 from twotrack.llm.line_dedup import drop_common_lines
 from twotrack.llm.mixing import mix_sources
@@ -28,10 +28,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that ten or more documents share, and bring ``n_chars`` up to date.
 
-    Every document stays. One whose text was null, or that lost all its lines, has the text ''.
+    A document that loses its last word this way goes. One that never had any stays, with '' in place of null.
     """
-    cleaned = keeping_columns(docs, ["doc_id", "text"], drop_common_lines)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return drop_common_lines(rows).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+
+    return keeping_columns(docs, ["doc_id", "text"], clean).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
