@@ -26,7 +26,7 @@ def test_each_stage_does_its_part(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 80) for doc_id in range(200)} | {200: None, 201: "", 202: prose(202, 20_000)}
     toxic = {doc_id: f"{prose(doc_id, 40)} zorgxish {prose(-doc_id - 999, 40)}" for doc_id in range(300, 350)}
     copies = {400: clean[0], 401: f"{clean[1]} postscript", 402: clean[2].upper()}
-    texts = clean | toxic | copies | {doc_id: f"{clean[doc_id]}\n{FOOTER}" for doc_id in range(10)}
+    texts = clean | toxic | copies | {doc_id: f"{clean[doc_id]}\n{FOOTER}" for doc_id in range(10)} | {500: FOOTER}
     rows = [
         {"doc_id": doc_id, "text": text, "source": "web" if doc_id % 10 else None} | dict(zip(CLASHING, CLASHING))
         for doc_id, text in texts.items()
@@ -41,7 +41,8 @@ def test_each_stage_does_its_part(spark, tmp_path):
         results[name] = rows_of(docs)
     ids = {name: Counter(row["doc_id"] for row in found) for name, found in results.items()}
 
-    assert ids["toxicity"] == ids["line_dedup"] == Counter([*clean, *copies, 20])
+    assert ids["toxicity"] == Counter([*clean, *copies, 20, 500])
+    assert ids["line_dedup"] == Counter([*clean, *copies, 20])
     for row in results["line_dedup"]:
         assert row["text"] == ((clean | copies)[row["doc_id"]] or "") and row["n_chars"] == len(row["text"])
     assert ids["near_duplicates"] == Counter(list(clean))
