@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 
 from twotrack.runtime import ship_package
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 1 << 20
 _LARGEST_REUSED_BLOCK = 31 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default of 64 MB is buffered several times over in every task. Results are the same either way.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(3 * _CHUNK_BYTES)))
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
     """A UDF over texts that are not null. It gets ``chunks_of`` each batch, which bounds its working memory."""
     ship_package(SparkSession.active().sparkContext)
@@ -30,9 +39,9 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
 
 
 def chunks_of(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about 1 MB, or of one longer text."""
+    """Consecutive slices of about 1 MB, or more by their last text."""
     _keep_freed_memory()
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
+    numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _CHUNK_BYTES
     _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
     return map(texts.slice, firsts, counts)
 

@@ -11,6 +11,7 @@ from twotrack.llm.bpe import encode_texts
 from twotrack.llm.jaccard import jaccard_join
 from twotrack.llm.line_dedup import drop_common_lines
 from twotrack.llm.mixing import mix_sources
+from twotrack.llm.pieces import use_small_batches
 from twotrack.llm.quality import LINE_RULES, assess_quality
 from twotrack.llm.search import build_index, quantize, top_k
 from twotrack.llm.sharding import shard_names, write_shards
@@ -98,6 +99,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds a model's context."""
+    use_small_batches(spark)
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
@@ -111,6 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
+    use_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
     encoded = encode_texts(documents, tokenizer_file(ENCODING_RANKS), packed=True, decoded=True)
     return encoded.select(
