@@ -26,6 +26,9 @@ _AUDIO_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 16,
 }
 
+# Once rows are stored, the shuffles that made them are never read again, and needn't wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location below ``spark.checkpoint.dir`` that lasts until this process ends.
@@ -63,7 +66,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Gives a function like ``materialize`` for the inner steps of a job, whose tables go away with the context."""
     with storage.temporary_folder(_run_folder(_shared_folder(spark)), f"{purpose}-") as folder:
-        yield lambda rows: _store(rows, storage.join(folder, uuid.uuid4().hex))
+
+        def store(rows: DataFrame) -> DataFrame:
+            with session_settings(spark, _RELEASE_SHUFFLES):
+                return _store(rows, storage.join(folder, uuid.uuid4().hex))
+
+        yield store
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
