@@ -18,7 +18,8 @@ def text_or_empty(name: str) -> Column:
 
 def document_key(id_column: str, text: str) -> Column:
     """What identifies a document. It is never null, so it can be joined on."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
+    text_hash = F.when(F.col(text).isNotNull(), F.xxhash64(text))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from twotrack.llm.columns import document_key, text_or_empty, unused_name
 from twotrack.llm.components import connected_components
 from twotrack.llm.divide_skip import OverlapIndex
+from twotrack.llm.list_lengths import count_lonely, shared_lists
 from twotrack.llm.shingles import shingle_sets, shingled
 from twotrack.llm.tiles import plan_tiles
 from twotrack.operators.lookups import join_sparse, join_wanted
@@ -111,13 +112,12 @@ def _group_rows(
     """For each row: its ``document`` key, ``n_shingles``, ``n_links`` and the ``first`` document of its component."""
     texts = documents.select(document_key(id_column, text).alias("document"), text_or_empty(text).alias("text"))
     with scratch_tables(documents.sparkSession, "jaccard") as store:
-        described = texts.select("document", shingled("text", similarity.width, lambda size: 0).alias("set"))
-        rows = store(described.select("document", "set.n_shingles", "set.fingerprint"))
+        rows, lonely = _describe(texts, similarity, store)
         sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         sets = sets.agg(_first_document().alias("document"), F.count("*").alias("copies"))
         nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        hopeful = store(_not_alone(nodes, texts, similarity))
+        hopeful = store(_not_alone(nodes, lonely, similarity))
         candidates = store(join_wanted(texts, hopeful, "document").dropDuplicates(["document"]).drop("document"))
         members = store(_block_members(candidates, similarity, store))
         tiles, cliques = plan_tiles(members, similarity.width, similarity.min_percent, slice_shingles, store)
@@ -137,14 +137,22 @@ def _first_document() -> Column:
     return F.min_by("document", F.struct(F.col("document.id").isNull(), "document"))
 
 
-def _not_alone(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _owner() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("fingerprint"), 1)
+
+
+def _describe(texts: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the texts: each row's size and fingerprint, and what no other set has of each prefix."""
+    described = texts.select("document", shingled("text", similarity.width, similarity.prefix_length).alias("set"))
+    with scratch_tables(texts.sparkSession, "prefixes") as store_briefly:
+        prefixes = store_briefly(described.select("document", "set.*"))
+        n_listed = prefixes.agg(F.sum(similarity.prefix_length(F.col("n_shingles")))).first()[0] or 0
+        return store(prefixes.drop("shingles")), store(count_lonely(prefixes.withColumn("owner", _owner()), n_listed))
+
+
+def _not_alone(nodes: DataFrame, lonely: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share as much of their prefix with other prefixes as they would with their smallest partner."""
-    prefixes = texts.select(shingled("text", similarity.width, similarity.prefix_length).alias("set"))
-    postings = prefixes.select(F.xxhash64("set.fingerprint").alias("owner"), "set.shingles")
-    lists = postings.select("owner", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
-    lonely = lists.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
-    counts = lonely.groupBy("owner").agg(F.count("*").alias("n_lonely"))
-    counted = nodes.withColumn("owner", F.xxhash64("fingerprint")).join(counts, "owner", "left")
+    counted = nodes.withColumn("owner", _owner()).join(lonely, "owner", "left")
     # Should two sets have one owner hash, adding up their prefixes errs on the side of keeping them.
     listed = F.sum(similarity.prefix_length(F.col("n_shingles"))).over(Window.partitionBy("owner"))
     needed = similarity.witnesses(similarity.least_overlap(F.col("n_shingles")))
@@ -154,10 +162,11 @@ def _not_alone(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 def _block_members(candidates: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The candidates that have any ``blocks``. Linked nodes meet in that of the shortest list they are both on."""
+    n_postings = candidates.agg(F.sum("n_shingles")).first()[0] or 0
+    lists = store(shared_lists(candidates.withColumnRenamed("node", "owner"), similarity.width, n_postings))
     shingles = shingled("text", similarity.width)["shingles"]
     postings = candidates.select("node", "n_shingles", F.explode_outer(shingles).alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("block"))
-    shared = postings.join(store(lists.where("length > 1")), "shingle")
+    shared = postings.join(lists.withColumnRenamed("first_owner", "block"), "shingle")
     kinds = shared.groupBy("node", "n_shingles", "length", "block").count()
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "block")
     ranked = kinds.withColumn("place", F.sum("count").over(longest_first))

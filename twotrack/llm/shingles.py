@@ -41,16 +41,20 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def as_lists(sets: list[np.ndarray]) -> pa.ListArray:
+    """One or more sets as an Arrow column."""
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
+
+
 def shingled(text: Column | str, width: int, n_listed: Callable[[int], int] = lambda size: size) -> Column:
     """A struct of ``n_shingles``, the 128-bit ``fingerprint`` of the set, and its lowest ``n_listed`` ``shingles``."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
-        listed = [shingles[: n_listed(len(shingles))] for shingles in sets]
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "fingerprint": pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string()),
-            "shingles": pa.ListArray.from_arrays(offsets_of(list(map(len, listed))), np.concatenate(listed)),
+            "shingles": as_lists([shingles[: n_listed(len(shingles))] for shingles in sets]),
         }
         return pa.record_batch(columns).to_struct_array()
 
