@@ -65,7 +65,7 @@ class KeyedTable:
             return self._commit(change, _State(change.schema, [[]] * self.n_buckets), even_if_empty=True)
         schema, layers = self._state()
         widened = StructType([*schema, *(field for field in change.schema if field.name not in schema.names)])
-        self._commit(change, _State(widened, layers))
+        self._commit(change, _State(widened, layers), even_if_empty=len(widened) > len(schema))
         state = self._state()
         if crowded := {bucket for bucket, writes in enumerate(state.layers) if len(writes) > self.max_changes}:
             emptied = [[] if bucket in crowded else writes for bucket, writes in enumerate(state.layers)]
