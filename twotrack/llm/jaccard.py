@@ -34,6 +34,9 @@ from twotrack.runtime import Store, materialize, scratch_tables, spread
 # rule out more of the documents that only share a few lines.
 _OVERLAP_PER_WITNESS = 12
 
+# Shuffle partitions that suit the texts would scatter the tables of a few numbers per document over tiny files.
+_LIGHT_ROWS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -113,18 +116,22 @@ def _group_rows(
     texts = documents.select(document_key(id_column, text).alias("document"), text_or_empty(text).alias("text"))
     with scratch_tables(documents.sparkSession, "jaccard") as store:
         rows, lonely = _describe(texts, similarity, store)
+        n_files = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _LIGHT_ROWS_PER_FILE)
+
+        def store_light(table: DataFrame) -> DataFrame:
+            return store(table.coalesce(n_files))
+
         sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         sets = sets.agg(_first_document().alias("document"), F.count("*").alias("copies"))
-        nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
+        nodes = store_light(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        hopeful = store(_not_alone(nodes, lonely, similarity))
+        hopeful = store_light(_not_alone(nodes, lonely, similarity))
         candidates = store(join_wanted(texts, hopeful, "document").dropDuplicates(["document"]).drop("document"))
         members = store(_block_members(candidates, similarity, store))
         tiles, cliques = plan_tiles(members, similarity.width, similarity.min_percent, slice_shingles, store)
         links = store(_search(tiles, similarity).unionByName(cliques))
 
-        labels = store(_label_nodes(nodes, links, store))
-        grouped = rows.join(labels, "fingerprint", "left").select(
+        grouped = rows.join(_label_nodes(nodes, links, store_light), "fingerprint", "left").select(
             "document",
             "n_shingles",
             F.zeroifnull("n_links").alias("n_links"),

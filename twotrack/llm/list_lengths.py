@@ -12,92 +12,102 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from twotrack.llm.pieces import bytes_of, offsets_of, pack
 from twotrack.llm.shingles import as_lists, shingle_sets
 
-_ShinglesOf = Callable[[pa.RecordBatch], pa.ListArray]
-
 _BATCH_SHINGLES = 1 << 18
 _BUCKET_SHINGLES = 1 << 20
-_PARTS = ["shingle", "first_owner", "length"]
-_PACKED = "bucket int, shingle binary, first_owner binary, length binary"
+
+# Inside a task, lists are the columns of a matrix with these three rows.
+_PARTS = ["key", "first_member", "length"]
+_PACKED = "bucket int, key binary, first_member binary, length binary"
 
 
 def count_lonely(sets: DataFrame, n_shingles: int) -> DataFrame:
     """``n_lonely``, the ``shingles`` that no other has, for each ``owner`` with any. An owner may have many rows."""
+    n_buckets = _bucket_count(sets, n_shingles)
+
+    def turn_around(lists: np.ndarray) -> pa.RecordBatch:
+        """From each lonely shingle's list of owners to each owner's list of lonely shingles."""
+        return _packed(_merge(lists[:, lists[2] == 1][[1, 0, 2]]), n_buckets)
 
     def count(lists: np.ndarray) -> pa.RecordBatch:
-        _, owners, lengths = lists
-        return pa.record_batch(list(np.unique(owners[lengths == 1], return_counts=True)), ["owner", "n_lonely"])
+        return pa.record_batch({"owner": lists[0], "n_lonely": lists[2]})
 
-    rows = sets.select("owner", "shingles")
-    counts = _per_bucket(rows, itemgetter("shingles"), n_shingles, count, "owner long, n_lonely long")
-    return counts.groupBy("owner").agg(F.sum("n_lonely").alias("n_lonely"))
+    by_shingle = _deal(sets.select("owner", "shingles"), itemgetter("shingles"), n_buckets)
+    return _gather(_gather(by_shingle, n_buckets, turn_around, _PACKED), n_buckets, count, "owner long, n_lonely long")
 
 
 def shared_lists(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
     """Each ``shingle`` in the ``text`` of several owners, with its ``first_owner`` and the ``length`` of its list."""
-
-    def shared(lists: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([part[lists[2] > 1] for part in lists], _PARTS)
+    n_buckets = _bucket_count(texts, n_shingles)
 
     def shingles_of(batch: pa.RecordBatch) -> pa.ListArray:
         return as_lists(shingle_sets(batch["text"], width))
 
-    rows = texts.select("owner", "text")
-    return _per_bucket(rows, shingles_of, n_shingles, shared, "shingle long, first_owner long, length long")
+    def shared(lists: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([part[lists[2] > 1] for part in lists], ["shingle", "first_owner", "length"])
+
+    by_shingle = _deal(texts.select("owner", "text"), shingles_of, n_buckets)
+    return _gather(by_shingle, n_buckets, shared, "shingle long, first_owner long, length long")
 
 
-def _per_bucket(
-    rows: DataFrame,
-    shingles_of: _ShinglesOf,
-    n_shingles: int,
-    finish: Callable[[np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    n_buckets = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_shingles / _BUCKET_SHINGLES))
+def _bucket_count(rows: DataFrame, n_shingles: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_shingles / _BUCKET_SHINGLES))
+
+
+def _deal(rows: DataFrame, shingles_of: Callable[[pa.RecordBatch], pa.ListArray], n_buckets: int) -> DataFrame:
+    """The lists of each task's own rows, packed in portions that are large enough to fill the buckets."""
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        pending, size = [], 0
+        for batch in batches:
+            shingles = shingles_of(batch)
+            owners = np.repeat(batch["owner"].to_numpy(), shingles.value_lengths().to_numpy())
+            pending.append([shingles.flatten().to_numpy(), owners, np.ones_like(owners)])
+            if (size := size + len(owners)) >= _BATCH_SHINGLES:
+                yield from np.array_split(np.hstack(pending), size // _BATCH_SHINGLES, axis=1)
+                pending, size = [], 0
+        if size:
+            yield np.hstack(pending)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in map(_merge, _postings(batches, shingles_of)):
-            buckets = (lists[0] % n_buckets).astype(np.min_scalar_type(n_buckets))
-            # Within a bucket, runs of one owner compress well.
-            order = np.argsort(buckets, kind="stable")
-            numbers, counts = np.unique(buckets, return_counts=True)
-            packed = [pack(part[order], offsets_of(counts)) for part in lists]
-            yield pa.record_batch([numbers.astype(np.int32), *packed], ["bucket", *_PARTS])
+        return (_packed(_merge(lists), n_buckets) for lists in postings(batches))
+
+    return rows.mapInArrow(deal, _PACKED)
+
+
+def _gather(
+    packed: DataFrame, n_buckets: int, finish: Callable[[np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of the merged lists of each bucket, which gets a task of its own."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if arrived := [[bytes_of(batch[name])[0].view(np.int64) for name in _PARTS] for batch in batches]:
             yield finish(_merge(np.hstack(arrived)))
 
-    return rows.mapInArrow(deal, _PACKED).repartitionById(n_buckets, "bucket").mapInArrow(gather, schema)
+    return packed.repartitionById(n_buckets, "bucket").mapInArrow(gather, schema)
 
 
-def _postings(batches: Iterator[pa.RecordBatch], shingles_of: _ShinglesOf) -> Iterator[np.ndarray]:
-    """Each shingle of each row as a list of length 1, in portions that are large enough to fill the buckets."""
-    pending, size = [], 0
-    for batch in batches:
-        shingles = shingles_of(batch)
-        owners = np.repeat(batch["owner"].to_numpy(), shingles.value_lengths().to_numpy())
-        pending.append([shingles.flatten().to_numpy(), owners, np.ones_like(owners)])
-        if (size := size + len(owners)) >= _BATCH_SHINGLES:
-            yield from np.array_split(np.hstack(pending), size // _BATCH_SHINGLES, axis=1)
-            pending, size = [], 0
-    if size:
-        yield np.hstack(pending)
+def _packed(lists: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    buckets = (lists[0] % n_buckets).astype(np.min_scalar_type(n_buckets))
+    # Within a bucket, runs of one first member compress well.
+    order = np.argsort(buckets, kind="stable")
+    numbers, counts = np.unique(buckets, return_counts=True)
+    parts = [pack(part[order], offsets_of(counts)) for part in lists]
+    return pa.record_batch([numbers.astype(np.int32), *parts], ["bucket", *_PARTS])
 
 
 def _merge(lists: np.ndarray) -> np.ndarray:
-    """Keep each shingle once, in the given order. A list whose entries all have one owner keeps the length 1."""
+    """Keep each key once, in the given order. A list whose entries are all one member keeps the length 1."""
     order = np.argsort(lists[0])
-    ordered = lists[0, order]
-    is_repeat = np.append(False, ordered[1:] == ordered[:-1])
+    ordered, is_repeat = lists[0, order], np.zeros(len(order), bool)
+    is_repeat[1:] = ordered[1:] == ordered[:-1]
     has_twin = is_repeat | np.roll(is_repeat, -1)
     twins, starts = order[has_twin], np.flatnonzero(~is_repeat[has_twin])
-    owners, lengths = lists[1, twins], lists[2, twins]
-    first, last = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
+    members, lengths = lists[1, twins], lists[2, twins]
+    first, last = np.minimum.reduceat(members, starts), np.maximum.reduceat(members, starts)
     is_lonely = (first == last) & (np.maximum.reduceat(lengths, starts) == 1)
     lists[1:, twins[starts]] = first, np.where(is_lonely, 1, np.add.reduceat(lengths, starts))
     return np.delete(lists, order[is_repeat], axis=1)
