@@ -19,11 +19,12 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import assert_rows
+from twotrack.llm import list_lengths
 from twotrack.llm.components import connected_components
 from twotrack.llm.divide_skip import InvertedList, OverlapIndex, divide_skip
 from twotrack.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from twotrack.llm.tiles import plan_tiles
-from twotrack.runtime import scratch_tables
+from twotrack.runtime import scratch_tables, session_settings
 
 
 def all_pairs(ids, texts, similarity: Similarity) -> list[tuple]:
@@ -93,6 +94,14 @@ def test_a_crowd_close_to_its_consensus_needs_no_tiles(spark):
         assert_rows(cliques, [(node, 0, 598) for node in range(300)])
 
 
+def test_lonely_shingles_are_counted_across_overfull_buckets(spark, monkeypatch):
+    monkeypatch.setattr(list_lengths, "_BUCKET_SHINGLES", 5)
+    rows = [(owner, [-1, 1000 + owner // 2, *range(10 * owner, 10 * owner + owner % 4)]) for owner in range(40)]
+    sets = spark.createDataFrame(rows + rows[::3], "owner long, shingles array<long>")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_rows(list_lengths.count_lonely(sets, 1), [(owner, owner % 4) for owner in range(40) if owner % 4])
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((node, 200) for node in range(100, 130)), (300, 300), (101, 200)]

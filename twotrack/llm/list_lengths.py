@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from twotrack.llm.pieces import bytes_of, offsets_of, pack
 from twotrack.llm.shingles import as_lists, shingle_sets
+from twotrack.runtime import ship_package
 
 _BATCH_SHINGLES = 1 << 18
 _BUCKET_SHINGLES = 1 << 20
@@ -75,6 +76,7 @@ def _deal(rows: DataFrame, shingles_of: Callable[[pa.RecordBatch], pa.ListArray]
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_packed(_merge(lists), n_buckets) for lists in postings(batches))
 
+    ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(deal, _PACKED)
 
 
@@ -84,7 +86,13 @@ def _gather(
     """What ``finish`` makes of the merged lists of each bucket, which gets a task of its own."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if arrived := [[bytes_of(batch[name])[0].view(np.int64) for name in _PARTS] for batch in batches]:
+        arrived, n_new = [], 0
+        for batch in batches:
+            arrived.append([bytes_of(batch[name])[0].view(np.int64) for name in _PARTS])
+            # A hot key arrives once from every batch of the corpus, so an overfull bucket is merged on the way.
+            if (n_new := n_new + len(arrived[-1][0])) > 2 * _BUCKET_SHINGLES:
+                arrived, n_new = [_merge(np.hstack(arrived))], 0
+        if arrived:
             yield finish(_merge(np.hstack(arrived)))
 
     return packed.repartitionById(n_buckets, "bucket").mapInArrow(gather, schema)
