@@ -31,8 +31,10 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
     ship_package(SparkSession.active().sparkContext)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         for batch in batches:
             yield from map(function, chunks_of(batch))
+        release_freed_memory()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)
@@ -56,6 +58,11 @@ def _keep_freed_memory() -> None:
     np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
 
 
+def release_freed_memory() -> None:
+    """Give kept memory back between tasks, or a worker would add up the peaks of all the operators that it runs."""
+    pa.system_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Text number i consists of the ``distinct`` pieces numbered ``codes[offsets[i] : offsets[i + 1]]``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twotrack.llm.columns import document_key, text_or_empty, with_fields
-from twotrack.llm.pieces import text_udf
+from twotrack.llm.pieces import release_freed_memory, text_udf
 from twotrack.llm.window_classifier import WindowClassifier, fit
 from twotrack.runtime import scratch_tables, ship_package
 
@@ -47,6 +47,7 @@ def train_toxicity(
         toxic_share = labelled.agg(F.avg("label")).first()[0] or 0.0
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_freed_memory()
             examples = sorted((row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
             clean, toxic = ([example for example, mark in examples if mark == wanted] for wanted in (0, 1))
             yield pa.record_batch({"model": [fit(clean, toxic, toxic_share, seed).to_bytes()]})

@@ -33,6 +33,7 @@ class MergeTransducer:
         self._longest = max(map(len, ranks))
         self._histories: dict[int, list[_Stage]] = {}
         self._transitions: dict[bytes, tuple[Tokens, bytes]] = {}
+        self._shared: dict[Tokens | bytes, Tokens | bytes] = {}
         self._final_outputs: dict[bytes, Tokens] = {START: ()}
 
     def __len__(self) -> int:
@@ -67,6 +68,7 @@ class MergeTransducer:
     def _determinise(self, lookahead: bytes) -> tuple[Tokens, bytes]:
         if len(self._transitions) >= self._max_transitions:
             self._transitions.clear()
+            self._shared.clear()
             self._final_outputs = {START: ()}
         certain = () if lookahead in self._unfinished else self.finish(lookahead)
         for start in range(max(0, len(lookahead) - self._longest), len(lookahead)):
@@ -75,14 +77,18 @@ class MergeTransducer:
                 while guess[: len(certain)] != certain:
                     certain = certain[:-1]
         state = lookahead[sum(len(self._tokens[token]) for token in certain) :]
-        transition = self._transitions[lookahead] = (certain, state)
+        if certain:
+            del self._final_outputs[lookahead]
+        # Many transitions have the same output or the same target, of which one copy is enough.
+        share = self._shared.setdefault
+        transition = self._transitions[lookahead] = (share(certain, certain), share(state, state))
         return transition
 
     def _with_last_token(self, data: bytes) -> Tokens:
         """The encoding of ``data`` from those of its prefixes: exactly one token at its end fits what precedes it."""
         for start in range(max(0, len(data) - self._longest), len(data)):
             if (token := self._ranks.get(data[start:])) is not None and self._history(token):
-                before = self._final_outputs[data[:start]]
+                before = self.finish(data[:start])
                 if not before or self._stay_apart(before[-1], token):
                     return (*before, token)
         raise ValueError(f"The ranks have no token for the byte {data[-1]}.")

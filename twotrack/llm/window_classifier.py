@@ -97,10 +97,10 @@ def fit(negatives: Sequence[str], positives: Sequence[str], positive_share: floa
         weights["output"][:], weights["bias"][:] = 0, _log_odds(positive_share)
         return WindowClassifier(weights, HashTable(np.empty(0, np.uint64), np.empty(0, np.float32)))
 
-    keys, counts = _count_features(examples)
+    counts = _FeatureCounts(*examples)
     # A text is shown with the evidence of all other texts. Otherwise every rare word of a positive text would look
     # like its cause during training, as it never will afterwards.
-    views = [WindowClassifier(weights, _evidence(keys, counts, left_out)) for left_out in ((1, 0), (0, 1))]
+    views = [WindowClassifier(weights, counts.evidence(*left_out)) for left_out in ((1, 0), (0, 1))]
     optimisers = [(Adam(network, decay=0.01), _RATE), (Adam(embeddings, decay=1.0), _EMBEDDING_RATE)]
     for n_done in range(_PASSES):
         worst = [_worst_windows(view, chunks, is_trained=n_done > 0) for view, chunks in zip(views, examples)]
@@ -111,39 +111,52 @@ def fit(negatives: Sequence[str], positives: Sequence[str], positive_share: floa
                 optimiser.step(gradients, rate * (1 - n_done / _PASSES))
     # The batches were half positive, so the real odds are still to be added.
     weights["bias"] += _log_odds(positive_share)
-    return WindowClassifier(weights, _evidence(keys, counts, (0, 0)))
+    return WindowClassifier(weights, counts.evidence())
 
 
 def _chunked_windows(texts: Sequence[str]) -> list[Windows]:
     return [windows for windows in map(Windows.of, chunks_of(pa.array(texts, pa.string()))) if len(windows)]
 
 
-def _count_features(examples: list[list[Windows]]) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every feature, and per label the number of texts that have it."""
-    found = []
-    for label, chunks in enumerate(examples):
-        for words in (chunk.words for chunk in chunks):
-            spellings = Spellings(words.distinct)
-            features = pa.array(spellings.keys).dictionary_encode()
-            numbers, counts = features.indices.to_numpy(), np.zeros((2, len(features.dictionary)), np.int32)
-            for first, stop in zip(words.offsets, words.offsets[1:]):
-                counts[label, numbers[spellings.places_of(words.codes[first:stop])]] += 1
-            found.append(pa.table({"key": features.dictionary, "negative": counts[0], "positive": counts[1]}))
-    rows = pa.concat_tables(found)
-    keys, numbers = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    return keys, np.stack([np.bincount(numbers, rows[name].to_numpy()) for name in ("negative", "positive")])
-
-
-def _evidence(keys: np.ndarray, counts: np.ndarray, left_out: tuple[int, int]) -> HashTable:
-    """Smoothed log-odds beyond the noise, of the features that recur among positive texts.
-
-    So many negative and positive texts are first ``left_out`` of every count.
-    """
-    negative, positive = (np.maximum(row - n_left_out, 0) for row, n_left_out in zip(counts, left_out))
-    balance = counts[1].sum() / counts[0].sum()
-    values = np.log1p(positive) - np.log1p(balance * negative) - _NOISE_FLOOR
-    kept = (values > 0) & (positive > 1)
-    return HashTable(keys[kept], values[kept].astype(np.float32))
+class _FeatureCounts:
+    """In how many negative and positive texts each feature is, of those features that recur among positive texts."""
+
+    def __init__(self, negatives: list[Windows], positives: list[Windows]) -> None:
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int32)
+        for found, n_texts in map(self._in_chunk, positives):
+            places, is_known = self._locate(keys, found)
+            counts[places[is_known]] += n_texts[is_known]
+            keys = np.insert(keys, places[~is_known], found[~is_known])
+            counts = np.insert(counts, places[~is_known], n_texts[~is_known])
+        self._keys, self._positive = keys[counts > 1], counts[counts > 1]
+        self._negative, negative_total = np.zeros_like(self._positive), 0
+        for found, n_texts in map(self._in_chunk, negatives):
+            places, is_known = self._locate(self._keys, found)
+            self._negative[places[is_known]] += n_texts[is_known]
+            negative_total += n_texts.sum()
+        self._balance = counts.sum() / negative_total
+
+    def evidence(self, fewer_negative: int = 0, fewer_positive: int = 0) -> HashTable:
+        """Smoothed log-odds beyond the noise, with so many texts left out of every count."""
+        negative, positive = np.maximum(self._negative - fewer_negative, 0), self._positive - fewer_positive
+        values = np.log1p(positive) - np.log1p(self._balance * negative) - _NOISE_FLOOR
+        kept = (values > 0) & (positive > 1)
+        return HashTable(self._keys[kept], values[kept].astype(np.float32))
+
+    @staticmethod
+    def _in_chunk(chunk: Windows) -> tuple[np.ndarray, np.ndarray]:
+        words, spellings = chunk.words, Spellings(chunk.words.distinct)
+        features = pa.array(spellings.keys).dictionary_encode()
+        numbers, keys = features.indices.to_numpy(), features.dictionary.to_numpy()
+        n_texts, order = np.zeros(len(keys), np.int32), np.argsort(keys)
+        for first, stop in zip(words.offsets, words.offsets[1:]):
+            n_texts[numbers[spellings.places_of(words.codes[first:stop])]] += 1
+        return keys[order], n_texts[order]
+
+    @staticmethod
+    def _locate(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.searchsorted(keys, wanted)
+        return places, np.searchsorted(keys, wanted, side="right") > places
 
 
 def _worst_windows(view: WindowClassifier, chunks: list[Windows], is_trained: bool) -> pa.Array:
