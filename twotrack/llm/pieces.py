@@ -104,6 +104,21 @@ def split_before_spaces(texts: pa.Array) -> Pieces:
     return _pieces(data, cuts, np.searchsorted(cuts, bounds))
 
 
+def split_at_word_ends(texts: pa.Array) -> Pieces:
+    """Pieces without the one space that ends each word, for tokenizers that put a space before whatever they encode.
+
+    Further spaces stay with the next piece, and a space at the very end of a text stays with the last.
+    """
+    data, bounds = bytes_of(texts)
+    firsts, lasts = bounds[bounds < len(data)], bounds[bounds > 0] - 1
+    # Such tokenizers write a space as U+2581, and so read that character as one. Its last byte is 0x81.
+    is_cut = (data == ord(" ")) & ~np.roll(_is_among(data, b" \x81"), 1)
+    is_cut[firsts] = is_cut[lasts] = False
+    starts = np.roll(is_cut, 1)
+    starts[firsts] = True
+    return _pieces(data[~is_cut], np.flatnonzero(starts[~is_cut]), np.searchsorted(np.flatnonzero(starts), bounds))
+
+
 def leading_spaces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Which of the ``bytes_of`` some texts are a space that is sure not to be followed by white space or the end."""
     # In UTF-8, any white space starts with a control character, a space or one of these four bytes.

@@ -6,19 +6,20 @@ worker, and only then from the tokenizer. No pre-token is ever shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from twotrack import storage
 from twotrack.llm.columns import text_or_empty, with_fields
 from twotrack.llm.hash_table import HashTable
-from twotrack.llm.pieces import as_list, chunks_of, hashes_of, split_before_spaces, text_udf
+from twotrack.llm.pieces import as_list, chunks_of, hashes_of, split_at_word_ends, split_before_spaces, text_udf
 from twotrack.runtime import ship_package
 
 _UNKNOWN = -1
@@ -34,7 +35,9 @@ class TokenCounter:
     ``n_encoded`` counts the pre-tokens that neither tier knew.
     """
 
-    def __init__(self, definition: str, frequent: HashTable | None = None, cache_size: int = 300_000) -> None:
+    split = staticmethod(split_before_spaces)
+
+    def __init__(self, definition: bytes, frequent: HashTable | None = None, cache_size: int = 300_000) -> None:
         self._definition, self._cache_size = definition, cache_size
         self._frequent = frequent or HashTable(np.empty(0, np.uint64), np.empty(0, np.int32))
         self._recent: dict[int, int] = {}
@@ -43,14 +46,14 @@ class TokenCounter:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        pieces = split_before_spaces(texts)
+        pieces = self.split(texts)
         pre_tokens = as_list(pieces.distinct)
         keys = hashes_of(pre_tokens)
         lengths = self._frequent.get(keys, _UNKNOWN)
@@ -70,9 +73,25 @@ class TokenCounter:
         lengths: list[int] = []
         for first in range(0, len(texts), _ENCODE_BATCH):
             batch = [text.decode() for text in texts[first : first + _ENCODE_BATCH]]
-            lengths += map(len, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+            lengths += map(len, self._encode(batch))
         return lengths
 
+    def _encode(self, texts: list[str]) -> list[Sized]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+
+class SentencePieceCounter(TokenCounter):
+    """A ``TokenCounter`` whose ``definition`` is the content of a SentencePiece model file."""
+
+    split = staticmethod(split_at_word_ends)
+
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._definition)
+
+    def _encode(self, texts: list[str]) -> list[Sized]:
+        return self._processor.encode(texts, num_threads=1)
+
 
 def count_tokens(
     documents: DataFrame,
@@ -81,8 +100,9 @@ def count_tokens(
     sample_bytes: int = 32 << 20,
     text: str = "text",
 ) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens`` of each whole text, for the .json file of the library tokenizers.
+    """Add ``n_bytes`` and ``n_tokens`` of each whole text.
 
+    ``tokenizer`` is the location of a .model file of the library sentencepiece, or of a .json file of tokenizers.
     No special tokens are added, their strings inside texts count as the library counts them, and nothing is
     truncated or padded. A tokenizer that doesn't split before spaces is refused. A null or empty text has no bytes
     and no tokens. Rows are counted one by one, so all are kept, repeated ones too.
@@ -90,13 +110,14 @@ def count_tokens(
     The broadcast table has at most ``table_entries`` pre-tokens, which are found in about ``sample_bytes`` of texts
     from all over the corpus. It is only a head start for the caches: counts are exact whatever it holds.
     """
-    definition = storage.read_bytes(tokenizer).decode()
-    plain = TokenCounter(definition)
+    kind = SentencePieceCounter if tokenizer.endswith(".model") else TokenCounter
+    definition = storage.read_bytes(tokenizer)
+    plain = kind(definition)
     if plain.count(pa.array([_PROBE]))[0] != plain.encoded_lengths([_PROBE.encode()])[0]:
         raise ValueError(f"The tokenizer {tokenizer} doesn't split texts before spaces.")
     whole = text_or_empty(text)
-    frequent = frequent_lengths(documents.select(whole.alias("text")), definition, table_entries, sample_bytes)
-    counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(definition, frequent))
+    frequent = frequent_lengths(documents.select(whole.alias("text")), definition, table_entries, sample_bytes, kind)
+    counter = documents.sparkSession.sparkContext.broadcast(kind(definition, frequent))
 
     def token_count(texts: pa.Array) -> pa.Array:
         return pa.array(counter.value.count(texts))
@@ -105,7 +126,9 @@ def count_tokens(
     return with_fields(documents, F.struct(n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens")))
 
 
-def frequent_lengths(texts: DataFrame, definition: str, entries: int, sample_bytes: int) -> HashTable:
+def frequent_lengths(
+    texts: DataFrame, definition: bytes, entries: int, sample_bytes: int, kind: type[TokenCounter] = TokenCounter
+) -> HashTable:
     """The lengths of the pre-tokens that recur most in a sample of ``text``, by their hashes."""
     ship_package(texts.sparkSession.sparkContext)
 
@@ -113,10 +136,10 @@ def frequent_lengths(texts: DataFrame, definition: str, entries: int, sample_byt
         seen: Counter[bytes] = Counter()
         for batch in batches:
             for chunk in chunks_of(batch["text"]):
-                pieces = split_before_spaces(chunk)
+                pieces = kind.split(chunk)
                 seen.update(dict(zip(as_list(pieces.distinct), np.bincount(pieces.codes).tolist())))
         frequent = [pre_token for pre_token, count in seen.most_common(entries) if count > 1]
-        lengths = pa.array(TokenCounter(definition).encoded_lengths(frequent), pa.int32())
+        lengths = pa.array(kind(definition).encoded_lengths(frequent), pa.int32())
         yield pa.record_batch({"key": hashes_of(frequent).view(np.int64), "length": lengths})
 
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
