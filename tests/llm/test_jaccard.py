@@ -4,11 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import (
+    BLANKS,
     ODD_TEXTS,
     ascii_lower,
     assert_extras_kept,
@@ -19,10 +21,12 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import assert_rows
-from twotrack.llm import list_lengths
+from tests.support.shuffles import shuffled_bytes
+from twotrack.llm import jaccard, list_lengths
 from twotrack.llm.components import connected_components
 from twotrack.llm.divide_skip import InvertedList, OverlapIndex, divide_skip
 from twotrack.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
+from twotrack.llm.shingles import shingle_sets
 from twotrack.llm.tiles import plan_tiles
 from twotrack.runtime import scratch_tables, session_settings
 
@@ -102,6 +106,44 @@ def test_lonely_shingles_are_counted_across_overfull_buckets(spark, monkeypatch)
         assert_rows(list_lengths.count_lonely(sets, 1), [(owner, owner % 4) for owner in range(40) if owner % 4])
 
 
+def test_pairs_of_near_copies_are_found_without_shuffling_all_their_shingles(spark):
+    texts = [f"{prose(seed, 600)} {end}" for seed in range(150) for end in ("this", "that")]
+    found = []
+    moved = shuffled_bytes(spark, lambda: found.append(jaccard_join(documents(spark, texts))))
+    assert_rows(found[0], [(number, 597, number - number % 2, 1) for number in range(300)])
+    assert moved < 45 * 300 * 597
+
+
+def test_a_crowd_that_met_in_an_earlier_block_is_not_searched_again(monkeypatch):
+    searched, search = [], OverlapIndex.search
+
+    def counted_search(index, query, among_first=None):
+        searched.append(len(index.order[:among_first]))
+        return search(index, query, among_first)
+
+    monkeypatch.setattr(OverlapIndex, "search", counted_search)
+    sets = [np.append(np.arange(50), 100 + node) for node in range(300)]
+    tile = [jaccard._Member("1/0/0", node, 1, True, True, [0] * (node >= 2), sets[node]) for node in range(300)]
+    links = jaccard._search_tile(tile, Similarity())
+    assert links.tolist() == [[node, 0, 299 if node < 2 else 2] for node in range(300)]
+    assert sum(searched) == 2 * 298 + 1
+
+
+def test_all_owners_agree_on_a_hot_list_and_rank_it_first(spark):
+    rows = [(owner, [-2, -1, owner, 1000 + owner // 2, 2000 + owner // 2, 3000 + owner // 4]) for owner in range(400)]
+    lists = list_lengths.shared_lists(spark.createDataFrame(rows, "owner long, shingles array<long>"), 2400).collect()
+    hot = lists[0].first_owners[0]
+    assert sorted(lists) == [(owner, [hot, owner - owner % 4, owner - owner % 2], [2, 3, 5]) for owner in range(400)]
+
+
+def test_every_byte_of_a_word_counts_and_nothing_beside_it():
+    distinct = sorted({"x" * at + mark + "x" * rest for at in range(40) for rest in range(40) for mark in "xy\0é"})
+    alone = np.concatenate(shingle_sets(pa.array(distinct), 1))
+    assert len(set(alone)) == len(alone) == len(distinct)
+    for together in shingle_sets(pa.array([blank.join(distinct) for blank in BLANKS]), 1):
+        assert together.tolist() == sorted(alone)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((node, 200) for node in range(100, 130)), (300, 300), (101, 200)]

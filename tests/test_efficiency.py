@@ -1,7 +1,6 @@
 """The model runs no more often than it must, and plans keep the shape that lets them scale."""
 
 import re
-import uuid
 from datetime import UTC, datetime
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
 from tests.support.probes import WatchedModel
+from tests.support.shuffles import shuffled_bytes
 from tests.support.sound import speak, wav_file
 from twotrack.audio import wav
 from twotrack.cli import reports
@@ -20,7 +20,6 @@ from twotrack.operators import transcription
 from twotrack.plans import escalation
 from twotrack.plans.audio_files import cut_phrase_clips
 from twotrack.plans.upserts import transcribe_due
-from twotrack.runtime import session_settings
 from twotrack.schemas import TABLES
 from twotrack.sources.keyed_table import KeyedTable
 from twotrack.sources.tables import load_table
@@ -65,19 +64,6 @@ def test_the_model_gets_pieces_no_longer_than_speech_demands(recordings, tmp_pat
     assert [length / 16000 for length in model.lengths() if length > 30 * 16000] == [31]
 
 
-def shuffled_bytes(spark, job) -> int:
-    """What all stages of ``job`` write to shuffles when Spark broadcasts nothing of its own accord."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        job()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    tracker, core = context.statusTracker(), context._jsc.sc()
-    core.listenerBus().waitUntilEmpty()
-    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-
-
 @pytest.mark.parametrize("name", ["copies", "due", "clips", "pieces"])
 def test_only_the_duplicated_due_or_cut_audio_is_shuffled(spark, tmp_path, name):
     # Made-up calls with a faint hiss that can't be compressed. Only the first is copied, due, watched or long.

@@ -3,28 +3,33 @@
 A set of n shingles can only be similar to sets that are on at least T = ceil(threshold * n) of its inverted lists.
 
 1. Documents with equal sets become one node, so exact copies cost nothing further.
-2. A count over each set's lowest hashes rules out the nodes that are alone on too many lists, as most are.
-3. A partner must be on one of a node's lists other than the T - 1 longest. The node goes to one block for each
-   first node of those short lists, so lines and passages that countless documents share create no work.
+2. Partners share several of their lowest hashes, their prefixes. A node goes to one block for each first node of its
+   prefix's lists, but for the longest few. Most nodes get no block, and most near copies one or two small ones.
+3. The members of large or tangled blocks are placed anew by their whole sets. A partner must be on one of a node's
+   lists other than the T - 1 longest, so lines and passages that countless documents share create no work.
 4. Within a block, DivideSkip finds the links. Large blocks are cut up first; see ``tiles``.
 5. Tasks emit a count and one spanning link per node, never the pairs, and components are joined up from those.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes; nothing else is approximate.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twotrack.llm.columns import document_key, text_or_empty, unused_name
 from twotrack.llm.components import connected_components
 from twotrack.llm.divide_skip import OverlapIndex
 from twotrack.llm.list_lengths import count_lonely, shared_lists
+from twotrack.llm.pieces import small_batches
 from twotrack.llm.shingles import shingle_sets, shingled
 from twotrack.llm.tiles import plan_tiles
 from twotrack.operators.lookups import join_sparse, join_wanted
@@ -37,6 +42,15 @@ _OVERLAP_PER_WITNESS = 12
 # Shuffle partitions that suit the texts would scatter the tables of a few numbers per document over tiny files.
 _LIGHT_ROWS_PER_FILE = 500_000
 
+# A block of prefixes is tangled if it has more members than this, or one whose text would go to more blocks.
+_PLAIN_MEMBERS = 500
+_PLAIN_BLOCKS = 8
+
+# Leaving out fewer pairs than this doesn't pay for a further index.
+_LEAST_SAVED_PAIRS = 2000
+
+_LINKS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -114,20 +128,22 @@ def _group_rows(
 ) -> DataFrame:
     """For each row: its ``document`` key, ``n_shingles``, ``n_links`` and the ``first`` document of its component."""
     texts = documents.select(document_key(id_column, text).alias("document"), text_or_empty(text).alias("text"))
-    with scratch_tables(documents.sparkSession, "jaccard") as store:
-        rows, lonely = _describe(texts, similarity, store)
+    with small_batches(documents.sparkSession), scratch_tables(documents.sparkSession, "jaccard") as store:
+        rows, prefix_lists = _describe(texts, similarity, store)
         n_files = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _LIGHT_ROWS_PER_FILE)
 
         def store_light(table: DataFrame) -> DataFrame:
             return store(table.coalesce(n_files))
 
         sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        sets = sets.agg(_first_document().alias("document"), F.count("*").alias("copies"))
-        nodes = store_light(sets.withColumn("node", F.monotonically_increasing_id()))
+        nodes = store_light(
+            sets.agg(_first_document().alias("document"), F.count("*").alias("copies"), F.min("owner").alias("node"))
+        )
 
-        hopeful = store_light(_not_alone(nodes, lonely, similarity))
+        needed = similarity.witnesses(similarity.least_overlap(F.col("n_shingles")))
+        hopeful = _plain_blocks(_with_blocks(nodes.drop("fingerprint"), prefix_lists, needed), store_light)
         candidates = store(join_wanted(texts, hopeful, "document").dropDuplicates(["document"]).drop("document"))
-        members = store(_block_members(candidates, similarity, store))
+        members = _block_members(candidates, similarity, store)
         tiles, cliques = plan_tiles(members, similarity.width, similarity.min_percent, slice_shingles, store)
         links = store(_search(tiles, similarity).unionByName(cliques))
 
@@ -144,80 +160,142 @@ def _first_document() -> Column:
     return F.min_by("document", F.struct(F.col("document.id").isNull(), "document"))
 
 
-def _owner() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("fingerprint"), 1)
-
-
 def _describe(texts: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
-    """From one pass over the texts: each row's size and fingerprint, and what no other set has of each prefix."""
+    """From one pass over the texts: each row's size, fingerprint and ``owner`` number, and the lists of its prefix."""
     described = texts.select("document", shingled("text", similarity.width, similarity.prefix_length).alias("set"))
     with scratch_tables(texts.sparkSession, "prefixes") as store_briefly:
-        prefixes = store_briefly(described.select("document", "set.*"))
-        n_listed = prefixes.agg(F.sum(similarity.prefix_length(F.col("n_shingles")))).first()[0] or 0
-        return store(prefixes.drop("shingles")), store(count_lonely(prefixes.withColumn("owner", _owner()), n_listed))
+        prefixes = store_briefly(described.select("document", "set.*", F.monotonically_increasing_id().alias("owner")))
+        n_listed = _total(prefixes, similarity.prefix_length(F.col("n_shingles")))
+        return store(prefixes.drop("shingles")), store(shared_lists(prefixes, n_listed))
 
 
-def _not_alone(nodes: DataFrame, lonely: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share as much of their prefix with other prefixes as they would with their smallest partner."""
-    counted = nodes.withColumn("owner", _owner()).join(lonely, "owner", "left")
-    # Should two sets have one owner hash, adding up their prefixes errs on the side of keeping them.
-    listed = F.sum(similarity.prefix_length(F.col("n_shingles"))).over(Window.partitionBy("owner"))
-    needed = similarity.witnesses(similarity.least_overlap(F.col("n_shingles")))
-    shared = counted.withColumn("n_shared", listed - F.zeroifnull("n_lonely"))
-    return shared.where(F.col("n_shared") >= needed).select("document", "node", "n_shingles", "copies")
+def _total(rows: DataFrame, value: Column | str) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
+def _with_blocks(nodes: DataFrame, lists: DataFrame, needed: Column) -> DataFrame:
+    """The nodes that have any ``blocks``. Two that share the ``needed`` lists meet in that of the shortest one."""
+    sharing = nodes.join(lists.withColumnRenamed("owner", "node"), "node").where(F.array_max("places") >= needed)
+    short = F.filter("first_owners", lambda _, at: F.col("places")[at] >= needed)
+    return sharing.select(*nodes.columns, F.array_distinct(short).alias("blocks"))
+
+
+def _plain_blocks(nodes: DataFrame, store: Store) -> DataFrame:
+    """The nodes that meet another, with their plain ``blocks``. One that is in any other block ``is_tangled``."""
+    nodes = store(nodes)
+    placed = nodes.select("node", F.size("blocks").alias("n_blocks"), F.explode("blocks").alias("block"))
+    is_plain = (F.count("*") <= _PLAIN_MEMBERS) & (F.max("n_blocks") <= _PLAIN_BLOCKS)
+    blocks = placed.groupBy("block").agg(F.count("*").alias("n_members"), is_plain.alias("is_plain"))
+    met = placed.join(store(blocks.where("n_members > 1")), "block").groupBy("node")
+    plain = F.collect_list(F.when(F.col("is_plain"), F.col("block"))).alias("blocks")
+    return store(nodes.drop("blocks").join(met.agg(plain, F.bool_or(~F.col("is_plain")).alias("is_tangled")), "node"))
 
 
 def _block_members(candidates: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The candidates that have any ``blocks``. Linked nodes meet in that of the shortest list they are both on."""
-    n_postings = candidates.agg(F.sum("n_shingles")).first()[0] or 0
-    lists = store(shared_lists(candidates.withColumnRenamed("node", "owner"), similarity.width, n_postings))
-    shingles = shingled("text", similarity.width)["shingles"]
-    postings = candidates.select("node", "n_shingles", F.explode_outer(shingles).alias("shingle"))
-    shared = postings.join(lists.withColumnRenamed("first_owner", "block"), "shingle")
-    kinds = shared.groupBy("node", "n_shingles", "length", "block").count()
-    longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "block")
-    ranked = kinds.withColumn("place", F.sum("count").over(longest_first))
-    short = ranked.where(F.col("place") >= similarity.least_overlap(F.col("n_shingles")))
-    return candidates.join(short.groupBy("node").agg(F.collect_set("block").alias("blocks")), "node")
+    """The candidates that have any ``blocks``, once the tangled ones have been placed by their whole sets."""
+    plain, tangled = (candidates.where(F.col("is_tangled") == flag).drop("is_tangled") for flag in (False, True))
+    as_set = F.col("node").alias("owner"), shingled("text", similarity.width)["shingles"].alias("shingles")
+    needed = similarity.least_overlap(F.col("n_shingles"))
+    # Most share a passage and little else, which a count shows at less cost than their lists.
+    lonely = store(count_lonely(tangled.select(*as_set), _total(tangled, "n_shingles")))
+    counted = tangled.join(lonely.withColumnRenamed("owner", "node"), "node", "left")
+    crowded = store(counted.where(F.col("n_shingles") - F.zeroifnull("n_lonely") >= needed))
+    lists = store(shared_lists(crowded.select(*as_set), _total(crowded, "n_shingles")))
+    placed = _with_blocks(crowded.select("node", "n_shingles"), lists, needed).selectExpr("node", "blocks AS further")
+    blocks = F.coalesce(F.array_union("blocks", "further"), "blocks")
+    untangled = tangled.join(store(placed), "node", "left").withColumn("blocks", blocks).drop("further")
+    return plain.unionByName(store(untangled.where(F.size("blocks") > 0)))
+
+
+class _Member(NamedTuple):
+    """A row of a tile, with the set of its text."""
+
+    tile: str
+    node: int
+    copies: int
+    is_probe: bool
+    is_indexed: bool
+    tags: list[int]
+    shingles: np.ndarray
 
 
 def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and node with links there: ``n_links``, and a ``root`` that stands for its part of the tile."""
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        roots, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for query, partners in _links_in(tile, similarity):
+    def members_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
+        for batch in batches:
+            fields = (batch[name].to_pylist() for name in _Member._fields[:-1])
+            yield from map(_Member, *fields, shingle_sets(batch["text"], similarity.width))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_tile = groupby(members_in(batches), attrgetter("tile"))
+        links = (link for _, tile in by_tile for link in _search_tile(list(tile), similarity))
+        for portion in batched(links, _LINKS_PER_BATCH):
+            yield pa.record_batch(list(np.array(portion).T), ["node", "root", "n_links"])
+
+    # Most tiles are just a pair, so a batch carries many of them.
+    return spread(tiles, "tile").sortWithinPartitions("tile").mapInArrow(search, "node long, root long, n_links long")
+
+
+def _search_tile(tile: list[_Member], similarity: Similarity) -> np.ndarray:
+    nodes, copies = np.array([member.node for member in tile]), np.array([member.copies for member in tile])
+    roots, n_links = nodes.copy(), np.zeros(len(tile), np.int64)
+    probes = [row for row, member in enumerate(tile) if member.is_probe]
+    indexed = [row for row, member in enumerate(tile) if member.is_indexed]
+    for part in _open_parts(tile, probes, indexed):
+        for query, partners in _links_in(tile, *part, similarity):
             n_links[query] += copies[partners].sum()
             n_links[partners] += copies[query]
-            joined = np.unique(np.append(roots[partners], roots[query]))
-            roots[np.isin(roots, joined)] = joined[0]
-        return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
+            if len(others := roots[partners][roots[partners] != roots[query]]):
+                joined = np.append(others, roots[query])
+                roots[np.isin(roots, joined)] = joined.min()
+    return np.column_stack([nodes, roots, n_links])[n_links > 0]
+
+
+def _open_parts(tile: list[_Member], probes: list[int], indexed: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+    """Parts of the probing and the indexed rows, in one of which any two without a common tag meet.
 
-    return spread(tiles, "tile").groupBy("tile").applyInArrow(search_tile, "node long, root long, n_links long")
+    A crowd meets again in block after block. Cutting out the holders of a tag spares searching its pairs each time.
+    """
+    of_probes, of_indexed = (Counter(tag for row in rows for tag in tile[row].tags) for rows in (probes, indexed))
+    n_closed, tag = max(((count * of_indexed[tag], tag) for tag, count in of_probes.items()), default=(0, None))
+    if not (n_open := len(probes) * len(indexed) - n_closed):
+        return
+    if n_closed < max(n_open, _LEAST_SAVED_PAIRS):
+        yield probes, indexed
+        return
+    tagged = {row for row in probes if tag in tile[row].tags}
+    yield from _open_parts(tile, sorted(tagged), [row for row in indexed if tag not in tile[row].tags])
+    yield from _open_parts(tile, *([row for row in rows if row not in tagged] for rows in (probes, indexed)))
 
 
-def _links_in(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+def _links_in(
+    tile: list[_Member], probes: list[int], indexed: list[int], similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each probing row with its partners among the indexed rows. Rows that share a tag are counted elsewhere."""
-    is_indexed, is_probe = tile["is_indexed"].to_numpy(), tile["is_probe"].to_numpy()
-    tags, holders = tile["tags"].to_pylist(), defaultdict(list)
-    for row, own_tags in enumerate(tags):
-        for tag in own_tags:
-            holders[tag].append(row)
-    if not is_indexed.any() or any(len(rows) == len(tile) for rows in holders.values()):
+    if not _may_link([tile[row].shingles for row in {*probes, *indexed}], similarity):
         return
-    holders = {tag: np.array(rows) for tag, rows in holders.items()}
-    sets, indexed = shingle_sets(tile["text"].combine_chunks(), similarity.width), np.flatnonzero(is_indexed)
-    index = OverlapIndex([sets[row] for row in indexed], similarity.min_percent)
+    holders = defaultdict(list)
+    for position, row in enumerate(indexed):
+        for tag in tile[row].tags:
+            holders[tag].append(position)
+    holders, rows = {tag: np.array(positions) for tag, positions in holders.items()}, np.array(indexed)
+    index = OverlapIndex([tile[row].shingles for row in indexed], similarity.min_percent)
     # A row that is indexed itself looks only at those before it, so that each pair is found once.
-    places = dict(zip(indexed[index.order].tolist(), range(len(indexed))))
-    for query in np.flatnonzero(is_probe).tolist():
-        is_open = is_indexed.copy()
-        for tag in tags[query]:
+    places = dict(zip(rows[index.order].tolist(), range(len(rows))))
+    for query in probes:
+        is_open = np.ones(len(rows), bool)
+        for tag in holders.keys() & tile[query].tags:
             is_open[holders[tag]] = False
-        if is_open.any():
-            partners = indexed[index.search(sets[query], places.get(query))]
-            yield query, partners[is_open[partners]]
+        if is_open[index.order[: places.get(query)]].any():
+            found = index.search(tile[query].shingles, places.get(query))
+            yield query, rows[found[is_open[found]]]
+
+
+def _may_link(sets: list[np.ndarray], similarity: Similarity) -> bool:
+    """Whether the sets repeat as many shingles as the smallest of them would share with a partner."""
+    shingles = np.sort(np.concatenate(sets))
+    return np.count_nonzero(shingles[1:] == shingles[:-1]) >= similarity.least_overlap(min(map(len, sets)))
 
 
 def _label_nodes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:

@@ -1,72 +1,133 @@
-"""How long the inverted lists of a corpus are, in which each set of shingles has a number as its ``owner``.
+"""How long the inverted lists of a corpus are, in which each set of ``shingles`` has a number as its ``owner``.
 
-Shingles travel as packed arrays, one per task and bucket, which costs a fraction of a row each. A task sends a shingle
-only once per batch, with a count, so a line that is in a third of all documents weighs no more than any other.
-``n_shingles``, about how many there are in all, decides the number of buckets and so bounds the size of each.
+Shingles travel as packed arrays, one per task and bucket, which costs a fraction of a row each, and the answers travel
+back to the owners in the same way. ``n_shingles``, about how many there are in all, decides the number of buckets and
+so bounds the size of each.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from twotrack.llm.pieces import bytes_of, offsets_of, pack
-from twotrack.llm.shingles import as_lists, shingle_sets
+from twotrack.llm.pieces import bytes_of, pack
 from twotrack.runtime import ship_package
 
 _BATCH_SHINGLES = 1 << 18
 _BUCKET_SHINGLES = 1 << 20
 
-# Inside a task, lists are the columns of a matrix with these three rows.
-_PARTS = ["key", "first_member", "length"]
-_PACKED = "bucket int, key binary, first_member binary, length binary"
+# A shingle is hot if a sample of one bucket's size holds it this often.
+_HOT_COUNT = 16
+_SIEVE_MASK = (1 << 20) - 1
+
+# Inside a task, entries are the columns of a matrix with these rows.
+_LIST = ["key", "first_member", "length"]
+_POSTING = ["shingle", "owner"]
+_ANSWER = ["owner", "length", "first_owner"]
 
 
 def count_lonely(sets: DataFrame, n_shingles: int) -> DataFrame:
-    """``n_lonely``, the ``shingles`` that no other has, for each ``owner`` with any. An owner may have many rows."""
+    """``n_lonely``, the ``shingles`` that no other has, for each ``owner`` with any. An owner may have many rows.
+
+    A task sends a shingle only once per batch, with a count, so a line that is in a third of all documents weighs no
+    more than any other.
+    """
     n_buckets = _bucket_count(sets, n_shingles)
 
+    def deal(postings: np.ndarray) -> pa.RecordBatch:
+        lists = _merge(np.vstack([postings, np.ones_like(postings[0])]))
+        return _packed(lists, _LIST, lists[0], n_buckets)
+
     def turn_around(lists: np.ndarray) -> pa.RecordBatch:
-        """From each lonely shingle's list of owners to each owner's list of lonely shingles."""
-        return _packed(_merge(lists[:, lists[2] == 1][[1, 0, 2]]), n_buckets)
+        """From each lonely shingle's owner to each owner's count, under any one shingle of this bucket."""
+        owners, counts = np.unique(lists[1, lists[2] == 1], return_counts=True)
+        return _packed([owners, np.full_like(owners, lists[0, 0]), counts], _LIST, owners, n_buckets)
 
     def count(lists: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"owner": lists[0], "n_lonely": lists[2]})
 
-    by_shingle = _deal(sets.select("owner", "shingles"), itemgetter("shingles"), n_buckets)
-    return _gather(_gather(by_shingle, n_buckets, turn_around, _PACKED), n_buckets, count, "owner long, n_lonely long")
-
+    by_owner = _gather(_deal(sets, deal, _schema(_LIST)), n_buckets, turn_around, _schema(_LIST), _merge)
+    return _gather(by_owner, n_buckets, count, "owner long, n_lonely long", _merge)
 
-def shared_lists(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """Each ``shingle`` in the ``text`` of several owners, with its ``first_owner`` and the ``length`` of its list."""
-    n_buckets = _bucket_count(texts, n_shingles)
 
-    def shingles_of(batch: pa.RecordBatch) -> pa.ListArray:
-        return as_lists(shingle_sets(batch["text"], width))
+def shared_lists(sets: DataFrame, n_shingles: int) -> DataFrame:
+    """For each ``owner``, which has one row: the ``first_owners`` of the lists that it shares, longest first.
 
-    def shared(lists: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([part[lists[2] > 1] for part in lists], ["shingle", "first_owner", "length"])
-
-    by_shingle = _deal(texts.select("owner", "text"), shingles_of, n_buckets)
-    return _gather(by_shingle, n_buckets, shared, "shingle long, first_owner long, length long")
+    Lists of one length and first owner are given once, and ``places`` counts the lists up to and including them.
+    The postings of a hot shingle are never gathered. Its list has the length and first owner that a sample gives it,
+    so all of its owners still agree on both, and on the order of the lists that they have in common.
+    """
+    n_buckets = _bucket_count(sets, n_shingles)
+    hot, hot_lengths, hot_firsts = _hot_lists(sets, n_buckets)
+
+    def deal(postings: np.ndarray) -> pa.RecordBatch:
+        shingles, owners = postings
+        return _packed(postings, _POSTING, np.where(_is_among(shingles, hot), owners, shingles), n_buckets)
+
+    def answer(postings: np.ndarray) -> pa.RecordBatch:
+        shingles, owners = postings.take(np.argsort(postings[0]), axis=1)
+        is_hot, is_repeat = _is_among(shingles, hot), np.append(False, shingles[1:] == shingles[:-1])
+        is_shared = is_hot | is_repeat | np.roll(is_repeat, -1)
+        shingles, owners, is_hot = shingles[is_shared], owners[is_shared], is_hot[is_shared]
+        bounds = _run_bounds(shingles)
+        sizes = np.diff(bounds)
+        lengths, firsts = np.repeat(sizes, sizes), np.repeat(np.minimum.reduceat(owners, bounds[:-1]), sizes)
+        found = np.searchsorted(hot, shingles[is_hot])
+        lengths[is_hot], firsts[is_hot] = hot_lengths[found], hot_firsts[found]
+        return _packed([owners, lengths, firsts], _ANSWER, owners, n_buckets)
+
+    def rank(answers: np.ndarray) -> pa.RecordBatch:
+        owners, lengths, firsts = answers.take(np.lexsort((answers[2], -answers[1], answers[0])), axis=1)
+        by_owner, by_kind = _run_bounds(owners), _run_bounds(owners, lengths, firsts)
+        offsets = np.searchsorted(by_kind, by_owner)
+        places = by_kind[1:] - np.repeat(by_owner[:-1], np.diff(offsets))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (firsts[by_kind[:-1]], places)]
+        return pa.record_batch([owners[by_owner[:-1]], *lists], ["owner", "first_owners", "places"])
+
+    answered = _gather(_deal(sets, deal, _schema(_POSTING)), n_buckets, answer, _schema(_ANSWER))
+    return _gather(answered, n_buckets, rank, "owner long, first_owners array<long>, places array<long>")
 
 
 def _bucket_count(rows: DataFrame, n_shingles: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_shingles / _BUCKET_SHINGLES))
 
 
-def _deal(rows: DataFrame, shingles_of: Callable[[pa.RecordBatch], pa.ListArray], n_buckets: int) -> DataFrame:
-    """The lists of each task's own rows, packed in portions that are large enough to fill the buckets."""
+def _hot_lists(sets: DataFrame, n_buckets: int) -> list[np.ndarray]:
+    """The hot shingles in rising order, the estimated lengths of their lists, and their first owners in the sample."""
+    sample = sets.where(F.pmod(F.xxhash64("owner"), F.lit(n_buckets)) == 0)
+    postings = sample.select("owner", F.explode_outer("shingles").alias("shingle"))
+    lists = postings.groupBy("shingle").agg((F.count("shingle") * n_buckets).alias("length"), F.min("owner"))
+    longest = lists.where(F.col("length") >= _HOT_COUNT * n_buckets).orderBy(F.desc("length"), "shingle")
+    return [part.to_numpy() for part in longest.limit(_BUCKET_SHINGLES // _HOT_COUNT).toArrow().sort_by("shingle")]
+
+
+def _is_among(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[hot & _SIEVE_MASK] = True
+    passed = sieve[shingles & _SIEVE_MASK]
+    suspects = np.flatnonzero(passed)
+    passed[suspects] = hot.take(np.searchsorted(hot, shingles[suspects]), mode="clip") == shingles[suspects]
+    return passed
+
+
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where the runs of equal rows start, and where the last one ends."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_bound)
+
+
+def _deal(sets: DataFrame, send: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``send`` makes of each task's shingles and owners, in portions that are large enough to fill the buckets."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         pending, size = [], 0
         for batch in batches:
-            shingles = shingles_of(batch)
-            owners = np.repeat(batch["owner"].to_numpy(), shingles.value_lengths().to_numpy())
-            pending.append([shingles.flatten().to_numpy(), owners, np.ones_like(owners)])
+            owners = np.repeat(batch["owner"].to_numpy(), batch["shingles"].value_lengths().to_numpy())
+            pending.append([batch["shingles"].flatten().to_numpy(), owners])
             if (size := size + len(owners)) >= _BATCH_SHINGLES:
                 yield from np.array_split(np.hstack(pending), size // _BATCH_SHINGLES, axis=1)
                 pending, size = [], 0
@@ -74,37 +135,46 @@ def _deal(rows: DataFrame, shingles_of: Callable[[pa.RecordBatch], pa.ListArray]
             yield np.hstack(pending)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_packed(_merge(lists), n_buckets) for lists in postings(batches))
+        return map(send, postings(batches))
 
-    ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(deal, _PACKED)
+    ship_package(sets.sparkSession.sparkContext)
+    return sets.select("owner", "shingles").mapInArrow(deal, schema)
 
 
 def _gather(
-    packed: DataFrame, n_buckets: int, finish: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    packed: DataFrame,
+    n_buckets: int,
+    finish: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+    merge: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
-    """What ``finish`` makes of the merged lists of each bucket, which gets a task of its own."""
+    """What ``finish`` makes of the merged entries of each bucket, which gets a task of its own."""
+    names = packed.columns[1:]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived, n_new = [], 0
         for batch in batches:
-            arrived.append([bytes_of(batch[name])[0].view(np.int64) for name in _PARTS])
+            arrived.append([bytes_of(batch[name])[0].view(np.int64) for name in names])
             # A hot key arrives once from every batch of the corpus, so an overfull bucket is merged on the way.
             if (n_new := n_new + len(arrived[-1][0])) > 2 * _BUCKET_SHINGLES:
-                arrived, n_new = [_merge(np.hstack(arrived))], 0
+                arrived, n_new = [merge(np.hstack(arrived))], 0
         if arrived:
-            yield finish(_merge(np.hstack(arrived)))
+            yield finish(merge(np.hstack(arrived)))
 
     return packed.repartitionById(n_buckets, "bucket").mapInArrow(gather, schema)
 
 
-def _packed(lists: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    buckets = (lists[0] % n_buckets).astype(np.min_scalar_type(n_buckets))
-    # Within a bucket, runs of one first member compress well.
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _packed(parts: Sequence[np.ndarray], names: Sequence[str], keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+    # Within a bucket, runs of one owner compress well.
     order = np.argsort(buckets, kind="stable")
-    numbers, counts = np.unique(buckets, return_counts=True)
-    parts = [pack(part[order], offsets_of(counts)) for part in lists]
-    return pa.record_batch([numbers.astype(np.int32), *parts], ["bucket", *_PARTS])
+    bounds = _run_bounds(buckets := buckets[order])
+    columns = [pack(part[order], bounds) for part in parts]
+    return pa.record_batch([buckets[bounds[:-1]].astype(np.int32), *columns], ["bucket", *names])
 
 
 def _merge(lists: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Cutting batches of texts into words or other pieces, so that Python works once per distinct piece of a batch."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from twotrack.runtime import ship_package
+from twotrack.runtime import session_settings, ship_package
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 1 << 20
@@ -23,7 +24,16 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Spark's default of 64 MB is buffered several times over in every task. Results are the same either way.
     """
-    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(3 * _CHUNK_BYTES)))
+    spark.conf.set(_BATCH_LIMIT, _batch_limit(spark))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """``use_small_batches`` for the duration of a context."""
+    return session_settings(spark, {_BATCH_LIMIT: _batch_limit(spark)})
+
+
+def _batch_limit(spark: SparkSession) -> str:
+    return spark.conf.get(_BATCH_LIMIT, str(3 * _CHUNK_BYTES))
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:

@@ -8,12 +8,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from twotrack.llm.columns import BLANKS
-from twotrack.llm.pieces import as_list, chunks_of, hashes_of, offsets_of, split_words, text_udf
+from twotrack.llm.pieces import bytes_of, chunks_of, hashes_of, offsets_of, text_udf
 
 # Any large odd number: multiplying by it loses no bits.
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
+# Words of up to this many bytes are hashed all at once, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD = 32
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the distinct runs of ``width`` words, with A-Z in lower case.
@@ -22,18 +24,44 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """
     sets = []
     for chunk in chunks_of(texts):
-        words = split_words(pc.ascii_lower(chunk), BLANKS.encode())
-        hashes = hashes_of(as_list(words.distinct))[words.codes]
+        hashes, offsets = _word_hashes(pc.ascii_lower(chunk))
         runs = [hashes]
         for length in range(1, width):
             shorter = runs[-1][:-1]
             runs.append((shorter ^ (shorter >> np.uint64(32))) * _MULTIPLIER + hashes[length:])
-        for first, count in zip(words.offsets.tolist(), np.diff(words.offsets).tolist()):
+        for first, count in zip(offsets.tolist(), np.diff(offsets).tolist()):
             length = max(1, min(width, count))
             sets.append(_distinct(runs[length - 1][first : first + count - length + 1].view(np.int64)))
     return sets
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of the texts, and the offsets at which the words of each text start and end."""
+    data, bounds = bytes_of(texts)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = inside[:-1] & inside[1:]
+    continues[bounds] = False
+    starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    lengths, unfinished = ends - starts, slice(None)
+    hashes = lengths.view(np.uint64) * _MULTIPLIER
+    for done in range(0, _SHORT_WORD, 8):
+        surplus_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
+        hashes[unfinished] = _mixed(hashes[unfinished] ^ (eights[starts[unfinished] + done] << surplus_bits))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    hashes[unfinished] = hashes_of([data[starts[word] : ends[word]].tobytes() for word in unfinished])
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling in which every bit depends on all the others."""
+    for _ in range(2):
+        values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
+    return values ^ (values >> np.uint64(32))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_new = np.ones(len(values), bool)

@@ -30,7 +30,9 @@ def plan_tiles(
     members = members.withColumn("load", F.least(load, F.lit(0.5)))
     in_cliques = store(_clique_members(members.withColumn("block", F.explode("blocks")), width, min_percent, store))
     placed = members.join(in_cliques.drop("copies"), "node", "left").withColumn("block", F.explode("blocks"))
-    return _tile_rows(placed.join(store(_slicing(placed)), "block")), _clique_links(in_cliques, store)
+    # Texts are added last, so that they don't travel through the joins that place them.
+    tiles = _tile_rows(placed.join(store(_slicing(placed)), "block")).join(members.select("node", "text"), "node")
+    return tiles, _clique_links(in_cliques, store)
 
 
 def _clique_members(placed: DataFrame, width: int, min_percent: int, store: Store) -> DataFrame:
@@ -78,7 +80,7 @@ def _tile_rows(sliced: DataFrame) -> DataFrame:
     earlier_blocks = F.filter("blocks", lambda block: block < F.col("block"))
     tags = F.array_compact(F.array_append(earlier_blocks, -1 - F.col("clique")))
     others = F.explode(F.sequence(F.lit(0), n_others - 1))
-    met = sliced.select("block", "node", "copies", "text", tags.alias("tags"), own.alias("own"), others.alias("other"))
+    met = sliced.select("block", "node", "copies", tags.alias("tags"), own.alias("own"), others.alias("other"))
     return met.withColumns(
         {
             "tile": F.concat_ws("/", "block", F.least("own", "other"), F.greatest("own", "other")),
