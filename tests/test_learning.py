@@ -1,5 +1,6 @@
 """The learnt models are accurate on held-out calls, never see held-out labels, and cope with having no labels."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import brute_force as plain
 from tests.support.awkward_tables import START
 from tests.support.compare import assert_rows
+from tests.support.shuffles import shuffled_bytes
 from twotrack.learning.calls import classify_topics, detect_agent_sides
+from twotrack.learning.themes import discover_themes
 from twotrack.learning.word_error import estimate_error_rates
 from twotrack.queries import learning
 from twotrack.queries.learning import TEST_FROM
@@ -109,3 +112,27 @@ def test_themes_follow_the_topics_that_they_never_saw(spark, sample_dir):
             topics[row.theme_id][topic] += 1
     purity = sum(max(counts.values()) for counts in topics.values()) / sum(map(Counter.total, topics.values()))
     assert purity > 0.75
+
+
+def random_talk(spark, n_calls: int, n_words: int, vocabulary: int):
+    # Made-up calls of numbered words, whose second side may be in another language, in none, or silent.
+    rng, rows = random.Random(0), []
+    for number in range(n_calls):
+        left, right = (" ".join(f"w{at}" for at in rng.sample(range(vocabulary), n_words)) for _ in range(2))
+        rows += [(f"{number}.wav", "en", (left,)), (f"{number}.wav", rng.choice(["de", "en", None]), (right,))]
+        rows += [(f"{number}.wav", "fr", (None,))] * (number % 3)
+    return spark.createDataFrame(rows, "path string, lang string, trans struct<text string>")
+
+
+def test_iterations_do_not_shuffle_the_words_of_the_calls(spark):
+    archive = random_talk(spark, 2000, 40, 200)
+    few, many = (shuffled_bytes(spark, lambda: discover_themes(archive, iterations=count)) for count in (0, 1))
+    assert many - few < 2 * (2000 * 2 * 40)
+
+
+def test_themes_are_the_same_however_few_terms_are_broadcast(spark):
+    archive = random_talk(spark, 150, 3, 60)
+    whole = discover_themes(archive, iterations=1).collect()
+    assert len({row.theme_id for row in whole}) == 16
+    for n_terms in (0, 80):
+        assert_rows(discover_themes(archive, iterations=1, broadcast_terms=n_terms), list(map(tuple, whole)))

@@ -2,14 +2,26 @@
 
 Left alone, clustering an archive in several languages finds the languages. So words are weighed within their own
 language, and every language has its own themes. Words and centres are tables, so no vocabulary has to fit anywhere.
+
+A call is one row with the numbers of its terms, which are the words of a language. The centres of the most frequent
+terms are broadcast, so an iteration reads calls where they lie and shuffles only sums. The centres of all other terms
+are joined to just the calls that hold them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twotrack.functions.text import words
 from twotrack.operators.groups import top_per_group
-from twotrack.runtime import Store, materialize, scratch_tables
+from twotrack.runtime import Store, materialize, scratch_tables, ship_package
 
 # A word in more than this share of a language's calls is everyday talk. It counts only where a call has no others.
 _MAX_WORD_SHARE = 0.12
@@ -20,75 +32,220 @@ _DAMPING_CALLS = 20
 
 _THEME = ["lang", "slot"]
 
+_CALLS_AT_ONCE = 1000
 
-def discover_themes(archive: DataFrame, per_language: int = 8, iterations: int = 6, name_length: int = 5) -> DataFrame:
+
+def discover_themes(
+    archive: DataFrame,
+    per_language: int = 8,
+    iterations: int = 6,
+    name_length: int = 5,
+    broadcast_terms: int = 1 << 17,
+) -> DataFrame:
     """Cluster calls by the words that they hold with spherical k-means, and name each theme by its heaviest words.
 
     Returns every call's ``path`` with its ``theme_id``, the theme's ``n_calls`` and its ``theme_words``. These are
     null only for a call without words. A call belongs to the language of most of its words, however rare that is.
+    ``broadcast_terms`` bounds what the driver and each task hold, and has no effect on the result.
     """
-    slots = range(per_language)
-    spoken = archive.select(
-        "path", F.coalesce("lang", F.lit("")).alias("lang"), F.explode_outer(words("trans.text")).alias("word")
-    )
     with scratch_tables(archive.sparkSession, "themes") as store:
-        spoken = store(spoken.distinct())
-        vectors = store(_unit_vectors(spoken.where("word IS NOT NULL"), store))
-        assigned = _seeds(vectors, per_language)
+        spoken = store(_spoken(archive))
+        terms = store(_numbered(store(_terms(spoken)), broadcast_terms, store))
+        calls = _encoded(spoken.where(F.size("parts") > 0), terms, store)
+        rare = calls.select("call", "lang", F.explode("rare_words").alias("word")).join(terms, ["lang", "word"])
+        rounds = _Rounds(store(rare.select("call", "term")), per_language, store)
+
+        seeds = store(_seeds(calls, per_language))
+        sums = rounds.sums(seeds, terms.select("term", "rarity", F.lit([0.0] * per_language).alias("centres")))
         for _ in range(iterations + 1):
-            sums = F.array(*(F.sum(F.when(F.col("slot") == slot, F.col("weight")).otherwise(0)) for slot in slots))
-            assigned = _nearest(vectors, store(assigned.groupBy("lang", "word").agg(sums.alias("centres"))), slots)
-        assigned = store(assigned)
-        members = assigned.where("is_first").join(store(_describe(assigned, name_length)), _THEME)
-        calls = spoken.select("path").distinct().join(members, "path", "left")
-        return materialize(calls.select("path", "theme_id", "n_calls", "theme_words"), "themes")
-
-
-def _unit_vectors(spoken: DataFrame, store: Store) -> DataFrame:
-    """The ``weight`` of each word of each call, with the call's ``lang``. One row per call ``is_first``."""
-    languages = spoken.groupBy("lang").agg((F.count_distinct("path") + _DAMPING_CALLS).alias("n_calls"))
-    counts = spoken.groupBy("lang", "word").count().join(languages, "lang")
+            centres = store(_centres(terms, sums, per_language))
+            sums = rounds.sums(calls, centres)
+        assigned = rounds.slots(calls, centres).join(seeds, "lang", "left_semi")
+
+        members = assigned.join(store(_describe(assigned, terms.join(sums, "term"), name_length)), _THEME)
+        themed = spoken.select("path").join(members, "path", "left")
+        return materialize(themed.select("path", "theme_id", "n_calls", "theme_words"), "themes")
+
+
+def _union(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(arrays))
+
+
+def _spoken(archive: DataFrame) -> DataFrame:
+    """Each call with its ``lang``, and ``parts`` that hold its distinct ``words`` for each ``lang`` with any."""
+    lang = F.coalesce("lang", F.lit("")).alias("lang")
+    segments = archive.select("path", lang, "trans.text", F.spark_partition_id().alias("split"))
+    # Texts are gathered split by split, so that only the distinct words of a very long call meet in one task.
+    pieces = segments.groupBy("path", "lang", "split").agg(F.collect_set("text").alias("texts"))
+    heard = pieces.select("path", "lang", F.array_distinct(words(F.array_join("texts", " "))).alias("words"))
+    parts = heard.repartition("path").groupBy("path", "lang").agg(_union(F.collect_list("words")).alias("words"))
+    has_words = F.size("words") > 0
+    most_words_first = F.when(has_words & (F.col("lang") != ""), F.struct(-F.size("words"), "lang"))
+    return parts.groupBy("path").agg(
+        F.coalesce(F.min(most_words_first)["lang"], F.lit("")).alias("lang"),
+        F.collect_list(F.when(has_words, F.struct("lang", "words"))).alias("parts"),
+    )
+
+
+def _terms(spoken: DataFrame) -> DataFrame:
+    """Each ``word`` of the calls of each ``lang``, with the ``count`` of those that hold it, and its ``rarity``."""
+    parts = spoken.select("path", F.inline("parts"))
+    languages = parts.groupBy("lang").agg((F.count("path") + _DAMPING_CALLS).alias("n_calls"))
+    counts = parts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
     share = F.max(F.col("count") / F.col("n_calls"))
     # A word of a single call says nothing about which calls belong together.
     telling = F.when(share <= _MAX_WORD_SHARE, -F.log(share) * (1 - 1 / F.sum("count")) ** 2)
     rarity = F.greatest(telling, F.lit(_LEAST_WEIGHT)).alias("rarity")
-    weighted = spoken.join(store(counts.groupBy("word").agg(rarity)), "word")
-    call = Window.partitionBy("path")
-    language = F.coalesce(F.mode(F.nullif("lang", F.lit("")), deterministic=True).over(call), F.lit(""))
-    distinct = weighted.withColumn("lang", language).distinct()
-    return distinct.select(
-        "path",
-        "lang",
-        "word",
-        (F.col("rarity") / F.sqrt(F.sum(F.col("rarity") ** 2).over(call))).alias("weight"),
-        (F.col("word") == F.min("word").over(call)).alias("is_first"),
-    )
-
-
-def _seeds(vectors: DataFrame, per_language: int) -> DataFrame:
-    """The vectors of a few calls of each language, drawn by a hash of their paths, each in a ``slot`` of its own."""
-    drawn = top_per_group(vectors.where("is_first"), ["lang"], [F.xxhash64("path"), "path"], per_language)
-    return vectors.join(drawn.select("path", (F.col("place") - 1).alias("slot")), "path")
-
-
-def _nearest(vectors: DataFrame, centres: DataFrame, slots: range) -> DataFrame:
-    """The vectors with the ``slot`` of the nearest centre of their language, or the first slot on a tie."""
-    centre, call = F.col("centres"), Window.partitionBy("path")
-    lengths = F.array(*(F.sqrt(F.sum(centre[slot] ** 2)) for slot in slots)).alias("lengths")
-
-    def closeness(slot: int) -> Column:
-        cosine = F.try_divide(F.sum(F.col("weight") * centre[slot]).over(call), F.col("lengths")[slot])
-        return F.round(F.zeroifnull(cosine), 9)
-
-    joined = vectors.join(centres, ["lang", "word"], "left").join(centres.groupBy("lang").agg(lengths), "lang")
-    scored = joined.withColumn("closeness", F.array(*map(closeness, slots)))
-    return scored.select(*vectors.columns, (F.array_position("closeness", F.array_max("closeness")) - 1).alias("slot"))
+    held = spoken.select("lang", F.explode(_union("parts.words")).alias("word")).groupBy("lang", "word").count()
+    return held.join(counts.join(languages, "lang").groupBy("word").agg(rarity), "word")
 
 
-def _describe(assigned: DataFrame, name_length: int) -> DataFrame:
+def _numbered(terms: DataFrame, n_frequent: int, store: Store) -> DataFrame:
+    """Adds the ``term`` number, which counts from 0 for the most frequent terms and is negative for the rare ones."""
+    order = [F.desc("count"), "lang", "word"]
+    number = F.row_number().over(Window.orderBy(*order)) - 1
+    frequent = store(terms.orderBy(*order).limit(n_frequent).select("lang", "word", number.alias("term")))
+    term = F.coalesce("term", -1 - F.monotonically_increasing_id()).alias("term")
+    return terms.join(frequent, ["lang", "word"], "left").select(term, "lang", "word", "rarity")
+
+
+@contextmanager
+def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    ship_package(spark.sparkContext)
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _encoded(spoken: DataFrame, terms: DataFrame, store: Store) -> DataFrame:
+    """Each call with a ``call`` number, its frequent ``terms`` and its ``rare_words``."""
+    frequent = terms.where("term >= 0").select("term", F.concat_ws(" ", "lang", "word").alias("name"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, owners = batch["words"].flatten(), batch["words"].value_parent_indices()
+            named = pc.binary_join_element_wise(batch["lang"].take(owners), held, pa.scalar(" ", held.type))
+            numbers, positions = pc.index_in(named, names.value), np.arange(len(batch) + 1)
+            lists = [
+                pa.ListArray.from_arrays(np.searchsorted(owners.filter(kept), positions), values.filter(kept))
+                for values, kept in ((numbers, numbers.is_valid()), (held, numbers.is_null()))
+            ]
+            yield pa.record_batch([batch["path"], batch["lang"], *lists], ["path", "lang", "terms", "rare_words"])
+
+    with _broadcast(spoken.sparkSession, frequent.toArrow().sort_by("term")["name"].combine_chunks()) as names:
+        calls = spoken.select("path", "lang", _union("parts.words").alias("words"))
+        encoded = calls.mapInArrow(encode, "path string, lang string, terms array<int>, rare_words array<string>")
+        return store(encoded.withColumn("call", F.monotonically_increasing_id()))
+
+
+def _seeds(calls: DataFrame, per_language: int) -> DataFrame:
+    """A few calls of each language, drawn by a hash of their paths, each in a ``slot`` of its own."""
+    drawn = top_per_group(calls.select("path", "lang"), ["lang"], [F.xxhash64("path"), "path"], per_language)
+    return calls.join(drawn.select("path", (F.col("place") - 1).alias("slot")), "path")
+
+
+def _centres(terms: DataFrame, sums: DataFrame, n_slots: int) -> DataFrame:
+    """Each term with its ``rarity`` and its share in the ``centres`` of its language, whose lengths are 1 or 0."""
+    summed, total, slots = terms.join(sums, "term", "left"), F.col("sums"), range(n_slots)
+    lengths = F.array(*(F.sqrt(F.sum(total[slot] ** 2)) for slot in slots)).alias("lengths")
+    centres = F.array(*(F.zeroifnull(F.try_divide(total[slot], F.col("lengths")[slot])) for slot in slots))
+    return summed.join(summed.groupBy("lang").agg(lengths), "lang").select("term", "rarity", centres.alias("centres"))
+
+
+class _Placed(NamedTuple):
+    """Calls with their slots, and the entries of their unit vectors, each with the position of its call as owner."""
+
+    calls: pa.RecordBatch
+    slots: np.ndarray
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+class _Rounds(NamedTuple):
+    """Passes that place calls at their nearest centres. ``rare`` pairs each ``call`` with each rare ``term`` of it."""
+
+    rare: DataFrame
+    n_slots: int
+    store: Store
+
+    def slots(self, calls: DataFrame, centres: DataFrame) -> DataFrame:
+        """The ``path``, ``lang`` and ``slot`` of each call."""
+
+        def label(portions: Iterator[_Placed], _: int) -> Iterator[pa.RecordBatch]:
+            return (placed.calls.append_column("slot", pa.array(placed.slots)) for placed in portions)
+
+        return self._run(calls, centres, label, "path string, lang string, slot long", lambda rows: rows)
+
+    def sums(self, calls: DataFrame, centres: DataFrame) -> DataFrame:
+        """For each ``term`` of the calls, the ``sums`` of its weights in each slot."""
+        n_slots = self.n_slots
+
+        def add_up(portions: Iterator[_Placed], n_frequent: int) -> Iterator[pa.RecordBatch]:
+            totals, names = np.zeros(n_frequent * n_slots), ["term", "slot", "weight"]
+            for _, call_slots, owners, terms, weights in portions:
+                slots, is_frequent = call_slots[owners], terms >= 0
+                np.add.at(totals, (terms * n_slots + slots)[is_frequent], weights[is_frequent])
+                yield pa.record_batch([part[~is_frequent] for part in (terms, slots, weights)], names)
+            filled = np.flatnonzero(totals)
+            yield pa.record_batch([*np.divmod(filled, n_slots), totals[filled]], names)
+
+        def by_term(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(F.when(F.col("slot") == slot, F.col("weight")).otherwise(0)) for slot in range(n_slots))
+            return rows.groupBy("term").agg(F.array(*sums).alias("sums"))
+
+        return self._run(calls, centres, add_up, "term long, slot long, weight double", by_term)
+
+    def _run(
+        self,
+        calls: DataFrame,
+        centres: DataFrame,
+        report: Callable[[Iterator[_Placed], int], Iterator[pa.RecordBatch]],
+        schema: str,
+        finish: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        entries = F.collect_list(F.struct("term", "rarity", "centres")).alias("rare")
+        joined = calls.where(F.size("rare_words") > 0).join(
+            self.rare.join(centres.where("term < 0"), "term").groupBy("call").agg(entries), "call"
+        )
+        completed = calls.where(F.size("rare_words") == 0).unionByName(joined, allowMissingColumns=True)
+        frequent = _by_slot(centres.where("term >= 0").toArrow().sort_by("term"), self.n_slots)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cut = (batch.slice(at, _CALLS_AT_ONCE) for batch in batches for at in range(0, len(batch), _CALLS_AT_ONCE))
+            return report((_place(portion, shared.value) for portion in cut), shared.value.shape[1])
+
+        with _broadcast(calls.sparkSession, frequent) as shared:
+            return self.store(finish(completed.drop("call", "rare_words").mapInArrow(place, schema)))
+
+
+def _by_slot(centres: pa.Table | pa.RecordBatch, n_slots: int) -> np.ndarray:
+    """A column for each term: its rarity, and then its share in the centre of each slot."""
+    shares = pc.list_flatten(centres["centres"]).to_numpy().reshape(-1, n_slots)
+    return np.vstack([centres["rarity"].to_numpy(), *shares.T])
+
+
+def _place(calls: pa.RecordBatch, frequent: np.ndarray) -> _Placed:
+    """Put calls in the ``slot`` that they come with, or else in that of the nearest centre, the first on a tie."""
+    numbers, entries = calls["terms"].flatten().to_numpy(), pa.RecordBatch.from_struct_array(calls["rare"].flatten())
+    owners = np.concatenate([calls[name].value_parent_indices() for name in ("terms", "rare")])
+    rare = _by_slot(entries, len(frequent) - 1)
+    values = (np.append(known[numbers], joined) for known, joined in zip(frequent, rare))
+    rarities = next(values)
+    weights = rarities / np.sqrt(np.bincount(owners, rarities**2))[owners]
+    if "slot" in calls.column_names:
+        slots = calls["slot"].to_numpy().astype(np.int64)
+    else:
+        slots = np.round([np.bincount(owners, weights * shares) for shares in values], 9).argmax(axis=0)
+    return _Placed(calls.select(["path", "lang"]), slots, owners, np.append(numbers, entries["term"]), weights)
+
+
+def _describe(assigned: DataFrame, summed: DataFrame, name_length: int) -> DataFrame:
     """The number, size and name of each theme."""
-    totals = assigned.groupBy(*_THEME, "word").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    heaviest = top_per_group(totals, _THEME, [F.desc("weight"), "word"], name_length).groupBy(*_THEME)
+    totals = summed.select("lang", "word", F.posexplode("sums").alias("slot", "weight")).where("weight > 0")
+    heaviest = top_per_group(totals, _THEME, [F.round("weight", 9).desc(), "word"], name_length).groupBy(*_THEME)
     name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("theme_words")
-    themes = heaviest.agg(name).join(assigned.groupBy(*_THEME).agg(F.count_if("is_first").alias("n_calls")), _THEME)
+    themes = heaviest.agg(name).join(assigned.groupBy(*_THEME).agg(F.count("*").alias("n_calls")), _THEME)
     return themes.withColumn("theme_id", F.row_number().over(Window.orderBy(*_THEME)) - 1)
